@@ -7,7 +7,7 @@ surplus fields, so records are split and typed with string functions instead.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType
 
 # Field texts that stand for a missing value: the empty field and the default tokens of pandas.
 MISSING_VALUE_TOKENS = (
@@ -37,6 +37,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _PLAIN_INTEGER = r"\A-?+[0-9]{1,18}+(?:\.0)?+\z"
+_ONLY_DIGITS = r"\A[0-9]++(?:,[0-9]++)*+\z"
 
 
 def split_fields(record: Column) -> Column:
@@ -55,26 +56,39 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
-def missing_value_tokens() -> Column:
-    """The missing-value tokens as an array."""
-    return F.array(*map(F.lit, MISSING_VALUE_TOKENS))
+def typed_values(texts: Column, kind: DataType) -> Column:
+    """An array of field texts as values of ``kind``.
 
-
-def typed_value(text: Column, kind: DataType) -> Column:
-    """``text`` as a value of ``kind``; null if it is no number, out of range or not whole."""
+    Missing-value tokens become null. So does a number that is malformed: no number at all, beyond
+    the type's range, or not whole where it must be.
+    """
     if isinstance(kind, StringType):
-        return text
-    if isinstance(kind, DecimalType):
-        return _rounded_number(text, kind)
-    plain = F.substring_index(text, ".", 1).cast("long")
-    return F.when(text.rlike(_PLAIN_INTEGER), plain).otherwise(_whole_number(text)).try_cast(kind)
+        return F.transform(texts, lambda text: F.when(_is_present(text), text))
+    parse = _rounded_number if isinstance(kind, DecimalType) else _whole_number
+    only_digits = F.array_join(texts, ",").rlike(_ONLY_DIGITS)
+    return F.when(only_digits, texts.try_cast(ArrayType(kind))).otherwise(
+        F.transform(texts, lambda text: parse(text, kind))
+    )
+
+
+def count_present(texts: Column) -> Column:
+    """How many of the field texts stand for a value."""
+    return F.size(F.filter(texts, _is_present))
+
+
+def _is_present(text: Column) -> Column:
+    return ~text.isin(*MISSING_VALUE_TOKENS)
 
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1)
     after = F.regexp_replace(field, rf'\A"{_QUOTED_TEXT}"?', "")
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    to_next_quote = F.substring_index(F.substr(field, F.lit(2)), '"', 1)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.octet_length(field) == F.octet_length(to_next_quote) + 2, to_next_quote)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )
 
 
 def _rounded_number(text: Column, kind: DecimalType) -> Column:
@@ -84,10 +98,14 @@ def _rounded_number(text: Column, kind: DecimalType) -> Column:
     return F.when(text.rlike(_NUMBER), value)
 
 
-def _whole_number(text: Column) -> Column:
+def _whole_number(text: Column, kind: DataType) -> Column:
     # A number is whole exactly if rounding it keeps all of its significant digits.
     rounded = _rounded_number(text, DecimalType(19, 0)).try_cast("long")
-    return F.when(_significant_digits(text) == _significant_digits(rounded.cast("string")), rounded)
+    return (
+        F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1).cast("long"))
+        .when(_significant_digits(text) == _significant_digits(rounded.cast("string")), rounded)
+        .try_cast(kind)
+    )
 
 
 def _significant_digits(number: Column) -> Column:

@@ -14,7 +14,7 @@ from starshelf.functions.scores import DEFAULT_PRIOR
 from starshelf.functions.validity import MAX_STARS, MIN_STARS
 from starshelf.models.evaluation import Evaluation, against_constant, hold_out
 from starshelf.operators.bipartite import rating_graph
-from starshelf.operators.skew import attach
+from starshelf.operators.skew import KeySummary
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
@@ -70,28 +70,28 @@ class RatingModel:
     """Predicts how a user would rate a book. An unseen user or book has no offset."""
 
     mean: float
-    books: DataFrame
-    users: DataFrame
+    books: KeySummary
+    users: KeySummary
 
     @classmethod
     def fit(cls, facts: DataFrame, shrinkage: Shrinkage = FOR_PREDICTIONS) -> "RatingModel":
         """Fit books, then users, then books again; further passes hardly lower the error."""
         mean = overall_mean(facts)
 
-        def fitted(side: str, known: DataFrame, weight: float) -> DataFrame:
-            return materialize(_offsets(known, side, mean, weight))
+        def fitted(side: str, known: DataFrame, weight: float) -> KeySummary:
+            return KeySummary(_offsets(known, side, mean, weight), [side], "degree")
 
         books = fitted("book_id", facts.withColumn("offset", F.lit(0.0)), shrinkage.book)
-        users = fitted("user_id", attach(facts, books, ["book_id"], "degree"), shrinkage.user)
-        books = fitted("book_id", attach(facts, users, ["user_id"], "degree"), shrinkage.book)
+        users = fitted("user_id", books.attach(facts), shrinkage.user)
+        books = fitted("book_id", users.attach(facts), shrinkage.book)
         return cls(mean, books, users)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with a ``predicted_rating`` on the star scale."""
         rows = pairs.withColumn("predicted_rating", F.lit(self.mean))
-        for key, offsets in [("book_id", self.books), ("user_id", self.users)]:
+        for offsets in (self.books, self.users):
             rows = (
-                attach(rows, offsets, [key], "degree", "left")
+                offsets.attach(rows, "left")
                 .withColumn("predicted_rating", F.col("predicted_rating") + or_zero("offset"))
                 .drop("offset", "degree")
             )

@@ -14,7 +14,7 @@ from starshelf.functions.scores import DEFAULT_PRIOR
 from starshelf.functions.text import first_author, normalized
 from starshelf.functions.validity import MAX_STARS
 from starshelf.models.evaluation import Evaluation, against_constant, hold_out
-from starshelf.operators.skew import attach
+from starshelf.operators.skew import KeySummary
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
@@ -42,7 +42,7 @@ class AverageModel:
     """The training books' mean and, per feature, a table of what each value adds to it."""
 
     mean: float
-    effects: dict[str, DataFrame]
+    effects: dict[str, KeySummary]
 
     @classmethod
     def fit(cls, books: DataFrame) -> "AverageModel":
@@ -55,7 +55,7 @@ class AverageModel:
         for feature, weight in SHRINKAGE.items():
             effect = (F.sum(residual) / (F.count("*") + weight)).alias("effect")
             effects = rows.groupBy(feature).agg(effect, F.count("*").alias("books"))
-            model.effects[feature] = materialize(effects)
+            model.effects[feature] = KeySummary(effects, [feature], "books")
             rows = model._add_effect(rows, feature)
         return model
 
@@ -69,7 +69,8 @@ class AverageModel:
 
     def _add_effect(self, rows: DataFrame, feature: str) -> DataFrame:
         return (
-            attach(rows, self.effects[feature], [feature], "books", "left")
+            self.effects[feature]
+            .attach(rows, "left")
             .withColumn("predicted_average", F.col("predicted_average") + or_zero("effect"))
             .drop("effect", "books")
         )

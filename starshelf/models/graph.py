@@ -7,7 +7,7 @@ from starshelf.functions.columns import or_zero
 from starshelf.functions.validity import is_liked
 from starshelf.operators.bipartite import rating_graph
 from starshelf.operators.components import connected_components
-from starshelf.operators.skew import attach
+from starshelf.operators.skew import KeySummary
 from starshelf.operators.totals import book_totals
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import materialize
@@ -20,12 +20,12 @@ def page_rank(facts: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     """``fans`` and PageRank ``score`` of each book in the graph of four- and five-star ratings.
 
     All nodes start at 1 and are updated at once. A book's score depends only on the users' scores
-    one iteration earlier, and theirs on the books' before that, so one side per iteration is enough.
+    one iteration earlier, and theirs on the books' before that, so each iteration needs one side.
     """
     likes = facts.where(is_liked()).select(*RATING_KEY)
     senders = [RATING_KEY[(iterations - step + 1) % 2] for step in range(iterations + 1)]
-    nodes = likes.groupBy(senders[0]).agg(F.count("*").alias("degree"), F.lit(1.0).alias("score"))
     with rating_graph(likes) as graph:
+        nodes = graph.nodes(senders[0]).withColumn("score", F.lit(1.0))
         for step, side in enumerate(senders[:-1], start=1):
             received = graph.send(side, nodes, F.col("score") / F.col("degree"))
             nodes = received.withColumn("score", 1 - damping + damping * F.col("total"))
@@ -39,12 +39,11 @@ def islands(facts: DataFrame) -> DataFrame:
 
     Users are contracted at once, each into their smallest book, leaving a graph of books alone.
     """
-    users = materialize(
-        facts.groupBy("user_id").agg(F.min("book_id").alias("other"), F.count("*").alias("size"))
-    )
-    edges = attach(facts, users, ["user_id"], "size").withColumnRenamed("book_id", "node")
+    firsts = facts.groupBy("user_id").agg(F.min("book_id").alias("other"), F.count("*").alias("n"))
+    users = KeySummary(firsts, ["user_id"], "n")
+    edges = users.attach(facts).withColumnRenamed("book_id", "node")
     labels = connected_components(edges).withColumnRenamed("node", "book_id")
-    homes = users.groupBy(F.col("other").alias("book_id")).agg(F.count("*").alias("users"))
+    homes = users.rows.groupBy(F.col("other").alias("book_id")).agg(F.count("*").alias("users"))
     return (
         book_totals(facts)
         .join(homes, "book_id", "left")

@@ -11,7 +11,7 @@ from starshelf.functions.validity import is_liked
 from starshelf.models.evaluation import Evaluation, hold_out
 from starshelf.operators.co_ratings import co_rated_pairs
 from starshelf.operators.ranking import number_rows, top_per_group
-from starshelf.operators.skew import HotKeys, attach
+from starshelf.operators.skew import KeySummary
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
@@ -32,22 +32,19 @@ class Recommender:
     def __init__(self, facts: DataFrame, k: int = 10, min_ratings: int = 5):
         self._facts = facts
         self._k = k
-        self._books = materialize(
-            facts.groupBy("book_id").agg(
-                F.count("*").alias("readers"), F.count_if(is_liked()).alias("fans")
-            )
+        books = facts.groupBy("book_id").agg(
+            F.count("*").alias("readers"), F.count_if(is_liked()).alias("fans")
         )
-        users = materialize(facts.groupBy("user_id").count().where(F.col("count") >= min_ratings))
-        self._read = attach(facts, users, ["user_id"], "count").select(*RATING_KEY)
-        self.most_read = materialize(self._most_read(users))
+        self._books = KeySummary(books, ["book_id"], "readers")
+        active = facts.groupBy("user_id").count().where(F.col("count") >= min_ratings)
+        users = KeySummary(active, ["user_id"], "count")
+        self._read = users.attach(facts).select(*RATING_KEY)
+        self.most_read = materialize(self._most_read(users.rows))
 
     def recommend(self) -> DataFrame:
         """``user_id``, ``place`` and ``book_id`` of each user's ``k`` best unread books."""
-        hot = HotKeys(self._books, ["book_id"], "readers")
-        nominated = (
-            hot.split(self._read)
-            .join(hot.replicate(materialize(self._companions())), hot.join_keys)
-            .select("user_id", F.col("other_book_id").alias("book_id"), "weight")
+        nominated = self._books.join(self._read, materialize(self._companions())).select(
+            "user_id", F.col("other_book_id").alias("book_id"), "weight"
         )
         # Any nomination outweighs the whole list of popular books.
         fillers = self.most_read.select(*RATING_KEY, (self._k - F.col("place")).alias("weight"))
@@ -56,7 +53,7 @@ class Recommender:
     def _companions(self) -> DataFrame:
         """How strongly reading one book speaks for reading and liking another."""
         liked_share = (F.col("fans") + PRIOR_FANS) / (F.col("readers") + PRIOR_READERS)
-        others = self._books.select(
+        others = self._books.rows.select(
             F.col("book_id").alias("other_book_id"), liked_share.alias("liked_share")
         )
         # Squaring favours one strong tie, such as a series, over many weak ties to a bestseller.
@@ -64,7 +61,7 @@ class Recommender:
         weight = F.ceil(also_read**2 * F.col("liked_share") * _WEIGHT_SCALE) + self._k
         weighted = (
             co_rated_pairs(self._facts, self._books, MIN_COMMON_READERS)
-            .join(self._books, "book_id")
+            .join(self._books.rows, "book_id")
             .join(others, "other_book_id")
             .select("book_id", "other_book_id", weight.alias("weight"))
         )
@@ -72,8 +69,8 @@ class Recommender:
         return top_per_group(weighted, ["book_id"], order, COMPANIONS_PER_BOOK).drop("place")
 
     def _most_read(self, users: DataFrame) -> DataFrame:
-        """Each user's ``k`` most popular unread books: with n read, they rank among the top n + k."""
-        ranked = number_rows(self._books, [F.desc("readers"), F.asc("book_id")], "rank")
+        """Each user's ``k`` most popular unread books. With n read, they are in the top n + k."""
+        ranked = number_rows(self._books.rows, [F.desc("readers"), F.asc("book_id")], "rank")
         depth = F.col("count") + self._k
         first = F.explode(F.sequence(F.lit(1).cast("long"), depth, F.lit(RANKS_PER_ROW)))
         last = F.least(F.col("first") + RANKS_PER_ROW - 1, depth)
@@ -111,5 +108,5 @@ def evaluate_recommender(facts: DataFrame) -> Evaluation:
 
 
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unread books for every active user; the hits are logged with those of a bestseller list."""
+    """Ten unread books for every active user; the hits are logged beside a bestseller list's."""
     return evaluate_recommender(DataFolder(spark, data_dir).facts).reported()

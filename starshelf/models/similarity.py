@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators.co_ratings import PAIR, co_rated_pairs
 from starshelf.operators.ranking import top_per_group
-from starshelf.operators.skew import attach, tiled_join
+from starshelf.operators.skew import KeySummary, tiled_join
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
@@ -20,17 +20,16 @@ SAMPLING_MARGIN = 0.03
 
 def most_similar(facts: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each book's ``k`` closest partners by the exact cosine of their ratings."""
-    books = materialize(
-        facts.groupBy("book_id").agg(
-            F.count("*").alias("readers"),
-            F.sum(F.col("rating") * F.col("rating")).cast("double").alias("squares"),
-        )
+    norms = facts.groupBy("book_id").agg(
+        F.count("*").alias("readers"),
+        F.sum(F.col("rating") * F.col("rating")).cast("double").alias("squares"),
     )
-    others = books.select(F.col("book_id").alias("other_book_id"), F.col("squares").alias("other"))
-    cosine = F.col("rating_products") / F.sqrt(F.col("squares") * F.col("other"))
+    books = KeySummary(norms, ["book_id"], "readers")
+    others = books.rows.select("book_id", "squares").toDF("other_book_id", "other_squares")
+    cosine = F.col("rating_products") / F.sqrt(F.col("squares") * F.col("other_squares"))
     scored = (
         co_rated_pairs(facts, books, min_common)
-        .join(books, "book_id")
+        .join(books.rows, "book_id")
         .join(others, "other_book_id")
         .withColumn("similarity", F.round(cosine, 6))
     )
@@ -88,11 +87,11 @@ def _overlap_candidates(facts: DataFrame, threshold: Fraction, min_readers: int)
         return remaining * share.denominator >= (readers + other_readers) * share.numerator
 
     remaining, readers = F.col("remaining"), F.col("readers")
-    users = materialize(facts.groupBy("user_id").count())
+    users = KeySummary(facts.groupBy("user_id").count(), ["user_id"], "count")
     level = F.floor(4 * F.log2("count")).alias("level")
-    leveled = materialize(attach(facts, users, ["user_id"], "count").select(*RATING_KEY, level))
+    leveled = materialize(users.attach(facts).select(*RATING_KEY, level))
     book = Window.partitionBy("book_id")
-    early_levels = materialize(
+    early_levels = (
         leveled.groupBy("book_id", "level")
         .count()
         .withColumn("remaining", F.sum("count").over(book.orderBy(F.desc("level"))))
@@ -100,11 +99,8 @@ def _overlap_candidates(facts: DataFrame, threshold: Fraction, min_readers: int)
         .where((readers >= min_readers) & can_reach(remaining, readers, min_readers))
         .where(remaining * threshold.denominator >= readers * threshold.numerator)
     )
-    prefixes = materialize(
-        attach(leveled, early_levels, ["book_id", "level"], "count").select(
-            "user_id", "book_id", "readers", "remaining"
-        )
-    )
+    prefixes = KeySummary(early_levels, ["book_id", "level"], "count").attach(leveled)
+    prefixes = materialize(prefixes.select("user_id", "book_id", "readers", "remaining"))
     smaller = prefixes.where(can_reach(remaining, readers, readers))
     larger = prefixes.toDF("user_id", "other_book_id", "other_readers", "other_remaining")
     return (

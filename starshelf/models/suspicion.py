@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import or_zero
 from starshelf.functions.scores import with_doubles
 from starshelf.functions.validity import STARS, is_valid_event
-from starshelf.operators.skew import attach
+from starshelf.operators.skew import KeySummary
 from starshelf.operators.totals import book_totals
 from starshelf.operators.upsert import upsert_ratings, valid_offers
 from starshelf.reports.rankings import best_rated
@@ -74,8 +74,8 @@ def score_accounts(
 
 def without_flagged(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ratings of all accounts that ``score_accounts`` did not flag."""
-    flagged = materialize(accounts.where("flagged").select("user_id", "ratings_given"))
-    return attach(facts, flagged, ["user_id"], "ratings_given", "left_anti")
+    flagged = accounts.where("flagged").select("user_id", "ratings_given")
+    return KeySummary(flagged, ["user_id"], "ratings_given").attach(facts, "left_anti")
 
 
 def _rating_habits(ratings: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def _rating_habits(ratings: DataFrame) -> DataFrame:
     favourite = F.greatest(*[F.count_if(rating == value) for value in STARS])
     deviation = or_zero(F.sum(distance)) / (F.count(distance) + PRIOR_RATINGS)
     return (
-        attach(ratings, materialize(book_totals(ratings)), ["book_id"], "ratings_count")
+        KeySummary(book_totals(ratings), ["book_id"], "ratings_count")
+        .attach(ratings)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("ratings_given"),

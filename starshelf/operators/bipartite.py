@@ -6,8 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.skew import ROWS_PER_SLICE, HotKeys
-from starshelf.sources.scratch import materialize
+from starshelf.operators.skew import KeySummary
 
 _OTHER_SIDE = {"user_id": "book_id", "book_id": "user_id"}
 
@@ -22,15 +21,20 @@ class RatingGraph:
     def __init__(self, edges: DataFrame):
         self._sides = {side: self._lay_out(edges, side) for side in _OTHER_SIDE}
 
+    def nodes(self, side: str) -> DataFrame:
+        """The nodes of ``side``, which is ``user_id`` or ``book_id``, with their ``degree``."""
+        _, nodes = self._sides[side]
+        return nodes.rows
+
     def send(self, side: str, values: DataFrame, message: Column) -> DataFrame:
         """Send ``message`` along every edge from the nodes of ``side``.
 
         ``values`` has one row per such node, and ``message`` may use its columns and the edge's.
         Each node of the other side gets a row with the ``total`` it received and its ``degree``.
         """
-        edges, hot = self._sides[side]
+        edges, nodes = self._sides[side]
         return (
-            edges.join(hot.replicate(values).hint("merge"), hot.join_keys)
+            edges.join(nodes.replicate(values).hint("merge"), nodes.join_keys)
             .groupBy(_OTHER_SIDE[side])
             .agg(F.sum(message).alias("total"), F.count("*").alias("degree"))
         )
@@ -41,11 +45,10 @@ class RatingGraph:
             edges.unpersist()
 
     @staticmethod
-    def _lay_out(edges: DataFrame, side: str) -> tuple[DataFrame, HotKeys]:
-        frequent = edges.groupBy(side).count().where(F.col("count") > ROWS_PER_SLICE)
-        hot = HotKeys(materialize(frequent), [side], "count")
-        keys = hot.join_keys
-        return hot.split(edges).repartition(*keys).sortWithinPartitions(*keys).persist(), hot
+    def _lay_out(edges: DataFrame, side: str) -> tuple[DataFrame, KeySummary]:
+        nodes = KeySummary(edges.groupBy(side).agg(F.count("*").alias("degree")), [side], "degree")
+        keys = nodes.join_keys
+        return nodes.split(edges).repartition(*keys).sortWithinPartitions(*keys).persist(), nodes
 
 
 @contextmanager

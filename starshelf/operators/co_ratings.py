@@ -16,49 +16,50 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.columns import or_zero, sums
 from starshelf.operators.ranking import top_per_group
-from starshelf.operators.skew import attach
+from starshelf.operators.skew import KeySummary
 from starshelf.schemas import RATING_COLUMNS, RATING_KEY
 from starshelf.sources.scratch import materialize
 
 # Users with more books than this are busy: they are set aside, or their list is cut into chunks.
-BOOKS_PER_LIST = 500
+BOOKS_PER_LIST = 1_000
 # Books with more readers than this are too popular to count their pairs in one task.
 READERS_PER_TASK = 20_000
 
 PAIR = ["book_id", "other_book_id"]
 
 
-def co_rated_pairs(facts: DataFrame, books: DataFrame, min_common: int) -> DataFrame:
+def co_rated_pairs(facts: DataFrame, books: KeySummary, min_common: int) -> DataFrame:
     """Both directions of each pair of books with at least ``min_common`` readers in common.
 
-    ``books`` is materialized and has the number of ``readers`` per ``book_id``. The result has
-    ``common_readers`` and ``rating_products``, the sum over them of the product of both ratings.
+    ``books`` has the number of ``readers`` per ``book_id``. The result has ``common_readers`` and
+    ``rating_products``, the sum over them of the product of both ratings.
     """
-    eligible = books.where(F.col("readers") >= min_common).select("book_id", "readers")
-    ratings = materialize(attach(facts.select(*RATING_COLUMNS), eligible, ["book_id"], "readers"))
+    eligible = books.rows.where(F.col("readers") >= min_common).select("book_id", "readers")
+    ratings = books.join(facts.select(*RATING_COLUMNS), eligible)
     activity = ratings.groupBy("user_id").agg(F.count("*").alias("activity"))
-    busy = materialize(activity.where(F.col("activity") > BOOKS_PER_LIST))
-    if busy.isEmpty():
+    busy = KeySummary(activity.where(F.col("activity") > BOOKS_PER_LIST), ["user_id"], "activity")
+    if busy.is_empty:
         pairs = _count_pairs(ratings.withColumns({"chunks": F.lit(1), "set_aside": F.lit(0)}))
     else:
         pairs = _count_around_busy_users(ratings, busy, min_common)
-    return (
-        pairs.where(F.col("common_readers") >= min_common)
-        .select(F.inline(_both_directions()), "common_readers", "rating_products")
+    return pairs.where(F.col("common_readers") >= min_common).select(
+        F.inline(_both_directions()), "common_readers", "rating_products"
     )
 
 
-def _count_around_busy_users(ratings: DataFrame, busy: DataFrame, min_common: int) -> DataFrame:
-    ratings = attach(ratings, busy, ["user_id"], "activity", "left")
-    busy_ratings = materialize(ratings.where(F.isnotnull("activity")))
+def _count_around_busy_users(ratings: DataFrame, busy: KeySummary, min_common: int) -> DataFrame:
+    ratings = materialize(busy.attach(ratings, "left"))
+    busy_ratings = ratings.where(F.isnotnull("activity"))
     busiest_first = [F.desc("activity"), F.asc("user_id")]
-    aside = materialize(
+    aside = KeySummary(
         top_per_group(busy_ratings, ["book_id"], busiest_first, min_common - 1)
         .groupBy("book_id")
-        .agg(F.collect_list("user_id").alias("aside"), F.max("readers").alias("size"))
+        .agg(F.collect_list("user_id").alias("aside"), F.max("readers").alias("size")),
+        ["book_id"],
+        "size",
     )
     proposing = materialize(
-        attach(ratings, aside, ["book_id"], "size", "left")
+        aside.attach(ratings, "left")
         .where(F.isnull("aside") | ~F.array_contains("aside", F.col("user_id")))
         .select(
             *RATING_COLUMNS,
@@ -70,14 +71,14 @@ def _count_around_busy_users(ratings: DataFrame, busy: DataFrame, min_common: in
     # A pair cannot gain more readers than either of its books has set aside.
     within_reach = F.col("common_readers") + F.col("set_aside") >= min_common
     proposed = materialize(_count_pairs(proposing).where(within_reach))
-    other_aside = aside.select(F.col("book_id").alias("other_book_id"), F.col("aside").alias("more"))
+    other_aside = aside.rows.select("book_id", "aside").toDF("other_book_id", "other_aside")
     other_ratings = busy_ratings.select(
         "user_id", F.col("book_id").alias("other_book_id"), F.col("rating").alias("other_rating")
     )
     looked_up = (
-        proposed.join(aside, "book_id")
+        proposed.join(aside.rows, "book_id")
         .join(other_aside, "other_book_id")
-        .select(*PAIR, F.explode(F.array_union("aside", "more")).alias("user_id"))
+        .select(*PAIR, F.explode(F.array_union("aside", "other_aside")).alias("user_id"))
         .join(busy_ratings, RATING_KEY)
         .join(other_ratings, ["user_id", "other_book_id"])
         .select(

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.skew import attach
-from starshelf.sources.scratch import materialize
+from starshelf.operators.skew import KeySummary
+from starshelf.sources.scratch import materialize, materialize_measuring
 
 # Contraction stops once the remaining edges take no more than 8 MB, and one task finishes them.
 REMAINDER_EDGES = 500_000
@@ -22,7 +22,7 @@ REMAINDER_EDGES = 500_000
 def star_edges(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Edges that connect all nodes with equal keys: one from each node to its group's smallest."""
     groups = rows.groupBy(*keys).agg(F.min(node).alias("other"), F.count("*").alias("size"))
-    linked = attach(rows, materialize(groups.where(F.col("size") > 1)), keys, "size")
+    linked = KeySummary(groups.where(F.col("size") > 1), keys, "size").attach(rows)
     return linked.select(F.col(node).alias("node"), "other")
 
 
@@ -31,13 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes that link only to themselves get no row.
     """
-    edges = _simple(edges)
+    edges = materialize(_simple(edges))
     steps = []
     for seed in count():
         leaders = _leaders(edges, seed)
-        steps.append(leaders.select("node", "leader"))
-        edges = _contract(edges, leaders)
-        if edges.count() <= REMAINDER_EDGES:
+        steps.append(leaders.rows.select("node", "leader"))
+        edges, remaining = materialize_measuring(_contract(edges, leaders), F.count("*"))
+        if remaining <= REMAINDER_EDGES:
             break
     labels = _label_remainder(edges)
     for leaders in reversed(steps):
@@ -52,26 +52,25 @@ def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(
         F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     )
-    return materialize(ordered.where(F.col("node") != F.col("other")).distinct())
+    return ordered.where(F.col("node") != F.col("other")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int) -> KeySummary:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(lot("node") < lot("other"), F.col("node")).otherwise(F.col("other"))
     ends = edges.select(lower.alias("lower"), F.explode(F.array("node", "other")).alias("node"))
-    return materialize(
-        ends.groupBy("node").agg(
-            F.min_by("lower", lot("lower")).alias("leader"), F.count("*").alias("degree")
-        )
+    leaders = ends.groupBy("node").agg(
+        F.min_by("lower", lot("lower")).alias("leader"), F.count("*").alias("degree")
     )
+    return KeySummary(leaders, ["node"], "degree")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: KeySummary) -> DataFrame:
     # Replace one end by its leader and swap the ends; doing so twice replaces both.
     for _ in range(2):
-        edges = attach(edges, leaders, ["node"], "degree").select(
+        edges = leaders.attach(edges).select(
             F.col("other").alias("node"), F.col("leader").alias("other")
         )
     return _simple(edges)

@@ -10,7 +10,7 @@ are exact, and both read whole texts.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.skew import attach, tiled_join
+from starshelf.operators.skew import KeySummary, tiled_join
 from starshelf.sources.scratch import materialize
 
 # A piece is crowded if more texts share it than this, and more than each has deletion variants.
@@ -24,20 +24,22 @@ def close_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     pair appears once, and an edit inserts, deletes or replaces one code point.
     """
     pieces = _pieces(texts, max_edits)
-    shared = materialize(
+    shared = KeySummary(
         pieces.groupBy("signature")
         .agg(
             F.count("*").alias("uses"),
             F.count_if("is_own").alias("owners"),
             F.max("length").alias("longest"),
         )
-        .where((F.col("uses") > 1) & (F.col("owners") > 0))
+        .where((F.col("uses") > 1) & (F.col("owners") > 0)),
+        ["signature"],
+        "uses",
     )
     variants_each = F.pow("longest", max_edits) / F.factorial(F.lit(max_edits))
     is_crowded = F.col("owners") > F.greatest(variants_each, F.lit(MIN_CROWD))
-    matches = attach(pieces, shared, ["signature"], "uses")
+    matches = shared.attach(pieces)
     signatures = matches.where(~is_crowded).select("signature", "text_id", "is_own")
-    if not shared.where(is_crowded).isEmpty():
+    if not shared.rows.where(is_crowded).isEmpty():
         crowd = texts.join(matches.where(is_crowded), "text_id", "left_semi")
         signatures = signatures.unionByName(_deletion_variants(crowd, max_edits))
     signatures = materialize(signatures)
@@ -94,7 +96,7 @@ def _pieces(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     """What remains of each text after deleting up to ``max_edits`` code points."""
-    # The texts multiply here, so they are spread out first. A position past the end deletes nothing.
+    # Rows multiply here, so they are spread out first. A position past the end deletes nothing.
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     variants = texts.repartition(tasks, "text_id").withColumn("at", F.lit(0))
     for _ in range(max_edits):

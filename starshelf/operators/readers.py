@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.columns import or_zero
-from starshelf.operators.skew import HotKeys
+from starshelf.operators.skew import KeySummary
 from starshelf.operators.totals import book_totals
-from starshelf.sources.scratch import materialize
+from starshelf.schemas import RATING_KEY
+from starshelf.sources.scratch import materialize, materialize_measuring
 
 # A rated id is crowded if copying its ratings to each of its groups would exceed both limits.
 MAX_FAN_OUT = 8
@@ -25,42 +26,36 @@ def group_readers(facts: DataFrame, members: DataFrame, group: Sequence[str]) ->
     anchor: the group starts from the anchor's totals and adds only what other ids contribute
     beyond it. The anchor is the group's only rated id, or its largest one if that is crowded.
     """
-    group = list(group)
-    links = (
-        members.groupBy(F.struct(*group).alias("group"), F.col("source_book_id").alias("book_id"))
-        .agg(F.count("*").alias("copies"))
-    )
+    link = [F.struct(*group).alias("group"), F.col("source_book_id").alias("book_id")]
+    links = members.groupBy(*link).agg(F.count("*").alias("copies"))
     fan_out = links.groupBy("book_id").agg(F.count("*").alias("fan_out"))
     is_crowded = (F.col("fan_out") > MAX_FAN_OUT) & (
         F.col("ratings_count") > MAX_COPIED_RATINGS / F.col("fan_out")
     )
-    rated = materialize(book_totals(facts).join(fan_out, "book_id").withColumn("crowded", is_crowded))
-    groups = materialize(_group_totals(links.join(rated, "book_id", "left")))
+    totals = book_totals(facts).join(fan_out, "book_id").withColumn("crowded", is_crowded)
+    rated = KeySummary(totals, ["book_id"], "ratings_count")
+    groups, crowded_anchors = materialize_measuring(
+        _group_totals(links.join(rated.rows, "book_id", "left")), F.count_if("anchor.crowded")
+    )
 
     further = (
         links.join(groups.where(F.col("rated_ids") > 1), "group")
         .where(~F.col("book_id").eqNullSafe(F.col("anchor.book_id")))
         .select("group_no", "book_id", F.col("anchor.book_id").alias("anchor_id"))
     )
-    hot = HotKeys(rated, ["book_id"], "ratings_count")
     best = (
-        hot.split(facts)
-        .join(hot.replicate(materialize(further)), hot.join_keys)
-        .groupBy("group_no", "anchor_id", "user_id")
+        rated.join(facts, materialize(further))
+        .groupBy("group_no", F.col("anchor_id").alias("book_id"), "user_id")
         .agg(F.max("rating").alias("best"))
     )
-    anchor_ratings = facts.join(rated.where("crowded"), "book_id", "left_semi")
-    if rated.where("crowded").isEmpty():
-        anchor_ratings = anchor_ratings.where(F.lit(False))
-    beyond_anchor = (
-        best.join(
-            anchor_ratings.withColumnRenamed("book_id", "anchor_id"), ["anchor_id", "user_id"], "left"
-        )
-        .groupBy("group_no")
-        .agg(
-            F.count_if(F.isnull("rating")).alias("more_readers"),
-            F.sum(F.greatest("best", "rating") - or_zero("rating")).alias("more_stars"),
-        )
+    if crowded_anchors:
+        of_anchors = rated.join(facts, rated.rows.where("crowded"), "left_semi")
+        best = best.join(of_anchors, RATING_KEY, "left")
+    else:
+        best = best.withColumn("rating", F.lit(None).cast("smallint"))
+    beyond_anchor = best.groupBy("group_no").agg(
+        F.count_if(F.isnull("rating")).alias("more_readers"),
+        F.sum(F.greatest("best", "rating") - or_zero("rating")).alias("more_stars"),
     )
     return groups.join(beyond_anchor, "group_no", "left").select(
         "group.*",

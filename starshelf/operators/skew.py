@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, materialize_measuring
 
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 100_000
@@ -13,48 +13,59 @@ MAX_HOT_KEYS = 200_000
 ROWS_PER_TILE = 1_000
 
 
-class HotKeys:
-    """Salts the join between a table and another that has one row for each of its keys.
+class KeySummary:
+    """A materialized row per key of a large table, which can be joined back to it without skew.
 
-    ``sizes`` gives each key's number of rows in column ``size``. Only the ``MAX_HOT_KEYS`` largest
-    keys are salted, which bounds the list that is broadcast; all others join as they are.
+    Column ``size`` is the key's number of rows in that table, and frequent keys are salted by it.
+    Only the ``MAX_HOT_KEYS`` most frequent are, which bounds the list that is broadcast; all
+    others join as they are. Whether the summary itself is broadcast is left to Spark's size check.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str):
+    def __init__(self, summary: DataFrame, keys: Sequence[str], size: str):
+        self.rows, largest = materialize_measuring(summary, F.max(size))
+        self.is_empty = largest is None
         self._keys = list(keys)
         self._slices = None
-        large = sizes.where(F.col(size) > ROWS_PER_SLICE)
-        if not large.isEmpty():
+        if largest and largest > ROWS_PER_SLICE:
+            hot = self.rows.where(F.col(size) > ROWS_PER_SLICE).orderBy(F.desc(size), *keys)
             slices = F.least(F.ceil(F.col(size) / ROWS_PER_SLICE), F.lit(MAX_SLICES))
-            largest = large.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
-            self._slices = materialize(largest.select(*keys, slices.alias("_slices")))
+            self._slices = materialize(hot.limit(MAX_HOT_KEYS).select(*keys, slices.alias("_of")))
 
     @property
     def join_keys(self) -> list[str]:
-        """The columns on which ``split`` and ``replicate`` results are joined."""
+        """The columns on which the results of ``split`` and ``replicate`` are joined."""
         return self._keys if self._slices is None else [*self._keys, "_salt"]
 
-    def split(self, rows: DataFrame) -> DataFrame:
+    def attach(self, large: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the summary to the rows of the large table."""
+        return self.join(large, self.rows, how)
+
+    def join(self, large: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the large table with another one that has few rows per key."""
+        return self.split(large).join(self.replicate(other), self.join_keys, how).drop("_salt")
+
+    def split(self, large: DataFrame) -> DataFrame:
         """Assign each row to one slice of its key, by a hash of the whole row."""
-        return self._salted(rows, _one_part(rows, "_slices"))
+        return self._salted(large, _one_part(large, "_of"))
 
-    def replicate(self, per_key: DataFrame) -> DataFrame:
-        """Repeat each key's row for all slices of that key."""
-        return self._salted(per_key, _every_part("_slices"))
+    def replicate(self, other: DataFrame) -> DataFrame:
+        """Repeat each row for all slices of its key."""
+        return self._salted(other, _every_part("_of"))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self._slices is None:
             return rows
         sliced = rows.join(F.broadcast(self._slices), self._keys, "left")
-        return sliced.withColumn("_salt", salt).drop("_slices")
+        return sliced.withColumn("_salt", salt).drop("_of")
 
 
-def attach(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a materialized summary of them, whose column ``size`` counts them by key."""
-    hot = HotKeys(per_key, keys, size)
-    return hot.split(rows).join(hot.replicate(per_key), hot.join_keys, how).drop("_salt")
+def splittable(key: str) -> Column:
+    """The integer key of an aggregate, for a join whose other side may repeat it very often.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
+    on an expression makes Spark shuffle the aggregate's few rows again, unless it can broadcast.
+    """
+    return F.col(key) + 0
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,15 +78,16 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))
     )
-    crowded = materialize(
+    crowded, crowded_keys = materialize_measuring(
         sides.groupBy(*keys)
         .agg(
             F.ceil(F.count_if("is_left") / ROWS_PER_TILE).alias("_rows"),
             F.ceil(F.count_if(~F.col("is_left")) / ROWS_PER_TILE).alias("_columns"),
         )
-        .where(F.greatest("_rows", "_columns") > 1)
+        .where(F.greatest("_rows", "_columns") > 1),
+        F.count("*"),
     )
-    if crowded.isEmpty():
+    if not crowded_keys:
         return left.join(right, keys)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:

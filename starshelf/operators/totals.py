@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import or_zero, sums
 from starshelf.functions.scores import rounded_ratio
 from starshelf.functions.validity import STARS
+from starshelf.operators.skew import splittable
 
 TOTALS_SCHEMA = "book_id bigint, ratings_count bigint, rating_sum bigint"
 
@@ -30,7 +31,7 @@ def book_totals(facts: DataFrame) -> DataFrame:
 
 
 def totals_change(changes: DataFrame) -> DataFrame:
-    """What to add to ``book_totals`` when each ``rating`` replaces a ``previous_rating`` or none."""
+    """What to add to ``book_totals`` when each ``rating`` replaces its ``previous_rating``."""
     return changes.groupBy("book_id").agg(
         F.count_if(F.isnull("previous_rating")).alias("ratings_count"),
         F.sum(F.col("rating") - or_zero("previous_rating")).alias("rating_sum"),
@@ -81,5 +82,5 @@ def books_with_totals(
     way to the computed one.
     """
     rated = totals.withColumnRenamed("book_id", "rated_id")
-    matched = books.drop("ratings_count").join(rated, F.col(key) == F.col("rated_id"), how)
+    matched = books.drop("ratings_count").join(rated, F.col(key) == splittable("rated_id"), how)
     return matched.drop("rated_id")

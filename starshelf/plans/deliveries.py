@@ -49,9 +49,8 @@ class Deliveries:
         if self.headers is None:
             counted, status = per_load.agg(*named(counters)), F.lit(MERGED)
         else:
-            counted = self.headers.join(
-                per_load.agg(*named({**counters, "problems": F.count("problem")})), "load_no", "left"
-            )
+            with_records = per_load.agg(*named(counters), F.count("problem").alias("problems"))
+            counted = self.headers.join(with_records, "load_no", "left")
             status = (
                 F.when(~F.col("header_ok"), BAD_HEADER)
                 .when(F.col("problems") > 0, BAD_RECORD)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.text import first_author, normalized
 from starshelf.operators.components import connected_components, star_edges
 from starshelf.operators.edit_distance import close_texts
-from starshelf.operators.skew import attach, tiled_join
+from starshelf.operators.skew import KeySummary, tiled_join
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
@@ -22,20 +22,19 @@ def near_duplicates(books: DataFrame, max_edits: int = 2) -> DataFrame:
         normalized(F.col("title")).alias("text"),
     )
     titled = materialize(titled).where((F.col("block") != "") & (F.col("text") != ""))
-    texts = materialize(
-        titled.groupBy("block", "text").agg(
-            F.min("book_id").alias("text_id"), F.count("*").alias("copies")
-        )
+    distinct = titled.groupBy("block", "text").agg(
+        F.min("book_id").alias("text_id"), F.count("*").alias("copies")
     )
-    equal = texts.where(F.col("copies") > 1).select(
+    texts = KeySummary(distinct, ["block", "text"], "copies")
+    equal = texts.rows.where(F.col("copies") > 1).select(
         "text_id", F.col("text_id").alias("other_id"), F.lit(0).alias("distance")
     )
-    members = attach(titled, texts, ["block", "text"], "copies")
-    members = materialize(members.select("text_id", "book_id"))
-    half_expanded = close_texts(texts, max_edits).unionByName(equal).join(members, "text_id")
+    close = close_texts(texts.rows, max_edits).unionByName(equal)
+    members = materialize(texts.attach(titled).select("text_id", "book_id"))
+    others = members.toDF("other_id", "other_book_id")
     ids = ["book_id", "other_book_id"]
     return (
-        tiled_join(materialize(half_expanded), members.toDF("other_id", "other_book_id"), ["other_id"])
+        tiled_join(materialize(close.join(members, "text_id")), others, ["other_id"])
         .where((F.col("distance") > 0) | (F.col("book_id") < F.col("other_book_id")))
         .select(F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1]), "distance")
     )
@@ -46,9 +45,8 @@ def clusters_of_editions(books: DataFrame) -> DataFrame:
 
     ``cluster_id`` is the smallest ``book_id`` among the ``cluster_size`` books of the cluster.
     """
-    identifiers = books.select(
-        "book_id", F.posexplode(F.array(F.col("work_id").cast("string"), "isbn")).alias("kind", "id")
-    ).where(F.col("id") != "")
+    identifier = F.posexplode(F.array(F.col("work_id").cast("string"), "isbn")).alias("kind", "id")
+    identifiers = books.select("book_id", identifier).where(F.col("id") != "")
     preferred = books.select(F.col("book_id").alias("node"), F.col("best_book_id").alias("other"))
     stored = books.select(F.col("book_id").alias("other"))
     edges = star_edges(identifiers, ["kind", "id"], "book_id").unionByName(
@@ -58,7 +56,7 @@ def clusters_of_editions(books: DataFrame) -> DataFrame:
     clusters = linked.groupBy("component").agg(
         F.min("book_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    linked = attach(linked, materialize(clusters), ["component"], "cluster_size")
+    linked = KeySummary(clusters, ["component"], "cluster_size").attach(linked)
     return books.join(linked, "book_id", "left").select(
         "book_id",
         F.coalesce("cluster_id", "book_id").alias("cluster_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.text import first_author
 from starshelf.functions.validity import is_valid
-from starshelf.operators.totals import ratings_per_id
+from starshelf.operators.totals import books_with_totals, ratings_per_id
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import scratch_path
 from starshelf.sources.tables import DataFolder
@@ -27,13 +27,14 @@ def author_audiences(facts: DataFrame, books: DataFrame) -> DataFrame:
 
     Readers are sketched per book first, so the join moves one sketch per book, not the ratings.
     """
-    audiences = facts.groupBy(F.col("book_id").alias("source_book_id")).agg(
+    audiences = facts.groupBy("book_id").agg(
         F.hll_sketch_agg("user_id", HLL_PRECISION).alias("readers")
     )
+    authored = books.where(F.isnotnull("authors")).select(
+        "source_book_id", first_author(F.col("authors")).alias("main_author")
+    )
     return (
-        books.where(F.isnotnull("authors"))
-        .select("source_book_id", first_author(F.col("authors")).alias("main_author"))
-        .join(audiences, "source_book_id")
+        books_with_totals(authored, audiences)
         .groupBy("main_author")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("readers")).alias("approx_readers"))
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.scores import rounded_mean, with_doubles
 from starshelf.functions.validity import MIN_STARS, STARS
-from starshelf.operators.skew import attach
+from starshelf.operators.skew import KeySummary
 from starshelf.operators.totals import book_totals, ratings_per_id, star_histogram
-from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
 DECILES = 10
@@ -40,7 +39,7 @@ def book_profiles(facts: DataFrame) -> DataFrame:
 
 def user_profiles(facts: DataFrame) -> DataFrame:
     """Each user's activity, and how their ratings compare with the other readers' mean."""
-    rated = attach(facts, materialize(book_totals(facts)), ["book_id"], "ratings_count")
+    rated = KeySummary(book_totals(facts), ["book_id"], "ratings_count").attach(facts)
     # rating > (sum - rating) / (count - 1), with the division multiplied out to stay exact.
     lead = F.col("rating") * F.col("ratings_count") - F.col("rating_sum")
     is_sole = F.col("ratings_count") == 1

@@ -56,7 +56,9 @@ def best_rated(
     return best_of_totals(book_totals(facts), books, k, prior)
 
 
-def best_per_prior(facts: DataFrame, books: DataFrame, priors: DataFrame, k: int = 100) -> DataFrame:
+def best_per_prior(
+    facts: DataFrame, books: DataFrame, priors: DataFrame, k: int = 100
+) -> DataFrame:
     """The top ``k`` under each setting in ``priors``.
 
     The settings enter the plan as constants, a bounded number per pass, and each task passes on

@@ -1,13 +1,14 @@
-"""CSV files of varying layout, read into typed rows with columns bound by each file's own header."""
+"""CSV files of varying layout, read into typed rows by the names in each file's own header."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starshelf import schemas
-from starshelf.functions.csv_text import missing_value_tokens, split_fields, typed_value
+from starshelf.functions.columns import named
+from starshelf.functions.csv_text import count_present, split_fields, typed_values
 from starshelf.sources.scratch import materialize
 
 
@@ -96,29 +97,23 @@ def typed_records(csv: CsvInput, feed: Feed, layouts: DataFrame | None = None) -
     """
     if layouts is None:
         layouts = materialize(file_layouts(csv, feed))
-    tokens = missing_value_tokens()
-    numeric = [field.name for field in feed.schema if not isinstance(field.dataType, StringType)]
-
-    def text_at(index: int) -> Column:
-        text = F.get("fields", F.get("positions", index))
-        return F.when(~F.array_contains(tokens, text), text)
-
-    def numbers_present() -> Column:
-        return sum(F.isnotnull(name).cast("int") for name in numeric)
-
-    split = csv.records.join(layouts, "file_id").withColumn(
+    rows = csv.records.join(layouts, "file_id").withColumn(
         "fields", split_fields(F.col("record_text"))
     )
-    texts = split.select(
-        "file_id",
-        "record_no",
-        (F.size("fields") > F.col("width")).alias("has_surplus"),
-        *[text_at(index).alias(name) for index, name in enumerate(feed.schema.names)],
-    )
-    values = texts.withColumn("numbers_written", numbers_present()).withColumns(
-        {name: typed_value(F.col(name), feed.schema[name].dataType) for name in numeric}
-    )
-    problem = F.when(F.col("has_surplus"), "surplus_fields").when(
-        numbers_present() < F.col("numbers_written"), "malformed_number"
+    names = feed.schema.names
+    texts = {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(names)}
+    # Columns of one type are converted as one array. An expression per column would make the
+    # generated method too large for the JVM to compile, and several times slower.
+    arrays, values = {}, {}
+    for kind in dict.fromkeys(field.dataType for field in feed.schema):
+        alike = [field.name for field in feed.schema if field.dataType == kind]
+        array = f"{kind.typeName()}_values"
+        arrays[array] = typed_values(F.array(*[texts[name] for name in alike]), kind)
+        values |= {name: F.get(array, index) for index, name in enumerate(alike)}
+    read = sum(value.isNotNull().cast("int") for value in values.values())
+    is_malformed = (read < len(names)) & (read < count_present(F.array(*texts.values())))
+    problem = F.when(F.size("fields") > F.col("width"), "surplus_fields").when(
+        is_malformed, "malformed_number"
     )
-    return values.select("file_id", "record_no", *feed.schema.names, problem.alias("problem"))
+    typed = {name: values[name] for name in names} | {"problem": problem}
+    return rows.withColumns(arrays).select("file_id", "record_no", *named(typed))

@@ -7,7 +7,7 @@ belongs to this Spark application and is removed when it ends.
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starshelf.sources.folders import OwnFolder
 
@@ -45,3 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | None]:
+    """``materialize``, and also evaluate an aggregate over the rows while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, aggregate.alias("measure")))
+    return stored, written.get["measure"]

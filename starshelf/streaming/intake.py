@@ -9,7 +9,13 @@ from starshelf.schemas import RATING_COLUMNS
 from starshelf.sources.versions import RunningTable, Versions
 from starshelf.streaming.job import StreamJob
 
-_COUNTERS = ["rows_read", "dropped_nulls", "dropped_out_of_range", "staged_rows", "unknown_book_rows"]
+_COUNTERS = [
+    "rows_read",
+    "dropped_nulls",
+    "dropped_out_of_range",
+    "staged_rows",
+    "unknown_book_rows",
+]
 _EVENT = [*RATING_COLUMNS, "rated_at"]
 
 

@@ -1,10 +1,13 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from tests.support import DATA_SETS, data_set, start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from tests.support import start_session
-
     return start_session(tmp_path_factory.mktemp("checkpoints"))
+
+
+@pytest.fixture(scope="session", params=DATA_SETS)
+def data_dir(request, tmp_path_factory):
+    return data_set(request.param, tmp_path_factory.mktemp("data"))

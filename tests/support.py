@@ -1,8 +1,9 @@
 """Builders for small tables, and the comparison of a job with its SQL."""
 
 import os
-from collections.abc import Iterable
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from starshelf import schemas
 from starshelf.sources.csv_records import CsvInput
+from tests.awkward_data import awkward_tables
 
+DATA_SETS = ["sf0.001", "awkward", "empty"]
 TABLES = {
     "books": schemas.BOOKS,
     "fact_rating": schemas.FACT_RATING,
@@ -49,9 +52,34 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def at(minutes: float = 0, days: int = 0) -> datetime:
-    """A time counted from the start of Monday, 3 March 2025."""
-    return datetime(2025, 3, 3) + timedelta(days=days, minutes=minutes)
+def data_set(name: str, folder: Path) -> str:
+    """The folder of one of the ``DATA_SETS``, which is written to ``folder`` if it is built."""
+    if name == "awkward":
+        return write_data_folder(folder, **awkward_tables())
+    return write_data_folder(folder) if name == "empty" else sample_data(name)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on ``rows``, the plan that ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def arrow_table(rows: Iterable[tuple | dict], schema: StructType) -> pa.Table:
