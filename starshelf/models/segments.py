@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.validity import STARS
 from starshelf.operators.totals import star_histogram
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, materialize_measuring
 from starshelf.sources.tables import DataFolder
 
 ATTEMPTS = 10
@@ -24,15 +24,15 @@ def segment_users(facts: DataFrame, segments: int = 5, min_ratings: int = 5) ->
         .where(F.col("ratings_count") >= min_ratings)
         .select("user_id", F.col("ratings_count").alias("ratings_given"), shares.alias("shares"))
     )
-    if users.isEmpty():
+    profiles, distinct = materialize_measuring(users.groupBy("shares").count(), F.count("*"))
+    if distinct < 2:
         return users.select("user_id", "ratings_given", F.lit(0).alias("segment"))
-    model = _fit(materialize(users.groupBy("shares").count()), segments)
+    model = _fit(profiles, min(segments, distinct))
     return model.transform(_with_features(users)).select("user_id", "ratings_given", "segment")
 
 
 def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
     """Start again from other centres in the rare case that a segment ends up empty."""
-    possible = min(segments, profiles.count())
     k_means = KMeans(
         k=segments,
         weightCol="count",
@@ -43,7 +43,7 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
     )
     for seed in range(ATTEMPTS):
         model = k_means.setSeed(seed).fit(_with_features(profiles))
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
+        if all(model.summary.clusterSizes):
             break
     return model
 

@@ -59,13 +59,14 @@ class KeySummary:
         return sliced.withColumn("_salt", salt).drop("_of")
 
 
-def splittable(key: str) -> Column:
-    """The integer key of an aggregate, for a join whose other side may repeat it very often.
+def splittable_match(key: str, grouping_key: str) -> Column:
+    """Equality of integer keys, for joining a table that may repeat one often to an aggregate.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
-    on an expression makes Spark shuffle the aggregate's few rows again, unless it can broadcast.
+    on the keys' complements makes Spark shuffle the aggregate's few rows once more, unless it can
+    broadcast a side.
     """
-    return F.col(key) + 0
+    return F.bitwise_not(key) == F.bitwise_not(grouping_key)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

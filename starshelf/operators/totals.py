@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import or_zero, sums
 from starshelf.functions.scores import rounded_ratio
 from starshelf.functions.validity import STARS
-from starshelf.operators.skew import splittable
+from starshelf.operators.skew import splittable_match
 
 TOTALS_SCHEMA = "book_id bigint, ratings_count bigint, rating_sum bigint"
 
@@ -82,5 +82,5 @@ def books_with_totals(
     way to the computed one.
     """
     rated = totals.withColumnRenamed("book_id", "rated_id")
-    matched = books.drop("ratings_count").join(rated, F.col(key) == splittable("rated_id"), how)
+    matched = books.drop("ratings_count").join(rated, splittable_match(key, "rated_id"), how)
     return matched.drop("rated_id")

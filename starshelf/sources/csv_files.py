@@ -8,35 +8,44 @@ paths; files of zero bytes are not seen.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starshelf.functions.columns import sums
 from starshelf.functions.csv_text import ends_inside_quotes
 from starshelf.operators.ranking import number_rows
 from starshelf.sources.csv_records import CsvInput, is_data
 from starshelf.sources.scratch import materialize
 
-# With a Unicode noncharacter as the separator, the CSV source only skips each file's header line.
-_WHOLE_LINES = {"header": True, "sep": "\uffff", "quote": "", "lineSep": "\n", "mode": "FAILFAST"}
-
 
 def read_single_line_csv(spark: SparkSession, path: str) -> CsvInput:
-    """Files with one record per line, such as ratings. Their records are never shuffled.
+    """Files of numbers with one record per line, such as ratings. Records are never shuffled.
 
-    Numbering the records would take a shuffle, so ``record_no`` is null.
+    Numbering them would take a shuffle, so ``record_no`` is null. A first line without any letter
+    is no header.
     """
+    lines = _lines(spark, path)
+    # Lines of plain numbers collapse into one group per file, which keeps this aggregation small.
+    wording = F.when(F.col("line").rlike("[A-Za-z]"), F.col("line")).alias("header_line")
     first_lines = (
-        _lines(spark, path)
-        .where(F.col("split") == 0)
-        .groupBy(F.xxhash64("path"), "path")
-        .agg(F.min_by("line", "position").alias("line"))
-        .select("path", _without_carriage_return(F.col("line")).alias("header_text"))
+        lines.groupBy("path", "split", wording)
+        .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
+        .groupBy("path", "header_line")
+        .agg(F.min(F.struct("split", "position")).alias("place"), *sums("copies"))
+        .groupBy("path")
+        .agg(F.min_by(F.struct("header_line", "copies"), "place").alias("first"))
     )
-    files = materialize(number_rows(first_lines, ["path"], "file_id"))
-    data_lines = spark.read.csv(path, "record_text string", **_WHOLE_LINES).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.lit(None).cast("long").alias("record_no"),
-        _without_carriage_return(F.col("record_text")).alias("record_text"),
+    files = materialize(number_rows(first_lines.select("path", "first.*"), ["path"], "file_id"))
+    # The header is recognised by its text, so any further copies of it are put back as records.
+    data = lines.join(files, "path").where(~F.col("line").eqNullSafe(F.col("header_line")))
+    repeated = files.where(F.isnotnull("header_line")).withColumn(
+        "line", F.explode(F.array_repeat("header_line", (F.col("copies") - 1).cast("int")))
     )
-    records = data_lines.where(is_data()).join(files.select("path", "file_id"), "path")
-    return CsvInput(files, records.drop("path"))
+    record = [
+        "file_id",
+        F.lit(None).cast("long").alias("record_no"),
+        _without_carriage_return("line").alias("record_text"),
+    ]
+    records = data.select(*record).unionByName(repeated.select(*record))
+    headers = files.select("file_id", _without_carriage_return("header_line").alias("header_text"))
+    return CsvInput(headers, records.where(is_data()))
 
 
 def read_multi_line_csv(spark: SparkSession, path: str) -> CsvInput:
@@ -66,7 +75,7 @@ def read_multi_line_csv(spark: SparkSession, path: str) -> CsvInput:
         .withColumn("record_no", record_no)
         .groupBy("file_id", "record_no")
         .agg(F.array_join(in_order["line"], "\n").alias("record_text"))
-        .withColumn("record_text", _without_carriage_return(F.col("record_text")))
+        .withColumn("record_text", _without_carriage_return("record_text"))
     )
     return CsvInput.from_records(materialize(records))
 
@@ -118,5 +127,6 @@ def _as_split_starts(if_inside: str, if_outside: str) -> Column:
     return F.when(F.col("starts_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
 
 
-def _without_carriage_return(text: Column) -> Column:
+def _without_carriage_return(column: str) -> Column:
+    text = F.col(column)
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -76,11 +76,13 @@ class Versions:
         """Add ``rows`` to a folder, matching columns by name. Absent columns become null."""
         rows.to(self.schema).write.mode("append").partitionBy(*partition_by).parquet(folder)
 
-    def add(self, number: int, rows: DataFrame) -> None:
-        """Publish ``rows`` under ``number``, unless that version exists already."""
-        if number not in self.published():
-            with self.publishing(number) as folder:
-                self.write(rows, folder)
+    def add(self, number: int, rows: DataFrame) -> bool:
+        """Publish ``rows`` under ``number``. Returns false if that version exists already."""
+        if number in self.published():
+            return False
+        with self.publishing(number) as folder:
+            self.write(rows, folder)
+        return True
 
     def retire_before(self, number: int) -> None:
         """Remove the older versions that this object wrote. Those of earlier runs stay."""
@@ -176,13 +178,14 @@ class RunningTable:
         """The number of the last step that was added, or -1."""
         return max(self._bases.last(), self._changes.last())
 
-    def add(self, step: int, changes: DataFrame) -> None:
-        """Store the changes of a step, all or nothing. Adding a step again does nothing."""
+    def add(self, step: int, changes: DataFrame) -> bool:
+        """Store the changes of a step, all or nothing. Returns false if it was added before."""
         if step <= self.last_step():
-            return
+            return False
         self._changes.add(step, changes)
         if self._fold_is_due():
             self._fold(step)
+        return True
 
     def changes_after(self, step: int) -> DataFrame:
         """The changes of later steps. They are kept at least until the second fold after them."""

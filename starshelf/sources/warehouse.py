@@ -1,6 +1,7 @@
 """The warehouse: a catalogue, a fact table and a staging table for each, under one location."""
 
 from functools import partial, reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,7 @@ class Warehouse:
         catalog = self.spark.catalog
         if not catalog.databaseExists(self.namespace):
             return False
-        registered = catalog.getDatabase(self.namespace).locationUri
+        registered = unquote(catalog.getDatabase(self.namespace).locationUri)
         return qualified(self.spark, registered) == self.location
 
     def _repoint(self, name: str) -> None:

@@ -7,7 +7,7 @@ from starshelf.functions.columns import named, sums
 from starshelf.functions.validity import cleaning_counters, is_valid_event
 from starshelf.schemas import RATING_COLUMNS
 from starshelf.sources.versions import RunningTable, Versions
-from starshelf.streaming.job import StreamJob
+from starshelf.streaming.job import StreamJob, rebuild_state
 
 _COUNTERS = [
     "rows_read",
@@ -69,7 +69,8 @@ class EventLog(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.add(batch_id, batch)
+        if not self._log.add(batch_id, batch):
+            rebuild_state(batch)
 
     def read(self) -> DataFrame:
         return self._log.read()

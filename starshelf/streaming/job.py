@@ -20,6 +20,11 @@ def arriving_files(
     return reader.parquet(folder)
 
 
+def rebuild_state(batch: DataFrame) -> None:
+    """Compute a repeated batch whose output is already stored. Spark saves state only then."""
+    batch.write.format("noop").mode("append").save()
+
+
 class StreamJob(ABC):
     """Keeps tables under ``folder`` up to date from a stream.
 

@@ -19,7 +19,7 @@ from starshelf.operators.upsert import valid_offers
 from starshelf.reports.rankings import best_of_totals
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.versions import RunningTable, SnapshotTable
-from starshelf.streaming.job import StreamJob
+from starshelf.streaming.job import StreamJob, rebuild_state
 
 
 class LiveRanking(StreamJob):
@@ -60,7 +60,8 @@ class LiveRanking(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.add(batch_id, totals_change(batch))
+        if not self._totals.add(batch_id, totals_change(batch)):
+            rebuild_state(batch)
         self._top.replace(self._rank())
 
     def read(self) -> DataFrame:

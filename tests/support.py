@@ -126,6 +126,16 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sort_rows(in_order(rows, *columns))
 
 
+def linked_sets(links: Iterable[tuple]) -> set[frozenset]:
+    """The sets of nodes that chains of links connect."""
+    set_of = {}
+    for a, b in links:
+        if b not in set_of.get(a, ()):
+            joined = frozenset({a, b, *set_of.get(a, ()), *set_of.get(b, ())})
+            set_of |= dict.fromkeys(joined, joined)
+    return set(set_of.values())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
