@@ -22,7 +22,6 @@ from starshelf.operators.skew import KeySummary
 from starshelf.operators.totals import book_totals
 from starshelf.operators.upsert import upsert_ratings, valid_offers
 from starshelf.reports.rankings import best_rated
-from starshelf.schemas import RATING_COLUMNS
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
@@ -59,7 +58,7 @@ def score_accounts(
 
     Accounts are judged by their ratings as they will be once the deliveries are loaded.
     """
-    current = upsert_ratings(facts, valid_offers(deliveries)).select(*RATING_COLUMNS)
+    current = upsert_ratings(facts, valid_offers(deliveries))
     suspicion = 1 - prod(1 - signal.strength() for signal in signals)
     reasons = [F.when(signal.strength() > 0, signal.column) for signal in signals]
     return (

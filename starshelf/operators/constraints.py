@@ -1,27 +1,23 @@
 """The fact table's not-null, range and key constraints. Parquet enforces none, so jobs must."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.functions.columns import named
 from starshelf.functions.validity import is_on_scale
-from starshelf.schemas import RATING_COLUMNS
+from starshelf.schemas import RATING_COLUMNS, RATING_KEY
 
 
 class ConstraintViolation(ValueError):
     """Rows that were about to be published break a constraint."""
 
 
-def row_violations() -> dict[str, Column]:
-    """For each not-null and range constraint, the condition under which a rating breaks it."""
-    nulls = {f"null_{name}": F.isnull(name) for name in RATING_COLUMNS}
-    return {**nulls, "out_of_range": ~is_on_scale()}
-
-
 def violation_counts() -> dict[str, Column]:
-    """Aggregates that count the ``row_violations``."""
-    return {name: F.count_if(broken) for name, broken in row_violations().items()}
+    """Aggregates that count the ratings which break each not-null and range constraint."""
+    nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in RATING_COLUMNS}
+    return nulls | {"out_of_range": F.count_if(~is_on_scale())}
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,7 +25,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("dup_cnt")).where(F.col("dup_cnt") > 1)
 
 
-def require_none(table: str, violations: Mapping[str, int]) -> None:
-    """Raise unless every count is zero."""
-    if found := {name: count for name, count in violations.items() if count}:
-        raise ConstraintViolation(f"{table} was left unchanged because of {found}.")
+def enforce_fact_constraints(facts: DataFrame) -> None:
+    """Raise if a constraint is broken. Facts that are bucketed by their key need no shuffle."""
+    duplicate_pairs = repeated_keys(facts, RATING_KEY).agg(F.count("*")).scalar()
+    counts = facts.agg(*named(violation_counts() | {"duplicate_pairs": duplicate_pairs})).first()
+    if found := {name: count for name, count in counts.asDict().items() if count}:
+        raise ConstraintViolation(f"The new fact table was not published because of {found}.")

@@ -35,17 +35,26 @@ def precedence() -> Column:
     return F.coalesce(F.col("load_no").cast("decimal(20,0)"), before_any_load) * 8 + F.col("rating")
 
 
-def latest_offers(offers: DataFrame, *also: Column) -> DataFrame:
-    """The offer that wins for each pair, with any further aggregates in ``also``."""
+def latest_offers(offers: DataFrame) -> DataFrame:
+    """The offer that wins for each pair."""
     return offers.groupBy(*RATING_KEY).agg(
-        F.max_by("rating", precedence()).alias("rating"), F.max("load_no").alias("load_no"), *also
+        F.max_by("rating", precedence()).alias("rating"), F.max("load_no").alias("load_no")
     )
 
 
 def upsert_ratings(facts: DataFrame, offers: DataFrame) -> DataFrame:
-    """The facts after the offers. ``stored_rows`` is how often ``facts`` had the pair."""
-    stored_rows = F.count_if(F.isnull("load_no")).alias("stored_rows")
-    return latest_offers(as_offers(facts).unionByName(offers), stored_rows).drop("load_no")
+    """The facts after the offers, in one aggregation over both."""
+    return latest_offers(as_offers(facts).unionByName(offers)).drop("load_no")
+
+
+def upsert_ratings_in_buckets(facts: DataFrame, offers: DataFrame, buckets: int) -> DataFrame:
+    """``upsert_ratings`` bucket by bucket. Facts stored in as many buckets are not shuffled."""
+    winners = latest_offers(offers).select(*RATING_KEY, F.col("rating").alias("offered"))
+    return (
+        facts.repartition(buckets, *RATING_KEY)
+        .join(winners.repartition(buckets, *RATING_KEY), RATING_KEY, "full")
+        .select(*RATING_KEY, F.coalesce("offered", "rating").alias("rating"))
+    )
 
 
 def rating_steps(facts: DataFrame, offers: DataFrame) -> DataFrame:

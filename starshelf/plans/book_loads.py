@@ -6,7 +6,7 @@ takes only the delivery's ``source_book_id``. All deliveries of a run share one
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.scores import with_doubles
@@ -19,7 +19,6 @@ from starshelf.plans.deliveries import (
     RunLog,
     is_merged,
     rows_of,
-    summed_counters,
     with_table_sizes,
 )
 from starshelf.sources.csv_records import BOOK_FEED, CsvInput
@@ -45,17 +44,13 @@ def stage_books(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def load_book_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> LoadReport:
     """Apply the deliveries in ascending order. Applying them again changes nothing."""
-    run_log = RunLog(warehouse, TABLE, from_files=deliveries.headers is not None)
-    with run_log.recording(judge_books(deliveries)) as verdicts:
-        counters = summed_counters(verdicts)
+    run_log = RunLog(warehouse, TABLE, deliveries.from_files)
+    with run_log.recording(judge_books(deliveries)) as (verdicts, counters):
         stage_books(warehouse, rows_of(deliveries.rows, verdicts.where(F.isnotnull("staged_rows"))))
         if counters["merged"]:
-            total_rows = _merge_staged(warehouse, verdicts.where(is_merged()))
-        else:
-            total_rows = warehouse.books.read().count()
-    report = LoadReport(verdicts, counters, total_rows)
-    report.log(TABLE)
-    return report
+            accepted = rows_of(warehouse.books_staging.read(), verdicts.where(is_merged()))
+            warehouse.books.replace(upsert_books(warehouse.books.read(), accepted))
+    return LoadReport(TABLE, verdicts, counters, warehouse.books.read().count()).logged()
 
 
 def load_book_files(warehouse: Warehouse, csv: CsvInput) -> LoadReport:
@@ -94,13 +89,6 @@ def audit_book_files(books: DataFrame, csv: CsvInput) -> DataFrame:
     return audit.withColumnRenamed("load_no", "file_id")
 
 
-def _merge_staged(warehouse: Warehouse, accepted: DataFrame) -> int:
-    merged = upsert_books(warehouse.books.read(), rows_of(warehouse.books_staging.read(), accepted))
-    written = Observation()
-    warehouse.books.replace(merged.observe(written, F.count("*").alias("total_rows")))
-    return written.get["total_rows"]
-
-
 def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting catalogue files into a trial warehouse and return its catalogue."""
     data = DataFolder(spark, data_dir)

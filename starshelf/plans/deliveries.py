@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,10 +43,15 @@ class Deliveries:
         headers = layouts.groupBy(load_no).agg(F.bool_and("header_ok").alias("header_ok"))
         return cls(materialize(rows), headers)
 
+    @property
+    def from_files(self) -> bool:
+        """Whether the deliveries were read from CSV."""
+        return self.headers is not None
+
     def summary(self, counters: Mapping[str, Column]) -> DataFrame:
         """Per delivery, its ``status`` after reading and the counters, null if it is unreadable."""
         per_load = self.rows.groupBy("load_no")
-        if self.headers is None:
+        if not self.from_files:
             counted, status = per_load.agg(*named(counters)), F.lit(MERGED)
         else:
             with_records = per_load.agg(*named(counters), F.count("problem").alias("problems"))
@@ -67,6 +72,7 @@ class Deliveries:
 class LoadReport:
     """The outcome of a run: a verdict per delivery, their summed counters and the table's size."""
 
+    table: str
     verdicts: DataFrame
     counters: dict[str, int]
     total_rows: int
@@ -76,12 +82,13 @@ class LoadReport:
         """The verdicts of the deliveries that left the table unchanged."""
         return self.verdicts.where(F.col("status") != MERGED)
 
-    def log(self, table: str) -> None:
-        """Write the totals and the first few refusals to the application log."""
-        logger.info("%s now has %d rows; %s", table, self.total_rows, self.counters)
+    def logged(self) -> "LoadReport":
+        """Write the totals and the first few refusals to the application log; return the report."""
+        logger.info("%s now has %d rows; %s", self.table, self.total_rows, self.counters)
         if self.counters["refused"]:
-            for verdict in self.refused.orderBy("load_no").take(_REFUSALS_LOGGED):
-                logger.warning("%s refused delivery %d: %s", table, verdict.load_no, verdict.status)
+            for load_no, status, *_ in self.refused.orderBy("load_no").take(_REFUSALS_LOGGED):
+                logger.warning("%s refused delivery %d: %s", self.table, load_no, status)
+        return self
 
 
 def is_merged() -> Column:
@@ -94,14 +101,6 @@ def rows_of(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.join(verdicts, "load_no", "left_semi")
 
 
-def summed_counters(verdicts: DataFrame) -> dict[str, int]:
-    """How many deliveries were merged and refused, and the sum of each counter."""
-    counters = verdicts.drop("load_no", "status").columns
-    totals = {"merged": F.count_if(is_merged()), "refused": F.count_if(~is_merged())}
-    totals |= {name: or_zero(F.sum(name)) for name in counters}
-    return verdicts.agg(*named(totals)).first().asDict()
-
-
 class RunLog:
     """The verdicts of a table's finished runs. Files and typed deliveries are numbered apart."""
 
@@ -118,12 +117,15 @@ class RunLog:
         return rows.join(self.read(), "load_no", "left_anti")
 
     @contextmanager
-    def recording(self, verdicts: DataFrame) -> Iterator[DataFrame]:
-        """Yield the stored verdicts of a run. They enter the log only if the block succeeds."""
-        runs = self._runs(verdicts.schema)
+    def recording(self, verdicts: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+        """Yield a run's stored verdicts and their totals. They are logged if the block succeeds."""
+        totals = {"merged": F.count_if(is_merged()), "refused": F.count_if(~is_merged())}
+        for counter in verdicts.drop("load_no", "status").columns:
+            totals[counter] = or_zero(F.sum(counter))
+        runs, written = self._runs(verdicts.schema), Observation()
         with runs.publishing(runs.last() + 1) as folder:
-            runs.write(verdicts, folder)
-            yield runs.read([folder])
+            runs.write(verdicts.observe(written, *named(totals)), folder)
+            yield runs.read([folder]), written.get
 
     def _runs(self, schema: StructType | str) -> Versions:
         return Versions(self._spark, self._path, schema)

@@ -4,20 +4,17 @@ Within a delivery the highest rating of a pair wins. Across deliveries the lates
 is lower. Nothing is deleted, and all deliveries of a run share one table rewrite.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.functions.columns import named
 from starshelf.functions.validity import cleaning_counters, drop_reason, is_valid
-from starshelf.operators.constraints import require_none, violation_counts
-from starshelf.operators.upsert import upsert_ratings
+from starshelf.operators.constraints import enforce_fact_constraints
+from starshelf.operators.upsert import upsert_ratings_in_buckets
 from starshelf.plans.deliveries import (
     Deliveries,
     LoadReport,
     RunLog,
     is_merged,
     rows_of,
-    summed_counters,
     with_table_sizes,
 )
 from starshelf.schemas import RATING_KEY
@@ -46,35 +43,23 @@ def stage_with_quarantine(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return warehouse.save_result("ratings_quarantine", dropped)
 
 
-def merge_staged_ratings(warehouse: Warehouse) -> int:
-    """Upsert the staging table into the facts and return their new row count.
-
-    The constraints are counted on the new table while it is written, which costs no further pass.
-    If one is broken, the table is not published and ``ConstraintViolation`` is raised.
-    """
-    merged = upsert_ratings(warehouse.facts.read(), warehouse.ratings_staging.read())
-    violations = {**violation_counts(), "duplicate_pairs": F.count_if(F.col("stored_rows") > 1)}
-    written = Observation()
-    warehouse.facts.replace(
-        merged.observe(written, F.count("*").alias("total_rows"), *named(violations)),
-        check=lambda: require_none(TABLE, {name: written.get[name] for name in violations}),
-    )
-    return written.get["total_rows"]
+def merge_staged_ratings(warehouse: Warehouse) -> None:
+    """Write the facts with the staging table upserted, check the constraints, then publish."""
+    staged = warehouse.ratings_staging.read()
+    buckets = warehouse.facts.buckets_for(staged)
+    merged = upsert_ratings_in_buckets(warehouse.facts.read(), staged, buckets)
+    with warehouse.facts.proposing(merged, buckets) as candidate:
+        enforce_fact_constraints(candidate)
 
 
 def load_rating_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> LoadReport:
     """Apply the deliveries in ascending order. Applying them again changes nothing."""
-    run_log = RunLog(warehouse, TABLE, from_files=deliveries.headers is not None)
-    with run_log.recording(judge_ratings(deliveries)) as verdicts:
-        counters = summed_counters(verdicts)
+    run_log = RunLog(warehouse, TABLE, deliveries.from_files)
+    with run_log.recording(judge_ratings(deliveries)) as (verdicts, counters):
         stage_ratings(warehouse, rows_of(deliveries.rows, verdicts.where(is_merged())))
         if counters["staged_rows"]:
-            total_rows = merge_staged_ratings(warehouse)
-        else:
-            total_rows = warehouse.facts.read().count()
-    report = LoadReport(verdicts, counters, total_rows)
-    report.log(TABLE)
-    return report
+            merge_staged_ratings(warehouse)
+    return LoadReport(TABLE, verdicts, counters, warehouse.facts.read().count()).logged()
 
 
 def load_rating_files(warehouse: Warehouse, csv: CsvInput) -> LoadReport:

@@ -41,53 +41,47 @@ def off_scale_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(~is_on_scale()).select(*RATING_COLUMNS)
 
 
-def as_candidates(facts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The fact table and each uncleaned delivery, named in column ``candidate``."""
-    stored = facts.select(F.lit("fact_rating").alias("candidate"), *RATING_COLUMNS)
-    delivery = F.concat(F.lit("load_"), F.col("load_no").cast("string")).alias("candidate")
-    return stored.unionByName(deliveries.select(delivery, *RATING_COLUMNS))
+def judge_candidates(facts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The violations of the facts and of each uncleaned delivery, and whether it is ``accepted``.
 
-
-def judge_candidates(candidates: DataFrame) -> DataFrame:
-    """Each candidate's violations, and whether it is ``accepted`` as a fact table."""
+    ``load_no`` is null for the facts.
+    """
     violations = violation_counts()
-    measured = candidates.groupBy("candidate").agg(
-        F.count("*").alias("row_count"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-        *named(violations),
-    )
-    duplicates = (
-        repeated_keys(candidates.dropna(subset=RATING_KEY), ["candidate", *RATING_KEY])
-        .groupBy("candidate")
-        .agg(F.count("*").alias("duplicate_pairs"))
+    extremes = {"min_rating": F.min("rating"), "max_rating": F.max("rating")}
+    aggregates = named({"row_count": F.count("*")} | extremes | violations)
+
+    def duplicates(rows: DataFrame, *within: str) -> DataFrame:
+        repeats = repeated_keys(rows.dropna(subset=RATING_KEY), [*within, *RATING_KEY])
+        return repeats.groupBy(*within).agg(F.count("*").alias("duplicate_pairs"))
+
+    stored = facts.agg(*aggregates, duplicates(facts).scalar().alias("duplicate_pairs"))
+    delivered = (
+        deliveries.groupBy("load_no")
+        .agg(*aggregates)
+        .join(duplicates(deliveries, "load_no"), "load_no", "left")
+        .fillna(0, "duplicate_pairs")
     )
-    # The fact table is a candidate even when it has no rows.
-    always = candidates.sparkSession.range(1).select(F.lit("fact_rating").alias("candidate"))
-    return (
-        measured.join(duplicates, "candidate", "left")
-        .join(always, "candidate", "full")
-        .fillna(0, ["row_count", *violations, "duplicate_pairs"])
-        .select(
-            "candidate",
-            "row_count",
-            *[f"null_{name}" for name in RATING_COLUMNS],
-            "min_rating",
-            "max_rating",
-            "out_of_range",
-            "duplicate_pairs",
-            (F.greatest(*violations, "duplicate_pairs") == 0).alias("accepted"),
-        )
+    delivery_name = F.concat(F.lit("load_"), F.col("load_no").cast("string"))
+    return stored.unionByName(delivered, allowMissingColumns=True).select(
+        "load_no",
+        F.coalesce(delivery_name, F.lit("fact_rating")).alias("candidate"),
+        "row_count",
+        *[f"null_{column}" for column in RATING_COLUMNS],
+        "min_rating",
+        "max_rating",
+        "out_of_range",
+        "duplicate_pairs",
+        (F.greatest(*violations, "duplicate_pairs") == 0).alias("accepted"),
     )
 
 
-def publish_accepted(candidates: DataFrame, folder: str) -> DataFrame:
+def publish_accepted(facts: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
     """Store each accepted candidate as the table ``<folder>/<candidate>``; return all verdicts."""
-    verdicts = materialize(judge_candidates(candidates))
-    for (name,) in verdicts.where("accepted").select("candidate").toLocalIterator():
-        table = SnapshotTable(candidates.sparkSession, f"{folder}/{name}", FACT_RATING)
-        table.replace(candidates.where(F.col("candidate") == name))
-    return verdicts
+    verdicts = materialize(judge_candidates(facts, deliveries))
+    for load_no, name, *_ in verdicts.where("accepted").toLocalIterator():
+        rows = facts if load_no is None else deliveries.where(F.col("load_no") == load_no)
+        SnapshotTable(facts.sparkSession, f"{folder}/{name}", FACT_RATING).replace(rows)
+    return verdicts.drop("load_no")
 
 
 def books_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +104,4 @@ def ratings_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the facts and each delivery against the constraints, and publish those that pass."""
     data = DataFolder(spark, data_dir)
-    candidates = as_candidates(data.facts, data.rating_deliveries)
-    return publish_accepted(candidates, scratch_path(spark, "accepted"))
+    return publish_accepted(data.facts, data.rating_deliveries, scratch_path(spark, "accepted"))

@@ -28,20 +28,26 @@ def bytes_in(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def sql_location(path: str) -> str:
+    """The SQL clause that names ``path`` as a location."""
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 class OwnFolder:
     """A new folder with a unique name. These are the only paths that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = qualified(spark, f"{parent}/{prefix}-{uuid4().hex[:16]}")
-        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
-    def mark(self, name: str) -> None:
-        """Put an empty file into the folder."""
-        _, marker = _locate(self._spark, f"{self.path}/{name}")
-        self._file_system.create(marker, False).close()
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)

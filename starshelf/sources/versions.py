@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starshelf.sources.folders import OwnFolder, bytes_in, matching
+from starshelf.sources.folders import OwnFolder, bytes_in, matching, touch
 
 _MARKER = "_PUBLISHED"
 
@@ -69,7 +69,7 @@ class Versions:
         except Exception:
             folder.remove()
             raise
-        folder.mark(_MARKER)
+        touch(self.spark, f"{folder.path}/{_MARKER}")
         self._own[number] = folder
 
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -116,34 +116,36 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The current rows."""
         if folder := self.folder():
-            return self.versions.read([folder])
+            return self.read_version(folder)
         return self.versions.read([]) if self._initial is None else self._initial
 
+    def read_version(self, folder: str) -> DataFrame:
+        """The rows in a version's folder."""
+        return self.versions.read([folder])
+
     def create(self) -> None:
         """Give the table a first version if it has none."""
         if self.folder() is None:
             self.replace(self._initial)
 
-    def replace(
-        self,
-        rows: DataFrame | None,
-        check: Callable[[], None] | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Make ``rows`` the table's contents; ``None`` empties it.
-
-        ``check`` runs between writing and publishing and refuses the rows by raising. The version
-        being replaced is kept for queries that are still reading it.
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """Yield a folder to fill, which becomes the table unless the block raises.
+
+        The version being replaced is kept for queries that are still reading it.
         """
         number = self.versions.last() + 1
         with self.versions.publishing(number) as folder:
-            if rows is not None:
-                self.versions.write(rows, folder, partition_by)
-            if check:
-                check()
+            yield folder
         self._on_change()
         self.versions.retire_before(number - 1)
 
+    def replace(self, rows: DataFrame | None, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the table's contents; ``None`` empties it."""
+        with self.next_version() as folder:
+            if rows is not None:
+                self.versions.write(rows, folder, partition_by)
+
     def append_few(self, rows: DataFrame) -> None:
         """Add a handful of rows without a rewrite. They form one file, which appears at once."""
         self.create()

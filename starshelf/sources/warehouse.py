@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starshelf import schemas
-from starshelf.sources.folders import qualified
+from starshelf.schemas import BOOKS, FACT_RATING, RATING_KEY, RATINGS_STAGING
+from starshelf.sources.bucketed import BucketedTable
+from starshelf.sources.folders import qualified, sql_location
 from starshelf.sources.scratch import scratch_path
 from starshelf.sources.versions import SnapshotTable
 
 NAMESPACE = "dwh"
 
 _DECLARED = {
-    "books": schemas.BOOKS,
-    "books_stg": schemas.BOOKS,
-    "fact_rating": schemas.FACT_RATING,
-    "ratings_stg": schemas.RATINGS_STAGING,
+    "books": BOOKS,
+    "books_stg": BOOKS,
+    "fact_rating": FACT_RATING,
+    "ratings_stg": RATINGS_STAGING,
 }
 
 
@@ -44,13 +45,20 @@ class Warehouse:
         self.spark = spark
         self.location = qualified(spark, location)
         self.namespace = namespace
-        self._tables: dict[str, SnapshotTable] = {}
-        # Staged files also say which delivery a row came with, so one merge can apply many.
-        load_no = StructField("load_no", LongType())
-        self.books = self._open("books", initial=books)
-        self.facts = self._open("fact_rating", initial=facts)
-        self.books_staging = self._open("books_stg", load_no)
-        self.ratings_staging = self._open("ratings_stg", load_no)
+        self.books = SnapshotTable(**self._place("books"), schema=BOOKS, initial=books)
+        self.facts = BucketedTable(
+            **self._place("fact_rating"), schema=FACT_RATING, keys=RATING_KEY, initial=facts
+        )
+        self.books_staging = SnapshotTable(**self._place("books_stg"), schema=_with_load_no(BOOKS))
+        self.ratings_staging = SnapshotTable(
+            **self._place("ratings_stg"), schema=_with_load_no(RATINGS_STAGING)
+        )
+        self._tables = {
+            "books": self.books,
+            "books_stg": self.books_staging,
+            "fact_rating": self.facts,
+            "ratings_stg": self.ratings_staging,
+        }
 
     @classmethod
     def trial(
@@ -63,16 +71,15 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the namespace and each table that is missing. Existing rows are kept."""
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {_literal(self.location)}"
-        )
+        location = sql_location(self.location)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} {location}")
         if not self._owns_namespace():
             raise ValueError(f"The namespace {self.namespace} belongs to another location.")
         for name, table in self._tables.items():
             table.create()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.namespace}.{name} ({_DECLARED[name].toDDL()}) "
-                f"USING parquet LOCATION {_literal(table.folder())}"
+                f"USING parquet {sql_location(table.folder())}"
             )
             self._repoint(name)
 
@@ -86,14 +93,9 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def _open(
-        self, name: str, *extra: StructField, initial: DataFrame | None = None
-    ) -> SnapshotTable:
-        schema = StructType([*_DECLARED[name], *extra])
-        self._tables[name] = SnapshotTable(
-            self.spark, f"{self.location}/{name}", schema, initial, partial(self._repoint, name)
-        )
-        return self._tables[name]
+    def _place(self, name: str) -> dict:
+        path = f"{self.location}/{name}"
+        return {"spark": self.spark, "path": path, "on_change": partial(self._repoint, name)}
 
     def _owns_namespace(self) -> bool:
         catalog = self.spark.catalog
@@ -106,7 +108,7 @@ class Warehouse:
         table = f"{self.namespace}.{name}"
         if self._owns_namespace() and self.spark.catalog.tableExists(table):
             folder = self._tables[name].folder()
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+            self.spark.sql(f"ALTER TABLE {table} SET {sql_location(folder)}")
 
     def _describe(self, name: str) -> DataFrame:
         table = self.spark.table(f"{self.namespace}.{name}")
@@ -118,6 +120,6 @@ class Warehouse:
         )
 
 
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _with_load_no(schema: StructType) -> StructType:
+    """Staged files also say which delivery a row came with, so that one merge can apply many."""
+    return StructType([*schema, StructField("load_no", LongType())])

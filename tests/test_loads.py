@@ -4,14 +4,16 @@ import pytest
 
 from starshelf import schemas
 from starshelf.operators.constraints import ConstraintViolation
+from starshelf.operators.upsert import upsert_ratings_in_buckets
 from starshelf.plans import book_loads, rating_loads, runs
 from starshelf.plans.changes import facts_as_of, rating_versions
 from starshelf.plans.deliveries import RunLog
 from starshelf.plans.incremental import BookStats
+from starshelf.sources import bucketed
 from starshelf.sources.versions import RunningTable
 from starshelf.sources.warehouse import Warehouse
 from tests.awkward_data import BOOK_HEADER, book_line
-from tests.support import csv_input, frame, rows_of
+from tests.support import csv_input, frame, plan_of, rows_of
 
 HEADER = "user_id,book_id,rating"
 STORED = [(1, 1, 5), (2, 1, 3)]
@@ -78,6 +80,25 @@ def test_a_broken_constraint_stops_the_publication(spark, warehouse, damaged_row
     assert RunLog(warehouse, "fact_rating").read().isEmpty()
 
 
+def test_a_merge_shuffles_only_the_delivery_until_the_table_outgrows_its_buckets(spark, warehouse):
+    rating_loads.resume_rating_deliveries(warehouse, ratings(spark, (1, 1, 2, 1)))
+    staged = warehouse.ratings_staging.read()
+    buckets = warehouse.facts.buckets_for(staged)
+    plan = plan_of(upsert_ratings_in_buckets(warehouse.facts.read(), staged, buckets))
+    assert "Bucketed: true" in plan
+    assert plan.count(") Exchange") == 1
+
+    grown = [(user, 7, 3, 2) for user in range(100)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bucketed, "MIN_BUCKETS", 3 * buckets)
+        rating_loads.resume_rating_deliveries(warehouse, ratings(spark, *grown))
+    assert len(warehouse.facts.read().inputFiles()) <= warehouse.facts.buckets_for(staged)
+    assert warehouse.facts.buckets_for(staged) == 3 * buckets
+    lowered = [(user, 7, 1) for user in range(100)]
+    rating_loads.resume_rating_deliveries(warehouse, ratings(spark, *[(*r, 3) for r in lowered]))
+    assert rows_of(warehouse.facts.read()) == sorted([(1, 1, 2), (2, 1, 3), *lowered])
+
+
 def test_a_restart_discards_leftover_staging_and_skips_finished_deliveries(spark, warehouse):
     rating_loads.resume_rating_deliveries(warehouse, ratings(spark, (1, 1, 2, 1)))
     rating_loads.stage_ratings(warehouse, ratings(spark, (8, 8, 5, 2)))

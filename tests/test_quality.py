@@ -1,7 +1,7 @@
 """The checks must find defects that a valid warehouse never has."""
 
 from starshelf import schemas
-from starshelf.quality.incoming import Findings, as_candidates, publish_accepted
+from starshelf.quality.incoming import Findings, publish_accepted
 from starshelf.quality.stored import check_books, check_facts
 from starshelf.sources.versions import SnapshotTable
 from tests.support import frame, rows_of
@@ -32,7 +32,7 @@ def test_fact_checks_find_nulls_repeats_and_off_scale_ratings(spark):
 def test_only_accepted_candidates_become_tables(spark, tmp_path):
     facts = frame(spark, [(1, 1, 9)], schemas.FACT_RATING)
     deliveries = frame(spark, [(1, 1, 5, 1), (1, 1, 5, 2), (1, 1, 4, 2)], schemas.RATING_DELIVERIES)
-    verdicts = publish_accepted(as_candidates(facts, deliveries), str(tmp_path))
+    verdicts = publish_accepted(facts, deliveries, str(tmp_path))
     assert rows_of(verdicts.where("accepted"), "candidate") == [("load_1",)]
     assert [path.name for path in tmp_path.iterdir()] == ["load_1"]
     published = SnapshotTable(spark, str(tmp_path / "load_1"), schemas.FACT_RATING)

@@ -43,8 +43,9 @@ def test_versions_of_earlier_runs_are_never_removed(spark, tmp_path):
 def test_failed_and_unfinished_writes_stay_invisible(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), COUNTS)
     table.replace(frame(spark, [(1, 1)], COUNTS))
-    with pytest.raises(ZeroDivisionError):
-        table.replace(frame(spark, [(2, 2)], COUNTS), check=lambda: 1 / 0)
+    with pytest.raises(InterruptedError), table.next_version() as folder:
+        table.versions.write(frame(spark, [(2, 2)], COUNTS), folder)
+        raise InterruptedError
     frame(spark, [(3, 3)], COUNTS).write.parquet(str(tmp_path / "00000001-unfinished"))
     assert rows_of(table.read()) == [(1, 1)]
     table.replace(frame(spark, [(4, 4)], COUNTS))
@@ -53,8 +54,8 @@ def test_failed_and_unfinished_writes_stay_invisible(spark, tmp_path):
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     slow, fast = (SnapshotTable(spark, str(tmp_path), COUNTS) for _ in range(2))
-    with pytest.raises(ConcurrentWrite):
-        slow.replace(None, check=lambda: fast.replace(frame(spark, [(1, 1)], COUNTS)))
+    with pytest.raises(ConcurrentWrite), slow.next_version():
+        fast.replace(frame(spark, [(1, 1)], COUNTS))
     assert rows_of(slow.read()) == [(1, 1)]
 
 
