@@ -120,7 +120,7 @@ def _partner_lists(ratings: DataFrame) -> DataFrame:
     cut = lists_of(ratings.where(F.col("chunks") > 1))
     others = cut.select("user_id", F.col("chunk").alias("other"), F.col("entries").alias("others"))
     across = (
-        cut.join(others.select("user_id", "other"), "user_id")
+        cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .where(F.col("other") != F.col("chunk"))
         .join(others, ["user_id", "other"])
         .select("others", F.explode("entries").alias("own"))

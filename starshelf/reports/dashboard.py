@@ -73,6 +73,12 @@ def export_panels(facts: DataFrame, books: DataFrame, folder: str) -> DataFrame:
     """
     export = SnapshotTable(facts.sparkSession, folder, PANELS_SCHEMA)
     export.replace(panels(facts, books), partition_by=["panel"])
+    return read_export(facts.sparkSession, folder)
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The panels of the current export."""
+    export = SnapshotTable(spark, folder, PANELS_SCHEMA)
     return export.read().select("panel", "place", "label", "amount", "avg_rating")
 
 

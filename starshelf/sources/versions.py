@@ -47,6 +47,10 @@ class Versions:
         numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in folders]
         return dict(sorted(zip(numbers, folders)))
 
+    def has(self, number: int) -> bool:
+        """Whether this version is published."""
+        return bool(matching(self.spark, f"{self.path}/{number:08d}-*/{_MARKER}"))
+
     def last(self) -> int:
         """The highest published number, or -1."""
         return max(self.published(), default=-1)
@@ -64,7 +68,7 @@ class Versions:
         folder = OwnFolder(self.spark, self.path, f"{number:08d}")
         try:
             yield folder.path
-            if number in self.published():
+            if self.has(number):
                 raise ConcurrentWrite(f"{self.path} already has a version {number}.")
         except Exception:
             folder.remove()
@@ -78,7 +82,7 @@ class Versions:
 
     def add(self, number: int, rows: DataFrame) -> bool:
         """Publish ``rows`` under ``number``. Returns false if that version exists already."""
-        if number in self.published():
+        if self.has(number):
             return False
         with self.publishing(number) as folder:
             self.write(rows, folder)

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late for these jobs, so their state never expires and belongs on disk. These
+# settings apply unless the session has its own.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_files(
@@ -57,14 +64,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # No row is ever too late for these jobs, so their state never expires and belongs on disk.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        for name in unset:
+            self.spark.conf.set(name, _STATE_SETTINGS[name])
         try:
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
