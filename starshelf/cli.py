@@ -10,11 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf import schemas
+from starshelf.functions.scores import best_score_first
 from starshelf.jobs import JOB_GROUPS, JOBS
 from starshelf.plans import book_loads, rating_loads, runs
 from starshelf.plans.deliveries import MERGED, LoadReport
 from starshelf.reports.dashboard import export_panels
 from starshelf.sources.csv_files import read_multi_line_csv, read_single_line_csv
+from starshelf.sources.csv_records import CsvInput
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.warehouse import NAMESPACE, Warehouse
 from starshelf.streaming.activity import DailyDistribution, UserSessions
@@ -63,16 +65,16 @@ def load_books(args: Namespace) -> bool:
     csv = read_multi_line_csv(warehouse.spark, args.csv)
     if args.sample:
         return book_loads.append_book_sample(warehouse, csv, args.sample) != MERGED
-    return _any_refused(book_loads.load_book_files(warehouse, csv))
+    return _show_refused(book_loads.load_book_files(warehouse, csv), args, csv)
 
 
 def load_ratings(args: Namespace) -> bool:
     """Load rating CSV files in the order of their names."""
     warehouse = _warehouse(args)
     if args.as_one:
-        return _any_refused(rating_loads.load_rating_export(warehouse, args.csv))
+        return _show_refused(rating_loads.load_rating_export(warehouse, args.csv), args)
     csv = read_single_line_csv(warehouse.spark, args.csv)
-    return _any_refused(rating_loads.load_rating_files(warehouse, csv))
+    return _show_refused(rating_loads.load_rating_files(warehouse, csv), args, csv)
 
 
 def build(args: Namespace) -> bool:
@@ -80,14 +82,14 @@ def build(args: Namespace) -> bool:
     warehouse = _warehouse(args)
     books = read_multi_line_csv(warehouse.spark, args.books_csv)
     ratings = read_single_line_csv(warehouse.spark, args.ratings_csv)
-    return _finish(runs.build(warehouse, books, ratings), args)
+    return _show_run(runs.build(warehouse, books, ratings), args, books, ratings)
 
 
 def refresh(args: Namespace) -> bool:
     """Merge the waiting typed deliveries of a data folder, check and rank anew."""
     warehouse = _warehouse(args)
     data = DataFolder(warehouse.spark, args.data_dir)
-    return _finish(runs.refresh(warehouse, data.book_deliveries, data.rating_deliveries), args)
+    return _show_run(runs.refresh(warehouse, data.book_deliveries, data.rating_deliveries), args)
 
 
 def export(args: Namespace) -> None:
@@ -96,6 +98,12 @@ def export(args: Namespace) -> None:
     _show(export_panels(warehouse.facts.read(), warehouse.books.read(), args.folder), args)
 
 
+def list_superseded(args: Namespace) -> None:
+    """List the folders of old table versions, which a retention job may remove."""
+    for folder in _warehouse(args).superseded_folders():
+        print(folder)
+
+
 def stream(args: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     warehouse = _warehouse(args)
@@ -137,6 +145,7 @@ def parser() -> ArgumentParser:
     command(build, "warehouse", "books_csv", "ratings_csv")
     command(refresh, "warehouse", "data_dir")
     command(export, "warehouse", "folder")
+    command(list_superseded, "warehouse")
     streaming = command(stream, "stream", "warehouse", "folder")
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     streaming.add_argument("--files-per-batch", type=int, help="upper bound on a batch")
@@ -160,14 +169,29 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, args.namespace)
 
 
-def _any_refused(*reports: LoadReport) -> bool:
-    return any(report.counters["refused"] for report in reports)
-
-
-def _finish(result: runs.RunResult, args: Namespace) -> bool:
-    for table in (result.book_checks, result.fact_checks, result.ranking):
-        _show(table, args)
-    return _any_refused(result.book_load, result.rating_load)
+def _show_refused(report: LoadReport, args: Namespace, csv: CsvInput | None = None) -> bool:
+    """Show the refused deliveries, with their files if known, and return whether there are any."""
+    if not report.counters["refused"]:
+        return False
+    refused = report.refused.select("load_no", "status")
+    if csv:
+        refused = refused.join(csv.paths.withColumnRenamed("file_id", "load_no"), "load_no")
+    refused.orderBy("load_no").show(args.rows, truncate=False)
+    return True
+
+
+def _show_run(
+    result: runs.RunResult,
+    args: Namespace,
+    books: CsvInput | None = None,
+    ratings: CsvInput | None = None,
+) -> bool:
+    refused_books = _show_refused(result.book_load, args, books)
+    refused_ratings = _show_refused(result.rating_load, args, ratings)
+    _show(result.book_checks, args)
+    _show(result.fact_checks.orderBy("check_name", "item"), args)
+    _show(result.ranking.orderBy(*best_score_first()), args)
+    return refused_books or refused_ratings
 
 
 def _show(rows: DataFrame, args: Namespace) -> None:

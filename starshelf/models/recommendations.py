@@ -16,7 +16,7 @@ from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
-COMPANIONS_PER_BOOK = 10
+COMPANIONS_PER_BOOK = 5
 MIN_COMMON_READERS = 5
 # Shares are computed as if each book had this many more readers, of whom this many liked it.
 PRIOR_READERS, PRIOR_FANS = 5, 3

@@ -45,7 +45,7 @@ def read_single_line_csv(spark: SparkSession, path: str) -> CsvInput:
     ]
     records = data.select(*record).unionByName(repeated.select(*record))
     headers = files.select("file_id", _without_carriage_return("header_line").alias("header_text"))
-    return CsvInput(headers, records.where(is_data()))
+    return CsvInput(headers, records.where(is_data()), files.select("file_id", "path"))
 
 
 def read_multi_line_csv(spark: SparkSession, path: str) -> CsvInput:
@@ -70,14 +70,15 @@ def read_multi_line_csv(spark: SparkSession, path: str) -> CsvInput:
     ends_record = (~_as_split_starts("if_inside", "if_outside")).cast("long")
     record_no = F.col("records_before") + F.sum(ends_record).over(in_split) - ends_record
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
+    files = number_rows(lines.select("path").distinct(), ["path"], "file_id")
     records = (
-        lines.join(materialize(_split_starts(lines)), ["path", "split"])
+        lines.join(materialize(_split_starts(lines).join(files, "path")), ["path", "split"])
         .withColumn("record_no", record_no)
         .groupBy("file_id", "record_no")
         .agg(F.array_join(in_order["line"], "\n").alias("record_text"))
         .withColumn("record_text", _without_carriage_return("record_text"))
     )
-    return CsvInput.from_records(materialize(records))
+    return CsvInput.from_records(materialize(records), files)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,10 +91,10 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: its file's number, whether it starts inside quotes, and the records before it."""
+    """Per split: whether it starts inside quotes, and how many records end before it."""
     in_file = Window.partitionBy("path").orderBy("split")
     records = _as_split_starts("records_if_inside", "records_if_outside")
-    splits = (
+    return (
         lines.groupBy("path", "split")
         .agg(
             F.max_by("if_outside", "position").alias("if_outside"),
@@ -104,10 +105,7 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         .withColumn("ends_inside", _is_inside_after(in_file, starts_inside=False))
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
         .withColumn("records_before", F.sum(records).over(in_file) - records)
-    )
-    files = number_rows(lines.select("path").distinct(), ["path"], "file_id")
-    return splits.join(files, "path").select(
-        "path", "split", "file_id", "starts_inside", "records_before"
+        .select("path", "split", "starts_inside", "records_before")
     )
 
 

@@ -39,25 +39,27 @@ class CsvInput:
 
     ``headers`` has one row per ``file_id`` with its ``header_text``, null if there is none.
     ``records`` has ``file_id``, ``record_no`` and ``record_text`` for each data record.
+    ``paths`` has the ``path`` of each ``file_id`` if the files lie on disk.
     """
 
     headers: DataFrame
     records: DataFrame
+    paths: DataFrame | None = None
 
     @classmethod
-    def from_records(cls, records: DataFrame) -> "CsvInput":
+    def from_records(cls, records: DataFrame, paths: DataFrame | None = None) -> "CsvInput":
         """From a table of records in which number 0 is a file's header."""
         headers = records.where(F.col("record_no") == 0).select(
             "file_id", F.col("record_text").alias("header_text")
         )
         files = records.select("file_id").distinct().join(headers, "file_id", "left")
-        return cls(files, records.where((F.col("record_no") > 0) & is_data()))
+        return cls(files, records.where((F.col("record_no") > 0) & is_data()), paths)
 
     def head(self, count: int) -> "CsvInput":
         """The first ``count`` data records of the first file."""
         first_file = F.col("file_id") == self.headers.agg(F.min("file_id")).first()[0]
         records = self.records.where(first_file).orderBy("record_no").limit(count)
-        return CsvInput(self.headers.where(first_file), records)
+        return CsvInput(self.headers.where(first_file), records, self.paths)
 
 
 def is_data() -> Column:

@@ -93,6 +93,11 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def superseded_folders(self) -> list[str]:
+        """The old versions of the four tables. A run never removes what an earlier one wrote."""
+        versions = [list(table.versions.published().values()) for table in self._tables.values()]
+        return [folder for folders in versions for folder in folders[:-1]]
+
     def _place(self, name: str) -> dict:
         path = f"{self.location}/{name}"
         return {"spark": self.spark, "path": path, "on_change": partial(self._repoint, name)}

@@ -1,6 +1,7 @@
 """A worked example from CSV files to ordered reports. The books and authors are made up."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,11 +92,27 @@ def test_a_result_can_be_saved(built, tmp_path):
     assert json.loads(file.read_text())["orphan_ratings"] == 1
 
 
-def test_a_refused_file_sets_the_exit_status(spark, tmp_path):
+def test_a_refused_file_is_named_and_sets_the_exit_status(spark, tmp_path, capsys):
     (tmp_path / "1.csv").write_text("user_id,book_id,rating\n1,1,4.5\n")
     (tmp_path / "2.csv").write_text("user_id,book_id,rating\n2,2,4.0\n")
     assert main(["load-ratings", str(tmp_path / "dwh"), str(tmp_path / "*.csv")]) == 1
     assert rows_of(DataFolder(spark, str(tmp_path / "dwh")).facts) == [(2, 2, 4)]
+    assert str(tmp_path / "1.csv") in capsys.readouterr().out
+
+
+def test_a_full_load_fills_in_the_source_ids_of_a_sample(spark, built, tmp_path):
+    load = ["load-books", str(tmp_path), str(Path(built).with_name("books.csv"))]
+    data = DataFolder(spark, str(tmp_path))
+    assert main([*load, "--sample", "2"]) == 0
+    assert rows_of(data.books, "book_id", "source_book_id") == [(901, None), (902, None)]
+    assert main(load) == 0
+    assert rows_of(data.books, "source_book_id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_only_old_versions_are_listed_as_superseded(built, capsys):
+    main(["list-superseded", built])
+    folders = capsys.readouterr().out.split()
+    assert [Path(folder).name.partition("-")[0] for folder in folders] == ["00000000"] * 4
 
 
 def test_a_second_export_replaces_the_first(spark, built, tmp_path):
