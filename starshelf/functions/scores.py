@@ -25,7 +25,7 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Co
     return quotient.cast(DecimalType(12, places))
 
 
-def rounded_mean(column: str) -> Column:
+def rounded_mean(column: Column | str) -> Column:
     """Aggregate: the mean of the non-null values to two places, or null without any."""
     return rounded_ratio(F.sum(column), F.count(column))
 

@@ -4,7 +4,7 @@ Descending sorts put nulls first, as most SQL databases do, and every order ends
 so that a top list is the same on each run.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.scores import (
@@ -40,7 +40,7 @@ def rank_all(books: DataFrame, prior_weight: int = DEFAULT_PRIOR.weight) -> Data
     score = bayesian_score(
         F.col("ratings_count"), F.col("average_rating"), F.col("prior_mean"), F.lit(prior_weight)
     )
-    scored = voted.withColumn("prior_mean", voted.agg(rounded_mean("average_rating")).scalar())
+    scored = voted.withColumn("prior_mean", voted.agg(_mean_of_averages()).scalar())
     scored = scored.select("book_id", "ratings_count", "prior_mean", score.alias("bayesian_score"))
     return number_rows(scored, best_score_first(), "place").drop("ratings_count")
 
@@ -52,7 +52,7 @@ def most_voted_authors(books: DataFrame, k: int = 20) -> DataFrame:
         .groupBy(first_author(F.col("authors")).alias("main_author"))
         .agg(
             F.sum("ratings_count").alias("total_ratings"),
-            rounded_mean("average_rating").alias("avg_rating"),
+            _mean_of_averages().alias("avg_rating"),
             F.count("*").alias("books_count"),
         )
         .orderBy(F.desc_nulls_first("total_ratings"), "main_author")
@@ -76,7 +76,7 @@ def ratings_by_year(books: DataFrame, min_books: int = 1) -> DataFrame:
         books.where(F.isnotnull(YEAR))
         .groupBy(YEAR)
         .agg(
-            rounded_mean("average_rating").alias("avg_rating"),
+            _mean_of_averages().alias("avg_rating"),
             F.count("*").alias("books_published"),
         )
         .where(F.col("books_published") >= min_books)
@@ -103,6 +103,11 @@ def most_voted(books: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _mean_of_averages() -> Column:
+    # A sum has ten digits more than its input, which would overflow at 2e10 books.
+    return rounded_mean(F.col("average_rating").cast("decimal(8,2)"))
+
+
 def catalog_bayesian_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best books by Bayesian score of their catalogue average."""
     return with_doubles(best_scored(DataFolder(spark, data_dir).books))

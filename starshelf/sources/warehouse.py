@@ -1,6 +1,8 @@
 """The warehouse: a catalogue, a fact table and a staging table for each, under one location."""
 
+from collections.abc import Callable
 from functools import partial, reduce
+from typing import TypeVar
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -16,6 +18,8 @@ from starshelf.sources.versions import SnapshotTable
 
 NAMESPACE = "dwh"
 
+Table = TypeVar("Table", bound=SnapshotTable)
+
 _DECLARED = {
     "books": BOOKS,
     "books_stg": BOOKS,
@@ -45,20 +49,12 @@ class Warehouse:
         self.spark = spark
         self.location = qualified(spark, location)
         self.namespace = namespace
-        self.books = SnapshotTable(**self._place("books"), schema=BOOKS, initial=books)
-        self.facts = BucketedTable(
-            **self._place("fact_rating"), schema=FACT_RATING, keys=RATING_KEY, initial=facts
-        )
-        self.books_staging = SnapshotTable(**self._place("books_stg"), schema=_with_load_no(BOOKS))
-        self.ratings_staging = SnapshotTable(
-            **self._place("ratings_stg"), schema=_with_load_no(RATINGS_STAGING)
-        )
-        self._tables = {
-            "books": self.books,
-            "books_stg": self.books_staging,
-            "fact_rating": self.facts,
-            "ratings_stg": self.ratings_staging,
-        }
+        self._tables: dict[str, SnapshotTable] = {}
+        bucketed = partial(BucketedTable, keys=RATING_KEY)
+        self.books = self._open("books", SnapshotTable, BOOKS, books)
+        self.books_staging = self._open("books_stg", SnapshotTable, _staged(BOOKS))
+        self.facts = self._open("fact_rating", bucketed, FACT_RATING, facts)
+        self.ratings_staging = self._open("ratings_stg", SnapshotTable, _staged(RATINGS_STAGING))
 
     @classmethod
     def trial(
@@ -98,9 +94,17 @@ class Warehouse:
         versions = [list(table.versions.published().values()) for table in self._tables.values()]
         return [folder for folders in versions for folder in folders[:-1]]
 
-    def _place(self, name: str) -> dict:
-        path = f"{self.location}/{name}"
-        return {"spark": self.spark, "path": path, "on_change": partial(self._repoint, name)}
+    def _open(
+        self,
+        name: str,
+        kind: Callable[..., Table],
+        schema: StructType,
+        initial: DataFrame | None = None,
+    ) -> Table:
+        path, repoint = f"{self.location}/{name}", partial(self._repoint, name)
+        table = kind(self.spark, path, schema, initial=initial, on_change=repoint)
+        self._tables[name] = table
+        return table
 
     def _owns_namespace(self) -> bool:
         catalog = self.spark.catalog
@@ -125,6 +129,6 @@ class Warehouse:
         )
 
 
-def _with_load_no(schema: StructType) -> StructType:
+def _staged(schema: StructType) -> StructType:
     """Staged files also say which delivery a row came with, so that one merge can apply many."""
     return StructType([*schema, StructField("load_no", LongType())])

@@ -28,6 +28,14 @@ TABLES = {
     "ratings_csv": schemas.CSV_RECORDS,
     "score_priors": schemas.SCORE_PRIORS,
 }
+# On tables this small, time goes into planning and compiling rather than into rows.
+QUICK_ON_SMALL_DATA = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def start_session(checkpoint_dir: Path) -> SparkSession:
@@ -39,6 +47,7 @@ def start_session(checkpoint_dir: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(checkpoint_dir))
         .config("spark.sql.warehouse.dir", str(checkpoint_dir / "catalog"))
+        .config(map=QUICK_ON_SMALL_DATA)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
