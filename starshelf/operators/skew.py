@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starshelf.sources.scratch import materialize, materialize_measuring
 
-ROWS_PER_SLICE = 50_000
+HOT_FROM_ROWS = 50_000
+ROWS_PER_SLICE = 10_000
 MAX_SLICES = 100_000
 MAX_HOT_KEYS = 200_000
 ROWS_PER_TILE = 1_000
@@ -26,8 +27,8 @@ class KeySummary:
         self.is_empty = largest is None
         self._keys = list(keys)
         self._slices = None
-        if largest and largest > ROWS_PER_SLICE:
-            hot = self.rows.where(F.col(size) > ROWS_PER_SLICE).orderBy(F.desc(size), *keys)
+        if largest and largest > HOT_FROM_ROWS:
+            hot = self.rows.where(F.col(size) > HOT_FROM_ROWS).orderBy(F.desc(size), *keys)
             slices = F.least(F.ceil(F.col(size) / ROWS_PER_SLICE), F.lit(MAX_SLICES))
             self._slices = materialize(hot.limit(MAX_HOT_KEYS).select(*keys, slices.alias("_of")))
 

@@ -32,6 +32,7 @@ def sample(spark):
     ],
 )
 def test_iterations_give_the_same_result_with_salted_nodes(spark, monkeypatch, job, sql):
+    monkeypatch.setattr(skew, "HOT_FROM_ROWS", 20)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 20)
     assert_matches_sql(job(spark, sample_data("sf0.001")), sql, sample_data("sf0.001"))
 

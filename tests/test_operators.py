@@ -17,6 +17,7 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 @pytest.fixture(autouse=True)
 def small_slices(monkeypatch):
+    monkeypatch.setattr(skew, "HOT_FROM_ROWS", 10)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
     monkeypatch.setattr(skew, "ROWS_PER_TILE", 4)
 
