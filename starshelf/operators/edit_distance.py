@@ -95,7 +95,7 @@ def _pieces(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
-    """What remains of each text after deleting up to ``max_edits`` code points."""
+    """The remainders after deleting up to ``max_edits`` code points that several texts share."""
     # Rows multiply here, so they are spread out first. A position past the end deletes nothing.
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     variants = texts.repartition(tasks, "text_id").withColumn("at", F.lit(0))
@@ -103,6 +103,11 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
         positions = F.explode(F.sequence("at", F.length("text")))
         shortened = F.concat(F.left("text", "at"), F.substr("text", F.col("at") + 2))
         variants = variants.withColumn("at", positions).withColumn("text", shortened)
-    return variants.select(
-        F.xxhash64("block", "text").alias("signature"), "text_id", F.lit(True).alias("is_own")
-    ).distinct()
+    variants = variants.select(F.xxhash64("block", "text").alias("signature"), "text_id")
+    shared = (
+        variants.groupBy("signature")
+        .agg(F.count("*").alias("uses"), (F.min("text_id") < F.max("text_id")).alias("is_shared"))
+        .where("is_shared")
+    )
+    useful = KeySummary(shared, ["signature"], "uses").attach(variants, "left_semi")
+    return useful.distinct().withColumn("is_own", F.lit(True))

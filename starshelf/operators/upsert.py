@@ -86,7 +86,7 @@ def upsert_books(books: DataFrame, deliveries: DataFrame) -> DataFrame:
         deliveries.join(books, "book_id", "left_anti")
         .join(latest_ids, "book_id")
         .where(F.col("load_no") == F.col("first_load"))
-        .drop("load_no")
+        .select(*books.columns, "latest_id", "first_load")
     )
     source_id = F.when(F.isnotnull("first_load"), F.col("latest_id")).otherwise(
         F.col("source_book_id")

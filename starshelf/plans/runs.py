@@ -13,7 +13,7 @@ from starshelf.quality.stored import check_books, check_facts
 from starshelf.reports.rankings import best_rated
 from starshelf.sources.csv_records import CsvInput
 from starshelf.sources.tables import DataFolder
-from starshelf.sources.warehouse import Warehouse
+from starshelf.sources.warehouse import NAMESPACE, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,8 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a trial warehouse, create it again, and describe what it then holds."""
     data = DataFolder(spark, data_dir)
     warehouse = Warehouse.trial(spark)
+    if not spark.catalog.databaseExists(NAMESPACE):
+        warehouse = Warehouse(spark, warehouse.location, NAMESPACE)
     warehouse.create()
     warehouse.books.replace(data.books)
     warehouse.facts.replace(data.facts)

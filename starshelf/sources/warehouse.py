@@ -61,8 +61,7 @@ class Warehouse:
         cls, spark: SparkSession, books: DataFrame | None = None, facts: DataFrame | None = None
     ) -> "Warehouse":
         """A warehouse in working storage, for runs that must leave their input as it is."""
-        taken = spark.catalog.databaseExists(NAMESPACE)
-        namespace = f"{NAMESPACE}_{uuid4().hex[:8]}" if taken else NAMESPACE
+        namespace = f"{NAMESPACE}_{uuid4().hex[:8]}"
         return cls(spark, scratch_path(spark, "warehouse"), namespace, books, facts)
 
     def create(self) -> None:

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -16,6 +17,19 @@ def stated_sql(job: Job) -> str | None:
     return getattr(import_module(module), f"{job.__name__.upper()}_SQL", None)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), stated_sql(JOBS[name]), data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if stated_sql(job)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), stated_sql(JOBS[name]), data_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
