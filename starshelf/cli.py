@@ -111,9 +111,9 @@ def stream(args: Namespace) -> None:
     schema = schemas.BOOK_DELIVERIES if isinstance(job, BooksUpsert) else schemas.RATING_DELIVERIES
     arrivals = arriving_files(warehouse.spark, args.folder, schema, args.files_per_batch)
     if args.every:
-        job.start(arrivals, processingTime=args.every).awaitTermination()
+        job.start(arrivals, args.partitions, processingTime=args.every).awaitTermination()
     else:
-        job.catch_up(arrivals)
+        job.catch_up(arrivals, args.partitions)
         _show(job.read(), args)
 
 
@@ -149,6 +149,7 @@ def parser() -> ArgumentParser:
     streaming = command(stream, "stream", "warehouse", "folder")
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     streaming.add_argument("--files-per-batch", type=int, help="upper bound on a batch")
+    streaming.add_argument("--partitions", type=int, help="shuffle and state partitions")
     return root
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.skew import KeySummary
+from starshelf.operators.skew import KeySummary, task_count
 
 _OTHER_SIDE = {"user_id": "book_id", "book_id": "user_id"}
 
@@ -19,6 +19,7 @@ class RatingGraph:
     """
 
     def __init__(self, edges: DataFrame):
+        self._tasks = task_count(edges)
         self._sides = {side: self._lay_out(edges, side) for side in _OTHER_SIDE}
 
     def nodes(self, side: str) -> DataFrame:
@@ -33,8 +34,9 @@ class RatingGraph:
         Each node of the other side gets a row with the ``total`` it received and its ``degree``.
         """
         edges, nodes = self._sides[side]
+        aligned = nodes.replicate(values).repartition(self._tasks, *nodes.join_keys)
         return (
-            edges.join(nodes.replicate(values).hint("merge"), nodes.join_keys)
+            edges.join(aligned.hint("merge"), nodes.join_keys)
             .groupBy(_OTHER_SIDE[side])
             .agg(F.sum(message).alias("total"), F.count("*").alias("degree"))
         )
@@ -44,11 +46,10 @@ class RatingGraph:
         for edges, _ in self._sides.values():
             edges.unpersist()
 
-    @staticmethod
-    def _lay_out(edges: DataFrame, side: str) -> tuple[DataFrame, KeySummary]:
+    def _lay_out(self, edges: DataFrame, side: str) -> tuple[DataFrame, KeySummary]:
         nodes = KeySummary(edges.groupBy(side).agg(F.count("*").alias("degree")), [side], "degree")
-        keys = nodes.join_keys
-        return nodes.split(edges).repartition(*keys).sortWithinPartitions(*keys).persist(), nodes
+        partitioned = nodes.split(edges).repartition(self._tasks, *nodes.join_keys)
+        return partitioned.sortWithinPartitions(*nodes.join_keys).persist(), nodes
 
 
 @contextmanager

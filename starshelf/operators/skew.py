@@ -60,6 +60,11 @@ class KeySummary:
         return sliced.withColumn("_salt", salt).drop("_of")
 
 
+def task_count(scanned: DataFrame) -> int:
+    """A partition count for shuffles that Spark cannot resize: one per input split or core."""
+    return max(scanned.rdd.getNumPartitions(), scanned.sparkSession.sparkContext.defaultParallelism)
+
+
 def splittable_match(key: str, grouping_key: str) -> Column:
     """Equality of integer keys, for joining a table that may repeat one often to an aggregate.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starshelf.session import settings
+
 # No row is ever too late for these jobs, so their state never expires and belongs on disk. These
 # settings apply unless the session has its own.
 _STATE_SETTINGS = {
@@ -55,24 +57,27 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last stored batch."""
 
-    def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job under a trigger such as ``processingTime="1 minute"``."""
-        writer = (
-            self.transform(arrivals)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-        )
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            return writer.start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
-
-    def catch_up(self, arrivals: DataFrame) -> None:
+    def start(
+        self, arrivals: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start or resume the job under a trigger such as ``processingTime="1 minute"``.
+
+        ``partitions`` replaces the session's number of shuffle partitions. A job with state keeps
+        the number of its first start, so choose it for the size that the state will reach.
+        """
+        wanted = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if partitions:
+            wanted["spark.sql.shuffle.partitions"] = partitions
+        with settings(self.spark, wanted):
+            return (
+                self.transform(arrivals)
+                .writeStream.outputMode("update")
+                .foreachBatch(self.store)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
+
+    def catch_up(self, arrivals: DataFrame, partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(arrivals, availableNow=True).awaitTermination()
+        self.start(arrivals, partitions, availableNow=True).awaitTermination()

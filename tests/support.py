@@ -1,8 +1,8 @@
 """Builders for small tables, and the comparison of a job with its SQL."""
 
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -68,22 +68,6 @@ def data_set(name: str, folder: Path) -> str:
     return write_data_folder(folder) if name == "empty" else sample_data(name)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action on ``rows``, the plan that ran."""
     with redirect_stdout(StringIO()) as printed:

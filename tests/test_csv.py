@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
 from starshelf.functions.csv_text import MISSING_VALUE_TOKENS, split_fields, typed_values
+from starshelf.session import settings
 from starshelf.sources.csv_files import read_multi_line_csv, read_single_line_csv
 from starshelf.sources.csv_records import RATING_FEED, typed_records
-from tests.support import frame, in_order, rows_of, settings
+from tests.support import frame, in_order, rows_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 97, "spark.sql.files.openCostInBytes": 1}
 

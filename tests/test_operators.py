@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starshelf import schemas
 from starshelf.operators import co_ratings, components, readers, skew
 from starshelf.operators.ranking import number_rows, running_sum
-from tests.support import frame, rows_of, settings, sort_rows
+from starshelf.session import settings
+from tests.support import frame, rows_of, sort_rows
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starshelf.jobs import JOB_GROUPS, JOBS
+from starshelf.operators.bipartite import rating_graph
 from starshelf.operators.totals import book_totals, books_with_totals
-from tests.support import plan_of, sample_data, settings
+from starshelf.session import settings
+from starshelf.sources.tables import DataFolder
+from tests.support import plan_of, sample_data
 
 
 def plan_of_job(spark, name):
@@ -50,6 +53,14 @@ def test_csv_records_are_parsed_without_a_shuffle(spark):
     assert "Exchange" not in steps(plan_of_job(spark, "read_ratings_csv"))
 
 
+def test_an_iteration_does_not_shuffle_the_ratings(spark):
+    with rating_graph(DataFolder(spark, sample_data("sf0.001")).facts) as graph:
+        received = graph.send("book_id", graph.nodes("book_id"), F.col("degree"))
+        received.collect()
+        final_plan = plan_of(received).partition("== Final Plan ==")[2]
+    assert "Exchange" not in final_plan.partition("Join")[2].partition("InMemoryTableScan")[0]
+
+
 def test_a_source_id_that_many_books_share_is_split_over_tasks(spark):
     source_id = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("source_book_id")
     books = spark.range(100_000, numPartitions=8).select(F.col("id").alias("book_id"), source_id)

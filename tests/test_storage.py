@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starshelf import schemas
 from starshelf.functions.columns import sums
+from starshelf.session import settings
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.versions import ConcurrentWrite, RunningTable, SnapshotTable
 from starshelf.sources.warehouse import Warehouse
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, plan_of, rows_of
 
 COUNTS = "key bigint, amount bigint"
 

@@ -89,6 +89,16 @@ def test_each_event_is_logged_once_however_late_it_is_resent(deliver):
     assert rows_of(last.read()) == [(1, 1, 4, at()), (1, 1, 5, at()), (1, 1, 5, at(days=900))]
 
 
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, tmp_path):
+    landing = tmp_path / "landing"
+    frame(spark, [(1, 1, 5, 1, at())], schemas.RATING_DELIVERIES).write.parquet(str(landing))
+    before = spark.conf.getAll
+    arrivals = arriving_files(spark, str(landing), schemas.RATING_DELIVERIES)
+    EventLog(spark, str(tmp_path / "job")).catch_up(arrivals, partitions=2)
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/*/*.changelog"))) == 2
+    assert spark.conf.getAll == before
+
+
 def test_live_ranking_replaces_ratings_and_is_published_after_each_batch(books, deliver):
     job, shown = partial(LiveRanking, books=books), ["book_id", "ratings_count", "fact_avg_rating"]
     first = deliver(job, [(1, 2, 5, 2), (1, 2, 4, 2), (2, 2, 3, 2)])
