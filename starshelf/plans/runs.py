@@ -61,7 +61,9 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a trial warehouse, create it again, and describe what it then holds."""
     data = DataFolder(spark, data_dir)
     warehouse = Warehouse.trial(spark)
-    if not spark.catalog.databaseExists(NAMESPACE):
+    # A trial takes the usual name only where that cannot get in the way of a real warehouse.
+    catalog_is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if catalog_is_private and not spark.catalog.databaseExists(NAMESPACE):
         warehouse = Warehouse(spark, warehouse.location, NAMESPACE)
     warehouse.create()
     warehouse.books.replace(data.books)

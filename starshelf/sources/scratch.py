@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starshelf.sources.folders import OwnFolder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's working storage."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(spark, shared_folder(spark), "starshelf")
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        folder = OwnFolder(spark, shared, "starshelf")
         folder.remove_at_exit()
-        _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{purpose}-{uuid4().hex[:16]}"
+        _application_folders[key] = folder.path
+    return f"{_application_folders[key]}/{purpose}-{uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ _MARKER = "_PUBLISHED"
 # A running table folds its changes into the base at this share of the base's size, or this count.
 FOLD_AT_SHARE = 0.25
 FOLD_AT_COUNT = 500
+# Changes below this size are left until there are this many of them.
+TINY_BYTES = 2**18
+TINY_COUNT = 10
 
 
 class ConcurrentWrite(RuntimeError):
@@ -219,10 +222,10 @@ class RunningTable:
 
     def _fold_is_due(self) -> bool:
         base, pending = self._folders()
-        if len(pending) < 2:
+        pending_bytes = sum(bytes_in(self._spark, folder) for folder in pending)
+        if len(pending) < (TINY_COUNT if pending_bytes < TINY_BYTES else 2):
             return False
         base_bytes = sum(bytes_in(self._spark, folder) for folder in base)
-        pending_bytes = sum(bytes_in(self._spark, folder) for folder in pending)
         return len(pending) >= FOLD_AT_COUNT or pending_bytes >= FOLD_AT_SHARE * base_bytes
 
     def _fold(self, step: int) -> None:

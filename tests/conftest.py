@@ -1,5 +1,6 @@
 import pytest
 
+from starshelf.sources import versions
 from tests.support import DATA_SETS, data_set, start_session
 
 
@@ -11,3 +12,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session", params=DATA_SETS)
 def data_dir(request, tmp_path_factory):
     return data_set(request.param, tmp_path_factory.mktemp("data"))
+
+
+@pytest.fixture
+def eager_folds(monkeypatch):
+    """Make running tables fold the few rows of a test as they would fold large changes."""
+    monkeypatch.setattr(versions, "TINY_BYTES", 0)

@@ -15,6 +15,8 @@ from starshelf.sources.warehouse import Warehouse
 from tests.awkward_data import BOOK_HEADER, book_line
 from tests.support import csv_input, frame, plan_of, rows_of
 
+pytestmark = pytest.mark.usefixtures("eager_folds")
+
 HEADER = "user_id,book_id,rating"
 STORED = [(1, 1, 5), (2, 1, 3)]
 

@@ -11,7 +11,7 @@ from starshelf.session import settings
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
-from starshelf.sources.versions import ConcurrentWrite, RunningTable, SnapshotTable
+from starshelf.sources.versions import TINY_COUNT, ConcurrentWrite, RunningTable, SnapshotTable
 from starshelf.sources.warehouse import Warehouse
 from tests.support import frame, plan_of, rows_of
 
@@ -60,19 +60,27 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert rows_of(slow.read()) == [(1, 1)]
 
 
-def test_a_running_table_ignores_repeated_steps(spark, tmp_path):
+def test_a_running_table_ignores_repeated_steps(spark, tmp_path, eager_folds):
     table = RunningTable(spark, str(tmp_path), COUNTS, add_up, frame(spark, [(1, 100)], COUNTS))
     for step in (0, 0, 1, 1, 2, 3, 4, 2, 5, 6):
         table.add(step, frame(spark, [(1, 1), (2, step)], COUNTS))
     assert rows_of(RunningTable(spark, str(tmp_path), COUNTS, add_up).read()) == [(1, 107), (2, 21)]
 
 
-def test_small_changes_do_not_rewrite_a_large_base(spark, tmp_path):
+def test_tiny_changes_are_folded_only_when_many_have_gathered(spark, tmp_path):
+    table = RunningTable(spark, str(tmp_path), COUNTS, add_up)
+    for step in range(TINY_COUNT):
+        assert not list(tmp_path.glob("base/*"))
+        table.add(step, frame(spark, [(1, 1)], COUNTS))
+    assert rows_of(table.uncombined()) == [(1, TINY_COUNT)]
+
+
+def test_small_changes_do_not_rewrite_a_large_base(spark, tmp_path, eager_folds):
     large = spark.range(50_000).select(F.col("id").alias("key"), F.hash("id").alias("amount"))
     table = RunningTable(spark, str(tmp_path), COUNTS, add_up, large)
     for step in range(6):
         table.add(step, frame(spark, [(-1, 1)], COUNTS))
-    assert len(list(tmp_path.glob("base/*"))) <= 1
+    assert len(list(tmp_path.glob("base/*"))) == 1
     assert rows_of(table.read().where("key = -1")) == [(-1, 6)]
 
 

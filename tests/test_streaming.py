@@ -18,6 +18,8 @@ from starshelf.streaming.upserts import BooksUpsert, RatingsUpsert
 from tests.awkward_data import at
 from tests.support import arrow_table, frame, rows_of
 
+pytestmark = pytest.mark.usefixtures("eager_folds")
+
 
 @pytest.fixture
 def books(spark):
