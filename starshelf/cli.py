@@ -3,6 +3,7 @@
 Loading commands exit with status 1 if a delivery was refused; the others were still merged.
 """
 
+import atexit
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -163,7 +164,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("starshelf").getOrCreate()
+    spark = SparkSession.builder.appName("starshelf").getOrCreate()
+    atexit.register(spark.stop)
+    return spark
 
 
 def _warehouse(args: Namespace) -> Warehouse:

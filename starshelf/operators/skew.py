@@ -12,6 +12,7 @@ ROWS_PER_SLICE = 10_000
 MAX_SLICES = 100_000
 MAX_HOT_KEYS = 200_000
 ROWS_PER_TILE = 1_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 class KeySummary:
@@ -60,6 +61,14 @@ class KeySummary:
         return sliced.withColumn("_salt", salt).drop("_of")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow, stored rows and broadcast them if few; leave more to a shuffled join.
+
+    This is for keys such as file numbers, by which shuffling the other side would be lopsided.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def task_count(scanned: DataFrame) -> int:
     """A partition count for shuffles that Spark cannot resize: one per input split or core."""
     return max(scanned.rdd.getNumPartitions(), scanned.sparkSession.sparkContext.defaultParallelism)

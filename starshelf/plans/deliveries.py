@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from starshelf.functions.columns import named, or_zero
 from starshelf.operators.ranking import running_sum
-from starshelf.sources.csv_records import CsvInput, Feed, file_layouts, typed_records
+from starshelf.operators.skew import broadcast_if_few
+from starshelf.sources.csv_records import CsvInput, Feed, stored_layouts, typed_records
 from starshelf.sources.scratch import materialize
 from starshelf.sources.versions import Versions
 from starshelf.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ class Deliveries:
     def from_csv(cls, csv: CsvInput, feed: Feed, as_one: bool = False) -> "Deliveries":
         """Parse the files once. Each is a delivery, unless ``as_one`` makes them parts of one."""
         load_no = (F.lit(1) if as_one else F.col("file_id")).alias("load_no")
-        layouts = materialize(file_layouts(csv, feed))
+        layouts = stored_layouts(csv, feed)
         rows = typed_records(csv, feed, layouts).select(load_no, *feed.schema.names, "problem")
         headers = layouts.groupBy(load_no).agg(F.bool_and("header_ok").alias("header_ok"))
         return cls(materialize(rows), headers)
@@ -97,8 +98,8 @@ def is_merged() -> Column:
 
 
 def rows_of(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows that belong to the deliveries in ``verdicts``."""
-    return rows.join(verdicts, "load_no", "left_semi")
+    """The rows that belong to the deliveries in the stored ``verdicts``."""
+    return rows.join(broadcast_if_few(verdicts.select("load_no")), "load_no", "left_semi")
 
 
 class RunLog:
@@ -114,7 +115,7 @@ class RunLog:
 
     def unfinished(self, rows: DataFrame) -> DataFrame:
         """The rows of the deliveries that no finished run has merged or refused."""
-        return rows.join(self.read(), "load_no", "left_anti")
+        return rows.join(broadcast_if_few(self.read().select("load_no")), "load_no", "left_anti")
 
     @contextmanager
     def recording(self, verdicts: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:

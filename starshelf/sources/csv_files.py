@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import sums
 from starshelf.functions.csv_text import ends_inside_quotes
 from starshelf.operators.ranking import number_rows
+from starshelf.operators.skew import broadcast_if_few
 from starshelf.sources.csv_records import CsvInput, is_data
 from starshelf.sources.scratch import materialize
 
 
 def read_single_line_csv(spark: SparkSession, path: str) -> CsvInput:
-    """Files of numbers with one record per line, such as ratings. Records are never shuffled.
+    """Files of numbers with one record per line, such as ratings.
 
-    Numbering them would take a shuffle, so ``record_no`` is null. A first line without any letter
-    is no header.
+    Numbering the records would take a shuffle, so ``record_no`` is null. A first line without any
+    letter is no header.
     """
     lines = _lines(spark, path)
     # Lines of plain numbers collapse into one group per file, which keeps this aggregation small.
@@ -34,7 +35,8 @@ def read_single_line_csv(spark: SparkSession, path: str) -> CsvInput:
     )
     files = materialize(number_rows(first_lines.select("path", "first.*"), ["path"], "file_id"))
     # The header is recognised by its text, so any further copies of it are put back as records.
-    data = lines.join(files, "path").where(~F.col("line").eqNullSafe(F.col("header_line")))
+    is_header = F.col("line").eqNullSafe(F.col("header_line"))
+    data = lines.join(broadcast_if_few(files), "path").where(~is_header)
     repeated = files.where(F.isnotnull("header_line")).withColumn(
         "line", F.explode(F.array_repeat("header_line", (F.col("copies") - 1).cast("int")))
     )

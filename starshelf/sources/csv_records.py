@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from starshelf import schemas
 from starshelf.functions.columns import named
 from starshelf.functions.csv_text import count_present, split_fields, typed_values
+from starshelf.operators.skew import broadcast_if_few
 from starshelf.sources.scratch import materialize
 
 
@@ -91,15 +92,21 @@ def file_layouts(csv: CsvInput, feed: Feed) -> DataFrame:
     return layouts.withColumn("header_ok", (F.size("missing_columns") == 0) & width_ok)
 
 
+def stored_layouts(csv: CsvInput, feed: Feed) -> DataFrame:
+    """The fixed-width part of ``file_layouts``, computed once and ready to join to the records."""
+    layouts = file_layouts(csv, feed).select("file_id", "width", "positions", "header_ok")
+    return materialize(layouts)
+
+
 def typed_records(csv: CsvInput, feed: Feed, layouts: DataFrame | None = None) -> DataFrame:
     """One row per data record, with the feed's columns and the ``problem`` that would stop a load.
 
-    ``layouts`` are the materialized ``file_layouts``, if the caller has them already. Knowing
-    their size lets Spark broadcast them, so that records are parsed where they are read.
+    ``layouts`` are the ``stored_layouts``, if the caller has them already. Unless there are very
+    many files they are broadcast, so that records are parsed where they are read.
     """
     if layouts is None:
-        layouts = materialize(file_layouts(csv, feed))
-    rows = csv.records.join(layouts, "file_id").withColumn(
+        layouts = stored_layouts(csv, feed)
+    rows = csv.records.join(broadcast_if_few(layouts), "file_id").withColumn(
         "fields", split_fields(F.col("record_text"))
     )
     names = feed.schema.names

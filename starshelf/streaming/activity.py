@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import sums
 from starshelf.functions.validity import is_valid_event
 from starshelf.operators.sessions import SESSIONS_SCHEMA, join_sessions, session_parts
+from starshelf.operators.skew import broadcast_if_few
 from starshelf.schemas import RATING_DELIVERIES
 from starshelf.sources.versions import RunningTable, Versions
 from starshelf.streaming.job import StreamJob
@@ -37,7 +38,8 @@ class DailyDistribution(StreamJob):
         # The window runs over one row per delivery.
         earlier = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
         cutoff = F.max("rated_at").over(earlier) - F.make_dt_interval(F.lit(self._grace_days))
-        rows = batch.join(self._newest.read().select("load_no", cutoff.alias("cutoff")), "load_no")
+        cutoffs = self._newest.read().select("load_no", cutoff.alias("cutoff"))
+        rows = batch.join(broadcast_if_few(cutoffs), "load_no")
         is_late = F.isnotnull("cutoff") & (F.col("rated_at") < F.col("cutoff"))
         self._late.add(batch_id, rows.where(is_late))
         counts = rows.groupBy(F.col("rated_at").cast("date").alias("rated_on"), "rating").agg(

@@ -94,7 +94,9 @@ class TrendingBooks(StreamJob):
         self._counts.add(batch_id, self._per_period(in_periods))
 
     def read(self) -> DataFrame:
-        rated = books_with_totals(self._books, self._counts.read())
+        # Books that share a source id tie in every period, so only their first k can be placed.
+        contenders = top_per_group(self._books, ["source_book_id"], [F.asc("book_id")], self._k)
+        rated = books_with_totals(contenders, self._counts.read())
         order = [F.desc("ratings_count"), F.asc("book_id")]
         return top_per_group(rated, ["period_start"], order, self._k).select(
             "period_start",

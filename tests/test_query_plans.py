@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starshelf.jobs import JOB_GROUPS, JOBS
+from starshelf.operators import skew
 from starshelf.operators.bipartite import rating_graph
 from starshelf.operators.totals import book_totals, books_with_totals
 from starshelf.session import settings
@@ -50,7 +51,14 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, name):
 
 
 def test_csv_records_are_parsed_without_a_shuffle(spark):
-    assert "Exchange" not in steps(plan_of_job(spark, "read_ratings_csv"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange" not in steps(plan_of_job(spark, "read_ratings_csv"))
+
+
+def test_the_layouts_of_very_many_files_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "BroadcastExchange" not in steps(plan_of_job(spark, "read_ratings_csv"))
 
 
 def test_an_iteration_does_not_shuffle_the_ratings(spark):
