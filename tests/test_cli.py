@@ -14,7 +14,7 @@ from starshelf.reports.dashboard import export_panels
 from starshelf.reports.rankings import best_rated
 from starshelf.sources.tables import DataFolder
 from tests.awkward_data import BOOK_HEADER, book_line
-from tests.support import arrow_table, in_order, rows_of
+from tests.support import arrow_table, in_order, rows_of, write_data_folder
 
 FIELDS = ["id", "title", "authors", "original_publication_year", "average_rating", "ratings_count"]
 BOOKS = {
@@ -109,6 +109,18 @@ def test_a_full_load_fills_in_the_source_ids_of_a_sample(spark, built, tmp_path)
     assert rows_of(data.books, "source_book_id") == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_a_created_warehouse_is_refreshed_from_typed_deliveries(spark, tmp_path):
+    waiting = write_data_folder(
+        tmp_path,
+        books_raw=[{"id": 1, "book_id": 901, "load_no": 1}],
+        ratings_raw=[(7, 1, 5, 1), (7, 1, 2, 2)],
+    )
+    for command, *inputs in (["create"], ["refresh", waiting]):
+        assert main(["--namespace", "refreshed", command, str(tmp_path / "dwh"), *inputs]) == 0
+    assert rows_of(spark.table("refreshed.fact_rating")) == [(7, 1, 2)]
+    assert rows_of(spark.table("refreshed.books"), "book_id", "source_book_id") == [(901, 1)]
+
+
 def test_only_old_versions_are_listed_as_superseded(built, capsys):
     main(["list-superseded", built])
     folders = capsys.readouterr().out.split()

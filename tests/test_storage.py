@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from starshelf import schemas
 from starshelf.functions.columns import sums
 from starshelf.session import settings
 from starshelf.sources.clustered import ClusteredFacts
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, shared_folder
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.versions import TINY_COUNT, ConcurrentWrite, RunningTable, SnapshotTable
 from starshelf.sources.warehouse import Warehouse
@@ -27,6 +28,12 @@ def test_working_storage_lies_in_the_configured_shared_folder(spark):
     assert urlparse(file).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), COUNTS, frame(spark, [(1, 1)], COUNTS))
     for _ in range(4):
