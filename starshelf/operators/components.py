@@ -4,19 +4,16 @@ Each step merges every node into the neighbour with the lowest hash. That remove
 of the nodes whatever the graph's shape, so even long chains take a logarithmic number of steps.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators.skew import KeySummary
 from starshelf.sources.scratch import materialize, materialize_measuring
 
-# Contraction stops once the remaining edges take no more than 8 MB, and one task finishes them.
-REMAINDER_EDGES = 500_000
+# A star collapses in two steps under one order of the nodes, but only halves under each new one.
+STEPS_PER_ORDER = 4
 
 
 def star_edges(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -31,23 +28,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes that link only to themselves get no row.
     """
-    edges = materialize(_simple(edges))
+    edges, remaining = materialize_measuring(_simple(edges), F.count("*"))
     steps = []
-    for seed in count():
-        leaders = _leaders(edges, seed)
-        steps.append(leaders.rows.select("node", "leader"))
+    while remaining:
+        leaders = _leaders(edges, seed=len(steps) // STEPS_PER_ORDER)
+        steps.append(leaders.rows.select("node", F.col("leader").alias("component")))
         edges, remaining = materialize_measuring(_contract(edges, leaders), F.count("*"))
-        if remaining <= REMAINDER_EDGES:
-            break
-    labels = _label_remainder(edges)
-    for leaders in reversed(steps):
-        of_leaders = materialize(labels.withColumnRenamed("node", "leader"))
-        labels = leaders.join(of_leaders, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+    labels = steps.pop() if steps else edges.toDF("node", "component")
+    for earlier in reversed(steps):
+        labels = relabel(earlier, labels)
     return labels
 
 
+def relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replace each ``component`` that is a ``node`` of ``merged`` by its ``component`` there."""
+    sizes = labels.groupBy("component").agg(F.count("*").alias("_size"))
+    renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("_into"))
+    moves = KeySummary(sizes.join(renamed, "component"), ["component"], "_size")
+    moved = moves.attach(labels, "left").withColumn("component", F.coalesce("_into", "component"))
+    return moved.select(*labels.columns)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(
         F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
@@ -74,21 +75,3 @@ def _contract(edges: DataFrame, leaders: KeySummary) -> DataFrame:
             F.col("other").alias("node"), F.col("leader").alias("other")
         )
     return _simple(edges)
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-        root = np.arange(len(nodes))
-        ends = ends.reshape(2, -1)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

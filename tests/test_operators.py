@@ -99,9 +99,7 @@ def test_an_account_that_rated_everything_does_not_multiply_the_work(spark):
     assert pairs.isEmpty()
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, 10**6])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, monkeypatch, remainder_edges):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", remainder_edges)
+def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain = random.Random(0).sample(range(-100, 100), 200)
     star, cycle = [2**63 - 1, *range(200, 260)], [300, 301, 302, -(2**63)]
     edges = [
