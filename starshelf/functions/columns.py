@@ -1,6 +1,6 @@
 """Small conveniences for building column lists."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,8 @@ def sums(*names: str) -> list[Column]:
 def or_zero(column: Column | str) -> Column:
     """The value, or 0 where an outer join or an empty sum left a null."""
     return F.coalesce(column, F.lit(0))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it in a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -34,6 +34,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` the contents of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def sql_location(path: str) -> str:
     """The SQL clause that names ``path`` as a location."""
     escaped = path.replace("\\", "\\\\").replace("'", "\\'")

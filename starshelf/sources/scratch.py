@@ -5,13 +5,19 @@ belongs to this Spark application and is removed when it ends.
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starshelf.session import settings
 from starshelf.sources.folders import OwnFolder
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 _application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starshelf-"))
     return context.getCheckpointDir()
@@ -34,7 +40,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         folder = OwnFolder(spark, shared, "starshelf")
         folder.remove_at_exit()
         _application_folders[key] = folder.path
-    return f"{_application_folders[key]}/{purpose}-{uuid4().hex[:16]}"
+    return f"{_step_folder.get() or _application_folders[key]}/{purpose}-{uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,9 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and computes the rows once for all their uses. Unlike ``checkpoint``
     it also gives Spark their true size, which it checks before it broadcasts them in a join.
+    Nothing needs the shuffle files behind the rows afterwards, so they are freed at once.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -53,3 +61,16 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     written = Observation()
     stored = materialize(rows.observe(written, aggregate.alias("measure")))
     return stored, written.get["measure"]
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and free the working storage that it used."""
+    folder = OwnFolder(spark, scratch_path(spark, "steps"), "rows")
+    token = _step_folder.set(folder.path)
+    try:
+        rows = compute()
+    finally:
+        _step_folder.reset(token)
+    result = materialize(rows)
+    folder.remove()
+    return result
