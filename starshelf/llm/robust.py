@@ -23,6 +23,8 @@ RANDOM_STARTS = 8
 TRIAL_STEPS = 2
 # Steps end once no stratum's log-determinant falls by this much.
 TOLERANCE = 0.02
+# Models of up to this many strata are broadcast; more are joined with large strata salted.
+BROADCAST_STRATA = 10_000
 
 # Distances are ranked in bins, this many to a doubling; the bin at the edge counts in part.
 _BINS_PER_DOUBLING = 8
@@ -42,6 +44,7 @@ class RobustModel:
         self._cells = [(i, j) for i in self._axes for j in range(i + 1)]
         rows = rows.select("stratum", "features")
         self._strata = KeySummary(self._quartiles(rows), ["stratum"], "size")
+        self._has_few_strata = self._strata.rows.count() <= BROADCAST_STRATA
 
         # A model is a row per stratum and start, with centre m_i and Cholesky factor l_i_j.
         model = self._from_quartiles().unionByName(self._from_few_rows(rows).drop("gain"))
@@ -68,7 +71,11 @@ class RobustModel:
             for i in self._axes
         ]
         distance = " + ".join(f"z_{i} * z_{i}" for i in self._axes)
-        return self._strata.join(rows, model).selectExpr("*", *whitened, f"{distance} AS distance")
+        if self._has_few_strata:
+            joined = rows.join(F.broadcast(model), "stratum")
+        else:
+            joined = self._strata.join(rows, model)
+        return joined.selectExpr("*", *whitened, f"{distance} AS distance")
 
     def _quartiles(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("stratum").agg(
