@@ -5,7 +5,8 @@ belongs to this Spark application and is removed when it ends.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -50,10 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     it also gives Spark their true size, which it checks before it broadcasts them in a join.
     Nothing needs the shuffle files behind the rows afterwards, so they are freed at once.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | None]:
@@ -63,14 +61,23 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     return stored, written.get["measure"]
 
 
-def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize`` what ``compute`` returns, and free the working storage that it used."""
-    folder = OwnFolder(spark, scratch_path(spark, "steps"), "rows")
+@contextmanager
+def passing_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the working storage that a block uses once it has ended well.
+
+    Yields a function that materializes the one result that is to outlive the block.
+    """
+    lasting = scratch_path(spark, "rows")
+    folder = OwnFolder(spark, lasting.rpartition("/")[0], "steps")
     token = _step_folder.set(folder.path)
     try:
-        rows = compute()
+        yield lambda rows: _store(rows, lasting)
     finally:
         _step_folder.reset(token)
-    result = materialize(rows)
     folder.remove()
-    return result
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
