@@ -164,7 +164,9 @@ def _known_grams(words: Column) -> Column:
 
     def grams(words: Column, places: Column) -> Column:
         singles = F.transform(places, lambda at: F.get(words, at))
-        pairs = F.transform(places, lambda at: F.concat_ws(" ", F.get(words, at), F.get(words, at + 1)))
+        pairs = F.zip_with(
+            singles, places, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1))
+        )
         return F.array_union(singles, F.filter(pairs, lambda pair: pair.isin(known_pairs)))
 
     def of_words(words: Column) -> Column:
@@ -235,8 +237,8 @@ def _examples(docs: DataFrame, sample_paragraphs: int) -> DataFrame:
     lot, paragraphs = F.xxhash64(text_or_empty()), F.split(text_or_empty(), "\n")
     one_in = max(1, docs.count() // max(1, sample_paragraphs))
     paragraph = F.get(paragraphs, F.pmod(F.hash(lot), F.size(paragraphs)))
-    drawn = docs.where(F.pmod(lot, F.lit(one_in)) == 0).select(lot.alias("lot"), paragraph.alias("text"))
-    drawn = drawn.orderBy("lot").limit(sample_paragraphs)
+    drawn = docs.select(lot.alias("lot"), paragraph.alias("text"))
+    drawn = drawn.where(F.pmod("lot", F.lit(one_in)) == 0).orderBy("lot").limit(sample_paragraphs)
     both = variants.unionByName(drawn.select("lot", words.alias("words")), allowMissingColumns=True)
     both = materialize(both.select("label", "lot", _known_grams(F.col("words")).alias("grams")))
 

@@ -24,7 +24,7 @@ from starshelf.llm.signatures import Resemblance
 from starshelf.llm.tasks import Batches, bounded, map_batches, map_groups, text_bytes
 from starshelf.operators.components import connected_components, relabel
 from starshelf.operators.skew import KeySummary
-from starshelf.sources.scratch import materialize, materialize_result
+from starshelf.sources.scratch import materialize, passing_storage
 
 # One side of a tile holds about this many shingles, and at most about this many nodes.
 BLOCK_SHINGLES = 500_000
@@ -60,7 +60,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _components(docs: DataFrame, rule: Resemblance) -> DataFrame:
     texts = docs.select(*identity(), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
-    def compute() -> DataFrame:
+    with passing_storage(docs.sparkSession) as keep:
         sketches = materialize(
             map_batches(
                 texts,
@@ -89,11 +89,8 @@ def _components(docs: DataFrame, rule: Resemblance) -> DataFrame:
         alone = sketches.where("n_shingles = 0").withColumn("least", own).select(*linked.columns)
         is_kept = F.col("least") == own
         smallest = F.when(is_kept, F.col("doc_id")).otherwise(F.nullif("least.id", F.lit(NULL_ID)))
-        return linked.union(alone).select(
-            *IDENTITY, "doc_id", "n_shingles", smallest.alias("component_id"), is_kept.alias("kept")
-        )
-
-    return materialize_result(docs.sparkSession, compute)
+        verdict = [smallest.alias("component_id"), is_kept.alias("kept")]
+        return keep(linked.union(alone).select(*IDENTITY, "doc_id", "n_shingles", *verdict))
 
 
 def _link(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
@@ -115,7 +112,8 @@ def _link(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     stars = merged(_pivot_candidates(members, involved, rule))
     labels = involved.drop("text").join(stars, "node", "left")
     labels = materialize(labels.withColumn("component", F.coalesce("component", "node")))
-    return relabel(labels.select("node", "component"), merged(_tile_candidates(members, labels, rule)))
+    across = merged(_tile_candidates(members, labels, rule))
+    return relabel(labels.select("node", "component"), across)
 
 
 def _pivot_candidates(members: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
@@ -201,7 +199,8 @@ def _screen(tile: pa.RecordBatch, rule: Resemblance) -> pa.RecordBatch | None:
     )
     signatures = _signatures(tile["signature"])
     left, right = np.flatnonzero(block <= facing), np.flatnonzero(block >= facing)
-    a, b = np.nonzero(rule.estimate(signatures[left, None], signatures[right]) >= rule.least_estimate)
+    estimates = rule.estimate(signatures[left, None], signatures[right])
+    a, b = np.nonzero(estimates >= rule.least_estimate)
     a, b = left[a], right[b]
     wanted = (component[a] != component[b]) & ((block[a] != block[b]) | (a < b))
     wanted &= 100 * np.minimum(size[a], size[b]) >= rule.percent * np.maximum(size[a], size[b])

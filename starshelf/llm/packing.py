@@ -80,7 +80,9 @@ def pack(
     )
 
 
-def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, length: int = SEQUENCE_TOKENS, pad_id: int = 0
+) -> DataFrame:
     """One row per ``sequence_id`` with its ``n_tokens`` and its ``ids``, padded to ``length``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     ids = F.aggregate(in_order, F.lit(b""), lambda before, piece: F.concat(before, piece))

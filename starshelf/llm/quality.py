@@ -14,7 +14,7 @@ from starshelf.functions.columns import let, named
 from starshelf.llm.corpus import IDENTITY, identity, read_table, text_or_empty, without
 from starshelf.llm.robust import RobustModel, chi_square_quantile
 from starshelf.operators.skew import KeySummary
-from starshelf.sources.scratch import materialize, materialize_result
+from starshelf.sources.scratch import materialize, passing_storage
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(docs: DataFrame, false_alarms: float, min_stratum: int) -> DataFrame:
-    def compute() -> DataFrame:
+    with passing_storage(docs.sparkSession) as keep:
         measured = materialize(_statistics(docs))
         features = F.array(*map(F.expr, _FEATURES))
         passed = measured.where("NOT base_failed").withColumn("features", features)
@@ -82,9 +82,7 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_stratum: int) -> DataFra
         limit = chi_square_quantile(1 - false_alarms, len(_FEATURES))
         kept = F.coalesce(F.col("distance") <= limit, F.lit(False)).alias("kept")
         every = judged.unionByName(measured.where("base_failed"), allowMissingColumns=True)
-        return every.select(*IDENTITY, "doc_id", *STATISTICS, "base_failed", kept, "distance")
-
-    return materialize_result(docs.sparkSession, compute)
+        return keep(every.select(*IDENTITY, "doc_id", *STATISTICS, "base_failed", kept, "distance"))
 
 
 def _levels() -> Column:
@@ -160,9 +158,9 @@ def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose ``key``, which leads their sort order, is also that of another item."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+        def has_equal(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_equal)
 
     return let(F.sort_array(items), beside_equal)

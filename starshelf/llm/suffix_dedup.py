@@ -32,7 +32,7 @@ from starshelf.llm.corpus import IDENTITY, identity, read_table, text_or_empty,
 from starshelf.llm.suffix_sort import sort_suffixes
 from starshelf.llm.tasks import Batches, bounded, group_count, map_batches, map_groups, text_bytes
 from starshelf.operators.skew import KeySummary
-from starshelf.sources.scratch import materialize, materialize_measuring, materialize_result
+from starshelf.sources.scratch import materialize, materialize_measuring, passing_storage
 
 MIN_BYTES = 100
 CROWDED_CONTEXTS = 1_000
@@ -76,17 +76,16 @@ def remove_repeats(
     pieces = docs.select(*identity(), F.lit(0).alias("origin"), text.alias("text"))
     pieces = pieces.where(F.length("text") >= min_bytes)
 
-    def spans_by_document() -> DataFrame:
+    with passing_storage(docs.sparkSession) as keep:
         size = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
         repeats = _repeats(pieces, size, min_bytes, anchor_size=(min_bytes + 2) // 3)
         spans = F.collect_list(F.struct("start", "end")).alias("spans")
-        return repeats.groupBy(*IDENTITY).agg(spans)
+        marked = with_results(docs, keep(repeats.groupBy(*IDENTITY).agg(spans)))
 
     @F.arrow_udf(_CUT_SCHEMA)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_out(texts, spans, whole_characters)
 
-    marked = with_results(docs, materialize_result(docs.sparkSession, spans_by_document))
     both = marked.withColumn("kept", cut(text, F.coalesce("spans", F.array())))
     return both.withColumns({"spans": F.col("kept.spans"), "kept": F.col("kept.kept")})
 

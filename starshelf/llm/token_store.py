@@ -240,7 +240,9 @@ def _open(path: str) -> pa.NativeFile:
     return files.open_input_file(name)
 
 
-def _read(file: pa.NativeFile, kind: np.dtype, first: int, items: int, after: int = 0) -> np.ndarray:
+def _read(
+    file: pa.NativeFile, kind: np.dtype, first: int, items: int, after: int = 0
+) -> np.ndarray:
     data = file.read_at(items * kind.itemsize, after + first * kind.itemsize)
     return np.frombuffer(data, kind, items)
 
