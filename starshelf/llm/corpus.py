@@ -49,8 +49,9 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     They replace columns of the same name and are null where a document has no result.
     """
     added = [name for name in results.columns if name not in IDENTITY]
-    own = F.struct(*other_columns(docs, added)).alias("document")
-    return docs.select(own, *identity()).join(results, IDENTITY, "left").select("document.*", *added)
+    own = F.struct(*_other_columns(docs, added)).alias("document")
+    keyed = docs.select(own, *identity())
+    return keyed.join(results, IDENTITY, "left").select("document.*", *added)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -59,6 +60,6 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed.join(unwanted.select(*IDENTITY), IDENTITY, "left_anti").select("document.*")
 
 
-def other_columns(rows: DataFrame, names: list[str]) -> list[Column]:
+def _other_columns(rows: DataFrame, names: list[str]) -> list[Column]:
     """All columns but the named ones, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]

@@ -15,11 +15,11 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
 from starshelf.llm.arrays import binary_array, offsets_of
-from starshelf.llm.corpus import IDENTITY, identity, other_columns, read_table, valid_text
+from starshelf.llm.corpus import IDENTITY, identity, read_table, valid_text
 from starshelf.llm.tasks import Batches, bounded, map_batches, text_bytes
 from starshelf.llm.tokens import (
     ID_TYPE,
@@ -28,7 +28,7 @@ from starshelf.llm.tokens import (
     share_tokenizer,
     stock_tokenizer,
 )
-from starshelf.sources.scratch import materialize, materialize_result
+from starshelf.sources.scratch import materialize, passing_storage
 
 # These two bound the broadcast: a word has at most one id per byte.
 FREQUENT_WORDS = 1_000_000
@@ -36,6 +36,7 @@ FREQUENT_WORD_BYTES = 24
 
 _WORDS_PER_CALL = 1_000
 _ENCODED_BATCH_BYTES = 2 << 20
+_DECODED_BATCH_IDS = 1 << 19
 
 
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -57,13 +58,13 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_
     """
     spark = docs.sparkSession
     texts = docs.select(*identity(), F.col("doc_id").cast("long"), valid_text().alias("text"))
-    table = materialize(word_table(docs, tokenizer_path))
     is_short = F.octet_length("word") <= FREQUENT_WORD_BYTES
-    is_frequent = is_short & (F.col("count") > _cutoff(table.where(is_short), frequent_words))
-    frequent = table.where(is_frequent).select("word", "ids").toArrow().combine_chunks()
-    frequent = spark.sparkContext.broadcast(frequent)
 
-    def rare_ids_by_document() -> DataFrame:
+    with passing_storage(spark) as keep:
+        table = materialize(word_table(docs, tokenizer_path))
+        is_frequent = is_short & (F.col("count") > _cutoff(table.where(is_short), frequent_words))
+        frequent = table.where(is_frequent).select("word", "ids").toArrow().combine_chunks()
+        frequent = spark.sparkContext.broadcast(frequent)
         rare = map_batches(
             texts.drop("doc_id"),
             partial(_rare_words, frequent=frequent),
@@ -71,9 +72,7 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_
         )
         met = materialize(rare.join(table.where(~is_frequent), "word").drop("word", "count"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        return met.repartition(*IDENTITY).groupBy(*IDENTITY).agg(in_order.alias("rare"))
-
-    rare_ids = materialize_result(spark, rare_ids_by_document)
+        rare_ids = keep(met.repartition(*IDENTITY).groupBy(*IDENTITY).agg(in_order.alias("rare")))
 
     @F.arrow_udf("binary")
     def compress(texts: pa.Array) -> pa.Array:
@@ -91,22 +90,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the array ``ids`` by ``decoded``, the text as the library's ``decode`` gives it.
 
     Special tokens are kept. Null and unknown ids are skipped, and a null or empty array gives the
-    empty text. The pieces are joined by broadcast, so no row leaves its task.
+    empty text. The table of pieces is broadcast and joined to the ids inside their arrays, which
+    keeps their order and saves a Spark row per token.
     """
-    spark = encoded.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_path)
     vocabulary = tokenizer.get_vocab()
-    pieces = spark.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    )
-    row = F.struct(*other_columns(encoded, ["ids", "decoded"]), F.lit("").alias("decoded"))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    opens_row = F.coalesce("position", F.lit(0)) == 0
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select(
-        F.when(opens_row, F.array("row")).alias("row"), "piece"
-    )
-    schema = StructType(list(tokens.schema["row"].dataType)).toNullable()
-    return map_batches(spelled, partial(_join_pieces, decoder=tokenizer.decoder), schema)
+    table = {"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}
+    pieces = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(table))
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    rows = encoded.drop("decoded").withColumn("ids", ids)
+    schema = rows.drop("ids").withColumn("decoded", F.lit("")).schema.toNullable()
+    return map_batches(rows, partial(_join_pieces, pieces, tokenizer.decoder), schema)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,28 +186,15 @@ def _assemble(batches: Batches, frequent: Broadcast) -> Batches:
         )
 
 
-def _join_pieces(batches: Batches, decoder) -> Batches:
-    """Each row's pieces arrive in order; the first of them carries the row's other columns."""
-
-    def finish(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        tokens = pa.concat_batches(parts)
-        starts = np.append(np.flatnonzero(tokens["row"].is_valid()), tokens.num_rows)
-        skipped = np.searchsorted(np.flatnonzero(tokens["piece"].is_null()), starts)
-        pieces = pa.LargeListArray.from_arrays(starts - skipped, tokens["piece"].drop_null())
+def _join_pieces(table: Broadcast, decoder: Decoder | None, batches: Batches) -> Batches:
+    for batch in bounded(batches, lambda batch: batch["ids"].value_lengths(), _DECODED_BATCH_IDS):
+        matches = pc.index_in(batch["ids"].flatten(), table.value["id"])
+        offsets = offsets_of(batch["ids"].value_lengths())
+        offsets -= np.searchsorted(np.flatnonzero(matches.is_null()), offsets)
+        found = table.value["piece"].take(matches.drop_null())
+        pieces = pa.LargeListArray.from_arrays(offsets, found)
         if decoder is None:
             texts = pc.binary_join(pieces, " ")
         else:
             texts = pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
-        rows = pa.RecordBatch.from_struct_array(tokens["row"].flatten())
-        return rows.drop_columns("decoded").append_column("decoded", texts)
-
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid())
-        if len(starts):
-            yield finish([*pending, batch.slice(0, starts[-1])])
-            pending = [batch.slice(starts[-1])]
-        else:
-            pending.append(batch)
-    if pending:
-        yield finish(pending)
+        yield batch.append_column("decoded", texts).drop_columns("ids")
