@@ -37,7 +37,6 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
     """A tokenizer that neither truncates nor pads, and leaves the other cores to other tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -5,6 +5,7 @@ frequent part of that table is broadcast and joined to the words where they are.
 words are shuffled to meet their ids, and come back by position; none of them can be a hot key.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import batched
 
@@ -56,6 +57,46 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_
     must be one that drops white space. Null text counts as empty, texts may have any length, and
     null or repeated ids and repeated rows each keep their row. Other columns are ignored.
     """
+    rows, assemble = _with_rare_ids(docs, tokenizer_path, frequent_words)
+    return map_batches(rows, assemble, "doc_id long, ids array<int>, packed binary")
+
+
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Replace the array ``ids`` by ``decoded``, the text as the library's ``decode`` gives it.
+
+    Special tokens are kept. Null and unknown ids are skipped, and a null or empty array gives the
+    empty text. The table of pieces is broadcast and joined to the ids inside their arrays, which
+    keeps their order and saves a Spark row per token.
+    """
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    rows = encoded.drop("decoded").withColumn("ids", ids)
+    schema = rows.drop("ids").withColumn("decoded", F.lit("")).schema.toNullable()
+    return map_batches(rows, _decoder(encoded.sparkSession, tokenizer_path), schema)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode`` of ``encode``, with one Python worker per task instead of two."""
+    rows, assemble = _with_rare_ids(docs, tokenizer_path, FREQUENT_WORDS)
+    join_pieces = _decoder(docs.sparkSession, tokenizer_path)
+    schema = "doc_id long, packed binary, decoded string"
+    return map_batches(rows, lambda batches: join_pieces(assemble(batches)), schema)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_and_decode(docs, stock_tokenizer(WORD_BPE)).select(
+        "doc_id",
+        (F.length("packed") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _with_rare_ids(
+    docs: DataFrame, tokenizer_path: str, frequent_words: int
+) -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """Each text beside the ids of its rare words, and the step that adds the frequent ones."""
     spark = docs.sparkSession
     texts = docs.select(*identity(), F.col("doc_id").cast("long"), valid_text().alias("text"))
     is_short = F.octet_length("word") <= FREQUENT_WORD_BYTES
@@ -82,38 +123,15 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_
     # The texts are the bulk of the last shuffle, and Spark's own codec leaves them much larger.
     compact = texts.withColumns({"size": F.octet_length("text"), "text": compress("text")})
     joined = compact.join(rare_ids, IDENTITY, "left").drop(*IDENTITY)
-    assemble = partial(_assemble, frequent=frequent)
-    return map_batches(joined, assemble, "doc_id long, ids array<int>, packed binary")
+    return joined, partial(_assemble, frequent=frequent)
 
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace the array ``ids`` by ``decoded``, the text as the library's ``decode`` gives it.
-
-    Special tokens are kept. Null and unknown ids are skipped, and a null or empty array gives the
-    empty text. The table of pieces is broadcast and joined to the ids inside their arrays, which
-    keeps their order and saves a Spark row per token.
-    """
+def _decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[Batches], Batches]:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     vocabulary = tokenizer.get_vocab()
     table = {"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}
-    pieces = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(table))
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    rows = encoded.drop("decoded").withColumn("ids", ids)
-    schema = rows.drop("ids").withColumn("decoded", F.lit("")).schema.toNullable()
-    return map_batches(rows, partial(_join_pieces, pieces, tokenizer.decoder), schema)
-
-
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's token count, with digests of its ids and of the text they decode to."""
-    tokenizer = stock_tokenizer(WORD_BPE)
-    encoded = encode(read_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("packed", 256).alias("ids_sha256"),
-    )
-    decoded = decode(encoded, tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    pieces = spark.sparkContext.broadcast(pa.record_batch(table))
+    return partial(_join_pieces, pieces, tokenizer.decoder)
 
 
 def _require_independent_words(tokenizer: Tokenizer) -> None:
