@@ -56,6 +56,11 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
+def closes_mid_field(line: Column) -> Column:
+    """Whether a quoted field that runs into ``line`` has more text after its closing quote."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"[^,\r]')
+
+
 def typed_values(texts: Column, kind: DataType) -> Column:
     """An array of field texts as values of ``kind``.
 

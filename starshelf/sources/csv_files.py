@@ -2,19 +2,29 @@
 
 Spark's CSV source would apply the first file's column order to a whole folder, and reads a file
 whose fields hold line breaks in a single task. Files are numbered from 1 in the order of their
-paths; files of zero bytes are not seen.
+paths, and one of zero bytes has no header.
+
+A quote that was never closed would swallow the lines after it. It shows when the file ends inside
+it, or when the next quote stands in the middle of a field. Such a record gets no text, and loaders
+refuse its file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starshelf.functions.columns import sums
-from starshelf.functions.csv_text import ends_inside_quotes
-from starshelf.operators.ranking import number_rows
+from starshelf.functions.csv_text import closes_mid_field, ends_inside_quotes
 from starshelf.operators.skew import broadcast_if_few
+from starshelf.schemas import CSV_RECORDS
 from starshelf.sources.csv_records import CsvInput, is_data
 from starshelf.sources.scratch import materialize
 
+# A sample takes a quote that stays open for this many lines as never closed.
+SAMPLE_RECORD_LINES = 10_000
+
 
 def read_single_line_csv(spark: SparkSession, path: str) -> CsvInput:
     """Files of numbers with one record per line, such as ratings.
@@ -25,17 +35,17 @@ def read_single_line_csv(spark: SparkSession, path: str) -> CsvInput:
     lines = _lines(spark, path)
     # Lines of plain numbers collapse into one group per file, which keeps this aggregation small.
     wording = F.when(F.col("line").rlike("[A-Za-z]"), F.col("line")).alias("header_line")
+    in_first_split = F.col("split") == 0
     first_lines = (
-        lines.groupBy("path", "split", wording)
+        lines.where(in_first_split)
+        .groupBy("path", wording)
         .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
-        .groupBy("path", "header_line")
-        .agg(F.min(F.struct("split", "position")).alias("place"), *sums("copies"))
         .groupBy("path")
-        .agg(F.min_by(F.struct("header_line", "copies"), "place").alias("first"))
+        .agg(F.min_by(F.struct("header_line", "copies"), "position").alias("first"))
     )
-    files = materialize(number_rows(first_lines.select("path", "first.*"), ["path"], "file_id"))
+    files = materialize(_files(lines).join(first_lines.select("path", "first.*"), "path", "left"))
     # The header is recognised by its text, so any further copies of it are put back as records.
-    is_header = F.col("line").eqNullSafe(F.col("header_line"))
+    is_header = in_first_split & F.col("line").eqNullSafe(F.col("header_line"))
     data = lines.join(broadcast_if_few(files), "path").where(~is_header)
     repeated = files.where(F.isnotnull("header_line")).withColumn(
         "line", F.explode(F.array_repeat("header_line", (F.col("copies") - 1).cast("int")))
@@ -57,32 +67,70 @@ def read_multi_line_csv(spark: SparkSession, path: str) -> CsvInput:
     therefore traced under both assumptions, and one row per split then settles which one holds.
     """
     in_split = Window.partitionBy("path", "split").orderBy("position")
-    line = F.col("line")
+    text = _lines(spark, path)
+    files = _files(text)
     lines = materialize(
-        _lines(spark, path)
-        .withColumn("if_outside", ends_inside_quotes(line))
-        .withColumn("if_inside", ends_inside_quotes(F.concat(F.lit('"'), line)))
-        .withColumns(
+        _with_quote_states(text).withColumns(
             {
                 "if_outside": _is_inside_after(in_split, starts_inside=False),
                 "if_inside": _is_inside_after(in_split, starts_inside=True),
             }
         )
     )
-    ends_record = (~_as_split_starts("if_inside", "if_outside")).cast("long")
-    record_no = F.col("records_before") + F.sum(ends_record).over(in_split) - ends_record
+    ends_inside = _as_split_starts("if_inside", "if_outside")
+    ends_record = (~ends_inside).cast("long")
+    lines = lines.join(materialize(_split_starts(lines).join(files, "path")), ["path", "split"])
+    lines = lines.withColumns(
+        {
+            "record_no": F.col("records_before") + F.sum(ends_record).over(in_split) - ends_record,
+            "continues": F.coalesce(F.lag(ends_inside).over(in_split), "starts_inside"),
+        }
+    )
+    record = ["file_id", "record_no"]
+    is_unclosed = F.bool_or(closes_mid_field(F.col("line"))) | F.bool_and(ends_inside)
+    unclosed = lines.where("continues").groupBy(*record).agg(is_unclosed.alias("is_unclosed"))
+    unclosed = materialize(unclosed.where("is_unclosed").select(*record))
+
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
-    files = number_rows(lines.select("path").distinct(), ["path"], "file_id")
     records = (
-        lines.join(materialize(_split_starts(lines).join(files, "path")), ["path", "split"])
-        .withColumn("record_no", record_no)
-        .groupBy("file_id", "record_no")
+        lines.join(unclosed, record, "left_anti")
+        .groupBy(*record)
         .agg(F.array_join(in_order["line"], "\n").alias("record_text"))
         .withColumn("record_text", _without_carriage_return("record_text"))
+        .unionByName(unclosed, allowMissingColumns=True)
     )
     return CsvInput.from_records(materialize(records), files)
 
 
+def read_csv_head(spark: SparkSession, path: str, count: int) -> CsvInput:
+    """The header and the first ``count`` records of the first file, reading no further."""
+    first = min(spark.read.text(path).inputFiles(), default=None)
+    lines = _with_quote_states(_lines(spark, unquote(first) if first else path))
+    lines = lines.withColumn("closes_mid_field", closes_mid_field(F.col("line")))
+    wanted, records, is_whole = count + 1, [], False
+    while len(records) <= count and not is_whole:
+        wanted *= 4
+        head = lines.take(wanted)
+        is_whole = len(head) < wanted
+        records = list(_first_records(head, is_whole))
+    rows = [(1, number, text) for number, text in enumerate(records[: count + 1] or [None])]
+    return CsvInput.from_records(spark.createDataFrame(rows, CSV_RECORDS))
+
+
+def _first_records(head: list[Row], is_whole: bool) -> Iterator[str | None]:
+    parts, is_header = [], True
+    for number, row in enumerate(head, start=1):
+        is_open = row.if_inside if parts else row.if_outside
+        must_end = (is_whole and number == len(head)) or len(parts) == SAMPLE_RECORD_LINES
+        is_unclosed = bool(parts) and (row.closes_mid_field or (is_open and must_end))
+        parts.append(row.line)
+        if is_unclosed or must_end or not is_open:
+            text = "\n".join(parts).removesuffix("\r")
+            if is_header or text.strip(" "):
+                yield None if is_unclosed else text
+            parts, is_header = [], False
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
@@ -92,6 +140,25 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _files(lines: DataFrame) -> DataFrame:
+    # Spark's listing spells a path without a host with three slashes, and its rows with one.
+    paths = sorted(path.replace(":///", ":/", 1) for path in lines.inputFiles())
+    numbers = pa.array(range(1, len(paths) + 1), pa.int64())
+    listing = pa.table({"path": pa.array(paths, pa.string()), "file_id": numbers})
+    return lines.sparkSession.createDataFrame(listing)
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Whether each line ends inside quotes, if it starts outside them and if it starts inside."""
+    line = F.col("line")
+    return lines.withColumns(
+        {
+            "if_outside": ends_inside_quotes(line),
+            "if_inside": ends_inside_quotes(F.concat(F.lit('"'), line)),
+        }
+    )
+
+
 def _split_starts(lines: DataFrame) -> DataFrame:
     """Per split: whether it starts inside quotes, and how many records end before it."""
     in_file = Window.partitionBy("path").orderBy("split")

@@ -39,7 +39,8 @@ class CsvInput:
     """CSV files as text.
 
     ``headers`` has one row per ``file_id`` with its ``header_text``, null if there is none.
-    ``records`` has ``file_id``, ``record_no`` and ``record_text`` for each data record.
+    ``records`` has ``file_id``, ``record_no`` and ``record_text`` for each data record. The text
+    is null where an unclosed quote hides the record's end.
     ``paths`` has the ``path`` of each ``file_id`` if the files lie on disk.
     """
 
@@ -53,7 +54,8 @@ class CsvInput:
         headers = records.where(F.col("record_no") == 0).select(
             "file_id", F.col("record_text").alias("header_text")
         )
-        files = records.select("file_id").distinct().join(headers, "file_id", "left")
+        listed = records if paths is None else paths
+        files = listed.select("file_id").distinct().join(headers, "file_id", "left")
         return cls(files, records.where((F.col("record_no") > 0) & is_data()), paths)
 
     def head(self, count: int) -> "CsvInput":
@@ -65,7 +67,7 @@ class CsvInput:
 
 def is_data() -> Column:
     """The record holds more than spaces. Blank records count nowhere."""
-    return F.trim("record_text") != ""
+    return ~F.trim("record_text").eqNullSafe("")
 
 
 def file_layouts(csv: CsvInput, feed: Feed) -> DataFrame:
@@ -121,8 +123,10 @@ def typed_records(csv: CsvInput, feed: Feed, layouts: DataFrame | None = None) -
         values |= {name: F.get(array, index) for index, name in enumerate(alike)}
     read = sum(value.isNotNull().cast("int") for value in values.values())
     is_malformed = (read < len(names)) & (read < count_present(F.array(*texts.values())))
-    problem = F.when(F.size("fields") > F.col("width"), "surplus_fields").when(
-        is_malformed, "malformed_number"
+    problem = (
+        F.when(F.isnull("record_text"), "unclosed_quote")
+        .when(F.size("fields") > F.col("width"), "surplus_fields")
+        .when(is_malformed, "malformed_number")
     )
     typed = {name: values[name] for name in names} | {"problem": problem}
     return rows.withColumns(arrays).select("file_id", "record_no", *named(typed))
