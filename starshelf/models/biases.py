@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import or_zero
 from starshelf.functions.scores import DEFAULT_PRIOR
 from starshelf.functions.validity import MAX_STARS, MIN_STARS
-from starshelf.models.evaluation import Evaluation, against_constant, hold_out
+from starshelf.models.evaluation import (
+    Evaluation,
+    against_constant,
+    hold_out,
+    least_squared_error,
+    validation_split,
+)
 from starshelf.operators.bipartite import rating_graph
 from starshelf.operators.skew import KeySummary
 from starshelf.schemas import RATING_KEY
@@ -30,9 +36,9 @@ class Shrinkage:
     user: float
 
 
-# Scores are published and should be cautious; predictions are judged by their error alone.
+# Scores are published and should be cautious; predictions take what validates best.
 FOR_SCORES = Shrinkage(book=25, user=10)
-FOR_PREDICTIONS = Shrinkage(book=5, user=2)
+FOR_PREDICTIONS = [FOR_SCORES, Shrinkage(book=5, user=2), Shrinkage(book=1, user=0.4)]
 
 
 def overall_mean(facts: DataFrame) -> float:
@@ -74,7 +80,7 @@ class RatingModel:
     users: KeySummary
 
     @classmethod
-    def fit(cls, facts: DataFrame, shrinkage: Shrinkage = FOR_PREDICTIONS) -> "RatingModel":
+    def fit(cls, facts: DataFrame, shrinkage: Shrinkage) -> "RatingModel":
         """Fit books, then users, then books again; further passes hardly lower the error."""
         mean = overall_mean(facts)
 
@@ -102,7 +108,13 @@ class RatingModel:
 def evaluate_rating_model(facts: DataFrame) -> Evaluation:
     """Train on four fifths of the ratings and predict the others."""
     training, held_out = hold_out(facts, *RATING_KEY)
-    model = RatingModel.fit(training)
+    fitting, validating = validation_split(training, *RATING_KEY)
+
+    def errors(shrinkage: Shrinkage) -> DataFrame:
+        predicted = RatingModel.fit(fitting, shrinkage).predict(validating)
+        return predicted.selectExpr("rating - predicted_rating")
+
+    model = RatingModel.fit(training, least_squared_error(FOR_PREDICTIONS, errors))
     return against_constant(model.predict(held_out), "rating", "predicted_rating", model.mean)
 
 

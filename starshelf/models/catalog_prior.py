@@ -6,20 +6,27 @@ model is a table per feature, so it grows with the number of authors and is neve
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.columns import named, or_zero
 from starshelf.functions.scores import DEFAULT_PRIOR
 from starshelf.functions.text import first_author, normalized
 from starshelf.functions.validity import MAX_STARS
-from starshelf.models.evaluation import Evaluation, against_constant, hold_out
+from starshelf.models.evaluation import (
+    Evaluation,
+    against_constant,
+    hold_out,
+    least_squared_error,
+    validation_split,
+)
 from starshelf.operators.skew import KeySummary
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
-# Features from broad to narrow, each with the number of books at which a value gets half its say.
-SHRINKAGE = {"market": 30, "author": 2, "series": 4}
+FEATURES = ["market", "author", "series"]
+# Choices for the number of books at which a feature's value gets half its say.
+SHRINKAGES = [30, 6, 1]
 
 _SERIES_IN_TITLE = r"\(([^()]*), *#"
 
@@ -51,10 +58,8 @@ class AverageModel:
         mean = F.coalesce(F.avg("average_rating"), F.lit(float(DEFAULT_PRIOR.mean)))
         model = cls(rows.agg(mean).first()[0], {})
         rows = rows.withColumn("predicted_average", F.lit(model.mean))
-        residual = F.col("average_rating") - F.col("predicted_average")
-        for feature, weight in SHRINKAGE.items():
-            effect = (F.sum(residual) / (F.count("*") + weight)).alias("effect")
-            effects = rows.groupBy(feature).agg(effect, F.count("*").alias("books"))
+        for feature in FEATURES:
+            effects = _residuals(rows, feature).select(feature, "books", _effect(rows, feature))
             model.effects[feature] = KeySummary(effects, [feature], "books")
             rows = model._add_effect(rows, feature)
         return model
@@ -76,6 +81,24 @@ class AverageModel:
         )
 
 
+def _residuals(rows: DataFrame, feature: str) -> DataFrame:
+    total = F.sum(F.col("average_rating") - F.col("predicted_average")).alias("total")
+    return rows.groupBy(feature).agg(total, F.count("*").alias("books"))
+
+
+def _effect(rows: DataFrame, feature: str) -> Column:
+    """A value's mean residual, under the shrinkage that does best on a part of ``rows``."""
+    fitting, validating = validation_split(rows, "book_id")
+    known = KeySummary(_residuals(fitting, feature), [feature], "books").attach(validating)
+
+    def shrunk(weight: int) -> Column:
+        return F.col("total") / (F.col("books") + weight)
+
+    residual = F.col("average_rating") - F.col("predicted_average")
+    best = least_squared_error(SHRINKAGES, lambda weight: known.select(residual - shrunk(weight)))
+    return shrunk(best).alias("effect")
+
+
 def evaluate_average_model(books: DataFrame, min_votes: int = 100) -> Evaluation:
     """Train on four fifths of the books whose average rests on enough votes; predict the rest."""
     reliable = books.where(F.isnotnull("average_rating") & (F.col("ratings_count") >= min_votes))

@@ -1,6 +1,7 @@
 """Hold rows out of training, and compare a model with its baseline on them."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,23 @@ def hold_out(rows: DataFrame, *ids: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_held_out), rows.where(is_held_out)
 
 
+def validation_split(training: DataFrame, *ids: str) -> tuple[DataFrame, DataFrame]:
+    """Split the training rows again, so that settings can be chosen without the held-out ones."""
+    validates = F.pmod(F.xxhash64(*ids), F.lit(FOLDS)) == 0
+    return training.where(~validates), training.where(validates)
+
+
+def least_squared_error[Setting](
+    settings: Sequence[Setting], errors: Callable[[Setting], DataFrame]
+) -> Setting:
+    """The first setting with the least mean square in the one column that ``errors`` returns."""
+
+    def loss(setting: Setting) -> float:
+        return round(errors(setting).toDF("e").agg(F.avg(F.col("e") ** 2)).first()[0] or 0.0, 9)
+
+    return min(settings, key=loss)
+
+
 def against_constant(rows: DataFrame, actual: str, predicted: str, constant: float) -> Evaluation:
     """The root mean squared error of the predictions, and that of always guessing ``constant``."""
     rows = materialize(rows)

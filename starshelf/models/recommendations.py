@@ -1,26 +1,31 @@
 """Recommend the books that most often accompany those a user has read.
 
-Each book nominates its closest companions, so the work grows with the number of ratings and no
-user is scored against the whole catalogue. Popular books fill the places that remain.
+Each book nominates all books that enough of its readers have read too, so no user is scored
+against the whole catalogue. Popular books fill the places that remain.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.validity import is_liked
-from starshelf.models.evaluation import Evaluation, hold_out
-from starshelf.operators.co_ratings import co_rated_pairs
+from starshelf.models.evaluation import Evaluation, hold_out, validation_split
+from starshelf.operators.co_ratings import PAIR, co_rated_pairs
 from starshelf.operators.ranking import number_rows, top_per_group
 from starshelf.operators.skew import KeySummary
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
-COMPANIONS_PER_BOOK = 5
+# Choices for the share of a book's readers from which it nominates another.
+CONFIDENCES = [0.2, 0.1, 0.05]
 MIN_COMMON_READERS = 5
 # Shares are computed as if each book had this many more readers, of whom this many liked it.
 PRIOR_READERS, PRIOR_FANS = 5, 3
 RANKS_PER_ROW = 10_000
+# Every user asks for the first ranks, so those are broadcast. Few users reach the deeper ones.
+BROADCAST_RANKS = 100_000
 
 # Weights are whole numbers, so that their sums do not depend on the order of addition.
 _WEIGHT_SCALE = 10**9
@@ -41,15 +46,17 @@ class Recommender:
         self._read = users.attach(facts).select(*RATING_KEY)
         self.most_read = materialize(self._most_read(users.rows))
 
-    def recommend(self) -> DataFrame:
+    def recommend(self, min_confidence: float) -> DataFrame:
         """``user_id``, ``place`` and ``book_id`` of each user's ``k`` best unread books."""
-        nominated = self._books.join(self._read, materialize(self._companions())).select(
+        companions = self._companions.where(F.col("confidence") >= min_confidence)
+        nominated = self._books.join(self._read, companions).select(
             "user_id", F.col("other_book_id").alias("book_id"), "weight"
         )
         # Any nomination outweighs the whole list of popular books.
         fillers = self.most_read.select(*RATING_KEY, (self._k - F.col("place")).alias("weight"))
         return self._best_unread(nominated.unionByName(fillers))
 
+    @cached_property
     def _companions(self) -> DataFrame:
         """How strongly reading one book speaks for reading and liking another."""
         liked_share = (F.col("fans") + PRIOR_FANS) / (F.col("readers") + PRIOR_READERS)
@@ -59,14 +66,12 @@ class Recommender:
         # Squaring favours one strong tie, such as a series, over many weak ties to a bestseller.
         also_read = F.col("common_readers") / (F.col("readers") + PRIOR_READERS)
         weight = F.ceil(also_read**2 * F.col("liked_share") * _WEIGHT_SCALE) + self._k
-        weighted = (
+        return materialize(
             co_rated_pairs(self._facts, self._books, MIN_COMMON_READERS)
             .join(self._books.rows, "book_id")
             .join(others, "other_book_id")
-            .select("book_id", "other_book_id", weight.alias("weight"))
+            .select(*PAIR, weight.alias("weight"), also_read.alias("confidence"))
         )
-        order = [F.desc("weight"), F.asc("other_book_id")]
-        return top_per_group(weighted, ["book_id"], order, COMPANIONS_PER_BOOK).drop("place")
 
     def _most_read(self, users: DataFrame) -> DataFrame:
         """Each user's ``k`` most popular unread books. With n read, they are in the top n + k."""
@@ -74,12 +79,15 @@ class Recommender:
         depth = F.col("count") + self._k
         first = F.explode(F.sequence(F.lit(1).cast("long"), depth, F.lit(RANKS_PER_ROW)))
         last = F.least(F.col("first") + RANKS_PER_ROW - 1, depth)
-        candidates = (
+        wanted = (
             users.withColumn("first", first)
             .repartition("user_id", "first")
             .select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
-            .join(materialize(ranked.select("rank", "book_id")), "rank")
         )
+        ranked = materialize(ranked.select("rank", "book_id"))
+        is_early = F.col("rank") <= BROADCAST_RANKS
+        early = wanted.join(F.broadcast(ranked.where(is_early)), "rank")
+        candidates = early.unionByName(wanted.join(ranked.where(~is_early), "rank"))
         return self._best_unread(candidates.select(*RATING_KEY, (-F.col("rank")).alias("weight")))
 
     def _best_unread(self, candidates: DataFrame) -> DataFrame:
@@ -98,12 +106,14 @@ class Recommender:
 def evaluate_recommender(facts: DataFrame) -> Evaluation:
     """Recommend from four fifths of the ratings, and count the liked books found in the rest."""
     training, held_out = hold_out(facts, *RATING_KEY)
-    recommender = Recommender(training)
-    recommended = materialize(recommender.recommend())
+    fitting, validating = validation_split(training, *RATING_KEY)
 
-    def hits(picks: DataFrame) -> int:
-        return picks.join(held_out.where(is_liked()), RATING_KEY, "left_semi").count()
+    def hits(picks: DataFrame, ratings: DataFrame = held_out) -> int:
+        return picks.join(ratings.where(is_liked()), RATING_KEY, "left_semi").count()
 
+    trial, recommender = Recommender(fitting), Recommender(training)
+    best = max(CONFIDENCES, key=lambda confidence: hits(trial.recommend(confidence), validating))
+    recommended = materialize(recommender.recommend(best))
     return Evaluation(recommended, "hits", hits(recommended), hits(recommender.most_read))
 
 

@@ -44,8 +44,8 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
     for seed in range(ATTEMPTS):
         model = k_means.setSeed(seed).fit(_with_features(profiles))
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"A segment stayed empty in each of {ATTEMPTS} attempts.")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

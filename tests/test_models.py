@@ -120,6 +120,7 @@ def training_shelves(data_dir):
 
 def test_every_active_user_gets_as_many_unread_books_as_exist(spark, monkeypatch, data_dir):
     monkeypatch.setattr(recommendations, "RANKS_PER_ROW", 7)
+    monkeypatch.setattr(recommendations, "BROADCAST_RANKS", 9)
     shelves = training_shelves(data_dir)
     known = set().union(*shelves.values())
     picks = defaultdict(dict)
@@ -150,6 +151,10 @@ def test_recommendations_beat_a_bestseller_list(sample):
     assert evaluation.model == len(set(rows_of(evaluation.output, "user_id", "book_id")) & liked)
     assert evaluation.model >= 1.5 * evaluation.baseline
 
+    training_only = sample.facts.where("(user_id + book_id) % 5 != 0")
+    unseen = recommendations.evaluate_recommender(training_only)
+    assert rows_of(unseen.output) == rows_of(evaluation.output)
+
 
 def test_segments_are_tight_and_hold_their_nearest_users(spark, sample):
     shares = ", ".join(f"avg((rating = {stars})::INT)" for stars in range(1, 6))
