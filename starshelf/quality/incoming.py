@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import named
 from starshelf.functions.validity import is_on_scale
 from starshelf.operators.constraints import repeated_keys, violation_counts
-from starshelf.schemas import FACT_RATING, RATING_COLUMNS, RATING_KEY
+from starshelf.operators.skew import broadcast_if_few
+from starshelf.schemas import RATING_COLUMNS, RATING_KEY
 from starshelf.sources.scratch import materialize, scratch_path
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.versions import SnapshotTable
@@ -17,6 +18,7 @@ from starshelf.sources.versions import SnapshotTable
 logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 50
+CANDIDATES_SCHEMA = "user_id bigint, book_id bigint, rating smallint, candidate string"
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,15 @@ def judge_candidates(facts: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def publish_accepted(facts: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
-    """Store each accepted candidate as the table ``<folder>/<candidate>``; return all verdicts."""
+    """Store the accepted candidates under ``folder``, a partition each; return all verdicts."""
     verdicts = materialize(judge_candidates(facts, deliveries))
-    for load_no, name, *_ in verdicts.where("accepted").toLocalIterator():
-        rows = facts if load_no is None else deliveries.where(F.col("load_no") == load_no)
-        SnapshotTable(facts.sparkSession, f"{folder}/{name}", FACT_RATING).replace(rows)
+    accepted = verdicts.where("accepted").select(F.col("load_no").alias("accepted"), "candidate")
+    if not accepted.isEmpty():
+        rows = facts.unionByName(deliveries, allowMissingColumns=True)
+        rows = rows.join(broadcast_if_few(accepted), F.col("load_no").eqNullSafe(F.col("accepted")))
+        table = SnapshotTable(facts.sparkSession, folder, CANDIDATES_SCHEMA)
+        earlier = table.read().join(broadcast_if_few(accepted), "candidate", "left_anti")
+        table.replace(earlier.unionByName(rows.select(*earlier.columns)), ["candidate"])
     return verdicts.drop("load_no")
 
 

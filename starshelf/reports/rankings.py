@@ -4,10 +4,7 @@ A book's mean is rounded to two places before it enters the score, so that a rea
 every score from the published columns.
 """
 
-from functools import reduce
-from itertools import batched
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.scores import (
@@ -18,13 +15,13 @@ from starshelf.functions.scores import (
     with_doubles,
 )
 from starshelf.operators.ranking import number_rows, top_per_group
+from starshelf.operators.skew import broadcast_if_few
 from starshelf.operators.totals import book_totals, books_with_totals, mean_rating
 from starshelf.operators.upsert import upsert_ratings, valid_offers
 from starshelf.reports.leaderboards import BOOK_IDENTITY
-from starshelf.schemas import SCORE_PRIORS
 from starshelf.sources.tables import DataFolder
 
-PRIORS_PER_PASS = 100
+PRIORS_PER_LANE = 100
 
 
 def scored_books(totals: DataFrame, books: DataFrame, prior: Prior = DEFAULT_PRIOR) -> DataFrame:
@@ -61,17 +58,17 @@ def best_per_prior(
 ) -> DataFrame:
     """The top ``k`` under each setting in ``priors``.
 
-    The settings enter the plan as constants, a bounded number per pass, and each task passes on
-    only its own top ``k`` per setting.
+    Every book is joined to each lane of settings, and each task passes on only its own top ``k``
+    per setting.
     """
     rated = books_with_totals(books, book_totals(facts)).select(
         "book_id", "ratings_count", mean_rating().alias("mean")
     )
     score = bayesian_score(*map(F.col, ["ratings_count", "mean", "prior_mean", "prior_weight"]))
-    settings = priors.select(*SCORE_PRIORS.names).toLocalIterator()
-    pages = list(batched(settings, PRIORS_PER_PASS)) or [()]
-    passes = [rated.select("*", F.inline(_constant_priors(page))) for page in pages]
-    scored = reduce(DataFrame.unionByName, passes).select(
+    lanes = priors.count() // PRIORS_PER_LANE + 1
+    settings = priors.withColumn("lane", F.pmod(F.hash("prior_id"), F.lit(lanes)))
+    in_lanes = rated.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    scored = in_lanes.join(broadcast_if_few(settings), "lane").select(
         "prior_id", "book_id", "ratings_count", score.alias("bayesian_score")
     )
     return top_per_group(scored, ["prior_id"], best_score_first(), k).select(
@@ -110,14 +107,6 @@ def movement(
     )
 
 
-def _constant_priors(page: tuple[Row, ...]) -> Column:
-    settings = [
-        F.struct(*[F.lit(setting[name]).alias(name) for name in SCORE_PRIORS.names])
-        for setting in page
-    ]
-    return F.array(*settings).cast(f"array<{SCORE_PRIORS.simpleString()}>")
-
-
 def fact_bayesian_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main ranking: the hundred books whose stored ratings score best."""
     data = DataFolder(spark, data_dir)

@@ -1,7 +1,7 @@
 """The checks must find defects that a valid warehouse never has."""
 
 from starshelf import schemas
-from starshelf.quality.incoming import Findings, publish_accepted
+from starshelf.quality.incoming import CANDIDATES_SCHEMA, Findings, publish_accepted
 from starshelf.quality.stored import check_books, check_facts
 from starshelf.sources.versions import SnapshotTable
 from tests.support import frame, rows_of
@@ -34,9 +34,9 @@ def test_only_accepted_candidates_become_tables(spark, tmp_path):
     deliveries = frame(spark, [(1, 1, 5, 1), (1, 1, 5, 2), (1, 1, 4, 2)], schemas.RATING_DELIVERIES)
     verdicts = publish_accepted(facts, deliveries, str(tmp_path))
     assert rows_of(verdicts.where("accepted"), "candidate") == [("load_1",)]
-    assert [path.name for path in tmp_path.iterdir()] == ["load_1"]
-    published = SnapshotTable(spark, str(tmp_path / "load_1"), schemas.FACT_RATING)
-    assert rows_of(published.read()) == [(1, 1, 5)]
+    assert [path.name for path in tmp_path.glob("*/candidate=*")] == ["candidate=load_1"]
+    published = SnapshotTable(spark, str(tmp_path), CANDIDATES_SCHEMA)
+    assert rows_of(published.read()) == [(1, 1, 5, "load_1")]
 
 
 def test_findings_are_whole_and_come_with_a_preview(spark, tmp_path):
