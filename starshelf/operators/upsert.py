@@ -5,6 +5,8 @@ them all. Each function gives the result of applying the deliveries one by one,
 one pass, so the cost does not depend on how many there are.
 """
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -47,13 +49,39 @@ def upsert_ratings(facts: DataFrame, offers: DataFrame) -> DataFrame:
     return latest_offers(as_offers(facts).unionByName(offers)).drop("load_no")
 
 
-def upsert_ratings_in_buckets(facts: DataFrame, offers: DataFrame, buckets: int) -> DataFrame:
-    """``upsert_ratings`` bucket by bucket. Facts stored in as many buckets are not shuffled."""
-    winners = latest_offers(offers).select(*RATING_KEY, F.col("rating").alias("offered"))
+class Overwrite(Enum):
+    """When an offer replaces a stored rating that a numbered delivery has set."""
+
+    # Files are numbered anew in each run, so the latest run wins.
+    ALWAYS = "true"
+    # A whole delivery replaces earlier ones, and its own earlier edition.
+    UNLESS_LATER = "offered_in >= load_no"
+    # A part of a delivery also yields to a higher rating in another part.
+    IF_BETTER = "offered_in > load_no OR (offered_in = load_no AND offered > rating)"
+
+
+def upsert_ratings_in_buckets(
+    facts: DataFrame, offers: DataFrame, buckets: int, overwrite: Overwrite = Overwrite.ALWAYS
+) -> DataFrame:
+    """``upsert_ratings`` bucket by bucket, for facts that may remember their ``load_no``.
+
+    Facts stored in as many buckets are neither shuffled nor sorted.
+    """
+    winners = latest_offers(offers).toDF(*RATING_KEY, "offered", "offered_in")
+    winners = winners.repartition(buckets, *RATING_KEY).hint("shuffle_hash")
+    dated = facts if "load_no" in facts.columns else as_offers(facts)
+    wins = F.isnotnull("offered") & (F.isnull("load_no") | F.expr(overwrite.value))
+    offered_in = F.lit(None) if overwrite is Overwrite.ALWAYS else F.col("offered_in")
     return (
-        facts.repartition(buckets, *RATING_KEY)
-        .join(winners.repartition(buckets, *RATING_KEY), RATING_KEY, "full")
-        .select(*RATING_KEY, F.coalesce("offered", "rating").alias("rating"))
+        dated.repartition(buckets, *RATING_KEY)
+        .join(winners, RATING_KEY, "full")
+        .withColumns(
+            {
+                "rating": F.when(wins, F.col("offered")).otherwise(F.col("rating")),
+                "load_no": F.when(wins, offered_in).otherwise(F.col("load_no")),
+            }
+        )
+        .select(*facts.columns)
     )
 
 

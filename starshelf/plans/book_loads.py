@@ -59,8 +59,9 @@ def load_book_files(warehouse: Warehouse, csv: CsvInput) -> LoadReport:
 
 
 def resume_book_deliveries(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
-    """Load those of the typed deliveries that no earlier run has finished."""
-    return load_book_deliveries(warehouse, Deliveries(RunLog(warehouse, TABLE).unfinished(rows)))
+    """Load the typed deliveries that are new or changed, and again those that follow them."""
+    with RunLog(warehouse, TABLE).resuming(rows) as waiting:
+        return load_book_deliveries(warehouse, Deliveries(waiting))
 
 
 def append_book_sample(warehouse: Warehouse, csv: CsvInput, count: int = 10) -> str:

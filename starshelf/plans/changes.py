@@ -49,11 +49,11 @@ def rating_versions(facts: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def facts_as_of(history: DataFrame, load_no: int) -> DataFrame:
+def versions_in_force(history: DataFrame, load_no: int) -> DataFrame:
     """The fact table as it was right after a delivery, from ``rating_versions``."""
     begun = F.isnull("from_load") | (F.col("from_load") <= load_no)
     lasting = F.isnull("to_load") | (F.col("to_load") > load_no)
-    return history.where(begun & lasting).select(*RATING_KEY, "rating")
+    return history.where(begun & lasting).drop("version_no")
 
 
 def ignored_changes(books: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -96,6 +96,11 @@ def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.trial(spark).save_result("rating_history", history)
 
 
+def facts_as_of(spark: SparkSession, data_dir: str, as_of: int = 4) -> DataFrame:
+    """The facts as they stood after the fourth delivery, answered from the stored history."""
+    return versions_in_force(rating_history(spark, data_dir), as_of)
+
+
 def books_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue corrections that are lost because the upsert updates one column only."""
     data = DataFolder(spark, data_dir)

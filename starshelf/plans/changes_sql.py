@@ -42,3 +42,8 @@ WITH latest AS (
 )
 {_DIFFERENCES}
 """
+
+FACTS_AS_OF_SQL = f"""
+SELECT * EXCLUDE (version_no) FROM ({RATING_HISTORY_SQL})
+WHERE coalesce(from_load <= 4, true) AND coalesce(to_load > 4, true)
+"""

@@ -14,7 +14,7 @@ from starshelf.operators.ranking import running_sum
 from starshelf.operators.skew import broadcast_if_few
 from starshelf.sources.csv_records import CsvInput, Feed, stored_layouts, typed_records
 from starshelf.sources.scratch import materialize
-from starshelf.sources.versions import Versions
+from starshelf.sources.versions import SnapshotTable, Versions
 from starshelf.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -113,9 +113,23 @@ class RunLog:
         """``load_no``, ``status`` and ``staged_rows`` of each delivery in each run."""
         return self._runs("load_no bigint, status string, staged_rows bigint").read()
 
-    def unfinished(self, rows: DataFrame) -> DataFrame:
-        """The rows of the deliveries that no finished run has merged or refused."""
-        return rows.join(broadcast_if_few(self.read().select("load_no")), "load_no", "left_anti")
+    @contextmanager
+    def resuming(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Yield all rows from the lowest delivery that is new or has changed since it was loaded.
+
+        Deliveries are recognised by row count and checksum, which are kept if the block succeeds.
+        """
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))
+        waiting = materialize(
+            rows.groupBy(F.col("load_no").cast("long").alias("load_no")).agg(
+                F.count("*").alias("rows"), checksum.alias("checksum")
+            )
+        )
+        finished = SnapshotTable(self._spark, f"{self._path}_finished", waiting.schema)
+        (first,) = waiting.subtract(finished.read()).agg(F.min("load_no")).first()
+        yield rows.where(F.col("load_no") >= F.lit(first))
+        if first is not None:
+            finished.replace(finished.read().join(waiting, "load_no", "left_anti").union(waiting))
 
     @contextmanager
     def recording(self, verdicts: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:

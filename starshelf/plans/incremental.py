@@ -19,9 +19,9 @@ from starshelf.operators.upsert import (
     valid_offers,
 )
 from starshelf.schemas import RATING_KEY
+from starshelf.sources.running import RunningTable
 from starshelf.sources.scratch import materialize, scratch_path
 from starshelf.sources.tables import DataFolder
-from starshelf.sources.versions import RunningTable
 
 
 class BookStats:
@@ -31,24 +31,25 @@ class BookStats:
     only be applied by taking out the value that it replaces.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, facts: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, facts: DataFrame | None = None):
         self._ratings = RunningTable(
             spark,
             f"{folder}/ratings",
             f"{OFFERS_SCHEMA}, previous_rating smallint",
             latest_offers,
-            as_offers(facts),
+            None if facts is None else as_offers(facts),
+            RATING_KEY,
         )
         self._totals = RunningTable(spark, f"{folder}/totals", TOTALS_SCHEMA, add_totals)
-        self._totals.add(0, book_totals(facts))
+        if facts is not None:
+            self._totals.add(0, book_totals(facts))
         self._catch_up()
 
     def apply(self, deliveries: DataFrame) -> None:
         """Take in one or more deliveries. Rows that were applied before change nothing."""
         self._catch_up()
         offers = materialize(latest_offers(valid_offers(deliveries)))
-        touched = self._ratings.uncombined().join(offers, RATING_KEY, "left_semi")
-        current = latest_offers(touched).select(
+        current = latest_offers(self._ratings.rows_for(offers)).select(
             *RATING_KEY, F.col("rating").alias("previous_rating"), precedence().alias("to_beat")
         )
         winners = offers.join(current, RATING_KEY, "left").where(

@@ -1,12 +1,16 @@
 """Reports that are answered from copies of the facts organised by book and by user."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starshelf.functions.validity import is_valid
 from starshelf.operators.totals import book_totals, books_with_totals
+from starshelf.plans.rating_loads import resume_rating_deliveries
 from starshelf.reports.leaderboards import most_active
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.scratch import scratch_path
 from starshelf.sources.tables import DataFolder
+from starshelf.sources.warehouse import Warehouse
 
 
 def ratings_of_most_active(by_user: ClusteredFacts, k: int = 10) -> DataFrame:
@@ -30,3 +34,21 @@ def cluster_facts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     by_user = ClusteredFacts(spark, scratch_path(spark, "facts_by_user"), "user_id")
     by_user.write(DataFolder(spark, data_dir).facts)
     return ratings_of_most_active(by_user)
+
+
+def warehouse_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an indexed trial warehouse, then look up the last delivery's busiest books and users."""
+    data = DataFolder(spark, data_dir)
+    warehouse, deliveries = Warehouse.trial(spark, facts=data.facts), data.rating_deliveries
+    warehouse.create_indexes()
+    resume_rating_deliveries(warehouse, deliveries)
+    (last_load,) = deliveries.agg(F.max("load_no")).first()
+    latest = deliveries.where(is_valid() & (F.col("load_no") == F.lit(last_load)))
+
+    def ratings_of_busiest(side: str) -> DataFrame:
+        key = f"{side}_id"
+        busiest = latest.groupBy(key).count().orderBy(F.desc("count"), key).take(10)
+        found = warehouse.lookup(key, [row[key] for row in busiest])
+        return found.select(F.lit(side).alias("lookup"), "*")
+
+    return ratings_of_busiest("book").unionByName(ratings_of_busiest("user"))

@@ -1,5 +1,7 @@
 """What the clustered copies must answer: the same as the original table, in DuckDB SQL."""
 
+from starshelf.functions.shared_sql import VALID, facts_after
+
 from starshelf.reports.leaderboards_sql import MOST_ACTIVE_USERS_SQL
 
 CLUSTER_FACTS_BY_BOOK_SQL = """
@@ -8,3 +10,12 @@ FROM books AS b JOIN fact_rating AS f ON f.book_id = b.source_book_id GROUP BY A
 """
 
 CLUSTER_FACTS_BY_USER_SQL = f"FROM fact_rating SEMI JOIN ({MOST_ACTIVE_USERS_SQL}) USING (user_id)"
+
+WAREHOUSE_LOOKUP_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{side}' AS lookup, * FROM {facts_after()} WHERE {side}_id IN (
+        SELECT {side}_id FROM ratings_raw
+        WHERE {VALID} AND load_no = (SELECT max(load_no) FROM ratings_raw)
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10)"""
+    for side in ("book", "user")
+)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.functions.validity import cleaning_counters, drop_reason, is_valid
 from starshelf.operators.constraints import enforce_fact_constraints
-from starshelf.operators.upsert import upsert_ratings_in_buckets
+from starshelf.operators.upsert import Overwrite, upsert_ratings_in_buckets
 from starshelf.plans.deliveries import (
     Deliveries,
     LoadReport,
@@ -43,22 +43,24 @@ def stage_with_quarantine(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return warehouse.save_result("ratings_quarantine", dropped)
 
 
-def merge_staged_ratings(warehouse: Warehouse) -> None:
+def merge_staged_ratings(warehouse: Warehouse, overwrite: Overwrite) -> None:
     """Write the facts with the staging table upserted, check the constraints, then publish."""
-    staged = warehouse.ratings_staging.read()
-    buckets = warehouse.facts.buckets_for(staged)
-    merged = upsert_ratings_in_buckets(warehouse.facts.read(), staged, buckets)
-    with warehouse.facts.proposing(merged, buckets) as candidate:
+    staged, facts = warehouse.ratings_staging.read(), warehouse.dated_facts
+    buckets = facts.buckets_for(staged)
+    merged = upsert_ratings_in_buckets(facts.read(), staged, buckets, overwrite)
+    with facts.proposing(merged, buckets) as candidate:
         enforce_fact_constraints(candidate)
+    warehouse.update_indexes()
 
 
 def load_rating_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> LoadReport:
     """Apply the deliveries in ascending order. Applying them again changes nothing."""
     run_log = RunLog(warehouse, TABLE, deliveries.from_files)
+    overwrite = Overwrite.ALWAYS if deliveries.from_files else Overwrite.UNLESS_LATER
     with run_log.recording(judge_ratings(deliveries)) as (verdicts, counters):
         stage_ratings(warehouse, rows_of(deliveries.rows, verdicts.where(is_merged())))
         if counters["staged_rows"]:
-            merge_staged_ratings(warehouse)
+            merge_staged_ratings(warehouse, overwrite)
     return LoadReport(TABLE, verdicts, counters, warehouse.facts.read().count()).logged()
 
 
@@ -74,8 +76,9 @@ def load_rating_export(warehouse: Warehouse, folder: str) -> LoadReport:
 
 
 def resume_rating_deliveries(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
-    """Load those of the typed deliveries that no earlier run has finished."""
-    return load_rating_deliveries(warehouse, Deliveries(RunLog(warehouse, TABLE).unfinished(rows)))
+    """Load the typed deliveries that are new or changed, and again those that follow them."""
+    with RunLog(warehouse, TABLE).resuming(rows) as waiting:
+        return load_rating_deliveries(warehouse, Deliveries(waiting))
 
 
 def audit_rating_files(facts: DataFrame, csv: CsvInput) -> DataFrame:

@@ -12,6 +12,7 @@ from starshelf.plans.rating_loads import load_rating_files, resume_rating_delive
 from starshelf.quality.stored import check_books, check_facts
 from starshelf.reports.rankings import best_rated
 from starshelf.sources.csv_records import CsvInput
+from starshelf.sources.scratch import application_folder
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.warehouse import NAMESPACE, Warehouse
 
@@ -57,14 +58,10 @@ def _check_and_rank(
     return RunResult(book_load, rating_load, book_checks, fact_checks, ranking)
 
 
-def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_warehouse(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Create and fill a trial warehouse, create it again, and describe what it then holds."""
     data = DataFolder(spark, data_dir)
-    warehouse = Warehouse.trial(spark)
-    # A trial takes the usual name only where that cannot get in the way of a real warehouse.
-    catalog_is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    if catalog_is_private and not spark.catalog.databaseExists(NAMESPACE):
-        warehouse = Warehouse(spark, warehouse.location, NAMESPACE)
+    warehouse = Warehouse(spark, f"{application_folder(spark)}/{namespace}", namespace)
     warehouse.create()
     warehouse.books.replace(data.books)
     warehouse.facts.replace(data.facts)

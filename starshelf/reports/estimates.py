@@ -7,9 +7,9 @@ from starshelf.functions.text import first_author
 from starshelf.functions.validity import is_valid
 from starshelf.operators.totals import books_with_totals, ratings_per_id
 from starshelf.schemas import RATING_KEY
+from starshelf.sources.running import RunningTable
 from starshelf.sources.scratch import scratch_path
 from starshelf.sources.tables import DataFolder
-from starshelf.sources.versions import RunningTable
 
 # 2**14 registers give a standard error of 0.8% in about 8 KB; small sets are nearly exact.
 HLL_PRECISION = 14

@@ -1,20 +1,56 @@
-"""A snapshot table that is stored in hash buckets, so that joins on its key never shuffle it."""
+"""Tables stored in hash buckets, so that joins and groupings on their key never shuffle them."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starshelf.session import settings
 from starshelf.sources.folders import matching, sql_location, touch
-from starshelf.sources.versions import SnapshotTable
+from starshelf.sources.versions import SnapshotTable, Versions
 
 MIN_BUCKETS = 8
 
 _MARKER = "_BUCKETS_"
 
 
+def bucket_count(*scanned: DataFrame) -> int:
+    """About one bucket per input split of the largest table."""
+    wanted = max(MIN_BUCKETS, *(rows.rdd.getNumPartitions() for rows in scanned))
+    most = scanned[0].sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets")
+    return min(wanted, int(most))
+
+
+def shuffling_into(spark: SparkSession, buckets: int) -> AbstractContextManager[None]:
+    """Within this block, an aggregation on a table's key is partitioned like its buckets."""
+    return settings(spark, {"spark.sql.shuffle.partitions": buckets})
+
+
+def write_buckets(
+    rows: DataFrame, folder: str, keys: Sequence[str], buckets: int, sort: bool = False
+) -> None:
+    """Fill a new folder. Rows that are partitioned like the buckets give one file per bucket."""
+    writer = rows.write.bucketBy(buckets, *keys)
+    with _passing_name(rows.sparkSession) as name:
+        (writer.sortBy(*keys) if sort else writer).saveAsTable(name, "parquet", path=folder)
+    touch(rows.sparkSession, f"{folder}/{_MARKER}{buckets}")
+
+
+def read_buckets(versions: Versions, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The rows in a version's folder, with Spark aware of their buckets if they have any."""
+    spark, buckets = versions.spark, _buckets_in(versions.spark, folder)
+    if buckets is None:
+        return versions.read([folder])
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({versions.schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS {sql_location(folder)}"
+        )
+        return spark.table(name)
+
+
 class BucketedTable(SnapshotTable):
     """Each version records its number of buckets, which grows with the table."""
 
@@ -26,53 +62,38 @@ class BucketedTable(SnapshotTable):
         self._keys = list(keys)
 
     def buckets_for(self, incoming: DataFrame) -> int:
-        """The bucket count for the next version: about one per input split.
+        """The bucket count for the next version.
 
         The current count is kept until the table has doubled, as a change costs a full shuffle.
         """
         folder = self.folder()
-        stored = self.versions.read([folder]) if folder else self.read()
-        wanted = max(MIN_BUCKETS, stored.rdd.getNumPartitions(), incoming.rdd.getNumPartitions())
-        current = folder and self._buckets_in(folder)
-        if current and wanted <= 2 * current:
-            return current
-        return min(wanted, int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        wanted = bucket_count(self.versions.read([folder]) if folder else self.read(), incoming)
+        current = folder and _buckets_in(self._spark, folder)
+        return current if current and wanted <= 2 * current else wanted
 
     @contextmanager
     def proposing(self, rows: DataFrame, buckets: int) -> Iterator[DataFrame]:
-        """Write ``rows`` in buckets and yield them; publish them unless the block raises.
-
-        Rows that are already partitioned like the buckets give one file per bucket.
-        """
+        """Write ``rows`` in buckets and yield them; publish them unless the block raises."""
         with self.next_version() as folder:
-            with self._passing_name() as name:
-                writer = rows.to(self.versions.schema).write.bucketBy(buckets, *self._keys)
-                writer.saveAsTable(name, "parquet", path=folder)
-            touch(self._spark, f"{folder}/{_MARKER}{buckets}")
+            with shuffling_into(rows.sparkSession, buckets):
+                write_buckets(rows.to(self.versions.schema), folder, self._keys, buckets)
             yield self.read_version(folder)
 
     def read_version(self, folder: str) -> DataFrame:
-        """The rows in a version's folder, with Spark aware of their buckets if they have any."""
-        buckets = self._buckets_in(folder)
-        if buckets is None:
-            return super().read_version(folder)
-        with self._passing_name() as name:
-            self._spark.sql(
-                f"CREATE TABLE {name} ({self.versions.schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({', '.join(self._keys)}) INTO {buckets} BUCKETS "
-                f"{sql_location(folder)}"
-            )
-            return self._spark.table(name)
-
-    def _buckets_in(self, folder: str) -> int | None:
-        markers = matching(self._spark, f"{folder}/{_MARKER}*")
-        return int(markers[0].rpartition("_")[2]) if markers else None
+        """The rows in a version's folder."""
+        return read_buckets(self.versions, folder, self._keys)
 
-    @contextmanager
-    def _passing_name(self) -> Iterator[str]:
-        # Spark knows buckets only from a catalog entry. Dropping an external one keeps its files.
-        name = f"starshelf_{uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+def _buckets_in(spark: SparkSession, folder: str) -> int | None:
+    markers = matching(spark, f"{folder}/{_MARKER}*")
+    return int(markers[0].rpartition("_")[2]) if markers else None
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    # Spark knows buckets only from a catalog entry. Dropping an external one keeps its files.
+    name = f"starshelf_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

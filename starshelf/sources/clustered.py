@@ -2,48 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starshelf.schemas import FACT_RATING, RATING_KEY
-from starshelf.sources.versions import SnapshotTable
-
-BUCKETS = 16
-
-_SCHEMA = StructType([*FACT_RATING, StructField("bucket", IntegerType())])
+from starshelf.sources.bucketed import BucketedTable, bucket_count, write_buckets
 
 
 class ClusteredFacts:
-    """Ratings stored in one folder per hash bucket of ``key``, in files sorted by ``key``.
+    """Ratings in hash buckets of ``key``, about one per input split, in files sorted by ``key``.
 
-    A lookup opens one folder and skips the files and row groups whose range excludes its id. Files
-    are cut by ranges of both ids, so a very frequent id spans several files and tasks.
+    A lookup opens one bucket, and grouping or joining on the key needs no shuffle. Files are cut
+    by ranges of both ids, so a very frequent id is written by several tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         if key not in RATING_KEY:
             raise ValueError(f"Facts can be clustered by one of {RATING_KEY}, not by {key!r}.")
-        self.table = SnapshotTable(spark, path, _SCHEMA)
+        self._table = BucketedTable(spark, path, FACT_RATING, [key])
         self._key = key
 
-    def write(self, facts: DataFrame) -> None:
-        """Replace the copy."""
-        order = ["bucket", self._key, *(name for name in RATING_KEY if name != self._key)]
-        bucketed = facts.withColumn("bucket", _bucket(F.col(self._key)))
-        laid_out = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
-        self.table.replace(laid_out, partition_by=["bucket"])
+    def version(self) -> int:
+        """The version of the facts that the copy holds, or -1 if it was never written."""
+        return self._table.versions.last()
+
+    def write(self, facts: DataFrame, version: int = 0) -> None:
+        """Store a newer version of the facts."""
+        buckets = bucket_count(facts)
+        order = [self._key, *(name for name in RATING_KEY if name != self._key)]
+        bucket = F.pmod(F.hash(self._key), F.lit(buckets))
+        laid_out = facts.to(FACT_RATING).repartitionByRange(bucket, *order)
+        previous = self.version()
+        with self._table.versions.publishing(version) as folder:
+            write_buckets(laid_out, folder, [self._key], buckets, sort=True)
+        self._table.versions.retire_before(previous)
 
     def read(self) -> DataFrame:
         """All ratings."""
-        return self.table.read().drop("bucket")
+        return self._table.read()
 
     def lookup(self, ids: Sequence[int]) -> DataFrame:
         """The ratings of the given ids."""
-        in_buckets = F.col("bucket").isin([_bucket(F.lit(value)) for value in ids])
-        wanted = F.col(self._key).isin(list(ids))
-        return self.table.read().where(in_buckets & wanted).drop("bucket")
-
-
-def _bucket(value: Column) -> Column:
-    return F.pmod(F.hash(value.cast("long")), F.lit(BUCKETS))
+        return self.read().where(F.col(self._key).isin(list(ids)))

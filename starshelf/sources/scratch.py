@@ -33,15 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's working storage."""
+def application_folder(spark: SparkSession) -> str:
+    """This application's working storage."""
     shared = shared_folder(spark)
     key = spark.sparkContext.applicationId, shared
     if key not in _application_folders:
         folder = OwnFolder(spark, shared, "starshelf")
         folder.remove_at_exit()
         _application_folders[key] = folder.path
-    return f"{_step_folder.get() or _application_folders[key]}/{purpose}-{uuid4().hex[:16]}"
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this application's working storage."""
+    return f"{_step_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

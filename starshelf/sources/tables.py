@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starshelf import schemas
+from starshelf.sources.bucketed import BucketedTable
 from starshelf.sources.versions import SnapshotTable
 
 
@@ -24,7 +25,14 @@ class DataFolder:
     @property
     def facts(self) -> DataFrame:
         """The stored ratings, one row per user and book."""
-        return self._read("fact_rating", schemas.FACT_RATING)
+        path, schema = f"{self.path}/fact_rating", schemas.FACT_RATING
+        stored = BucketedTable(self.spark, path, schema, schemas.RATING_KEY)
+        return stored.read() if stored.folder() else self._read("fact_rating", schema)
+
+    @property
+    def unchecked_facts(self) -> DataFrame:
+        """The stored ratings without relying on their key, their buckets or the rating's range."""
+        return self._read("fact_rating", schemas.RATINGS_STAGING)
 
     @property
     def book_deliveries(self) -> DataFrame:

@@ -12,17 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starshelf.sources.folders import OwnFolder, bytes_in, matching, touch
+from starshelf.sources.folders import OwnFolder, matching, touch
 
 _MARKER = "_PUBLISHED"
 
-# A running table folds its changes into the base at this share of the base's size, or this count.
-FOLD_AT_SHARE = 0.25
-FOLD_AT_COUNT = 500
-# Changes below this size are left until there are this many of them.
-TINY_BYTES = 2**18
-TINY_COUNT = 10
-
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published the same version first."""
@@ -158,78 +151,3 @@ class SnapshotTable:
         self.create()
         self.versions.write(rows.coalesce(1), self.folder())
         self._on_change()
-
-
-class RunningTable:
-    """A large table that takes frequent small changes without being rewritten for each.
-
-    Each step stores only its own changes, and readers apply ``combine`` to the base and the
-    changes together. ``combine`` must therefore accept its own output as part of its input. Changes
-    are folded into the base once they reach a share of its size, which keeps the total amount
-    written in proportion to the amount that arrived.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        initial: DataFrame | None = None,
-    ):
-        self._spark = spark
-        self._bases = Versions(spark, f"{path}/base", schema)
-        self._changes = Versions(spark, f"{path}/changes", self._bases.schema)
-        self._combine = combine
-        self._initial = initial
-
-    def last_step(self) -> int:
-        """The number of the last step that was added, or -1."""
-        return max(self._bases.last(), self._changes.last())
-
-    def add(self, step: int, changes: DataFrame) -> bool:
-        """Store the changes of a step, all or nothing. Returns false if it was added before."""
-        if step <= self.last_step():
-            return False
-        self._changes.add(step, changes)
-        if self._fold_is_due():
-            self._fold(step)
-        return True
-
-    def changes_after(self, step: int) -> DataFrame:
-        """The changes of later steps. They are kept at least until the second fold after them."""
-        published = self._changes.published()
-        return self._changes.read(published[number] for number in published if number > step)
-
-    def uncombined(self) -> DataFrame:
-        """The base and the later changes, for callers that filter before they combine."""
-        base, pending = self._folders()
-        rows = self._bases.read(base + pending)
-        if base or self._initial is None:
-            return rows
-        return rows.unionByName(self._initial, allowMissingColumns=True)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        _, pending = self._folders()
-        return self._combine(self.uncombined()) if pending else self.uncombined()
-
-    def _folders(self) -> tuple[list[str], list[str]]:
-        bases = self._bases.published()
-        folded = max(bases, default=-1)
-        pending = [folder for step, folder in self._changes.published().items() if step > folded]
-        return ([bases[folded]] if bases else []), pending
-
-    def _fold_is_due(self) -> bool:
-        base, pending = self._folders()
-        pending_bytes = sum(bytes_in(self._spark, folder) for folder in pending)
-        if len(pending) < (TINY_COUNT if pending_bytes < TINY_BYTES else 2):
-            return False
-        base_bytes = sum(bytes_in(self._spark, folder) for folder in base)
-        return len(pending) >= FOLD_AT_COUNT or pending_bytes >= FOLD_AT_SHARE * base_bytes
-
-    def _fold(self, step: int) -> None:
-        previous = self._bases.last()
-        self._bases.add(step, self.read())
-        self._bases.retire_before(previous)
-        self._changes.retire_before(previous + 1)

@@ -1,6 +1,6 @@
 """The warehouse: a catalogue, a fact table and a staging table for each, under one location."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import TypeVar
 from urllib.parse import unquote
@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starshelf.schemas import BOOKS, FACT_RATING, RATING_KEY, RATINGS_STAGING
 from starshelf.sources.bucketed import BucketedTable
+from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.folders import qualified, sql_location
 from starshelf.sources.scratch import scratch_path
 from starshelf.sources.versions import SnapshotTable
@@ -52,9 +53,23 @@ class Warehouse:
         self._tables: dict[str, SnapshotTable] = {}
         bucketed = partial(BucketedTable, keys=RATING_KEY)
         self.books = self._open("books", SnapshotTable, BOOKS, books)
-        self.books_staging = self._open("books_stg", SnapshotTable, _staged(BOOKS))
+        self.books_staging = self._open("books_stg", SnapshotTable, _with_load_no(BOOKS))
         self.facts = self._open("fact_rating", bucketed, FACT_RATING, facts)
-        self.ratings_staging = self._open("ratings_stg", SnapshotTable, _staged(RATINGS_STAGING))
+        self.ratings_staging = self._open(
+            "ratings_stg", SnapshotTable, _with_load_no(RATINGS_STAGING)
+        )
+        self.holding = SnapshotTable(spark, f"{self.location}/ratings_held", FACT_RATING)
+        # The facts' own files once more, with the typed delivery, if any, that set each rating.
+        self.dated_facts = bucketed(
+            spark,
+            self.facts.versions.path,
+            _with_load_no(FACT_RATING),
+            initial=None if facts is None else facts.to(_with_load_no(FACT_RATING)),
+            on_change=partial(self._repoint, "fact_rating"),
+        )
+        self._indexes = {
+            key: ClusteredFacts(spark, f"{self.location}/indexes/{key}", key) for key in RATING_KEY
+        }
 
     @classmethod
     def trial(
@@ -78,6 +93,24 @@ class Warehouse:
             )
             self._repoint(name)
 
+    def create_indexes(self) -> None:
+        """Store the facts by book and by user as well. From then on every load updates both."""
+        for key in RATING_KEY:
+            self._current_index(key)
+
+    def update_indexes(self) -> None:
+        """Bring the indexes that exist up to date with the facts."""
+        for key, index in self._indexes.items():
+            if index.version() >= 0:
+                self._current_index(key)
+
+    def lookup(self, key: str, ids: Sequence[int]) -> DataFrame:
+        """The ratings with the given ``book_id`` or ``user_id`` values, from that key's index.
+
+        An index that is missing, or that a stopped load left behind, is built first.
+        """
+        return self._current_index(key).lookup(ids)
+
     def describe(self) -> DataFrame:
         """Every column of every table as SQL sees it, with the table's row count."""
         return reduce(DataFrame.unionByName, map(self._describe, self._tables))
@@ -105,6 +138,13 @@ class Warehouse:
         self._tables[name] = table
         return table
 
+    def _current_index(self, key: str) -> ClusteredFacts:
+        self.facts.create()
+        index, version = self._indexes[key], self.facts.versions.last()
+        if index.version() < version:
+            index.write(self.facts.read(), version)
+        return index
+
     def _owns_namespace(self) -> bool:
         catalog = self.spark.catalog
         if not catalog.databaseExists(self.namespace):
@@ -128,6 +168,6 @@ class Warehouse:
         )
 
 
-def _staged(schema: StructType) -> StructType:
-    """Staged files also say which delivery a row came with, so that one merge can apply many."""
+def _with_load_no(schema: StructType) -> StructType:
+    """The files also say which delivery a row came with, so that one merge can apply many."""
     return StructType([*schema, StructField("load_no", LongType())])

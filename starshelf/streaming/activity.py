@@ -8,7 +8,8 @@ from starshelf.functions.validity import is_valid_event
 from starshelf.operators.sessions import SESSIONS_SCHEMA, join_sessions, session_parts
 from starshelf.operators.skew import broadcast_if_few
 from starshelf.schemas import RATING_DELIVERIES
-from starshelf.sources.versions import RunningTable, Versions
+from starshelf.sources.running import RunningTable
+from starshelf.sources.versions import Versions
 from starshelf.streaming.job import StreamJob
 
 
@@ -73,7 +74,9 @@ class UserSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
-        self._sessions = RunningTable(spark, f"{folder}/sessions", SESSIONS_SCHEMA, self._joined)
+        self._sessions = RunningTable(
+            spark, f"{folder}/sessions", SESSIONS_SCHEMA, self._joined, keys=["user_id"]
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(is_valid_event()).select("user_id", "rating", "rated_at")

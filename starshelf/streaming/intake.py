@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starshelf.functions.columns import named, sums
 from starshelf.functions.validity import cleaning_counters, is_valid_event
 from starshelf.schemas import RATING_COLUMNS
-from starshelf.sources.versions import RunningTable, Versions
+from starshelf.sources.running import RunningTable
+from starshelf.sources.versions import Versions
 from starshelf.streaming.job import StreamJob, rebuild_state
 
 _COUNTERS = [
@@ -47,12 +48,7 @@ class LoadCounters(StreamJob):
 
 
 class EventLog(StreamJob):
-    """Appends each valid rating event to a log once, however often and however late it is sent.
-
-    Spark's state holds the time of the batch in which each event first came, and only the events
-    that are new in this batch pass. ``dropDuplicates`` would send all copies of an event to one
-    task, whereas an aggregation collapses them before the shuffle.
-    """
+    """Appends each valid rating event to a log once, however often and late it is sent."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -60,13 +56,7 @@ class EventLog(StreamJob):
         self._log = Versions(spark, f"{folder}/log", schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            arrivals.where(is_valid_event())
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*_EVENT)
-            .agg(F.min("batch_time").alias("first_seen"))
-            .where(F.col("first_seen") == F.current_timestamp())
-        )
+        return arrivals.where(is_valid_event()).select(*_EVENT).dropDuplicates()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self._log.add(batch_id, batch):

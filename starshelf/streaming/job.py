@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starshelf.schemas import BOOK_DELIVERIES
 from starshelf.session import settings
 
 # No row is ever too late for these jobs, so their state never expires and belongs on disk. These
@@ -24,6 +25,8 @@ def arriving_files(
 ) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``, oldest first, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch and set(BOOK_DELIVERIES.names) <= set(schema.names):
+        raise ValueError("A catalogue delivery is checked whole, so its batches cannot be bounded.")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

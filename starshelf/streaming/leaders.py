@@ -7,27 +7,19 @@ from starshelf.functions.columns import sums
 from starshelf.functions.scores import DEFAULT_PRIOR, Prior
 from starshelf.functions.validity import is_valid_event
 from starshelf.operators.ranking import top_per_group
-from starshelf.operators.totals import (
-    TOTALS_SCHEMA,
-    add_totals,
-    books_with_totals,
-    count_and_sum,
-    mean_rating,
-    totals_change,
-)
-from starshelf.operators.upsert import valid_offers
+from starshelf.operators.totals import TOTALS_SCHEMA, books_with_totals, count_and_sum, mean_rating
+from starshelf.plans.incremental import BookStats
 from starshelf.reports.rankings import best_of_totals
-from starshelf.schemas import RATING_KEY
-from starshelf.sources.versions import RunningTable, SnapshotTable
-from starshelf.streaming.job import StreamJob, rebuild_state
+from starshelf.sources.running import RunningTable
+from starshelf.sources.versions import SnapshotTable
+from starshelf.streaming.job import StreamJob
 
 
 class LiveRanking(StreamJob):
     """Publishes the Bayesian top ``k`` after each batch. A new rating replaces the user's old one.
 
-    Spark's state holds the offers for each pair with the time of their batch. That gives the
-    pair's rating before and after the batch, and the difference updates the totals of its book. A
-    batch thus costs in proportion to its own size and the number of books, not to all ratings.
+    The state is a ``BookStats``: the winning offer of each pair, and totals that follow from the
+    pairs which a batch changes. Repeating a batch changes none.
     """
 
     def __init__(
@@ -40,28 +32,11 @@ class LiveRanking(StreamJob):
     ):
         super().__init__(spark, folder)
         self._books, self._k, self._prior = books, k, prior
-        self._totals = RunningTable(spark, f"{folder}/totals", TOTALS_SCHEMA, add_totals)
+        self._totals = BookStats(spark, folder)
         self._top = SnapshotTable(spark, f"{folder}/ranking", self._rank().schema)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        offer = F.struct("load_no", "rating", F.current_timestamp().alias("batch_time"))
-        earlier = F.filter("offers", lambda seen: seen["batch_time"] != F.col("now"))
-        return (
-            valid_offers(arrivals)
-            .withColumn("offer", offer)
-            .groupBy(*RATING_KEY)
-            .agg(F.collect_set("offer").alias("offers"))
-            .withColumn("now", F.current_timestamp())
-            .select(
-                "book_id",
-                F.array_max("offers")["rating"].alias("rating"),
-                F.array_max(earlier)["rating"].alias("previous_rating"),
-            )
-        )
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._totals.add(batch_id, totals_change(batch)):
-            rebuild_state(batch)
+        self._totals.apply(batch)
         self._top.replace(self._rank())
 
     def read(self) -> DataFrame:

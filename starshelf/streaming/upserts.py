@@ -1,37 +1,31 @@
 """Keep the facts and the catalogue current while deliveries arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starshelf.operators.upsert import OFFERS_SCHEMA, as_offers, latest_offers, valid_offers
-from starshelf.plans import book_loads
+from starshelf.operators.upsert import Overwrite
+from starshelf.plans import book_loads, rating_loads
 from starshelf.plans.deliveries import Deliveries, RunLog, is_merged
-from starshelf.schemas import RATING_COLUMNS
-from starshelf.sources.versions import RunningTable
 from starshelf.sources.warehouse import Warehouse
 from starshelf.streaming.job import StreamJob
 
 
 class RatingsUpsert(StreamJob):
-    """Cleans arriving ratings and upserts them into a table that starts as ``facts``.
+    """Cleans arriving ratings and upserts them into the warehouse's facts, as a batch load does.
 
     Each stored rating remembers its delivery. The outcome is therefore the same in any arrival
     order, even when a delivery is spread over several batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, facts: DataFrame):
-        super().__init__(spark, folder)
-        self._facts = RunningTable(
-            spark, f"{folder}/fact_rating", OFFERS_SCHEMA, latest_offers, as_offers(facts)
-        )
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return valid_offers(arrivals)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, f"{warehouse.location}/streams/ratings_upsert")
+        self._warehouse = warehouse
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._facts.add(batch_id, latest_offers(batch))
+        rating_loads.stage_ratings(self._warehouse, batch)
+        rating_loads.merge_staged_ratings(self._warehouse, Overwrite.IF_BETTER)
 
     def read(self) -> DataFrame:
-        return self._facts.read().select(*RATING_COLUMNS)
+        return self._warehouse.facts.read()
 
 
 class BooksUpsert(StreamJob):

@@ -1,6 +1,6 @@
 import pytest
 
-from starshelf.sources import versions
+from starshelf.sources import running
 from tests.support import DATA_SETS, data_set, start_session
 
 
@@ -17,4 +17,4 @@ def data_dir(request, tmp_path_factory):
 @pytest.fixture
 def eager_folds(monkeypatch):
     """Make running tables fold the few rows of a test as they would fold large changes."""
-    monkeypatch.setattr(versions, "TINY_BYTES", 0)
+    monkeypatch.setattr(running, "TINY_BYTES", 0)

@@ -3,17 +3,20 @@
 import pytest
 
 from starshelf import schemas
-from starshelf.operators.constraints import ConstraintViolation
+from starshelf.operators.constraints import ConstraintViolation, repeated_keys
 from starshelf.operators.upsert import upsert_ratings_in_buckets
 from starshelf.plans import book_loads, rating_loads, runs
-from starshelf.plans.changes import facts_as_of, rating_versions
+from starshelf.plans.changes import rating_versions, versions_in_force
 from starshelf.plans.deliveries import RunLog
 from starshelf.plans.incremental import BookStats
+from starshelf.session import settings
 from starshelf.sources import bucketed
-from starshelf.sources.versions import RunningTable
+from starshelf.sources.csv_files import read_csv_head, read_multi_line_csv
+from starshelf.sources.running import RunningTable
+from starshelf.sources.tables import DataFolder
 from starshelf.sources.warehouse import Warehouse
 from tests.awkward_data import BOOK_HEADER, book_line
-from tests.support import csv_input, frame, plan_of, rows_of
+from tests.support import csv_input, frame, plan_of, rows_of, write_data_folder
 
 pytestmark = pytest.mark.usefixtures("eager_folds")
 
@@ -86,9 +89,14 @@ def test_a_merge_shuffles_only_the_delivery_until_the_table_outgrows_its_buckets
     rating_loads.resume_rating_deliveries(warehouse, ratings(spark, (1, 1, 2, 1)))
     staged = warehouse.ratings_staging.read()
     buckets = warehouse.facts.buckets_for(staged)
-    plan = plan_of(upsert_ratings_in_buckets(warehouse.facts.read(), staged, buckets))
+    with settings(spark, {"spark.sql.shuffle.partitions": buckets + 3}):
+        with bucketed.shuffling_into(spark, buckets):
+            plan = plan_of(upsert_ratings_in_buckets(warehouse.facts.read(), staged, buckets))
+        facts = DataFolder(spark, warehouse.location).facts
+        assert "Exchange" not in plan_of(repeated_keys(facts, schemas.RATING_KEY))
     assert "Bucketed: true" in plan
     assert plan.count(") Exchange") == 1
+    assert ") Sort" not in plan
 
     grown = [(user, 7, 3, 2) for user in range(100)]
     with pytest.MonkeyPatch.context() as patch:
@@ -146,6 +154,69 @@ def test_a_second_refresh_changes_nothing(spark, warehouse):
     assert second.book_checks.first().missing_titles == 1
 
 
+def test_corrected_extended_and_late_deliveries_end_as_in_one_fresh_run(spark, warehouse):
+    second, added, late = (5, 1, 5, 2), (6, 1, 2, 2), [(5, 1, 1, 1), (7, 1, 4, 1)]
+    for waiting in [second], [second, added], late:
+        rating_loads.resume_rating_deliveries(warehouse, ratings(spark, *waiting))
+    assert rows_of(warehouse.facts.read()) == [*STORED, (5, 1, 5), (6, 1, 2), (7, 1, 4)]
+
+    for book_ids in [901, 901], [901, 902]:
+        rows = [{"book_id": book_id, "load_no": 1} for book_id in book_ids]
+        book_loads.resume_book_deliveries(warehouse, frame(spark, rows, schemas.BOOK_DELIVERIES))
+    assert catalogue(warehouse) == [(901, None, None), (902, None, None)]
+
+
+def test_both_loaders_recover_from_a_stop_between_staging_and_merge(spark, warehouse):
+    def stop(*_):
+        raise InterruptedError
+
+    books = frame(spark, [{"id": 1, "book_id": 901, "load_no": 1}], schemas.BOOK_DELIVERIES)
+    loads = {
+        book_loads.resume_book_deliveries: books,
+        rating_loads.resume_rating_deliveries: ratings(spark, (3, 1, 5, 1)),
+    }
+    for resume, rows in loads.items():
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(book_loads, "upsert_books", stop)
+            patch.setattr(rating_loads, "merge_staged_ratings", stop)
+            resume(warehouse, rows)
+    assert warehouse.books_staging.read().count() == warehouse.ratings_staging.read().count() == 1
+    assert (catalogue(warehouse), rows_of(warehouse.facts.read())) == ([], STORED)
+    for resume, rows in loads.items():
+        resume(warehouse, rows)
+    assert catalogue(warehouse) == [(901, 1, None)]
+    assert rows_of(warehouse.facts.read()) == [*STORED, (3, 1, 5)]
+
+
+def test_files_with_an_unclosed_quote_or_no_bytes_are_refused(spark, warehouse, tmp_path):
+    titles = {"a": {2: '"Open'}, "b": {2: '"Open', 30: '"Shut"'}, "c": {2: '"Two\nlines"'}}
+    for name, special in titles.items():
+        lines = [book_line(n, title=special.get(n, "Plain")) for n in range(40)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([BOOK_HEADER, *lines]))
+    (tmp_path / "d.csv").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        files = read_multi_line_csv(spark, f"{tmp_path}/*.csv")
+    verdicts = book_loads.load_book_files(warehouse, files).verdicts
+    statuses = ["bad_record", "bad_record", "merged", "bad_header"]
+    assert rows_of(verdicts, "load_no", "status") == list(enumerate(statuses, start=1))
+    assert len(catalogue(warehouse)) == 40
+
+    for name, third in ("a", None), ("c", book_line(2, title='"Two\nlines"')):
+        assert rows_of(read_csv_head(spark, f"{tmp_path}/{name}.csv", 3).records)[2:] == [
+            (1, 3, third)
+        ]
+    report = rating_loads.load_rating_export(warehouse, f"{tmp_path}/d.csv")
+    assert rows_of(report.refused, "status") == [("bad_header",)]
+
+
+def test_a_trial_creation_keeps_its_namespace_when_repeated(spark, tmp_path):
+    for count in (1, 2):
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        runs.create_warehouse(spark, write_data_folder(folder, fact_rating=STORED[:count]))
+        assert spark.table("dwh.fact_rating").count() == count
+
+
 def test_history_shows_the_facts_as_of_any_delivery(spark, warehouse):
     deliveries = ratings(spark, (1, 1, 5, 1), (1, 1, 2, 2), (1, 1, 5, 3), (3, 1, 4, 2))
     history = rating_versions(warehouse.facts.read(), deliveries)
@@ -154,8 +225,9 @@ def test_history_shows_the_facts_as_of_any_delivery(spark, warehouse):
         (2, 2, 3),
         (3, 3, None),
     ]
-    assert rows_of(facts_as_of(history, 1)) == STORED
-    assert rows_of(facts_as_of(history, 2)) == [(1, 1, 2), (2, 1, 3), (3, 1, 4)]
+    assert rows_of(versions_in_force(history, 1), *schemas.RATING_COLUMNS) == STORED
+    after_second = rows_of(versions_in_force(history, 2), *schemas.RATING_COLUMNS)
+    assert after_second == [(1, 1, 2), (2, 1, 3), (3, 1, 4)]
 
 
 def test_book_stats_follow_deliveries_and_ignore_repeats(spark, warehouse, tmp_path):

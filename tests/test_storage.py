@@ -10,9 +10,10 @@ from starshelf import schemas
 from starshelf.functions.columns import sums
 from starshelf.session import settings
 from starshelf.sources.clustered import ClusteredFacts
-from starshelf.sources.scratch import materialize, shared_folder
+from starshelf.sources.running import TINY_COUNT, RunningTable
+from starshelf.sources.scratch import materialize, passing_storage, shared_folder
 from starshelf.sources.tables import DataFolder
-from starshelf.sources.versions import TINY_COUNT, ConcurrentWrite, RunningTable, SnapshotTable
+from starshelf.sources.versions import ConcurrentWrite, SnapshotTable
 from starshelf.sources.warehouse import Warehouse
 from tests.support import frame, plan_of, rows_of
 
@@ -28,6 +29,14 @@ def test_working_storage_lies_in_the_configured_shared_folder(spark):
     assert urlparse(file).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_block_frees_its_working_storage_but_for_its_result(spark):
+    with passing_storage(spark) as keep:
+        step = materialize(spark.range(3, numPartitions=1))
+        (file,), result = step.inputFiles(), keep(step)
+    assert not Path(urlparse(file).path).exists()
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -79,7 +88,8 @@ def test_tiny_changes_are_folded_only_when_many_have_gathered(spark, tmp_path):
     for step in range(TINY_COUNT):
         assert not list(tmp_path.glob("base/*"))
         table.add(step, frame(spark, [(1, 1)], COUNTS))
-    assert rows_of(table.uncombined()) == [(1, TINY_COUNT)]
+    (base,) = tmp_path.glob("base/*")
+    assert rows_of(spark.read.parquet(str(base))) == [(1, TINY_COUNT)]
 
 
 def test_small_changes_do_not_rewrite_a_large_base(spark, tmp_path, eager_folds):
@@ -91,6 +101,16 @@ def test_small_changes_do_not_rewrite_a_large_base(spark, tmp_path, eager_folds)
     assert rows_of(table.read().where("key = -1")) == [(-1, 6)]
 
 
+def test_reading_a_keyed_running_table_does_not_shuffle_its_base(spark, tmp_path):
+    initial = frame(spark, [(key, 1) for key in range(50)], COUNTS)
+    table = RunningTable(spark, str(tmp_path), COUNTS, add_up, initial, ["key"])
+    table.add(0, frame(spark, [(7, 2), (99, 1)], COUNTS))
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 3}
+    with settings(spark, as_if_large):
+        assert plan_of(table.read()).count("Bucketed: true") == 2
+    assert rows_of(table.read()) == [(key, 3 if key == 7 else 1) for key in [*range(50), 99]]
+
+
 def test_sql_follows_the_warehouse_and_creating_again_keeps_its_rows(spark, tmp_path):
     location = str(tmp_path / "it's here")
     warehouse = Warehouse(spark, location, "followed")
@@ -126,6 +146,7 @@ def test_clustered_facts_are_sorted_split_a_hot_id_and_prune_lookups(spark, tmp_
     assert sum(1 in ids for ids in files) > 2
     assert rows_of(by_book.read()) == rows
     assert rows_of(by_book.lookup([8])) == [row for row in rows if row[1] == 8]
-    plan = plan_of(by_book.lookup([8]))
-    assert "PartitionFilters: [isnotnull(bucket" in plan
+    plan = plan_of(by_book.lookup([8]).groupBy("book_id").count())
+    assert "SelectedBucketsCount: 1 out of" in plan
+    assert "Exchange" not in plan
     assert "EqualTo(book_id,8)" in plan

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starshelf import schemas
+from starshelf.plans.rating_loads import load_rating_files
+from starshelf.sources.tables import DataFolder
 from starshelf.sources.warehouse import Warehouse
 from starshelf.streaming.activity import DailyDistribution, UserSessions
 from starshelf.streaming.intake import EventLog, LoadCounters
@@ -16,7 +18,7 @@ from starshelf.streaming.job import arriving_files
 from starshelf.streaming.leaders import LiveRanking, TrendingBooks
 from starshelf.streaming.upserts import BooksUpsert, RatingsUpsert
 from tests.awkward_data import at
-from tests.support import arrow_table, frame, rows_of
+from tests.support import arrow_table, csv_input, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("eager_folds")
 
@@ -53,7 +55,10 @@ def deliver(spark, tmp_path):
 
 
 def test_ratings_upsert_does_not_depend_on_arrival_order(spark, deliver):
-    job = partial(RatingsUpsert, facts=frame(spark, [(1, 1, 5), (9, 9, 3)], schemas.FACT_RATING))
+    def job(spark, folder):
+        facts = frame(spark, [(1, 1, 5), (9, 9, 3)], schemas.FACT_RATING)
+        return RatingsUpsert(Warehouse(spark, folder, facts=facts))
+
     first = deliver(job, [(1, 1, 2, 2), (2, 1, 4, 2), (2, 1, 6, 3), (None, 1, 1, 3)])
     assert rows_of(first.read()) == [(1, 1, 2), (2, 1, 4), (9, 9, 3)]
     deliver(job, [(1, 1, 4, 1), (2, 1, 3, 2), (3, 1, 1, 1)])
@@ -61,6 +66,23 @@ def test_ratings_upsert_does_not_depend_on_arrival_order(spark, deliver):
     assert rows_of(last.read()) == [(1, 1, 3), (2, 1, 4), (3, 1, 1), (9, 9, 3)]
 
 
+def test_streams_and_batch_loads_share_one_fact_table(spark, deliver, tmp_path):
+    def job(spark, folder):
+        return RatingsUpsert(Warehouse(spark, folder))
+
+    deliver(job, [(1, 1, 2, 1), (2, 1, 2, 1)])
+    files = csv_input(spark, ["user_id,book_id,rating", "2,1,1", "3,1,1", "4,1,1"])
+    load_rating_files(Warehouse(spark, str(tmp_path / "job")), files)
+    deliver(job, [(3, 1, 5, 1)])
+    facts = DataFolder(spark, str(tmp_path / "job")).facts
+    assert rows_of(facts) == [(1, 1, 2), (2, 1, 1), (3, 1, 5), (4, 1, 1)]
+
+
+def test_catalogue_deliveries_cannot_be_cut_into_batches(spark, tmp_path):
+    with pytest.raises(ValueError, match="checked whole"):
+        arriving_files(spark, str(tmp_path), schemas.BOOK_DELIVERIES, files_per_batch=1)
+
+
 def test_books_upsert_goes_on_after_a_refused_delivery(books, deliver):
     def job(spark, folder):
         return BooksUpsert(Warehouse(spark, folder, books=books.where("book_id = 901")))
