@@ -2,16 +2,18 @@
 
 from functools import reduce
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starshelf.functions.scores import with_doubles
 from starshelf.functions.text import book_label, value_label
 from starshelf.reports.leaderboards import BOOK_IDENTITY, most_active, rated_books, star_counts
+from starshelf.sources.exports import export_few
 from starshelf.sources.scratch import scratch_path
 from starshelf.sources.tables import DataFolder
-from starshelf.sources.versions import SnapshotTable
 
+PANELS = ["table_counts", "distribution", "active_users", "top_books"]
 PANELS_SCHEMA = "place int, label string, amount bigint, avg_rating double, panel string"
 
 
@@ -67,19 +69,22 @@ def panels(facts: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def export_panels(facts: DataFrame, books: DataFrame, folder: str) -> DataFrame:
-    """Write each panel to a subfolder of its own and return the export as read back.
+    """Write each panel to one file in ``<folder>/panel=<name>``; return the export as read back.
 
-    An export replaces the previous one at a stroke, so a reader never mixes panels of the two.
+    The files have fixed names, so an export replaces the one before it, empty panels included.
     """
-    export = SnapshotTable(facts.sparkSession, folder, PANELS_SCHEMA)
-    export.replace(panels(facts, books), partition_by=["panel"])
+    # The charts have a few dozen rows in all.
+    rows = panels(facts, books).toArrow()
+    for name in PANELS:
+        panel = rows.filter(pc.field("panel") == name).drop_columns("panel")
+        export_few(facts.sparkSession, panel, f"{folder}/panel={name}")
     return read_export(facts.sparkSession, folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The panels of the current export."""
-    export = SnapshotTable(spark, folder, PANELS_SCHEMA)
-    return export.read().select("panel", "place", "label", "amount", "avg_rating")
+    export = spark.read.schema(PANELS_SCHEMA).parquet(folder)
+    return export.select("panel", "place", "label", "amount", "avg_rating")
 
 
 def _bar_order() -> list[Column]:
