@@ -16,7 +16,8 @@ from starshelf.jobs import JOB_GROUPS, JOBS
 from starshelf.plans import book_loads, rating_loads, runs
 from starshelf.plans.deliveries import MERGED, LoadReport
 from starshelf.reports.dashboard import export_panels
-from starshelf.sources.csv_files import read_multi_line_csv, read_single_line_csv
+from starshelf.reports.flat import export_flat
+from starshelf.sources.csv_files import read_csv_head, read_multi_line_csv, read_single_line_csv
 from starshelf.sources.csv_records import CsvInput
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.warehouse import NAMESPACE, Warehouse
@@ -28,7 +29,7 @@ from starshelf.streaming.upserts import BooksUpsert, RatingsUpsert
 
 STREAMS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
     "books_upsert": lambda dwh, _: BooksUpsert(dwh),
-    "ratings_upsert": lambda dwh, folder: RatingsUpsert(dwh.spark, folder, dwh.facts.read()),
+    "ratings_upsert": lambda dwh, _: RatingsUpsert(dwh),
     "load_counters": lambda dwh, folder: LoadCounters(dwh.spark, folder, dwh.books.read()),
     "dedupe_ratings": lambda dwh, folder: EventLog(dwh.spark, folder),
     "bayesian_top": lambda dwh, folder: LiveRanking(dwh.spark, folder, dwh.books.read()),
@@ -63,9 +64,10 @@ def create(args: Namespace) -> None:
 def load_books(args: Namespace) -> bool:
     """Load catalogue CSV files in the order of their names."""
     warehouse = _warehouse(args)
-    csv = read_multi_line_csv(warehouse.spark, args.csv)
     if args.sample:
-        return book_loads.append_book_sample(warehouse, csv, args.sample) != MERGED
+        head = read_csv_head(warehouse.spark, args.csv, args.sample)
+        return book_loads.append_book_sample(warehouse, head, args.sample) != MERGED
+    csv = read_multi_line_csv(warehouse.spark, args.csv)
     return _show_refused(book_loads.load_book_files(warehouse, csv), args, csv)
 
 
@@ -99,6 +101,21 @@ def export(args: Namespace) -> None:
     _show(export_panels(warehouse.facts.read(), warehouse.books.read(), args.folder), args)
 
 
+def export_ratings(args: Namespace) -> None:
+    """Export all ratings with their books' details as one flat table."""
+    export_flat(_session(), args.warehouse, args.folder)
+
+
+def index(args: Namespace) -> None:
+    """Keep the facts by book and by user as well, from now on."""
+    _warehouse(args).create_indexes()
+
+
+def lookup(args: Namespace) -> None:
+    """Show the ratings of some books or users without reading all facts."""
+    _show(_warehouse(args).lookup(args.key, args.ids), args)
+
+
 def list_superseded(args: Namespace) -> None:
     """List the folders of old table versions, which a retention job may remove."""
     for folder in _warehouse(args).superseded_folders():
@@ -124,7 +141,7 @@ def parser() -> ArgumentParser:
     root.add_argument("--namespace", default=NAMESPACE, help="SQL namespace of the warehouse")
     root.add_argument("--rows", type=int, default=100, help="how many result rows to show")
     commands = root.add_subparsers(required=True, metavar="command")
-    choices = {"job": JOBS, "stream": STREAMS}
+    choices = {"job": JOBS, "stream": STREAMS, "key": schemas.RATING_KEY}
 
     def command(handler: Callable, *positionals: str) -> ArgumentParser:
         name = handler.__name__.replace("_", "-")
@@ -146,6 +163,9 @@ def parser() -> ArgumentParser:
     command(build, "warehouse", "books_csv", "ratings_csv")
     command(refresh, "warehouse", "data_dir")
     command(export, "warehouse", "folder")
+    command(export_ratings, "warehouse", "folder")
+    command(index, "warehouse")
+    command(lookup, "warehouse", "key").add_argument("ids", type=int, nargs="+")
     command(list_superseded, "warehouse")
     streaming = command(stream, "stream", "warehouse", "folder")
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")

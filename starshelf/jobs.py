@@ -20,13 +20,15 @@ from starshelf.plans import (
     incremental,
     layouts,
     rating_loads,
+    references,
     runs,
 )
-from starshelf.quality import csv_checks, duplicates, incoming, matching, stored
+from starshelf.quality import audit, csv_checks, duplicates, incoming, matching, stored
 from starshelf.reports import (
     catalog,
     dashboard,
     estimates,
+    flat,
     leaderboards,
     profiles,
     rankings,
@@ -48,16 +50,21 @@ JOB_GROUPS: dict[str, list[Job]] = {
         rating_loads.ratings_quarantine,
         changes.ratings_merge_summary,
         changes.rating_history,
+        changes.facts_as_of,
         changes.books_ignored_changes,
         incremental.book_stats_incremental,
         layouts.cluster_facts_by_book,
         layouts.cluster_facts_by_user,
+        layouts.warehouse_lookup,
+        references.enforce_book_references,
         database_jobs.database_append,
         database_jobs.database_report,
     ],
     "Quality checks": [
         stored.books_quality_report,
         stored.ratings_quality_report,
+        audit.stored_offenders,
+        audit.warehouse_profile,
         csv_checks.csv_header_drift,
         csv_checks.read_books_csv,
         csv_checks.read_ratings_csv,
@@ -94,6 +101,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         dashboard.dashboard_distribution,
         dashboard.dashboard_active_users,
         dashboard.dashboard_export,
+        flat.export_ratings_flat,
         profiles.book_rating_profile,
         profiles.user_rating_profile,
         profiles.popularity_deciles,

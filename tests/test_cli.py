@@ -129,10 +129,27 @@ def test_only_old_versions_are_listed_as_superseded(built, capsys):
 
 def test_a_second_export_replaces_the_first(spark, built, tmp_path):
     main(["export", built, str(tmp_path / "export")])
-    assert len(list(tmp_path.glob("export/*/panel=*"))) == 4
+    assert len(list(tmp_path.glob("export/panel=*"))) == 4
     data = DataFolder(spark, built)
     second = export_panels(data.facts.where("false"), data.books, str(tmp_path / "export"))
     assert rows_of(second, "label", "amount") == [("books", 5), ("fact_rating", 0)]
+    assert pq.read_table(tmp_path / "export")["label"].to_pylist() == ["books", "fact_rating"]
+
+
+def test_an_empty_flat_export_leaves_no_row_of_the_one_before(built, tmp_path):
+    for source, rows in (built, 7), (write_data_folder(tmp_path), 0):
+        main(["export-ratings", source, str(tmp_path / "flat")])
+        assert pq.read_table(tmp_path / "flat").num_rows == rows
+
+
+def test_a_load_keeps_the_indexes_current(spark, tmp_path, capsys):
+    (tmp_path / "new.csv").write_text("user_id,book_id,rating\n4242,7,4\n4343,8,4\n")
+    main(["index", str(tmp_path / "dwh")])
+    main(["load-ratings", str(tmp_path / "dwh"), str(tmp_path / "new.csv")])
+    assert len(list(tmp_path.glob("dwh/indexes/*/00000001-*"))) == 2
+    main(["lookup", str(tmp_path / "dwh"), "book_id", "7", "9"])
+    shown = capsys.readouterr().out
+    assert "4242" in shown and "4343" not in shown
 
 
 def test_a_stream_catches_up_with_its_folder(built, tmp_path, capsys):
