@@ -7,11 +7,12 @@ Operators hand out token ids as binary values of little-endian unsigned 32-bit i
 import json
 import os
 from functools import cache, lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ ID_TYPE = np.dtype("<u4")
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 CACHED_WORD_BYTES = 32
 _WORDS_PER_CALL = 256
 
@@ -71,7 +72,7 @@ class ByteEncoder:
         _require_plain_byte_level(json.loads(definition))
         self._tokenizer = load_tokenizer(definition)
         self._id_type = id_type
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -88,34 +89,38 @@ class ByteEncoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.binary())
+        encoded = self._look_up(words.dictionary)
         ids, word_offsets = flat_values(encoded.take(words.indices), self._id_type)
         bounds = word_offsets[np.searchsorted(cuts, offsets)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        new = self._encode_words([word for word, ids in zip(words, found) if ids is None])
-        if len(self._known) < CACHED_WORDS:
-            self._known.update(item for item in new.items() if len(item[0]) <= CACHED_WORD_BYTES)
-        return [ids or new[word] for word, ids in zip(words, found)]
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        matches = pc.index_in(self._known["word"], words)
+        seen = matches.drop_null().to_numpy()
+        seen_ids = self._known["ids"].filter(matches.is_valid())
+        unseen = np.delete(np.arange(len(words)), seen)
+        new = pa.record_batch({"word": words.take(unseen)})
+        new = new.append_column("ids", self._encode_words(new["word"]))
+        if self._known.num_rows < CACHED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new["word"]), CACHED_WORD_BYTES)
+            self._known = pa.concat_batches([self._known, new.filter(is_short)])
+        return pa.concat_arrays([seen_ids, new["ids"]]).take(np.argsort(np.append(seen, unseen)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         # Words that begin with white space and end without it stay apart when they are strung
         # together, which saves most of the library's cost per call.
-        inner, outer = [], []
-        for word in words:
-            text = word.decode()
-            (inner if text[0] in " \n" and not text[-1].isspace() else outer).append(word)
-        calls = chain(map(b"".join, batched(inner, _WORDS_PER_CALL)), outer)
+        texts = words.cast(pa.string()).to_pylist()
+        is_inner = np.array([text[0] in " \n" and not text[-1].isspace() for text in texts], bool)
+        strung = map("".join, batched(compress(texts, is_inner), _WORDS_PER_CALL))
         encodings = (
-            self._tokenizer.encode_batch_fast([call.decode()], add_special_tokens=False)[0].ids
-            for call in calls
+            self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0].ids
+            for call in chain(strung, compress(texts, ~is_inner))
         )
-        ids, words = np.fromiter(chain.from_iterable(encodings), self._id_type), inner + outer
-        token_offsets = offsets_of(self._token_bytes[ids])
-        bounds = np.searchsorted(token_offsets, offsets_of(list(map(len, words))))
-        return dict(zip(words, binary_array(ids, bounds).to_pylist()))
+        ids = np.fromiter(chain.from_iterable(encodings), self._id_type)
+        order = np.argsort(~is_inner, kind="stable")
+        word_offsets = offsets_of(pc.binary_length(words).take(order))
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
+        return binary_array(ids, bounds).take(np.argsort(order))
 
 
 def _require_plain_byte_level(settings: dict) -> None:
