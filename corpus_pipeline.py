@@ -38,7 +38,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 tokens, with their ids. Every row gets at least its end id."""
+    """The pieces of sequences of 2,048 tokens, with their ids. An empty text is its end id."""
     return pack(docs, stock_tokenizer(BYTE_BPE)).withColumn("ids_crc32", F.crc32("ids"))
 
 
