@@ -6,6 +6,7 @@ Operators hand out token ids as binary values of little-endian unsigned 32-bit i
 
 import json
 import os
+import re
 from functools import cache, lru_cache
 from itertools import batched, chain, compress
 from pathlib import Path
@@ -23,8 +24,8 @@ ID_TYPE = np.dtype("<u4")
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
-CACHED_WORDS = 800_000
-CACHED_WORD_BYTES = 32
+CACHED_WORDS = 2_000_000
+CACHED_WORD_BYTES = 24
 _WORDS_PER_CALL = 256
 
 
@@ -64,8 +65,8 @@ def byte_encoder(definition: str, id_type: np.dtype) -> "ByteEncoder":
 class ByteEncoder:
     """Gives the ids of the ``tokenizers`` library, but asks it only about words it has not seen.
 
-    Byte-level BPE always starts a new token at white space that follows another character, so
-    texts are cut there into words that keep their leading white space.
+    Byte-level BPE always starts a new token at white space that follows another character, and at
+    a comma or full stop that follows a letter. Texts are cut into words at those places.
     """
 
     def __init__(self, definition: str, id_type: np.dtype):
@@ -86,6 +87,9 @@ class ByteEncoder:
         preceding = data.take(blanks - 2, mode="clip"), data.take(blanks - 1, mode="clip")
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[blanks[~_may_end_white_space()[preceding]]] = is_cut[offsets] = True
+        marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        lowered = data.take(marks - 1, mode="clip") | 0x20
+        is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
@@ -126,7 +130,7 @@ class ByteEncoder:
 def _require_plain_byte_level(settings: dict) -> None:
     splitter = settings["pre_tokenizer"] or {}
     spans_words = any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"])
         for token in settings["added_tokens"]
     )
     if (

@@ -20,8 +20,12 @@ SINGLE_PAGES = {
     ),
     '<title>t</title><script>x="</p>"</script><!-- <p>c --><p title="a>b">Text<style>p{}': "Text",
     "<header>Site</header><nav>Menu</nav><p>Text</p><aside>More</aside><footer>End": "Text",
-    '<div class="cookie-bar">Accept</div><p>One <span class="ad">Buy</span>two<p hidden>No': "One two",
-    "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul><p>See <a href=/x>it</a> now": "See it now",
+    '<div class="cookie-bar">Accept</div><p>One <span class="ad">Buy</span>two<p hidden>No': (
+        "One two"
+    ),
+    "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul><p>See <a href=/x>it</a> now": (
+        "See it now"
+    ),
     "<p>Out</p><article><header><h1>Title</h1></header><p>Text</p><form>Name</form>"
     '<div id="comments"><article>Nice</article></div></article>': "Title Text",
     '<body class="sidebar"><form><h1>Title</h1><div class="has-sidebar">Text</div></form>': (

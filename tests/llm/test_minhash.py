@@ -72,7 +72,8 @@ def test_groups_around_the_threshold_match_brute_force_in_small_tiles(spark, mon
 def test_odd_texts_match_brute_force(spark):
     long = prose(0, 40_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "WORD\n", "É", "é", "a b", "a  B", "a b c", long]
-    texts += [edited(long, 500, 0), numbered(0, 8), numbered(0, 9), numbered(20, 27), numbered(20, 28)]
+    texts += [edited(long, 500, 0)]
+    texts += [numbered(0, 8), numbered(0, 9), numbered(20, 27), numbered(20, 28)]
     texts = dict(enumerate(texts))
     docs = with_clashing_columns(documents(spark, texts.items()))
     assert rows_of(find_near_duplicates(docs)) == brute_force(texts, 5)
@@ -80,7 +81,8 @@ def test_odd_texts_match_brute_force(spark):
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     a, b, c = (prose(n, 200) for n in range(3))
-    rows = [(None, a), (4, a), (4, a), (5, edited(a, 1, 0)), (4, b), (None, c), (6, None), (7, None)]
+    rows = [(None, a), (4, a), (4, a), (5, edited(a, 1, 0)), (4, b), (None, c)]
+    rows += [(6, None), (7, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -38,7 +38,8 @@ def test_a_third_of_outliers_does_not_mask_itself(spark):
 
 def test_statistics_of_odd_rows_match_sql_and_a_worked_example(spark):
     chance = random.Random(0)
-    texts = ["a b c d\n \na b c d\n \nx #é b c d", *ODD_TEXTS, "a a a", "a a a a", prose(0, 60_000)]
+    texts = ["a b c d\n \na b c d\n \nx #é b c d", *ODD_TEXTS, "a a a", "a a a a"]
+    texts += [prose(0, 60_000)]
     texts += [" ".join(chance.choices("abcde|", k=10 * n)) for n in range(20)]
     rows = [*enumerate(texts), (None, prose(1, 49)), *[(3, prose(1, 50), "en")] * 2]
     docs = documents(spark, rows)

@@ -57,7 +57,8 @@ def test_odd_rows_each_get_a_slot_and_can_be_written(spark, tmp_path):
     assert rows_of(assigned, "group", "size", "row") == [("extra",) * 3] * 5
     write_shards(assigned, f"{tmp_path}/shards")
     columns = "shard", "slot", "doc_id", "text"
-    assert rows_of(spark.read.parquet(f"{tmp_path}/shards"), *columns) == rows_of(assigned, *columns)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert rows_of(written, *columns) == rows_of(assigned, *columns)
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])

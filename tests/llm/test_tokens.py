@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from starshelf.llm.tokens import BYTE_BPE, ID_TYPE, WORD_BPE, ByteEncoder, stock_tokenizer
 from tests.llm.support import ODD_TEXTS
 
-FRAGMENTS = [*" \n\t\r \u0085 　\x1caé©ß1.'", " ", "s", "the", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \n\t\r \u0085 　\x1caé©ß1.,'", " ", "s", "the", "<|endoftext|>", "😀"]
 
 
 @cache
