@@ -22,8 +22,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReferenceReport:
-    """The catalogue load, the ratings ``released`` and ``newly_held`` by each of its deliveries,
-    and for each rated id whether it is ``held`` and which delivery it was last ``moved_by``."""
+    """The outcome of a load with references.
+
+    ``moves`` counts the ratings ``released`` and ``newly_held`` by each catalogue delivery.
+    ``rated`` says for each rated id whether it is ``held`` and what it was last ``moved_by``.
+    """
 
     book_load: LoadReport
     moves: DataFrame
@@ -74,7 +77,9 @@ def reference_changes(books: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("book_id").orderBy(F.asc_nulls_first("load_no"))
     steps = steps.withColumn("given_up", F.lag("source_book_id").over(in_order))
-    claims = steps.selectExpr("load_no", "stack(2, source_book_id, 1, given_up, -1) AS (book_id, n)")
+    claims = steps.selectExpr(
+        "load_no", "stack(2, source_book_id, 1, given_up, -1) AS (book_id, n)"
+    )
     gains = claims.dropna(subset="book_id").groupBy("book_id", "load_no").agg(F.sum("n").alias("n"))
     counted = gains.withColumn("books", F.sum("n").over(in_order))
     is_known, was_known = F.col("books") > 0, F.col("books") > F.col("n")
