@@ -61,6 +61,12 @@ class KeySummary:
         return sliced.withColumn("_salt", salt).drop("_of")
 
 
+def salted_join(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of a materialized table that may repeat a key often with one that does not."""
+    frequent = large.groupBy(*keys).count().where(F.col("count") > HOT_FROM_ROWS)
+    return KeySummary(frequent, keys, "count").join(large, other)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count narrow, stored rows and broadcast them if few; leave more to a shuffled join.
 

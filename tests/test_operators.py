@@ -11,7 +11,7 @@ from starshelf import schemas
 from starshelf.operators import co_ratings, components, readers, skew
 from starshelf.operators.ranking import number_rows, running_sum
 from starshelf.session import settings
-from tests.support import frame, rows_of, sort_rows
+from tests.support import frame, plan_of, rows_of, sort_rows
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -54,6 +54,14 @@ def test_a_salted_join_equals_the_plain_one(spark, monkeypatch, how):
     assert rows_of(salted) == rows_of(facts.join(counts, "book_id", how))
 
 
+def test_a_join_finds_and_salts_its_own_hot_keys(spark):
+    facts = frame(spark, skewed_facts(3), schemas.FACT_RATING)
+    titles = frame(spark, [(book, str(book)) for book in range(20)], "book_id long, title string")
+    salted = skew.salted_join(facts, titles, ["book_id"])
+    assert "_salt" in plan_of(salted)
+    assert rows_of(salted) == rows_of(facts.join(titles, "book_id"))
+
+
 def test_a_hot_key_is_cut_into_slices(spark):
     facts = frame(spark, [(user, 1, 5) for user in range(1000)], schemas.FACT_RATING)
     summary = skew.KeySummary(facts.groupBy("book_id").count(), ["book_id"], "count")
