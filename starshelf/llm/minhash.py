@@ -5,7 +5,8 @@ share a *bucket*. A pair from a bucket is screened by the bit count of its packe
 then confirmed on its full sets. No bucket is capped, and none has all its pairs listed:
 
 1. Each node is tried against one *pivot*, the most similar among the first nodes of its buckets.
-   That connects nearly all of a group of any size with one check per member.
+   That connects nearly all of a group of any size with one check per member. The pivot of a large
+   group is salted, so that many tasks hand out its signature and its text.
 2. In buckets that still hold several components, the pairs across components are screened in
    tiles of bounded size. A pair is handled only in the first band that it shares.
 """
@@ -23,7 +24,7 @@ from starshelf.llm.corpus import IDENTITY, NULL_ID, identity, read_table, text_o
 from starshelf.llm.signatures import Resemblance
 from starshelf.llm.tasks import Batches, bounded, map_batches, map_groups, text_bytes
 from starshelf.operators.components import connected_components, relabel
-from starshelf.operators.skew import KeySummary
+from starshelf.operators.skew import KeySummary, salted_join
 from starshelf.sources.scratch import materialize, passing_storage
 
 # One side of a tile holds about this many shingles, and at most about this many nodes.
@@ -105,7 +106,7 @@ def _link(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
     def merged(candidates: DataFrame) -> DataFrame:
-        jobs = candidates.join(involved.select("node", "text"), "node")
+        jobs = salted_join(materialize(candidates), involved.select("node", "text"), ["node"])
         links = map_groups(jobs, "job", partial(_confirm, rule=rule), "node long, other long")
         return connected_components(links)
 
@@ -124,8 +125,9 @@ def _pivot_candidates(members: DataFrame, nodes: DataFrame, rule: Resemblance) -
         return pa.array(rule.estimate(_signatures(a), _signatures(b)))
 
     signatures = nodes.select("node", "signature")
-    pairs = members.where("node != pivot").select("node", "pivot").distinct()
-    pairs = pairs.join(signatures.toDF("pivot", "of_pivot"), "pivot").join(signatures, "node")
+    pairs = materialize(members.where("node != pivot").select("node", "pivot").distinct())
+    pairs = salted_join(pairs, signatures.toDF("pivot", "of_pivot"), ["pivot"])
+    pairs = pairs.join(signatures, "node")
     scored = pairs.withColumn("estimate", estimate("signature", "of_pivot"))
     best = scored.groupBy("node").agg(
         F.max_by("pivot", "estimate").alias("pivot"), F.max("estimate").alias("estimate")

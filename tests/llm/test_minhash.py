@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -69,6 +70,26 @@ def test_groups_around_the_threshold_match_brute_force_in_small_tiles(spark, mon
     assert rows_of(found) == brute_force(texts, 2)
 
 
+def test_the_pivot_of_a_large_group_is_spread_over_many_join_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_FROM_ROWS", 50)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
+    split, fullest = skew.KeySummary.split, {}
+
+    def measured_split(summary, large):
+        salted, key = split(summary, large), summary.join_keys[0]
+        if key == "pivot" or "partners" in large.columns:
+            sizes = Counter(rows_of(salted, *summary.join_keys)).values()
+            fullest[key] = max([fullest.get(key, 0), *sizes])
+        return salted
+
+    monkeypatch.setattr(skew.KeySummary, "split", measured_split)
+    text = prose(0, 300)
+    found = find_near_duplicates(documents(spark, [(n, f"{text} w{n}") for n in range(300)]))
+    assert rows_of(found, "doc_id", "component_id") == [(n, 0) for n in range(300)]
+    assert 0 < fullest["pivot"] <= 50
+    assert 0 < fullest["node"] <= 50
+
+
 def test_odd_texts_match_brute_force(spark):
     long = prose(0, 40_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "WORD\n", "É", "é", "a b", "a  B", "a b c", long]
