@@ -71,13 +71,9 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_stratum: int) -> DataFra
         measured = materialize(_statistics(docs))
         features = F.array(*map(F.expr, _FEATURES))
         passed = measured.where("NOT base_failed").withColumn("features", features)
-        homes = _strata(passed, min_stratum)
-
-        # A pooled stratum is fitted on all its documents, also those that have a finer one.
-        members = passed.select("features", F.explode(_levels()).alias("stratum"))
-        used = materialize(homes.rows.select("stratum").distinct())
-        model = RobustModel(members.join(used, "stratum", "left_semi"), list(_FEATURES.values()))
-        judged = model.with_distance(homes.attach(passed))
+        passed = materialize(_strata(passed, min_stratum).attach(passed))
+        members = passed.select("features", F.explode("fitted_in").alias("stratum"))
+        judged = RobustModel(members, list(_FEATURES.values())).with_distance(passed)
 
         limit = chi_square_quantile(1 - false_alarms, len(_FEATURES))
         kept = F.coalesce(F.col("distance") <= limit, F.lit(False)).alias("kept")
@@ -85,18 +81,35 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_stratum: int) -> DataFra
         return keep(every.select(*IDENTITY, "doc_id", *STATISTICS, "base_failed", kept, "distance"))
 
 
-def _levels() -> Column:
-    return F.array("group", "language", F.lit("corpus"))
+def _strata(passed: DataFrame, min_stratum: int) -> KeySummary:
+    """For each ``group`` of language and source, the finest ``stratum`` with enough documents.
 
+    A pooled stratum is fitted on all its documents, also those that have a finer one, so
+    ``fitted_in`` lists every stratum in use that contains the group.
+    """
+    groups = materialize(passed.groupBy("group", "language").agg(F.count("*").alias("in_group")))
+    per_language = groups.groupBy("language").agg(
+        F.sum("in_group").alias("in_language"),
+        F.min("in_group").alias("in_smallest_group"),
+        F.count("*").alias("groups"),
+    )
+    languages = KeySummary(per_language, ["language"], "groups")
 
-def _strata(passed: DataFrame, min_stratum: int) -> KeySummary:
-    """For each ``group`` of language and source, the finest ``stratum`` with enough documents."""
-    groups = passed.groupBy("group", "language").agg(F.count("*").alias("in_group"))
-    languages = groups.groupBy("language").agg(F.sum("in_group").alias("in_language"))
-    level = F.when(F.col("in_group") >= min_stratum, 0)
-    level = level.when(F.col("in_language") >= min_stratum, 1).otherwise(2)
-    homes = groups.join(languages, "language").withColumn("stratum", F.get(_levels(), level))
-    return KeySummary(homes.select("group", "stratum", "in_group"), ["group"], "in_group")
+    def is_enough(count: str) -> Column:
+        return F.col(count) >= min_stratum
+
+    pools_corpus = not languages.rows.where(~is_enough("in_language")).isEmpty()
+    in_use = F.array_compact(
+        F.array(
+            F.when(is_enough("in_group"), F.col("group")),
+            F.when(is_enough("in_language") & ~is_enough("in_smallest_group"), F.col("language")),
+            F.when(F.lit(pools_corpus), "corpus"),
+        )
+    )
+    homes = languages.attach(groups).select(
+        "group", "in_group", F.get(in_use, 0).alias("stratum"), in_use.alias("fitted_in")
+    )
+    return KeySummary(homes, ["group"], "in_group")
 
 
 def _statistics(docs: DataFrame) -> DataFrame:
