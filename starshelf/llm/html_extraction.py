@@ -5,8 +5,11 @@ occur on how many distinct pages. Those on at least half of them are the host's
 that the template covers are removed and the unique runs between them are kept.
 
 Repetition cannot expose an advert or a comment that differs on every page, nor anything on a host
-with one page, so the markup's own labels are checked on what is left. A large host is split into
-cohorts of bounded size, whose counts are added up.
+with one page, so the markup's own labels are checked on what is left.
+
+A large host is split into cohorts of bounded size, each of which reports its frequent substrings.
+That bounds every substring's count from both sides. The few whose bounds enclose a threshold are
+counted again in all cohorts, so the template is the same however the host is split.
 """
 
 from math import ceil
@@ -14,7 +17,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +26,7 @@ from starshelf.llm.corpus import read_table, text_or_empty, valid_text
 from starshelf.llm.html_blocks import ARTICLE, UNDECLARED, Block, Page
 from starshelf.llm.tasks import Batches, bounded, map_batches, map_groups, text_bytes
 from starshelf.operators.skew import KeySummary
+from starshelf.sources.scratch import materialize, passing_storage
 
 REPEAT_TOKENS = 5
 COHORT_BYTES = 1 << 20
@@ -31,8 +35,8 @@ COHORT_BYTES = 1 << 20
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 2
 # Articles quote each other, so text inside a declared article needs more evidence.
 NOTICE_SHARE, NOTICE_PAGES = 0.8, 8
-# Cohorts are random, so none lacks a substring of the template by this much.
-_REPORTED_SHARE = TEMPLATE_SHARE / 10
+# A cohort reports what is on this share of its pages. Up to TEMPLATE_SHARE, only the cost changes.
+REPORTED_SHARE = TEMPLATE_SHARE / 2
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
@@ -64,33 +68,78 @@ def _templates(pages: DataFrame) -> KeySummary:
         (F.floor(F.sum(F.octet_length("text")) / COHORT_BYTES) + 1).alias("cohorts"),
     )
     hosts = KeySummary(sizes.where("rows > 1"), ["host"], "rows")
-    cohort = F.xxhash64("host", F.pmod(F.xxhash64("text"), F.col("cohorts")))
-    cohorts = hosts.attach(pages.where("host != ''")).select(cohort.alias("cohort"), "host", "text")
+    named = pages.where("host != ''").select("host", "text")
+    streams = map_batches(named, _token_streams, "host string, stream string")
+
+    def listed(is_common: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_common, F.col("fingerprint"))))
+
+    with passing_storage(pages.sparkSession) as keep:
+        templates = keep(
+            _common_substrings(streams, hosts)
+            .groupBy("host")
+            .agg(
+                listed(_is_template("pages")).alias("template"),
+                listed(_is_notice("pages")).alias("notices"),
+            )
+        )
+    return KeySummary(hosts.rows.drop("cohorts").join(templates, "host", "left"), ["host"], "rows")
+
+
+def _is_template(count: str) -> Column:
+    return F.col(count) >= F.greatest(F.col("distinct") * TEMPLATE_SHARE, F.lit(TEMPLATE_PAGES))
+
+
+def _is_notice(count: str) -> Column:
+    return F.col(count) >= F.greatest(F.col("distinct") * NOTICE_SHARE, F.lit(NOTICE_PAGES))
+
+
+def _common_substrings(streams: DataFrame, hosts: KeySummary) -> DataFrame:
+    """The substrings that may be a template's, with their host's number of ``distinct`` pages.
+
+    ``pages`` is on the same side of both thresholds as the substring's true count.
+    """
+    counts = materialize(_count_in_cohorts(hosts.attach(streams)))
+    totals = counts.groupBy("host").agg(
+        F.max("pages").alias("distinct"),
+        F.max("slack").alias("whole_slack"),
+        F.count("*").alias("reported"),
+    )
+    bounds = KeySummary(totals, ["host"], "reported").attach(counts)
+    bounds = bounds.withColumn("at_most", F.col("pages") + F.col("whole_slack") - F.col("slack"))
+    bounds = materialize(bounds.where(F.isnotnull("fingerprint") & _is_template("at_most")))
+
+    columns = ["host", "fingerprint", "pages", "distinct"]
+    is_settled = _is_template("pages") & (_is_notice("pages") == _is_notice("at_most"))
+    settled = bounds.where(is_settled).select(*columns)
+    doubts = bounds.where(~is_settled).groupBy("host", "distinct")
+    doubts = doubts.agg(F.sort_array(F.collect_list("fingerprint")).alias("wanted"))
+    doubts = KeySummary(hosts.rows.join(doubts, "host"), ["host"], "rows")
+    if doubts.is_empty:
+        return settled
+    recounted = _count_in_cohorts(doubts.attach(streams)).join(doubts.rows, "host")
+    return settled.union(recounted.select(*columns))
+
+
+def _count_in_cohorts(streams: DataFrame) -> DataFrame:
+    cohort = F.xxhash64("host", F.pmod(F.xxhash64("stream"), F.col("cohorts")))
     counts = map_groups(
-        map_batches(cohorts, _once_per_batch, cohorts.schema),
+        streams.withColumn("cohort", cohort).drop("rows", "cohorts"),
         "cohort",
         _count_repeats,
-        "host string, fingerprint long, pages long",
+        "host string, fingerprint long, pages long, slack long",
     )
-    counts = counts.groupBy("host", "fingerprint").agg(F.sum("pages").alias("pages"))
-    counts = counts.withColumn("distinct", F.max("pages").over(Window.partitionBy("host")))
-
-    def found_on(share: float, least: int):
-        is_common = F.col("pages") >= F.greatest(F.col("distinct") * share, F.lit(least))
-        return F.sort_array(F.collect_list(F.when(is_common, F.col("fingerprint"))))
-
-    templates = counts.groupBy("host").agg(
-        found_on(TEMPLATE_SHARE, TEMPLATE_PAGES).alias("template"),
-        found_on(NOTICE_SHARE, NOTICE_PAGES).alias("notices"),
+    return counts.groupBy("host", "fingerprint").agg(
+        F.sum("pages").alias("pages"), F.sum("slack").alias("slack")
     )
-    return KeySummary(hosts.rows.drop("cohorts").join(templates, "host", "left"), ["host"], "rows")
 
 
-def _once_per_batch(batches: Batches) -> Batches:
+def _token_streams(batches: Batches) -> Batches:
     """Copies of a page meet in one cohort, so they are thinned out before they travel."""
     for batch in bounded(batches, text_bytes):
-        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
+        streams = pa.array([Page(html).stream for html in batch["text"].to_pylist()], pa.string())
+        pages = pa.table({"host": batch["host"], "stream": streams})
+        yield from pages.group_by(pages.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def _tokens(streams: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -103,8 +152,11 @@ def _fingerprints(tokens: pa.DictionaryArray) -> np.ndarray:
 
 
 def _count_repeats(cohort: pa.RecordBatch) -> pa.RecordBatch:
-    """On how many distinct pages each common substring occurs. A null fingerprint counts all."""
-    streams = list({Page(html).stream for html in cohort["text"].unique().to_pylist()})
+    """On how many distinct pages each frequent substring occurs, or each ``wanted`` one.
+
+    A null fingerprint counts all pages. ``slack`` is the highest count that is not frequent.
+    """
+    streams = cohort["stream"].unique().to_pylist()
     tokens, offsets = _tokens(streams)
     ranks = rank_windows(tokens.indices.to_numpy(), REPEAT_TOKENS)
     page = np.repeat(np.arange(len(streams)), np.diff(offsets))
@@ -114,13 +166,19 @@ def _count_repeats(cohort: pa.RecordBatch) -> pa.RecordBatch:
     rank, suffix_array = np.divmod(np.sort(ranks[starts] * len(page) + starts), len(page))
     intervals = np.flatnonzero(run_starts(rank))
     pages = np.add.reduceat(run_starts(rank, page[suffix_array]), intervals, dtype=np.int64)
-    is_common = pages >= ceil(_REPORTED_SHARE * len(streams))
-    fingerprints = _fingerprints(tokens)[suffix_array[intervals[is_common]]]
+    fingerprints = _fingerprints(tokens)[suffix_array[intervals]]
+    slack = ceil(REPORTED_SHARE * len(streams)) - 1
+    if "wanted" in cohort.schema.names:
+        is_reported = np.isin(fingerprints, cohort["wanted"][0].values.to_numpy())
+    else:
+        is_reported = pages > slack
+    reported = pa.concat_arrays([pa.array(fingerprints[is_reported]), pa.nulls(1, pa.int64())])
     return pa.record_batch(
         {
-            "host": pa.repeat(cohort["host"][0], len(fingerprints) + 1),
-            "fingerprint": pa.concat_arrays([pa.array(fingerprints), pa.nulls(1, pa.int64())]),
-            "pages": np.append(pages[is_common], len(streams)),
+            "host": pa.repeat(cohort["host"][0], len(reported)),
+            "fingerprint": reported,
+            "pages": np.append(pages[is_reported], len(streams)),
+            "slack": np.full(len(reported), slack),
         }
     )
 

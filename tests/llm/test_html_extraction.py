@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -70,6 +71,25 @@ def test_text_that_a_hosts_pages_share_is_removed_but_copies_stay(spark, monkeyp
     assert extracted(spark, rows) == sort_rows([*expected, (None, expected[5][1])])
 
 
+@pytest.mark.parametrize("cohort_bytes", [10**6, 9_000])
+def test_the_template_begins_at_exactly_half_however_a_host_is_split(
+    spark, monkeypatch, cohort_bytes
+):
+    monkeypatch.setattr(html_extraction, "COHORT_BYTES", cohort_bytes)
+    chance, count = random.Random(0), 60
+    carriers = {prose(100 + n, 8): chance.sample(range(count), 30 - n % 2) for n in range(12)}
+    rows, expected = [], []
+    for n in range(count):
+        lines = [line for line, pages in carriers.items() if n in pages]
+        rows.append((n, "//a.example", "".join(f"<p>{text}" for text in paragraphs(n) + lines)))
+        below_half = [line for line in lines if 2 * len(carriers[line]) < count]
+        expected.append((n, " ".join(paragraphs(n) + below_half)))
+    # Pages that differ only in a script are copies, whichever cohorts their bytes would suggest.
+    rows += [(count + n, "//a.example", f"<script>{n}</script>{rows[0][2]}") for n in range(9)]
+    expected += [(count + n, expected[0][1]) for n in range(9)]
+    assert extracted(spark, rows) == expected
+
+
 def test_articles_lose_a_notice_on_every_page_but_keep_what_some_quote(spark):
     notice, quote = "Sign up today and never miss another story", prose(99, 30)
     stories = [paragraphs(n) + [quote] * (n % 2) for n in range(12)]
