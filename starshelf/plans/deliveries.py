@@ -1,7 +1,7 @@
 """What the two loaders share: their input, the verdict on each delivery, and the run log."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -36,13 +36,21 @@ class Deliveries:
     headers: DataFrame | None = None
 
     @classmethod
-    def from_csv(cls, csv: CsvInput, feed: Feed, as_one: bool = False) -> "Deliveries":
-        """Parse the files once. Each is a delivery, unless ``as_one`` makes them parts of one."""
-        load_no = (F.lit(1) if as_one else F.col("file_id")).alias("load_no")
-        layouts = stored_layouts(csv, feed)
+    def from_csv(cls, csv: CsvInput, feed: Feed) -> "Deliveries":
+        """Each file as a delivery. The files are parsed once, into working storage."""
+        parsed = cls._parsed(csv, feed, F.col("file_id"))
+        return cls(materialize(parsed.rows), parsed.headers)
+
+    @classmethod
+    def from_export(cls, csv: CsvInput, feed: Feed) -> "Deliveries":
+        """All files as parts of delivery 1. Nothing is stored, so each use parses them again."""
+        return cls._parsed(csv, feed, F.lit(1))
+
+    @classmethod
+    def _parsed(cls, csv: CsvInput, feed: Feed, number: Column) -> "Deliveries":
+        load_no, layouts = number.alias("load_no"), stored_layouts(csv, feed)
         rows = typed_records(csv, feed, layouts).select(load_no, *feed.schema.names, "problem")
-        headers = layouts.groupBy(load_no).agg(F.bool_and("header_ok").alias("header_ok"))
-        return cls(materialize(rows), headers)
+        return cls(rows, layouts.groupBy(load_no).agg(F.bool_and("header_ok").alias("header_ok")))
 
     @property
     def from_files(self) -> bool:
@@ -51,12 +59,19 @@ class Deliveries:
 
     def summary(self, counters: Mapping[str, Column]) -> DataFrame:
         """Per delivery, its ``status`` after reading and the counters, null if it is unreadable."""
-        per_load = self.rows.groupBy("load_no")
-        if not self.from_files:
-            counted, status = per_load.agg(*named(counters)), F.lit(MERGED)
-        else:
-            with_records = per_load.agg(*named(counters), F.count("problem").alias("problems"))
-            counted = self.headers.join(with_records, "load_no", "left")
+        counted = self.rows.groupBy("load_no").agg(*self.measures(counters))
+        return self.verdicts(counted, counters)
+
+    def measures(self, counters: Mapping[str, Column]) -> list[Column]:
+        """The aggregates over a delivery's rows on which its verdict rests."""
+        problems = {"problems": F.count("problem")} if self.from_files else {}
+        return named({**counters, **problems})
+
+    def verdicts(self, counted: DataFrame, counters: Iterable[str]) -> DataFrame:
+        """The ``summary``, given the ``measures`` of each ``load_no`` that has rows."""
+        status = F.lit(MERGED)
+        if self.from_files:
+            counted = self.headers.join(counted, "load_no", "left")
             status = (
                 F.when(~F.col("header_ok"), BAD_HEADER)
                 .when(F.col("problems") > 0, BAD_RECORD)

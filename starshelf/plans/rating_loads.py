@@ -4,8 +4,10 @@ Within a delivery the highest rating of a pair wins. Across deliveries the lates
 is lower. Nothing is deleted, and all deliveries of a run share one table rewrite.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from starshelf.functions.columns import named
 from starshelf.functions.validity import cleaning_counters, drop_reason, is_valid
 from starshelf.operators.constraints import enforce_fact_constraints
 from starshelf.operators.upsert import Overwrite, upsert_ratings_in_buckets
@@ -70,9 +72,21 @@ def load_rating_files(warehouse: Warehouse, csv: CsvInput) -> LoadReport:
 
 
 def load_rating_export(warehouse: Warehouse, folder: str) -> LoadReport:
-    """Load a folder of CSV files as a single delivery, which one bad file refuses whole."""
-    csv = read_single_line_csv(warehouse.spark, folder)
-    return load_rating_deliveries(warehouse, Deliveries.from_csv(csv, RATING_FEED, as_one=True))
+    """Load a folder of CSV files as a single delivery, which one bad file refuses whole.
+
+    One pass parses, counts and stages the rows. Staging is emptied if the counts refuse them.
+    """
+    export = Deliveries.from_export(read_single_line_csv(warehouse.spark, folder), RATING_FEED)
+    parsed = Observation()
+    stage_ratings(warehouse, export.rows.observe(parsed, *export.measures(cleaning_counters())))
+    counts = {name: F.lit(count).cast("long") for name, count in parsed.get.items()}
+    verdict = export.verdicts(export.headers.select("load_no", *named(counts)), cleaning_counters())
+    with RunLog(warehouse, TABLE, from_files=True).recording(verdict) as (verdicts, counters):
+        if counters["staged_rows"]:
+            merge_staged_ratings(warehouse, Overwrite.ALWAYS)
+        else:
+            warehouse.ratings_staging.replace(None)
+    return LoadReport(TABLE, verdicts, counters, warehouse.facts.read().count()).logged()
 
 
 def resume_rating_deliveries(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
