@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starshelf.functions.validity import is_valid
-from starshelf.schemas import BOOK_ATTRIBUTES, RATING_COLUMNS, RATING_KEY
+from starshelf.schemas import BOOK_ORIGINS, RATING_COLUMNS, RATING_KEY
 
 OFFERS_SCHEMA = "user_id bigint, book_id bigint, rating smallint, load_no bigint"
 
@@ -100,27 +100,37 @@ def in_load_order() -> WindowSpec:
     return Window.partitionBy(*RATING_KEY).orderBy(F.asc_nulls_first("load_no"))
 
 
-def upsert_books(books: DataFrame, deliveries: DataFrame) -> DataFrame:
+def upsert_books(books: DataFrame, deliveries: DataFrame, from_files: bool = False) -> DataFrame:
     """The catalogue after deliveries that each name a book at most once.
 
-    A book keeps the values it first arrived with. Only ``source_book_id`` follows the latest
-    delivery, even when that has a null.
+    A book keeps the values of its earliest delivery. Only ``source_book_id`` follows the latest,
+    even when that has a null. If ``books`` has the columns ``BOOK_ORIGINS``, this holds across runs
+    in any order. Files are numbered anew in each run, so they count as later than all before them.
     """
-    latest_ids = deliveries.groupBy("book_id").agg(
+
+    def lasting(load_no: str) -> Column:
+        return (F.lit(None) if from_files else F.col(load_no)).cast("long")
+
+    undated = {name: F.lit(None).cast("long") for name in BOOK_ORIGINS if name not in books.columns}
+    dated = books.withColumns(undated)
+    spans = deliveries.groupBy("book_id").agg(
         F.max_by("source_book_id", "load_no").alias("latest_id"),
         F.min("load_no").alias("first_load"),
+        F.max("load_no").alias("last_load"),
     )
-    new_books = (
-        deliveries.join(books, "book_id", "left_anti")
-        .join(latest_ids, "book_id")
+    known = dated.select("book_id", "source_book_id", *BOOK_ORIGINS, F.lit(True).alias("is_known"))
+    is_earliest = F.coalesce(lasting("first_load") <= F.col("inserted_by"), F.lit(False))
+    kept = dated.join(spans, "book_id", "left").where(~is_earliest)
+    inserted = (
+        deliveries.drop("source_book_id")
+        .join(spans, "book_id")
         .where(F.col("load_no") == F.col("first_load"))
-        .select(*books.columns, "latest_id", "first_load")
-    )
-    source_id = F.when(F.isnotnull("first_load"), F.col("latest_id")).otherwise(
-        F.col("source_book_id")
-    )
-    return (
-        books.join(latest_ids, "book_id", "left")
-        .unionByName(new_books)
-        .select("book_id", source_id.alias("source_book_id"), *BOOK_ATTRIBUTES)
+        .join(known, "book_id", "left")
+        .where(F.isnull("is_known") | is_earliest)
+        .withColumn("inserted_by", lasting("first_load"))
+        .select(*kept.columns)
     )
+    is_latest = F.coalesce(lasting("last_load") >= F.col("updated_by"), F.isnotnull("last_load"))
+    latest = {"source_book_id": F.col("latest_id"), "updated_by": lasting("last_load")}
+    updated = {name: F.when(is_latest, new).otherwise(F.col(name)) for name, new in latest.items()}
+    return kept.union(inserted).withColumns(updated).select(*books.columns)

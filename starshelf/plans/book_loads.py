@@ -2,6 +2,7 @@
 
 A delivery is merged or refused whole. A new book is inserted with all its columns; a known one
 takes only the delivery's ``source_book_id``. All deliveries of a run share one table rewrite.
+Each book remembers its typed deliveries, so a late or corrected one acts as if it came in order.
 """
 
 import logging
@@ -49,7 +50,8 @@ def load_book_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> LoadRe
         stage_books(warehouse, rows_of(deliveries.rows, verdicts.where(F.isnotnull("staged_rows"))))
         if counters["merged"]:
             accepted = rows_of(warehouse.books_staging.read(), verdicts.where(is_merged()))
-            warehouse.books.replace(upsert_books(warehouse.books.read(), accepted))
+            books = warehouse.dated_books
+            books.replace(upsert_books(books.read(), accepted, deliveries.from_files))
     return LoadReport(TABLE, verdicts, counters, warehouse.books.read().count()).logged()
 
 

@@ -42,6 +42,10 @@ def load_with_references(
     """
     accepted = materialize(judge_books(Deliveries(book_deliveries)).where(is_merged()))
     delivered = rows_of(book_deliveries, accepted).withColumnRenamed("id", "source_book_id")
+    # A late delivery cannot take back a source id that a later one has set.
+    origins = warehouse.dated_books.read().select("book_id", "updated_by").dropna()
+    is_current = F.isnull("updated_by") | (F.col("load_no") >= F.col("updated_by"))
+    delivered = delivered.join(origins, "book_id", "left").where(is_current).drop("updated_by")
     books, facts, held = warehouse.books.read(), warehouse.facts.read(), warehouse.holding.read()
     changes = materialize(reference_changes(books, delivered))
 

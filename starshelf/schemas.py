@@ -39,6 +39,8 @@ _BOOK_ATTRIBUTES = {
 }
 
 BOOK_ATTRIBUTES = list(_BOOK_ATTRIBUTES)
+# The typed deliveries, if any, that set a stored book's attributes and its source id.
+BOOK_ORIGINS = ["inserted_by", "updated_by"]
 RATING_KEY = ["user_id", "book_id"]
 RATING_COLUMNS = [*RATING_KEY, "rating"]
 

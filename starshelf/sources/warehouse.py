@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starshelf.schemas import BOOKS, FACT_RATING, RATING_KEY, RATINGS_STAGING
+from starshelf.schemas import BOOK_ORIGINS, BOOKS, FACT_RATING, RATING_KEY, RATINGS_STAGING
 from starshelf.sources.bucketed import BucketedTable
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.folders import qualified, sql_location
@@ -67,6 +67,14 @@ class Warehouse:
             initial=None if facts is None else facts.to(_with_load_no(FACT_RATING)),
             on_change=partial(self._repoint, "fact_rating"),
         )
+        # Likewise the catalogue's files, with the ``BOOK_ORIGINS`` of each book.
+        self.dated_books = SnapshotTable(
+            spark,
+            self.books.versions.path,
+            _with_load_no(BOOKS, BOOK_ORIGINS),
+            initial=None if books is None else books.to(_with_load_no(BOOKS, BOOK_ORIGINS)),
+            on_change=partial(self._repoint, "books"),
+        )
         self._indexes = {
             key: ClusteredFacts(spark, f"{self.location}/indexes/{key}", key) for key in RATING_KEY
         }
@@ -168,6 +176,6 @@ class Warehouse:
         )
 
 
-def _with_load_no(schema: StructType) -> StructType:
+def _with_load_no(schema: StructType, names: Sequence[str] = ("load_no",)) -> StructType:
     """The files also say which delivery a row came with, so that one merge can apply many."""
-    return StructType([*schema, StructField("load_no", LongType())])
+    return StructType([*schema, *(StructField(name, LongType()) for name in names)])

@@ -31,8 +31,8 @@ class RatingsUpsert(StreamJob):
 class BooksUpsert(StreamJob):
     """Runs the catalogue loader on each batch; a refused delivery does not stop the stream.
 
-    Deliveries must arrive whole and in ascending order: each as one file, or as a folder that is
-    moved into place.
+    Deliveries may arrive in any order, but each must arrive whole: as one file, or as a folder
+    that is moved into place.
     """
 
     def __init__(self, warehouse: Warehouse):

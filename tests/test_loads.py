@@ -7,8 +7,9 @@ from starshelf.operators.constraints import ConstraintViolation, repeated_keys
 from starshelf.operators.upsert import upsert_ratings_in_buckets
 from starshelf.plans import book_loads, rating_loads, runs
 from starshelf.plans.changes import rating_versions, versions_in_force
-from starshelf.plans.deliveries import RunLog
+from starshelf.plans.deliveries import Deliveries, RunLog
 from starshelf.plans.incremental import BookStats
+from starshelf.plans.references import load_with_references
 from starshelf.session import settings
 from starshelf.sources import bucketed
 from starshelf.sources.csv_files import read_csv_head, read_multi_line_csv
@@ -70,6 +71,25 @@ def test_an_export_is_one_delivery_that_one_bad_file_refuses(warehouse, tmp_path
     report = rating_loads.load_rating_export(warehouse, str(export))
     assert rows_of(report.refused, "status") == [("bad_header",)]
     assert rows_of(warehouse.facts.read()) == [(1, 1, 4), (2, 1, 3), (2, 7, 2)]
+    assert warehouse.ratings_staging.read().isEmpty()
+
+
+def test_an_export_is_counted_while_it_is_staged(warehouse, tmp_path, monkeypatch):
+    monkeypatch.delattr("starshelf.plans.deliveries.materialize")
+    export = tmp_path / "export"
+    export.mkdir()
+
+    def verdicts():
+        return rows_of(rating_loads.load_rating_export(warehouse, str(export)).verdicts)
+
+    assert verdicts() == []
+    (export / "a.csv").write_text(f"{HEADER}\n")
+    assert verdicts() == [(1, "merged", 0, 0, 0)]
+    (export / "b.csv").write_text(f"{HEADER}\n3,1,4\n3,1,6\n,1,2\n4,,2\n")
+    assert verdicts() == [(1, "merged", 1, 2, 1)]
+    (export / "c.csv").write_text(f"{HEADER}\n5,1,4\n6,1,four\n")
+    assert verdicts() == [(1, "bad_record", None, None, None)]
+    assert rows_of(warehouse.facts.read()) == [*STORED, (3, 1, 4)]
 
 
 @pytest.mark.parametrize(
@@ -166,6 +186,33 @@ def test_corrected_extended_and_late_deliveries_end_as_in_one_fresh_run(spark, w
     assert catalogue(warehouse) == [(901, None, None), (902, None, None)]
 
 
+def test_late_and_corrected_catalogue_deliveries_end_as_if_in_order(spark, warehouse):
+    def deliver(load_no, source_id, title):
+        row = {"book_id": 901, "id": source_id, "title": title, "load_no": load_no}
+        book_loads.resume_book_deliveries(warehouse, frame(spark, [row], schemas.BOOK_DELIVERIES))
+        return catalogue(warehouse)
+
+    assert deliver(2, 20, "Second") == [(901, 20, "Second")]
+    assert deliver(1, 10, "Frist") == [(901, 20, "Frist")]
+    assert deliver(1, 10, "First") == [(901, 20, "First")]
+    assert deliver(3, 30, "Third") == [(901, 30, "First")]
+    book_loads.load_book_files(warehouse, csv_input(spark, [BOOK_HEADER, book_line(901, id=40)]))
+    assert catalogue(warehouse) == [(901, 40, "First")]
+    assert warehouse.books.read().columns == schemas.BOOKS.names
+
+
+def test_references_follow_the_latest_source_id_when_a_delivery_is_late(spark, warehouse):
+    def delivery(load_no):
+        row = {"book_id": 901, "id": 3 - load_no, "load_no": load_no}
+        return frame(spark, [row], schemas.BOOK_DELIVERIES)
+
+    book_loads.load_book_deliveries(warehouse, Deliveries(delivery(2)))
+    load_with_references(warehouse, ratings(spark, (3, 2, 4, 1)), delivery(1))
+    assert catalogue(warehouse) == [(901, 1, None)]
+    assert rows_of(warehouse.facts.read()) == STORED
+    assert rows_of(warehouse.holding.read()) == [(3, 2, 4)]
+
+
 def test_both_loaders_recover_from_a_stop_between_staging_and_merge(spark, warehouse):
     def stop(*_):
         raise InterruptedError
