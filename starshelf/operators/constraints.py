@@ -25,9 +25,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("dup_cnt")).where(F.col("dup_cnt") > 1)
 
 
-def enforce_fact_constraints(facts: DataFrame) -> None:
-    """Raise if a constraint is broken. Facts that are bucketed by their key need no shuffle."""
-    duplicate_pairs = repeated_keys(facts, RATING_KEY).agg(F.count("*")).scalar()
-    counts = facts.agg(*named(violation_counts() | {"duplicate_pairs": duplicate_pairs})).first()
-    if found := {name: count for name, count in counts.asDict().items() if count}:
+def enforce_fact_constraints(facts: DataFrame) -> int:
+    """Raise if a constraint is broken; otherwise return the number of rows.
+
+    This takes one scan, and facts that are bucketed by their key are not shuffled. A repeated pair
+    breaks the key in any case, so only its highest rating is examined.
+    """
+    pairs = facts.groupBy(*RATING_KEY).agg(F.max("rating").alias("rating"), F.count("*").alias("n"))
+    checks = violation_counts() | {"duplicate_pairs": F.count_if(F.col("n") > 1)}
+    total_rows, *counts = pairs.agg(F.count("*"), *named(checks)).first()
+    if found := {name: count for name, count in zip(checks, counts) if count}:
         raise ConstraintViolation(f"The new fact table was not published because of {found}.")
+    return total_rows

@@ -45,14 +45,15 @@ def stage_with_quarantine(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return warehouse.save_result("ratings_quarantine", dropped)
 
 
-def merge_staged_ratings(warehouse: Warehouse, overwrite: Overwrite) -> None:
-    """Write the facts with the staging table upserted, check the constraints, then publish."""
+def merge_staged_ratings(warehouse: Warehouse, overwrite: Overwrite) -> int:
+    """Upsert the staging table, check the constraints, publish, and return the number of facts."""
     staged, facts = warehouse.ratings_staging.read(), warehouse.dated_facts
     buckets = facts.buckets_for(staged)
     merged = upsert_ratings_in_buckets(facts.read(), staged, buckets, overwrite)
     with facts.proposing(merged, buckets) as candidate:
-        enforce_fact_constraints(candidate)
+        total_rows = enforce_fact_constraints(candidate)
     warehouse.update_indexes()
+    return total_rows
 
 
 def load_rating_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> LoadReport:
@@ -62,8 +63,10 @@ def load_rating_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> Load
     with run_log.recording(judge_ratings(deliveries)) as (verdicts, counters):
         stage_ratings(warehouse, rows_of(deliveries.rows, verdicts.where(is_merged())))
         if counters["staged_rows"]:
-            merge_staged_ratings(warehouse, overwrite)
-    return LoadReport(TABLE, verdicts, counters, warehouse.facts.read().count()).logged()
+            total_rows = merge_staged_ratings(warehouse, overwrite)
+        else:
+            total_rows = warehouse.facts.read().count()
+    return LoadReport(TABLE, verdicts, counters, total_rows).logged()
 
 
 def load_rating_files(warehouse: Warehouse, csv: CsvInput) -> LoadReport:
@@ -83,10 +86,11 @@ def load_rating_export(warehouse: Warehouse, folder: str) -> LoadReport:
     verdict = export.verdicts(export.headers.select("load_no", *named(counts)), cleaning_counters())
     with RunLog(warehouse, TABLE, from_files=True).recording(verdict) as (verdicts, counters):
         if counters["staged_rows"]:
-            merge_staged_ratings(warehouse, Overwrite.ALWAYS)
+            total_rows = merge_staged_ratings(warehouse, Overwrite.ALWAYS)
         else:
             warehouse.ratings_staging.replace(None)
-    return LoadReport(TABLE, verdicts, counters, warehouse.facts.read().count()).logged()
+            total_rows = warehouse.facts.read().count()
+    return LoadReport(TABLE, verdicts, counters, total_rows).logged()
 
 
 def resume_rating_deliveries(warehouse: Warehouse, rows: DataFrame) -> LoadReport:

@@ -72,6 +72,7 @@ def test_an_export_is_one_delivery_that_one_bad_file_refuses(warehouse, tmp_path
     assert rows_of(report.refused, "status") == [("bad_header",)]
     assert rows_of(warehouse.facts.read()) == [(1, 1, 4), (2, 1, 3), (2, 7, 2)]
     assert warehouse.ratings_staging.read().isEmpty()
+    assert report.total_rows == 3
 
 
 def test_an_export_is_counted_while_it_is_staged(warehouse, tmp_path, monkeypatch):
@@ -94,7 +95,13 @@ def test_an_export_is_counted_while_it_is_staged(warehouse, tmp_path, monkeypatc
 
 @pytest.mark.parametrize(
     ("damaged_row", "violation"),
-    [((None, 1, 3), "null_user_id"), ((3, 1, 6), "out_of_range"), ((1, 1, 4), "duplicate_pairs")],
+    [
+        ((None, 1, 3), "null_user_id"),
+        ((3, 1, None), "null_rating"),
+        ((3, 1, 6), "out_of_range"),
+        ((1, 1, 4), "duplicate_pairs"),
+        ((1, 1, None), "duplicate_pairs"),
+    ],
 )
 def test_a_broken_constraint_stops_the_publication(spark, warehouse, damaged_row, violation):
     warehouse.facts.replace(frame(spark, [*STORED, damaged_row], schemas.FACT_RATING))
