@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starshelf.operators.co_ratings import PAIR, co_rated_pairs
+from starshelf.operators.co_ratings import PAIR, co_rated_pairs, with_book_figures
 from starshelf.operators.ranking import top_per_group
 from starshelf.operators.skew import KeySummary, tiled_join
 from starshelf.schemas import RATING_KEY
@@ -25,14 +25,9 @@ def most_similar(facts: DataFrame, k: int = 10, min_common: int = 5) -> DataFram
         F.sum(F.col("rating") * F.col("rating")).cast("double").alias("squares"),
     )
     books = KeySummary(norms, ["book_id"], "readers")
-    others = books.rows.select("book_id", "squares").toDF("other_book_id", "other_squares")
+    pairs = with_book_figures(co_rated_pairs(facts, books, min_common), books)
     cosine = F.col("rating_products") / F.sqrt(F.col("squares") * F.col("other_squares"))
-    scored = (
-        co_rated_pairs(facts, books, min_common)
-        .join(books.rows, "book_id")
-        .join(others, "other_book_id")
-        .withColumn("similarity", F.round(cosine, 6))
-    )
+    scored = pairs.withColumn("similarity", F.round(cosine, 6))
     closest_first = [F.desc("similarity"), F.asc("other_book_id")]
     return top_per_group(scored, ["book_id"], closest_first, k).select(
         *PAIR, "place", "common_readers", "similarity"
@@ -47,22 +42,17 @@ def overlapping_audiences(
     Candidates come from an exact prefix filter, so none is missed. Their overlap is then read from
     sketches, which is exact unless an audience has thousands of users.
     """
-    sketches = materialize(
-        facts.groupBy("book_id")
-        .agg(
-            F.count("*").alias("readers"),
-            F.theta_sketch_agg("user_id", SKETCH_PRECISION).alias("audience"),
-        )
-        .where(F.col("readers") >= min_readers)
+    audiences = facts.groupBy("book_id").agg(
+        F.count("*").alias("readers"),
+        F.theta_sketch_agg("user_id", SKETCH_PRECISION).alias("audience"),
     )
+    sketches = KeySummary(audiences.where(F.col("readers") >= min_readers), ["book_id"], "readers")
     sizes = ["readers", "other_readers"]
     common = F.theta_sketch_estimate(F.theta_intersection("audience", "other_audience"))
     overlap = F.col("common") / (F.col("readers") + F.col("other_readers") - F.col("common"))
     margin = F.when(F.greatest(*sizes) > 2**SKETCH_PRECISION, SAMPLING_MARGIN).otherwise(0.0)
     return (
-        _overlap_candidates(facts, threshold, min_readers)
-        .join(sketches, "book_id")
-        .join(sketches.toDF("other_book_id", "other_readers", "other_audience"), "other_book_id")
+        with_book_figures(_overlap_candidates(facts, threshold, min_readers), sketches)
         .withColumn("common", F.least(common, *sizes))
         .where(overlap >= float(threshold) - margin)
         .select(

@@ -47,6 +47,17 @@ def co_rated_pairs(facts: DataFrame, books: KeySummary, min_common: int) -> Data
     )
 
 
+def with_book_figures(pairs: DataFrame, books: KeySummary) -> DataFrame:
+    """Add the columns of ``books`` for each pair's book, and as ``other_*`` for its other book.
+
+    A bestseller has a large share of all pairs, so both joins are salted.
+    """
+    as_other = {name: f"other_{name}" for name in books.rows.columns}
+    turned = pairs.withColumnRenamed("book_id", "own").withColumnRenamed("other_book_id", "book_id")
+    with_other = books.attach(turned).withColumnsRenamed(as_other)
+    return books.attach(with_other.withColumnRenamed("own", "book_id"))
+
+
 def _count_around_busy_users(ratings: DataFrame, busy: KeySummary, min_common: int) -> DataFrame:
     ratings = materialize(busy.attach(ratings, "left"))
     busy_ratings = ratings.where(F.isnotnull("activity"))
