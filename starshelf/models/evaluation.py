@@ -1,7 +1,7 @@
 """Hold rows out of training, and compare a model with its baseline on them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,6 +53,21 @@ def least_squared_error[Setting](
     return min(settings, key=loss)
 
 
+def tune(choices: Mapping[str, Sequence[float]], merit: Callable[..., float]) -> dict[str, float]:
+    """Choose the settings one after another, each by the highest ``merit`` with the others fixed.
+
+    ``merit`` takes the settings as keywords. Each starts at its first choice, which wins ties.
+    """
+    best = {name: values[0] for name, values in choices.items()}
+    highest = merit(**best)
+    for name, values in choices.items():
+        for value in values[1:]:
+            trial = best | {name: value}
+            if (reached := merit(**trial)) > highest:
+                best, highest = trial, reached
+    return best
+
+
 def against_constant(rows: DataFrame, actual: str, predicted: str, constant: float) -> Evaluation:
     """The root mean squared error of the predictions, and that of always guessing ``constant``."""
     rows = materialize(rows)

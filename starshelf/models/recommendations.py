@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.validity import is_liked
-from starshelf.models.evaluation import Evaluation, hold_out, validation_split
-from starshelf.operators.co_ratings import PAIR, co_rated_pairs
+from starshelf.models.evaluation import Evaluation, hold_out, tune, validation_split
+from starshelf.operators.co_ratings import PAIR, co_rated_pairs, with_book_figures
 from starshelf.operators.ranking import number_rows, top_per_group
 from starshelf.operators.skew import KeySummary
 from starshelf.schemas import RATING_KEY
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
-# Choices for the share of a book's readers from which it nominates another.
-CONFIDENCES = [0.2, 0.1, 0.05]
+# Rarer pairs are not counted, which keeps the four busiest accounts of a book from forming pairs.
 MIN_COMMON_READERS = 5
-# Shares are computed as if each book had this many more readers, of whom this many liked it.
-PRIOR_READERS, PRIOR_FANS = 5, 3
+# The arguments of ``Recommender.recommend`` among which a validation split chooses.
+CHOICES = {
+    "power": [1, 2],
+    "min_confidence": [0.1, 0.2, 0.05],
+    "prior_readers": [1, 10],
+    "min_common": [MIN_COMMON_READERS, 2 * MIN_COMMON_READERS],
+}
 RANKS_PER_ROW = 10_000
 # Every user asks for the first ranks, so those are broadcast. Few users reach the deeper ones.
 BROADCAST_RANKS = 100_000
@@ -46,9 +50,23 @@ class Recommender:
         self._read = users.attach(facts).select(*RATING_KEY)
         self.most_read = materialize(self._most_read(users.rows))
 
-    def recommend(self, min_confidence: float) -> DataFrame:
-        """``user_id``, ``place`` and ``book_id`` of each user's ``k`` best unread books."""
-        companions = self._companions.where(F.col("confidence") >= min_confidence)
+    def recommend(
+        self, power: float, min_confidence: float, prior_readers: float, min_common: int
+    ) -> DataFrame:
+        """``user_id``, ``place`` and ``book_id`` of each user's ``k`` best unread books.
+
+        A book nominates another that at least ``min_common`` of its readers, and the share
+        ``min_confidence`` of them, have read. The weight is that share raised to ``power``, times
+        the share of the other's readers who liked it. A higher power favours one strong tie, such
+        as a series, over many weak ones. Both shares assume ``prior_readers`` more readers, half
+        of them fans.
+        """
+        confidence = F.col("common_readers") / (F.col("readers") + prior_readers)
+        liked = (F.col("other_fans") + prior_readers / 2) / (F.col("other_readers") + prior_readers)
+        weight = F.ceil(confidence**power * liked * _WEIGHT_SCALE) + self._k
+        companions = self._pairs.where(
+            (confidence >= min_confidence) & (F.col("common_readers") >= min_common)
+        ).select(*PAIR, weight.alias("weight"))
         nominated = self._books.join(self._read, companions).select(
             "user_id", F.col("other_book_id").alias("book_id"), "weight"
         )
@@ -57,21 +75,10 @@ class Recommender:
         return self._best_unread(nominated.unionByName(fillers))
 
     @cached_property
-    def _companions(self) -> DataFrame:
-        """How strongly reading one book speaks for reading and liking another."""
-        liked_share = (F.col("fans") + PRIOR_FANS) / (F.col("readers") + PRIOR_READERS)
-        others = self._books.rows.select(
-            F.col("book_id").alias("other_book_id"), liked_share.alias("liked_share")
-        )
-        # Squaring favours one strong tie, such as a series, over many weak ties to a bestseller.
-        also_read = F.col("common_readers") / (F.col("readers") + PRIOR_READERS)
-        weight = F.ceil(also_read**2 * F.col("liked_share") * _WEIGHT_SCALE) + self._k
-        return materialize(
-            co_rated_pairs(self._facts, self._books, MIN_COMMON_READERS)
-            .join(self._books.rows, "book_id")
-            .join(others, "other_book_id")
-            .select(*PAIR, weight.alias("weight"), also_read.alias("confidence"))
-        )
+    def _pairs(self) -> DataFrame:
+        """The counts on which nominations rest, stored once for all settings."""
+        pairs = co_rated_pairs(self._facts, self._books, MIN_COMMON_READERS)
+        return materialize(with_book_figures(pairs.drop("rating_products"), self._books))
 
     def _most_read(self, users: DataFrame) -> DataFrame:
         """Each user's ``k`` most popular unread books. With n read, they are in the top n + k."""
@@ -112,8 +119,8 @@ def evaluate_recommender(facts: DataFrame) -> Evaluation:
         return picks.join(ratings.where(is_liked()), RATING_KEY, "left_semi").count()
 
     trial, recommender = Recommender(fitting), Recommender(training)
-    best = max(CONFIDENCES, key=lambda confidence: hits(trial.recommend(confidence), validating))
-    recommended = materialize(recommender.recommend(best))
+    best = tune(CHOICES, lambda **choice: hits(trial.recommend(**choice), validating))
+    recommended = materialize(recommender.recommend(**best))
     return Evaluation(recommended, "hits", hits(recommended), hits(recommender.most_read))
 
 

@@ -11,8 +11,10 @@ from starshelf import schemas
 from starshelf.functions.shared_sql import best_books
 from starshelf.models import biases, catalog_prior, graph, recommendations, similarity, suspicion
 from starshelf.models.biases_sql import DEBIASED_BOOK_SCORES_SQL
+from starshelf.models.evaluation import tune
 from starshelf.models.graph_sql import BOOK_GRAPH_RANK_SQL
 from starshelf.models.segments import segment_users, user_segments
+from starshelf.models.similarity_sql import SIMILAR_BOOKS_SQL
 from starshelf.operators import skew
 from starshelf.sources.tables import DataFolder
 from tests.awkward_data import at
@@ -37,6 +39,13 @@ def test_iterations_give_the_same_result_with_salted_nodes(spark, monkeypatch, j
     assert_matches_sql(job(spark, sample_data("sf0.001")), sql, sample_data("sf0.001"))
 
 
+def test_similar_books_are_the_same_with_salted_bestsellers(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_FROM_ROWS", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 20)
+    folder = sample_data("sf0.001")
+    assert_matches_sql(similarity.similar_books(spark, folder), SIMILAR_BOOKS_SQL, folder)
+
+
 def test_islands_of_the_data_sets(spark, data_dir):
     facts = sql_rows("FROM fact_rating", data_dir)
     expected = []
@@ -156,6 +165,19 @@ def test_recommendations_beat_a_bestseller_list(sample):
     assert rows_of(unseen.output) == rows_of(evaluation.output)
 
 
+def test_settings_are_tuned_in_turn_and_ties_keep_the_first_choice():
+    tried = []
+
+    def merit(width, depth, idle):
+        tried.append((width, depth, idle))
+        return -abs(width - 2) - abs(depth - 20)
+
+    best = tune({"width": [1, 2, 3], "depth": [10, 20], "idle": [0, 1]}, merit)
+
+    assert best == {"width": 2, "depth": 20, "idle": 0}
+    assert tried == [(1, 10, 0), (2, 10, 0), (3, 10, 0), (2, 20, 0), (2, 20, 1)]
+
+
 def test_segments_are_tight_and_hold_their_nearest_users(spark, sample):
     shares = ", ".join(f"avg((rating = {stars})::INT)" for stars in range(1, 6))
     sql = f"SELECT user_id, count(*) AS n, {shares} FROM fact_rating GROUP BY 1 HAVING n >= 5"
