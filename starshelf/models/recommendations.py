@@ -36,9 +36,14 @@ _WEIGHT_SCALE = 10**9
 
 
 class Recommender:
-    """Ranks unread books for every user who has at least ``min_ratings`` ratings in ``facts``."""
+    """Ranks unread books for every user who has at least ``min_ratings`` ratings in ``facts``.
 
-    def __init__(self, facts: DataFrame, k: int = 10, min_ratings: int = 5):
+    With an ``audience``, only the users in its ``user_id`` are served; all ratings still train.
+    """
+
+    def __init__(
+        self, facts: DataFrame, k: int = 10, min_ratings: int = 5, audience: DataFrame | None = None
+    ):
         self._facts = facts
         self._k = k
         books = facts.groupBy("book_id").agg(
@@ -46,6 +51,8 @@ class Recommender:
         )
         self._books = KeySummary(books, ["book_id"], "readers")
         active = facts.groupBy("user_id").count().where(F.col("count") >= min_ratings)
+        if audience is not None:
+            active = active.join(audience.select("user_id").distinct(), "user_id", "left_semi")
         users = KeySummary(active, ["user_id"], "count")
         self._read = users.attach(facts).select(*RATING_KEY)
         self.most_read = materialize(self._most_read(users.rows))
@@ -118,7 +125,9 @@ def evaluate_recommender(facts: DataFrame) -> Evaluation:
     def hits(picks: DataFrame, ratings: DataFrame = held_out) -> int:
         return picks.join(ratings.where(is_liked()), RATING_KEY, "left_semi").count()
 
-    trial, recommender = Recommender(fitting), Recommender(training)
+    # Only users who liked a validating book can have a hit, so the trials serve no others.
+    trial = Recommender(fitting, audience=validating.where(is_liked()))
+    recommender = Recommender(training)
     best = tune(CHOICES, lambda **choice: hits(trial.recommend(**choice), validating))
     recommended = materialize(recommender.recommend(**best))
     return Evaluation(recommended, "hits", hits(recommended), hits(recommender.most_read))
