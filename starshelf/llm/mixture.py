@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from math import lcm
+from typing import NamedTuple
 
 
 class Mixture:
@@ -57,6 +58,33 @@ class Mixture:
             phase_start = phase_stop
 
 
+class Share(NamedTuple):
+    """One source's part of a queue that any number of sources share in proportion to their sizes.
+
+    The sources are paired by ``rank``, the pairs are paired, and so on. Each group deals its tokens
+    to its two halves by a round-robin with deficits of its own, so a source needs to know only the
+    ``sizes`` of the groups around it, from itself up to the whole queue. It strays from its target
+    by less than one token per level. Arrays of Python integers stand for many sources at once.
+    """
+
+    rank: int
+    sizes: Sequence[int]
+
+    def served(self, dealt):
+        """How many of the queue's first ``dealt`` tokens come from this source."""
+        for level in reversed(range(len(self.sizes) - 1)):
+            half, whole = self.sizes[level : level + 2]
+            dealt = (dealt * half + (self.rank >> level & 1) * (whole - 1)) // whole
+        return dealt
+
+    def place(self, position):
+        """Where in the queue the token at ``position`` of this source lies."""
+        for level in range(len(self.sizes) - 1):
+            half, whole = self.sizes[level : level + 2]
+            position = (position * whole + (~self.rank >> level & 1) * (whole - 1)) // half
+        return position
+
+
 def _longest_phase(weights: dict[int, int], waiting: dict[int, int]) -> int:
     def overdraws(length: int) -> bool:
         return any(tokens > waiting[queue] for queue, tokens in _apportion(weights, length))

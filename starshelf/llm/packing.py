@@ -1,8 +1,9 @@
 """Pack documents into full training sequences that each hold the same mixture of sources.
 
-The documents of a source form a queue of tokens, by ``doc_id``. Deficit round-robin (see
-``mixture``) fills every sequence from all queues. The sequences are divided into *stretches* of
-equal size, each of which is sent the tokens that it will consume and is filled by its own task.
+The documents of a source form a run of tokens, by ``doc_id``. Deficit round-robin (see ``mixture``)
+fills every sequence from all *queues*: one for each source with a weight, and one that further
+round-robins divide among all other sources. The sequences are divided into *stretches* of equal
+size, each of which is sent the tokens that it will consume and is filled by its own task.
 """
 
 from bisect import bisect_right
@@ -16,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starshelf.llm.arrays import binary_array, flat_values, offsets_of
+from starshelf.llm.arrays import binary_array, flat_values, offsets_of, run_starts
 from starshelf.llm.corpus import IDENTITY, identity, read_table, valid_text
-from starshelf.llm.mixture import Mixture
+from starshelf.llm.mixture import Mixture, Share
 from starshelf.llm.tasks import Batches, bounded, map_batches, map_groups, text_bytes
 from starshelf.llm.tokens import (
     BYTE_BPE,
@@ -28,15 +29,17 @@ from starshelf.llm.tokens import (
     share_tokenizer,
     stock_tokenizer,
 )
-from starshelf.operators.skew import broadcast_if_few
-from starshelf.sources.scratch import materialize
+from starshelf.operators.ranking import number_rows
+from starshelf.operators.skew import KeySummary
+from starshelf.sources.scratch import materialize, materialize_measuring
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-OWN_QUEUES = 63
 SEQUENCES_PER_STRETCH = 128
 
 _DOCUMENT = "doc_id long, source string, doc_tokens long"
+# Each token of a rare source may become a slice of its own, so few are cut at a time.
+_TOKENS_PER_CUT = 1 << 18
 
 
 def pack(
@@ -53,14 +56,14 @@ def pack(
     document, its ``length`` and ``ids``, and its ``sequence_id`` and ``offset`` there.
 
     ``weights`` are the target token proportions by source. All other sources, null included, share
-    one queue with ``other_weight``. By default the ``OWN_QUEUES`` sources with the most documents
-    have a queue each and the targets are the corpus's own proportions, the only ones that can hold
+    ``other_weight`` in proportion to their tokens, each with its own deficit, however many they
+    are. So by default the targets are the corpus's own proportions, the only ones that can hold
     to the end. Null text counts as empty and still gets ``end_id``. Texts may have any length.
     Every row is packed, repeated ones too, with null ids last. Other columns are ignored.
     """
     if length < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
         raise ValueError("The length and all weights must be positive.")
-    sources = list(weights) if weights else _largest_sources(docs)
+    sources = list(weights or {})
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     id_type = narrow_id_type(definition.value, end_id)
     queued, sizes = _queues(docs, sources, partial(_encode, definition, id_type, end_id))
@@ -70,7 +73,8 @@ def pack(
     slices = map_batches(
         queued,
         partial(_send_to_stretches, mixture, stretch, id_type),
-        f"{_DOCUMENT}, queue long, stretch long, position long, start long, ids binary",
+        f"{_DOCUMENT}, queue long, rank long, sizes array<long>, "
+        "stretch long, position long, start long, ids binary",
     )
     return map_groups(
         slices,
@@ -113,20 +117,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_pieces(pack(docs, stock_tokenizer(BYTE_BPE)))
 
 
-def _largest_sources(docs: DataFrame) -> list[str]:
-    counts = docs.select(F.col("source").cast("string")).dropna().groupBy("source").count()
-    return [row.source for row in counts.orderBy(F.desc("count"), "source").take(OWN_QUEUES)]
-
-
 def _queues(docs: DataFrame, sources: list[str], encode) -> tuple[DataFrame, list[int]]:
-    """The encoded documents with their ``position`` in their ``queue``, and the queues' sizes."""
-    source = F.col("source").cast("string")
-    queue = F.array_position(F.lit(sources).cast("array<string>"), source)
+    """The encoded documents with their source's share and ``position`` in it; the queues' sizes."""
     texts = docs.select(
         *identity(),
         F.col("doc_id").cast("long"),
-        source,
-        F.coalesce(queue, F.lit(0)).alias("queue"),
+        F.col("source").cast("string"),
         valid_text().alias("text"),
     )
     ordered = texts.repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY)
@@ -134,33 +130,56 @@ def _queues(docs: DataFrame, sources: list[str], encode) -> tuple[DataFrame, lis
         map_batches(
             ordered.withColumn("range", F.spark_partition_id()),
             encode,
-            f"{_DOCUMENT}, queue long, range int, position long, ids binary",
+            f"{_DOCUMENT}, range int, position long, ids binary",
         )
     )
-    totals = encoded.groupBy("queue", "range").agg(F.sum("doc_tokens").alias("tokens"))
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("range"))
+    # Unlike the source itself, its key is never null.
+    keyed = encoded.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
+    totals = keyed.groupBy("key", F.coalesce(place, F.lit(0)).alias("queue"), "range").agg(
+        F.sum("doc_tokens").alias("tokens"), F.count("*").alias("rows")
+    )
+    so_far = F.sum("tokens").over(Window.partitionBy("key").orderBy("range"))
     totals = materialize(totals.withColumn("before", so_far - F.col("tokens")))
     sizes = dict(totals.groupBy("queue").agg(F.sum("tokens")).collect())
 
-    queued = encoded.join(broadcast_if_few(totals), ["queue", "range"])
+    queued = KeySummary(totals.join(_shares(totals), "key"), ["key", "range"], "rows").attach(keyed)
     queued = queued.withColumn("position", F.col("position") + F.col("before"))
     return queued, [sizes.get(queue, 0) for queue in range(len(sources) + 1)]
 
 
+def _shares(totals: DataFrame) -> DataFrame:
+    """Per source ``key``, the ``rank`` and ``sizes`` of its ``Share`` in its queue."""
+    sources, count = materialize_measuring(
+        totals.groupBy("key", "queue").agg(F.sum("tokens").alias("tokens")), F.count("*")
+    )
+    levels = list(range(((count or 1) - 1).bit_length() + 1))
+    members = (
+        number_rows(sources, ["queue", F.desc("tokens"), "key"], "rank")
+        .withColumn("rank", F.col("rank") - 1)
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumn("group", F.expr("shiftright(rank, level)"))
+    )
+    group = ["queue", "level", "group"]
+    groups = members.groupBy(*group).agg(F.sum("tokens").alias("size"), F.count("*").alias("rows"))
+    sizes = F.sort_array(F.collect_list(F.struct("level", "size")))["size"]
+    sized = KeySummary(groups, group, "rows").attach(members)
+    return sized.groupBy("key", "rank").agg(sizes.alias("sizes"))
+
+
 def _encode(definition: Broadcast, id_type: np.dtype, end_id: int, batches: Batches) -> Batches:
-    filled: Counter[int] = Counter()
+    filled: Counter[str | None] = Counter()
     for batch in bounded(batches, text_bytes):
         ids, bounds = byte_encoder(definition.value, id_type).encode(batch["text"], end_id)
         sizes, positions = np.diff(bounds), []
-        for queue, size in zip(batch["queue"].to_pylist(), sizes.tolist()):
-            positions.append(filled[queue])
-            filled[queue] += size
+        for source, size in zip(batch["source"].cast(pa.binary()).to_pylist(), sizes.tolist()):
+            positions.append(filled[source])
+            filled[source] += size
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "source": batch["source"],
                 "doc_tokens": sizes,
-                "queue": batch["queue"],
                 "range": batch["range"],
                 "position": positions,
                 "ids": binary_array(ids, bounds),
@@ -169,26 +188,28 @@ def _encode(definition: Broadcast, id_type: np.dtype, end_id: int, batches: Batc
 
 
 def _send_to_stretches(mixture: Mixture, size: int, id_type: np.dtype, batches: Batches) -> Batches:
-    """Cut documents where their queue passes from one stretch to the next."""
+    """Cut documents where their source passes from one stretch to the next."""
     stretches = range(mixture.total // size + 1)
     served_before = lru_cache(maxsize=1 << 14)(lambda stretch: mixture.served(stretch * size))
 
-    def slices(queue: int, position: int, tokens: int):
-        at = position
+    def slices(queue: int, rank: int, sizes: list[int], position: int, tokens: int):
+        share, at = Share(rank, sizes), position
         while at < position + tokens:
-            stretch = bisect_right(stretches, at, key=lambda s: served_before(s)[queue]) - 1
+            place = share.place(at)
+            stretch = bisect_right(stretches, place, key=lambda s: served_before(s)[queue]) - 1
             yield stretch, at, at - position
-            at = served_before(stretch + 1)[queue]
+            at = share.served(served_before(stretch + 1)[queue])
 
-    for batch in bounded(batches, lambda batch: batch["doc_tokens"]):
-        documents = zip(*(batch[name].to_pylist() for name in ("queue", "position", "doc_tokens")))
+    needed = ("queue", "rank", "sizes", "position", "doc_tokens")
+    copied = ("doc_id", "source", "doc_tokens", "queue", "rank", "sizes")
+    for batch in bounded(batches, lambda batch: batch["doc_tokens"], _TOKENS_PER_CUT):
+        documents = zip(*(batch[name].to_pylist() for name in needed))
         cuts = [(row, *cut) for row, document in enumerate(documents) for cut in slices(*document)]
         row, stretch, position, start = np.array(cuts).T
         ids, bounds = flat_values(batch["ids"], id_type)
         yield pa.record_batch(
             {
-                **{name: batch[name].take(row) for name in ("doc_id", "source", "doc_tokens")},
-                "queue": batch["queue"].take(row),
+                **{name: batch[name].take(row) for name in copied},
                 "stretch": stretch,
                 "position": position,
                 "start": start,
@@ -201,24 +222,57 @@ def _fill_stretch(
     mixture: Mixture, size: int, length: int, id_type: np.dtype, slices: pa.RecordBatch
 ) -> pa.RecordBatch:
     first = slices["stretch"][0].as_py() * size
+    slices = slices.sort_by([("rank", "ascending"), ("position", "ascending")])
+    ids, slice_bounds = flat_values(slices["ids"], id_type)
     queue, tokens = np.array(list(mixture.turns(first, first + size, length))).T
     by_queue = np.argsort(queue, kind="stable")
-    target, turn_bounds = first + offsets_of(tokens)[by_queue], offsets_of(tokens[by_queue])
+    before, after = (np.array(mixture.served(dealt)) for dealt in (first, first + size))
+    origins = offsets_of(after - before)[:-1] - before
+    row, skipped, turn = _cut_at_turns(
+        slices, np.diff(slice_bounds), offsets_of(tokens[by_queue]), origins
+    )
 
-    # With the queues laid end to end, a piece is the overlap of a turn and a document's slice.
-    slices = slices.sort_by([("queue", "ascending"), ("position", "ascending")])
-    ids, slice_bounds = flat_values(slices["ids"], id_type)
-    bounds = np.union1d(turn_bounds, slice_bounds)
-    at = bounds[:-1]
-    turn, row = (np.searchsorted(edges, at, "right") - 1 for edges in (turn_bounds, slice_bounds))
-    sequence_id, offset = np.divmod(target[turn] + at - turn_bounds[turn], length)
+    bounds = np.append(slice_bounds[row] + skipped, len(ids))
+    in_output, target = np.argsort(by_queue[turn], kind="stable"), np.empty_like(row)
+    target[in_output] = first + offsets_of(np.diff(bounds)[in_output])[:-1]
+    sequence_id, offset = np.divmod(target, length)
     return pa.record_batch(
         {
             **{name: slices[name].take(row) for name in ("doc_id", "source", "doc_tokens")},
-            "start": slices["start"].to_numpy()[row] + at - slice_bounds[row],
+            "start": slices["start"].to_numpy()[row] + skipped,
             "length": np.diff(bounds),
             "sequence_id": sequence_id,
             "offset": offset,
             "ids": binary_array(ids.astype(ID_TYPE), bounds),
         }
     )
+
+
+def _cut_at_turns(
+    slices: pa.RecordBatch, tokens: np.ndarray, turn_bounds: np.ndarray, origins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each overlap of a slice and a turn: the slice's row, its tokens before, and the turn.
+
+    ``turn_bounds`` has the queues laid end to end. Adding a queue's origin leads to a place there.
+    """
+    position, origin = slices["position"].to_numpy(), origins[slices["queue"].to_numpy()]
+    # The product of two token counts may need more than 64 bits.
+    ranks = slices["rank"].to_numpy().astype(object)
+    sizes = slices["sizes"].flatten().to_numpy().reshape(len(ranks), -1).T.astype(object)
+
+    def turn_of(row: np.ndarray, skipped: np.ndarray | int) -> np.ndarray:
+        place = Share(ranks[row], sizes[:, row]).place(position[row] + skipped).astype(np.int64)
+        return np.searchsorted(turn_bounds, origin[row] + place, "right") - 1
+
+    # A slice is tried at each turn that it spans or at each of its tokens, whichever are fewer.
+    every = np.arange(len(ranks))
+    first_turn = turn_of(every, 0)
+    tries = np.minimum(turn_of(every, tokens - 1) - first_turn + 1, tokens)
+    row = np.repeat(every, tries)
+    step = np.arange(len(row)) - offsets_of(tries)[row]
+    dealt = turn_bounds[first_turn[row] + step] - origin[row]
+    served = Share(ranks[row], sizes[:, row]).served(dealt).astype(np.int64)
+    skipped = np.where((tries == tokens)[row], step, np.maximum(served - position[row], 0))
+    turn = turn_of(row, skipped)
+    is_new = run_starts(row, turn)
+    return row[is_new], skipped[is_new], turn[is_new]

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starshelf.llm.mixture import Mixture
+from starshelf.llm.mixture import Mixture, Share
 from starshelf.llm.packing import assemble_sequences, pack, packed_sequences
 from starshelf.llm.tokens import BYTE_BPE, ID_TYPE, stock_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -73,6 +73,41 @@ def test_every_id_lies_in_one_piece_and_windows_follow_the_weights(spark, ids_of
     assert b"".join(ids for _, ids in sequences) == stream.ljust(160 * len(sequences), b"\0")
 
 
+@given(sizes=st.lists(st.integers(1, 10**13), min_size=1, max_size=16), data=st.data())
+def test_each_token_of_a_shared_queue_belongs_to_one_source(sizes, data):
+    def around(rank: int) -> list[int]:
+        return [sum(sizes[rank >> level << level :][: 1 << level]) for level in range(5)]
+
+    shares = [Share(rank, around(rank)) for rank in range(len(sizes))]
+    dealt = data.draw(st.integers(0, sum(sizes) - 1))
+    assert sum(share.served(dealt) for share in shares) == dealt
+    (owner,) = (share for share in shares if share.served(dealt + 1) != share.served(dealt))
+    assert owner.place(owner.served(dealt)) == dealt
+
+
+@pytest.mark.parametrize("length, weights", [(2048, None), (50, None), (50, {"long": 1})])
+def test_each_of_hundreds_of_sources_keeps_its_share(spark, ids_of, length, weights):
+    rows = [(n, prose(n, 5 + n % 20), "en", f"site {n // 2}") for n in range(600)]
+    rows += [(600, prose(600, 4_000), "en", "long"), (601, prose(601, 50), "en", None)]
+    pieces = pack(documents(spark, rows), stock_tokenizer(BYTE_BPE), length, weights=weights)
+    pieces = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+
+    expected, restored = defaultdict(list), defaultdict(list)
+    for _, text, _, source in rows:
+        expected[source] += ids_of(text)
+    for piece in pieces:
+        restored[piece.source] += np.frombuffer(piece.ids, ID_TYPE).tolist()
+    assert restored == expected
+
+    sharing = [source for source in expected if source not in (weights or {})]
+    mixtures = tokens_by_source(pieces, length)
+    served = np.array([[mixture[source] for source in sharing] for mixture in mixtures])
+    excess = served - np.outer(served.sum(1), served.sum(0)) / served.sum()
+    assert np.abs(excess[:, [source != "long" for source in sharing]]).max() < 3
+    levels = len(expected).bit_length()
+    assert np.abs(excess).max() < levels and np.abs(excess.cumsum(0)).max() < levels
+
+
 def test_repeated_rows_and_null_ids_are_packed_in_order(spark):
     rows = [(None, "c"), (2, "b"), (2, "b"), (1, None)]
     pieces = pack(documents(spark, rows), stock_tokenizer(BYTE_BPE))
