@@ -10,6 +10,10 @@ with one page, so the markup's own labels are checked on what is left.
 A large host is split into cohorts of bounded size, each of which reports its frequent substrings.
 That bounds every substring's count from both sides. The few whose bounds enclose a threshold are
 counted again in all cohorts, so the template is the same however the host is split.
+
+One section or language of a large host may have furniture that most of its pages lack. So outside
+declared articles, long substrings of what is left are also removed from a fixed number of pages
+on. A host may have any number of those, so they are counted and joined as rows.
 """
 
 from math import ceil
@@ -20,12 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from starshelf.llm.arrays import hash_strings, hash_windows, offsets_of, rank_windows, run_starts
 from starshelf.llm.corpus import read_table, text_or_empty, valid_text
 from starshelf.llm.html_blocks import ARTICLE, UNDECLARED, Block, Page
 from starshelf.llm.tasks import Batches, bounded, map_batches, map_groups, text_bytes
-from starshelf.operators.skew import KeySummary
+from starshelf.operators.skew import HOT_FROM_ROWS, KeySummary
 from starshelf.sources.scratch import materialize, passing_storage
 
 REPEAT_TOKENS = 5
@@ -35,6 +40,8 @@ COHORT_BYTES = 1 << 20
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 2
 # Articles quote each other, so text inside a declared article needs more evidence.
 NOTICE_SHARE, NOTICE_PAGES = 0.8, 8
+# Outside articles, so many words in a row on so many pages are furniture, however large the host.
+SECTION_WORDS, SECTION_PAGES = 8, 100
 # A cohort reports what is on this share of its pages. Up to TEMPLATE_SHARE, only the cost changes.
 REPORTED_SHARE = TEMPLATE_SHARE / 2
 
@@ -51,8 +58,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
     pages = pages.select("page_id", "url", valid_text("html").alias("text"), host.alias("host"))
-    schema = StructType(pages.schema[:3]).toNullable()
-    extracted = map_batches(_templates(pages).attach(pages, "left"), _extract, schema)
+    added = StructType.fromDDL("host string, page long, is_article boolean, blocks array<string>")
+    schema = StructType([*pages.schema[:2], *added]).toNullable()
+    left = map_batches(_templates(pages).attach(pages, "left"), _extract, schema)
+    left = materialize(left.withColumn("row", F.monotonically_increasing_id()))
+    text = F.array_join("blocks", " ").alias("text")
+    extracted = _without_section_furniture(left).select("page_id", "url", text)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -187,14 +198,71 @@ def _extract(batches: Batches) -> Batches:
     for batch in bounded(batches, text_bytes):
         pages = [Page(html) for html in batch["text"].to_pylist()]
         tokens, offsets = _tokens([page.stream for page in pages])
-        fingerprints, texts = _fingerprints(tokens), []
+        fingerprints, texts, is_article = _fingerprints(tokens), [], []
         for page, start, end, template, notices in zip(
             pages, offsets, offsets[1:], batch["template"], batch["notices"]
         ):
             own = fingerprints[start : max(start, end - REPEAT_TOKENS + 1)]
             blocks = _main_blocks(page.blocks, _coverage(own, template), _coverage(own, notices))
-            texts.append(" ".join(block.text for block in blocks))
-        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            texts.append([block.text for block in blocks])
+            is_article.append(any(block.scope.declared == ARTICLE for block in blocks))
+        hashes = np.array([xxh3_64_intdigest(page.stream.encode()) for page in pages], np.uint64)
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("page_id", "url", "host")},
+                "page": hashes.view(np.int64),
+                "is_article": is_article,
+                "blocks": pa.array(texts, pa.list_(pa.string())),
+            }
+        )
+
+
+def _without_section_furniture(pages: DataFrame) -> DataFrame:
+    """Drop the ``blocks`` that lie mostly in long substrings which many pages of a host repeat."""
+    is_open = ~F.col("is_article") & (F.col("host") != "")
+    substrings = _long_substrings(pages.where(is_open))
+    counts = substrings.groupBy("fingerprint").agg(
+        F.count_distinct("page").alias("pages"), F.count("*").alias("rows")
+    )
+    is_common = F.col("pages") >= SECTION_PAGES
+    # What the many copies of one page repeat is not common, but needs salt in the join.
+    counts = counts.where(is_common | (F.col("rows") > HOT_FROM_ROWS))
+    frequent = KeySummary(counts, ["fingerprint"], "rows")
+    if frequent.is_empty:
+        return pages
+
+    places = F.collect_list(F.sequence("start", F.col("start") + SECTION_WORDS - 1))
+    furniture = (
+        frequent.attach(substrings)
+        .where(is_common)
+        .groupBy("row", "block", "words")
+        .agg(F.size(F.array_distinct(F.flatten(places))).alias("covered"))
+        .where("2 * covered > words")
+        .groupBy("row")
+        .agg(F.collect_list("block").alias("dropped"), F.sum("words").alias("lost"))
+    )
+    unique = F.filter("blocks", lambda _, at: ~F.array_contains("dropped", at))
+    # An article that many pages carry looks like their furniture.
+    whole = F.size(F.split(F.array_join("blocks", " "), " "))
+    is_copy = (2 * F.col("lost") > whole) & (F.size("dropped") > 2)
+    stays = F.isnull("dropped") | is_copy | (F.size("dropped") == F.size("blocks"))
+    judged = pages.where(is_open).join(furniture, "row", "left")
+    judged = judged.withColumn("blocks", F.when(stays, F.col("blocks")).otherwise(unique))
+    return pages.where(~is_open).unionByName(judged.drop("dropped", "lost"))
+
+
+def _long_substrings(pages: DataFrame) -> DataFrame:
+    """A ``fingerprint`` of the host and of every ``SECTION_WORDS`` words in a row of a block."""
+    split = F.transform("blocks", lambda block: F.split(block, " "))
+    blocks = pages.select("row", "host", "page", F.posexplode(split).alias("block", "text"))
+    blocks = blocks.withColumn("words", F.size("text")).where(F.col("words") >= SECTION_WORDS)
+    hashes = F.transform(
+        F.sequence(F.lit(1), F.col("words") - SECTION_WORDS + 1),
+        lambda at: F.xxhash64("host", F.slice("text", at, SECTION_WORDS)),
+    )
+    return blocks.select(
+        "row", "page", "block", "words", F.posexplode(hashes).alias("start", "fingerprint")
+    )
 
 
 def _coverage(fingerprints: np.ndarray, common: pa.ListScalar) -> np.ndarray:

@@ -90,6 +90,27 @@ def test_the_template_begins_at_exactly_half_however_a_host_is_split(
     assert extracted(spark, rows) == expected
 
 
+def test_the_footer_of_one_section_of_a_large_host_is_removed(spark):
+    least, rows, expected = html_extraction.SECTION_PAGES, [], []
+
+    def add(lines: list[str], kept: list[str], opening: str = "", host: str = "a.example") -> None:
+        expected.append((len(rows), " ".join(kept)))
+        rows.append((len(rows), f"//{host}", f"{opening}<p>{'<p>'.join(lines)}"))
+
+    footer, rare = prose(1_000, 12), prose(1_001, 12)
+    for n in range(least):
+        add([*paragraphs(n), f"Page {n}. {footer}"], paragraphs(n))
+        # The last of these pages is a copy of the first, so they are one too few.
+        story = [*paragraphs(least + n % (least - 1)), rare]
+        add(story, story)
+        reprint = [f"No{n}", *paragraphs(2_000)]
+        add(reprint, reprint)
+    story = [*paragraphs(3_000), footer]
+    add(story, story, opening="<article>")
+    add(story, story, host="b.example")
+    assert extracted(spark, rows) == expected
+
+
 def test_articles_lose_a_notice_on_every_page_but_keep_what_some_quote(spark):
     notice, quote = "Sign up today and never miss another story", prose(99, 30)
     stories = [paragraphs(n) + [quote] * (n % 2) for n in range(12)]
