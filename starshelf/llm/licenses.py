@@ -7,6 +7,7 @@ model is a set of literals in the plan, so the scan is Spark SQL without a join
 """
 
 import json
+import re
 from collections import Counter
 from dataclasses import dataclass, replace
 
@@ -37,6 +38,9 @@ _UNKNOWN_OFFSETS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
 # The n-grams that the model knows, commonest first because Spark searches a map in order.
 _TEXTS = [*(template.text for template in TEMPLATES), *LOOKALIKES]
 _VOCABULARY = [gram for gram, _ in Counter(g for t in _TEXTS for g in grams_of(t)).most_common()]
+_KNOWN_WORDS = [gram for gram in _VOCABULARY if " " not in gram]
+# No template reaches further than this many words to either side of a break.
+_REACH = max(len(re.findall("[a-z0-9]+", template.text.lower())) for template in TEMPLATES)
 
 
 @dataclass(frozen=True)
@@ -97,15 +101,19 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, paragraph_break: str = "
     whether that ``confirmed`` it. ``families`` lists the most restrictive first, and ``license``
     is that one or ``unknown``. Null text counts as empty, and texts may have any length. Null ids
     and repeated rows keep their row. Other columns are ignored.
+
+    A statement may be wrapped over any number of breaks, though not over a paragraph without words.
+    If confirmed, it is one finding from the ``paragraph`` where it begins to its ``last``.
     """
 
-    def finding(paragraph: Column, number: Column) -> Column:
+    def finding(passage: Column) -> Column:
         def judge(grams: Column, logits: Column) -> Column:
             family = F.get(F.lit(FAMILIES), F.array_position(logits, F.array_max(logits)) - 1)
             found = let(
                 let(family, lambda name: _similarity(grams, name)),
                 lambda similarity: F.struct(
-                    number.alias("paragraph"),
+                    passage["first"].alias("paragraph"),
+                    passage["last"].alias("last"),
                     family.alias("family"),
                     F.round(F.array_max(_softmax(logits)), 3).alias("probability"),
                     F.round(similarity, 3).alias("similarity"),
@@ -115,12 +123,13 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, paragraph_break: str = "
             return F.when(F.array_max(logits) > logits[0], found)
 
         return let(
-            _known_grams(_words(paragraph)),
+            _known_grams(passage["words"]),
             lambda grams: let(model.logits(grams), lambda logits: judge(grams, logits)),
         )
 
-    paragraphs = F.split(text_or_empty(), paragraph_break)
-    findings = F.filter(F.transform(paragraphs, finding), lambda found: found.isNotNull())
+    passages = let(F.transform(F.split(text_or_empty(), paragraph_break), _words), _passages)
+    predicted = F.filter(F.transform(passages, finding), lambda found: found.isNotNull())
+    findings = let(predicted, _once_each)
     # Rows that come from a generator are not computed again for a caller's filter.
     scanned = docs.select("doc_id", F.explode(F.array(findings)).alias("findings"))
     confirmed = F.filter("findings", lambda found: found["confirmed"])["family"]
@@ -157,9 +166,58 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}0-9]+"), 0)
 
 
+def _passages(lines: Column) -> Column:
+    """The ``words`` of each line, and of each run of lines that a statement could span."""
+
+    def passage(first: Column, last: Column, words: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), words.alias("words"))
+
+    def wrapped(tail: Column, at: Column) -> Column:
+        def extend(runs: Column, line: Column) -> Column:
+            longest = F.element_at(runs, -1)
+            room = F.size(tail) + _REACH - F.size(longest["words"])
+            words = F.concat(longest["words"], F.slice(line, 1, room))
+            longer = F.concat(runs, F.array(passage(at, longest["last"] + 1, words)))
+            return F.when(room > 0, longer).otherwise(runs)
+
+        ahead = F.slice(lines, at + 2, _REACH)
+        blank = F.array_position(F.concat(F.transform(ahead, F.size), F.array(F.lit(0))), 0)
+        start = F.array(passage(at, at, tail))
+        start = start.cast("array<struct<first: int, last: int, words: array<string>>>")
+        runs = F.aggregate(F.slice(ahead, 1, (blank - 1).cast("int")), start, extend)
+        may_begin = F.exists(tail, lambda word: word.isin(_KNOWN_WORDS))
+        return F.when(may_begin, F.slice(runs, 2, _REACH)).otherwise(F.array())
+
+    def starting(line: Column, at: Column) -> Column:
+        tail = F.slice(line, F.greatest(F.size(line) - _REACH + 1, F.lit(1)), _REACH)
+        return F.concat(F.array(passage(at, at, line)), let(tail, lambda tail: wrapped(tail, at)))
+
+    return F.flatten(F.transform(lines, starting))
+
+
+def _once_each(predicted: Column) -> Column:
+    """The findings of single lines, and confirmed runs that contain no other of their family."""
+
+    def by_end(found: Column) -> Column:
+        return F.struct(found["family"], found["last"], -found["paragraph"], found.alias("found"))
+
+    def add(kept: Column, found: Column) -> Column:
+        prior = F.get(kept, F.size(kept) - 1)
+        is_seen = (prior["family"] == found["family"]) & (prior["paragraph"] >= found["paragraph"])
+        return F.when(is_seen, kept).otherwise(F.concat(kept, F.array(found)))
+
+    def is_wrapped(found: Column) -> Column:
+        return found["last"] > found["paragraph"]
+
+    confirmed = F.filter(predicted, lambda found: found["confirmed"])
+    ordered = F.sort_array(F.transform(confirmed, by_end))["found"]
+    shortest = F.aggregate(ordered, F.slice(predicted, 1, 0), add)
+    single = F.filter(predicted, lambda found: ~is_wrapped(found))
+    return F.sort_array(F.concat(single, F.filter(shortest, is_wrapped)))
+
+
 def _known_grams(words: Column) -> Column:
     """The distinct n-grams of the vocabulary. A known pair always starts with a known word."""
-    known_words = [gram for gram in _VOCABULARY if " " not in gram]
     known_pairs = [gram for gram in _VOCABULARY if " " in gram]
 
     def grams(words: Column, places: Column) -> Column:
@@ -171,7 +229,7 @@ def _known_grams(words: Column) -> Column:
 
     def of_words(words: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(words))
-        known = F.filter(places, lambda at: F.get(words, at).isin(known_words))
+        known = F.filter(places, lambda at: F.get(words, at).isin(_KNOWN_WORDS))
         return let(known, lambda places: grams(words, places))
 
     return let(words, of_words)

@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from starshelf.llm.licenses import LicenseModel, document_licenses, scan_licenses
@@ -53,6 +55,27 @@ def test_all_paragraphs_count_and_the_most_restrictive_family_decides(spark, mod
     assert all(found.confirmed and found.probability > 0.5 for found in row.findings)
 
 
+def test_wrapping_at_any_width_changes_no_verdict(spark, model):
+    texts = [
+        textwrap.fill(text, width, break_long_words=False)
+        for width in (1, 20, 45)
+        for text in HELD_OUT
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), model)
+    assert rows_of(scanned, "doc_id", "license") == list(enumerate([*HELD_OUT.values()] * 3))
+
+
+def test_each_statement_of_a_wrapped_header_is_found_once(spark, model):
+    # A made-up header. A blank line keeps its last words from being a statement.
+    header = (
+        "# All rights reserved.\r\n# This file is licensed under the\r\n# MIT License.\r\n"
+        "# We know all rights\r\n\r\n# Reserved words follow."
+    )
+    (row,) = scan_licenses(documents(spark, [(1, header)]), model).collect()
+    found = [(f.family, f.paragraph, f.last) for f in row.findings if f.confirmed]
+    assert found == [("proprietary", 0, 0), ("mit", 1, 2)]
+
+
 def test_odd_rows_are_unknown(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "word")]
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows)), model)
