@@ -26,13 +26,14 @@ FALSE_ALARMS = 1e-6
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Each feature with its least standard deviation. Square roots steady the variance of shares.
+# Each feature with the range of its least standard deviation. Square roots steady the variance of
+# shares. Most texts repeat nothing, so a stratum's upper tail says how much repetition is usual.
 _FEATURES = {
-    "ln(word_chars / n_words)": 0.05,
-    "sqrt(n_symbols / word_chars)": 0.03,
-    "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "ln(word_chars / n_words)": (0.05, 0.05),
+    "sqrt(n_symbols / word_chars)": (0.03, 0.03),
+    "sqrt(n_capitals / word_chars)": (0.06, 0.06),
+    "sqrt(n_dup_lines / n_lines)": (0.1, 0.15),
+    "sqrt(n_repeat_words / n_words)": (0.1, 0.15),
 }
 # Java's \S is any character but a space and \x09 to \x0D.
 _WORD = r"\S+"
@@ -73,7 +74,7 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_stratum: int) -> DataFra
         passed = measured.where("NOT base_failed").withColumn("features", features)
         passed = materialize(_strata(passed, min_stratum).attach(passed))
         members = passed.select("features", F.explode("fitted_in").alias("stratum"))
-        judged = RobustModel(members, list(_FEATURES.values())).with_distance(passed)
+        judged = RobustModel(members, *zip(*_FEATURES.values())).with_distance(passed)
 
         limit = chi_square_quantile(1 - false_alarms, len(_FEATURES))
         kept = F.coalesce(F.col("distance") <= limit, F.lit(False)).alias("kept")

@@ -7,7 +7,7 @@ is refitted to all rows that it finds ordinary. Each step is one aggregation ove
 a task sends on about a hundred rows per stratum and start.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import exp, lgamma, log
 
 from pyspark.sql import DataFrame, Window
@@ -29,24 +29,27 @@ BROADCAST_STRATA = 10_000
 # Distances are ranked in bins, this many to a doubling; the bin at the edge counts in part.
 _BINS_PER_DOUBLING = 8
 _NORMAL_QUARTILE_RANGE = 1.349
+_NORMAL_99TH_PERCENTILE = 2.326
 
 
 class RobustModel:
     """The centre and scatter of each ``stratum`` of ``rows`` in the array column ``features``.
 
     ``floors`` gives each feature a least standard deviation. It keeps the scatter invertible where
-    most rows agree in a feature or are copies of each other.
+    most rows agree in a feature or are copies of each other. Up to ``ceilings``, each stratum
+    raises it to the deviation of a normal distribution with the same median and 99th percentile.
     """
 
-    def __init__(self, rows: DataFrame, floors: Sequence[float]):
-        self._floors = floors
+    def __init__(self, rows: DataFrame, floors: Sequence[float], ceilings: Sequence[float] = ()):
+        self._floors = [f"f_{i}" for i in range(len(floors))]
         self._axes = range(len(floors))
         self._cells = [(i, j) for i in self._axes for j in range(i + 1)]
         rows = rows.select("stratum", "features")
-        self._strata = KeySummary(self._quartiles(rows), ["stratum"], "size")
+        bounds = zip(floors, ceilings or floors)
+        self._strata = KeySummary(self._quantiles(rows, bounds), ["stratum"], "size")
         self._has_few_strata = self._strata.rows.count() <= BROADCAST_STRATA
 
-        # A model is a row per stratum and start, with centre m_i and Cholesky factor l_i_j.
+        # A model is a row per stratum and start, with floor f_i, centre m_i, Cholesky factor l_i_j.
         model = self._from_quartiles().unionByName(self._from_few_rows(rows).drop("gain"))
         for _ in range(TRIAL_STEPS):
             model = self._concentrate(rows, materialize(model))
@@ -77,14 +80,16 @@ class RobustModel:
             joined = self._strata.join(rows, model)
         return joined.selectExpr("*", *whitened, f"{distance} AS distance")
 
-    def _quartiles(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("stratum").agg(
-            F.count("*").alias("size"),
-            *(
-                F.expr(f"percentile_approx(features[{i}], array(0.25, 0.5, 0.75), 1000) AS q_{i}")
-                for i in self._axes
-            ),
-        )
+    def _quantiles(self, rows: DataFrame, bounds: Iterable[tuple[float, float]]) -> DataFrame:
+        shares = "array(0.25, 0.5, 0.75, 0.99)"
+        quantiles = [f"percentile_approx(features[{i}], {shares}, 1000) q_{i}" for i in self._axes]
+        floors = [
+            f"least(greatest((q_{i}[3] - q_{i}[1]) / {_NORMAL_99TH_PERCENTILE}, {low}D), {high}D)"
+            f" AS f_{i}"
+            for i, (low, high) in enumerate(bounds)
+        ]
+        strata = rows.groupBy("stratum").agg(F.count("*").alias("size"), *map(F.expr, quantiles))
+        return strata.selectExpr("*", *floors)
 
     def _from_quartiles(self) -> DataFrame:
         spread = [
@@ -96,6 +101,7 @@ class RobustModel:
             "0 AS start",
             "size",
             "double('inf') AS log_det",
+            *self._floors,
             *(f"q_{i}[1] AS m_{i}" for i in self._axes),
             *(f"{spread[i] if i == j else '0D'} AS l_{i}_{j}" for i, j in self._cells),
         )
@@ -108,13 +114,14 @@ class RobustModel:
         drawn = starts.groupBy("stratum", "start", urn).agg(
             F.array(*(F.min_by(F.col("features")[i], lot) for i in self._axes)).alias("features")
         )
-        sized = drawn.join(self._strata.rows.select("stratum", "size"), "stratum")
+        sized = drawn.join(self._strata.rows.select("stratum", "size", *self._floors), "stratum")
         return self._estimate(self._sums(sized.withColumn("log_det", F.lit(0.0))), SUPPORT)
 
     def _sums(self, measured: DataFrame, *keys: str) -> DataFrame:
         return measured.groupBy("stratum", "start", "size", "log_det", *keys).agg(
             F.count("*").alias("n"),
             F.lit(1.0).alias("part"),
+            *(F.max(floor).alias(floor) for floor in self._floors),
             *(F.expr(f"sum(features[{i}]) AS s_{i}") for i in self._axes),
             *(F.expr(f"sum(features[{i}] * features[{j}]) AS s_{i}_{j}") for i, j in self._cells),
         )
@@ -138,9 +145,10 @@ class RobustModel:
         def factor(i: int, j: int) -> str:
             covariance = f"{consistency}D * (e_{i}_{j} - m_{i} * m_{j})"
             rest = covariance + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
-            return f"sqrt({rest} + {self._floors[i] ** 2}D)" if i == j else f"({rest}) / l_{j}_{j}"
+            return f"sqrt({rest} + f_{i} * f_{i})" if i == j else f"({rest}) / l_{j}_{j}"
 
         moments = sums.groupBy("stratum", "start", "size", F.col("log_det").alias("before")).agg(
+            *(F.max(floor).alias(floor) for floor in self._floors),
             *(F.expr(f"{mean(str(i))} AS m_{i}") for i in self._axes),
             *(F.expr(f"{mean(f'{i}_{j}')} AS e_{i}_{j}") for i, j in self._cells),
         )
@@ -148,6 +156,7 @@ class RobustModel:
             "stratum",
             "start",
             "size",
+            *self._floors,
             *(f"m_{i}" for i in self._axes),
             *(f"{factor(i, j)} AS l_{i}_{j}" for i, j in self._cells),
             f"2 * ln({' * '.join(f'l_{i}_{i}' for i in self._axes)}) AS log_det",

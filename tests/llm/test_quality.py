@@ -64,6 +64,22 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     assert rows_of(kept, "doc_id") == [row[:1] for row in good]
 
 
+def test_how_much_repetition_is_too_much_depends_on_the_source(spark):
+    # Made-up junk: 44% of the words stand in a passage that occurs twice, or half the lines recur.
+    def echoing(seed: int) -> str:
+        return f"{prose(seed, 33)} {prose(seed + 1_000, 84)} {prose(seed, 33)}"
+
+    def refrain(seed: int) -> str:
+        return prose(seed, 150, line=10).replace("\n", "\nkelo\n") + "\nkelo\nkelo"
+
+    good = [(n, prose(n, 150), "en", "web") for n in range(300)]
+    good += [(n, prose(n, 150), "en", "songs") for n in range(300, 380)]
+    good += [(n, (echoing, refrain)[n % 2](n), "en", "songs") for n in range(380, 400)]
+    junk = [(400, echoing(400), "en", "web"), (401, refrain(401), "en", "web")]
+    verdicts = judge_quality(documents(spark, good + junk)).where("NOT kept")
+    assert rows_of(verdicts, "doc_id", "base_failed") == [(400, False), (401, False)]
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
