@@ -2,19 +2,29 @@
 
 Each book nominates all books that enough of its readers have read too, so no user is scored
 against the whole catalogue. Popular books fill the places that remain.
+
+A user's books and their ties to other books are gathered in one row, the user's shelf, and ranked
+there, so nominations are not shuffled one by one. Users whose shelf would be too long get the same
+ranking from a row per nomination, which spreads them over many tasks.
 """
 
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property, partial
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.functions.columns import or_zero
+from starshelf.functions.lists import keyed, totals_by_key
 from starshelf.functions.validity import is_liked
 from starshelf.models.evaluation import Evaluation, hold_out, tune, validation_split
 from starshelf.operators.co_ratings import PAIR, co_rated_pairs, with_book_figures
 from starshelf.operators.ranking import number_rows, top_per_group
-from starshelf.operators.skew import KeySummary
+from starshelf.operators.skew import KeySummary, broadcast_if_few
 from starshelf.schemas import RATING_KEY
+from starshelf.sizing import sized_for
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
@@ -30,22 +40,44 @@ CHOICES = {
 RANKS_PER_ROW = 10_000
 # Every user asks for the first ranks, so those are broadcast. Few users reach the deeper ones.
 BROADCAST_RANKS = 100_000
+# Users with more books, or with a book that has more ties, are ranked without a shelf.
+BOOKS_PER_SHELF = 1_000
+TIES_PER_BOOK = 500
 
 # Weights are whole numbers, so that their sums do not depend on the order of addition.
 _WEIGHT_SCALE = 10**9
 
+# Gives the weight of a tie between two books, or null if it nominates nothing.
+Weighing = Callable[[Column], Column]
+
+
+@dataclass(frozen=True)
+class _Unshelved:
+    """Users without a shelf, with a row per book that they have ``read`` or that can fill up."""
+
+    ids: DataFrame
+    read: DataFrame
+    most_read: DataFrame
+
 
 class Recommender:
     """Ranks unread books for every user who has at least ``min_ratings`` ratings in ``facts``.
 
     With an ``audience``, only the users in its ``user_id`` are served; all ratings still train.
+    ``pairs`` are the ``co_rated_pairs`` of ``facts``, if they have been counted already.
     """
 
     def __init__(
-        self, facts: DataFrame, k: int = 10, min_ratings: int = 5, audience: DataFrame | None = None
+        self,
+        facts: DataFrame,
+        k: int = 10,
+        min_ratings: int = 5,
+        audience: DataFrame | None = None,
+        pairs: DataFrame | None = None,
     ):
         self._facts = facts
         self._k = k
+        self._counted_pairs = pairs
         books = facts.groupBy("book_id").agg(
             F.count("*").alias("readers"), F.count_if(is_liked()).alias("fans")
         )
@@ -53,9 +85,17 @@ class Recommender:
         active = facts.groupBy("user_id").count().where(F.col("count") >= min_ratings)
         if audience is not None:
             active = active.join(audience.select("user_id").distinct(), "user_id", "left_semi")
-        users = KeySummary(active, ["user_id"], "count")
-        self._read = users.attach(facts).select(*RATING_KEY)
-        self.most_read = materialize(self._most_read(users.rows))
+        self._users = KeySummary(active, ["user_id"], "count")
+        is_busy = F.col("count") > BOOKS_PER_SHELF
+        self._busy = self._users.rows.where(is_busy)
+        read = self._users.join(facts, self._users.rows.where(~is_busy)).groupBy("user_id")
+        self._lists = materialize(read.agg(F.collect_list("book_id").alias("read")))
+
+    @cached_property
+    def most_read(self) -> DataFrame:
+        """``user_id``, ``place`` and ``book_id`` of each user's ``k`` most popular unread books."""
+        picks, others = _places(self._lists, self._fillers), self._unshelved(self._busy)
+        return picks if others is None else picks.unionByName(others.most_read)
 
     def recommend(
         self, power: float, min_confidence: float, prior_readers: float, min_common: int
@@ -68,28 +108,123 @@ class Recommender:
         as a series, over many weak ones. Both shares assume ``prior_readers`` more readers, half
         of them fans.
         """
-        confidence = F.col("common_readers") / (F.col("readers") + prior_readers)
-        liked = (F.col("other_fans") + prior_readers / 2) / (F.col("other_readers") + prior_readers)
-        weight = F.ceil(confidence**power * liked * _WEIGHT_SCALE) + self._k
-        companions = self._pairs.where(
-            (confidence >= min_confidence) & (F.col("common_readers") >= min_common)
-        ).select(*PAIR, weight.alias("weight"))
-        nominated = self._books.join(self._read, companions).select(
-            "user_id", F.col("other_book_id").alias("book_id"), "weight"
-        )
-        # Any nomination outweighs the whole list of popular books.
-        fillers = self.most_read.select(*RATING_KEY, (self._k - F.col("place")).alias("weight"))
-        return self._best_unread(nominated.unionByName(fillers))
+        tie = F.struct(*self._pairs.columns)
+        weight = self._weight(tie, power, min_confidence, prior_readers, min_common)
+        ties = self._pairs.select(*PAIR, weight.alias("weight")).dropna(subset="weight")
+        shelves, others = self._shelve(ties)
+        weigh = itemgetter("weight")
+        picks = _places(shelves, self._best_on_shelf(weigh))
+        return picks if others is None else picks.unionByName(self._best_for(others, ties, weigh))
+
+    def hit_counter(self, liked: DataFrame, least_confidence: float) -> Callable[..., int]:
+        """A function of the settings of ``recommend`` that counts its picks among ``liked``.
+
+        Shelves are stored once for all calls, whose ``min_confidence`` must be at least
+        ``least_confidence``.
+        """
+        ties = self._pairs.where(F.col("common_readers") / F.col("readers") >= least_confidence)
+        shelves, others = self._shelve(ties)
+        of_shelves = liked if others is None else liked.join(others.ids, "user_id", "left_anti")
+        wanted = of_shelves.groupBy("user_id").agg(F.collect_list("book_id").alias("liked"))
+        shelves = materialize(shelves.join(wanted, "user_id"))
+
+        def hits(**settings: float) -> int:
+            if settings["min_confidence"] < least_confidence:
+                raise ValueError(f"The shelves hold no ties weaker than {least_confidence}.")
+            weigh = partial(self._weight, **settings)
+            each = F.size(F.array_intersect(self._best_on_shelf(weigh), "liked"))
+            (found,) = shelves.select(each.alias("hits")).agg(or_zero(F.sum("hits"))).first()
+            if others is not None:
+                found += _hits(self._best_for(others, ties, weigh), liked)
+            return found
+
+        return hits
 
     @cached_property
     def _pairs(self) -> DataFrame:
         """The counts on which nominations rest, stored once for all settings."""
-        pairs = co_rated_pairs(self._facts, self._books, MIN_COMMON_READERS)
-        return materialize(with_book_figures(pairs.drop("rating_products"), self._books))
+        pairs = self._counted_pairs
+        if pairs is None:
+            pairs = co_rated_pairs(self._facts, self._books, MIN_COMMON_READERS)
+        return materialize(with_book_figures(pairs.select(*PAIR, "common_readers"), self._books))
+
+    @cached_property
+    def _fillers(self) -> Column:
+        """The ``k`` most popular books that are not in the list ``read``."""
+        top = self._books.rows.orderBy(*_most_read_first()).take(BOOKS_PER_SHELF + self._k)
+        popular = F.lit([book.book_id for book in top]).cast("array<bigint>")
+        unread = F.array_except(F.slice(popular, 1, F.size("read") + self._k), "read")
+        return F.slice(unread, 1, self._k)
+
+    def _weight(
+        self,
+        tie: Column,
+        power: float,
+        min_confidence: float,
+        prior_readers: float,
+        min_common: int,
+    ) -> Column:
+        confidence = tie["common_readers"] / (tie["readers"] + prior_readers)
+        liked = (tie["other_fans"] + prior_readers / 2) / (tie["other_readers"] + prior_readers)
+        nominates = (confidence >= min_confidence) & (tie["common_readers"] >= min_common)
+        return F.when(nominates, F.ceil(confidence**power * liked * _WEIGHT_SCALE) + self._k)
+
+    def _shelve(self, ties: DataFrame) -> tuple[DataFrame, _Unshelved | None]:
+        """The shelves, with ``read``, ``ties`` and ``fillers``, and any users who have none."""
+        read, others = self._lists.select("user_id", F.explode("read").alias("book_id")), self._busy
+        crowded = materialize(ties.groupBy("book_id").count().where(F.col("count") > TIES_PER_BOOK))
+        if not crowded.isEmpty():
+            readers = self._books.join(read, crowded, "left_semi").select("user_id").distinct()
+            others = materialize(others.union(self._users.rows.join(readers, "user_id")))
+            read = read.join(others, "user_id", "left_anti")
+            ties = self._books.join(ties, crowded, "left_anti")
+        # A list per column is shuffled in far fewer bytes than a list of structs.
+        names = ties.drop("book_id").columns
+        per_book = (
+            ties.groupBy("book_id")
+            .agg(F.collect_list(F.struct(*names)).alias("ties"))
+            .select("book_id", *(F.col("ties")[name].alias(name) for name in names))
+        )
+        shelves = (
+            self._books.join(read, per_book, "left")
+            .repartition("user_id")
+            .groupBy("user_id")
+            .agg(
+                F.collect_list("book_id").alias("read"),
+                F.flatten(F.collect_list(F.arrays_zip(*names))).alias("ties"),
+            )
+        )
+        return shelves.withColumn("fillers", self._fillers), self._unshelved(others)
+
+    def _best_on_shelf(self, weigh: Weighing) -> Column:
+        weighed = F.transform("ties", lambda tie: keyed(tie["other_book_id"], weigh(tie)))
+        nominated = F.filter(weighed, lambda entry: entry["value"].isNotNull())
+        fillers = F.transform("fillers", lambda book, index: keyed(book, self._k - 1 - index))
+        order = F.transform(
+            totals_by_key(F.concat(nominated, fillers)),
+            lambda book: F.struct((-book["total"]).alias("behind"), book["key"].alias("book_id")),
+        )
+        return F.slice(F.array_except(F.sort_array(order)["book_id"], "read"), 1, self._k)
+
+    def _best_for(self, users: _Unshelved, ties: DataFrame, weigh: Weighing) -> DataFrame:
+        companions = ties.select(*PAIR, weigh(F.struct(*ties.columns)).alias("weight"))
+        nominated = self._books.join(users.read, companions.dropna(subset="weight")).select(
+            "user_id", F.col("other_book_id").alias("book_id"), "weight"
+        )
+        # Any nomination outweighs the whole list of popular books.
+        fillers = users.most_read.select(*RATING_KEY, (self._k - F.col("place")).alias("weight"))
+        return self._best_unread(nominated.unionByName(fillers), users.read)
 
-    def _most_read(self, users: DataFrame) -> DataFrame:
+    def _unshelved(self, users: DataFrame) -> _Unshelved | None:
+        if users.isEmpty():
+            return None
+        ids = broadcast_if_few(users.select("user_id"))
+        read = materialize(self._facts.join(ids, "user_id", "left_semi").select(*RATING_KEY))
+        return _Unshelved(ids, read, materialize(self._most_read(users, read)))
+
+    def _most_read(self, users: DataFrame, read: DataFrame) -> DataFrame:
         """Each user's ``k`` most popular unread books. With n read, they are in the top n + k."""
-        ranked = number_rows(self._books.rows, [F.desc("readers"), F.asc("book_id")], "rank")
+        ranked = number_rows(self._books.rows, _most_read_first(), "rank")
         depth = F.col("count") + self._k
         first = F.explode(F.sequence(F.lit(1).cast("long"), depth, F.lit(RANKS_PER_ROW)))
         last = F.least(F.col("first") + RANKS_PER_ROW - 1, depth)
@@ -102,12 +237,13 @@ class Recommender:
         is_early = F.col("rank") <= BROADCAST_RANKS
         early = wanted.join(F.broadcast(ranked.where(is_early)), "rank")
         candidates = early.unionByName(wanted.join(ranked.where(~is_early), "rank"))
-        return self._best_unread(candidates.select(*RATING_KEY, (-F.col("rank")).alias("weight")))
+        weight = (-F.col("rank")).alias("weight")
+        return self._best_unread(candidates.select(*RATING_KEY, weight), read)
 
-    def _best_unread(self, candidates: DataFrame) -> DataFrame:
+    def _best_unread(self, candidates: DataFrame, read: DataFrame) -> DataFrame:
         # Read books join the candidates without a weight, which saves a shuffle for an anti join.
         unread = (
-            candidates.unionByName(self._read, allowMissingColumns=True)
+            candidates.unionByName(read, allowMissingColumns=True)
             .groupBy(*RATING_KEY)
             .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("is_read"))
             .where(~F.col("is_read"))
@@ -121,18 +257,44 @@ def evaluate_recommender(facts: DataFrame) -> Evaluation:
     """Recommend from four fifths of the ratings, and count the liked books found in the rest."""
     training, held_out = hold_out(facts, *RATING_KEY)
     fitting, validating = validation_split(training, *RATING_KEY)
-
-    def hits(picks: DataFrame, ratings: DataFrame = held_out) -> int:
-        return picks.join(ratings.where(is_liked()), RATING_KEY, "left_semi").count()
-
-    # Only users who liked a validating book can have a hit, so the trials serve no others.
-    trial = Recommender(fitting, audience=validating.where(is_liked()))
-    recommender = Recommender(training)
-    best = tune(CHOICES, lambda **choice: hits(trial.recommend(**choice), validating))
-    recommended = materialize(recommender.recommend(**best))
-    return Evaluation(recommended, "hits", hits(recommended), hits(recommender.most_read))
+    to_find, to_validate = held_out.where(is_liked()), validating.where(is_liked())
+    with sized_for(facts.sparkSession, facts.count()):
+        fitted_pairs, pairs = _pairs_of_split(fitting, validating)
+        # Only users who liked a validating book can have a hit, so the trials serve no others.
+        trial = Recommender(fitting, audience=to_validate, pairs=fitted_pairs)
+        recommender = Recommender(training, pairs=pairs)
+        best = tune(CHOICES, trial.hit_counter(to_validate, min(CHOICES["min_confidence"])))
+        recommended = materialize(recommender.recommend(**best))
+        hits = [_hits(picks, to_find) for picks in (recommended, recommender.most_read)]
+    return Evaluation(recommended, "hits", *hits)
 
 
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread books for every active user; the hits are logged beside a bestseller list's."""
     return evaluate_recommender(DataFolder(spark, data_dir).facts).reported()
+
+
+def _pairs_of_split(fitting: DataFrame, validating: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The co-rated pairs of ``fitting`` alone and of both parts together, from one count."""
+    # With these ratings, a pair's sum of products is its number of common readers in ``fitting``.
+    marked = fitting.withColumn("rating", F.lit(1).cast("byte")).unionByName(
+        validating.withColumn("rating", F.lit(0).cast("byte"))
+    )
+    readers = marked.groupBy("book_id").agg(F.count("*").alias("readers"))
+    books = KeySummary(readers, ["book_id"], "readers")
+    pairs = materialize(co_rated_pairs(marked, books, MIN_COMMON_READERS))
+    fitted = pairs.select(*PAIR, F.col("rating_products").alias("common_readers"))
+    return fitted.where(F.col("common_readers") >= MIN_COMMON_READERS), pairs
+
+
+def _most_read_first() -> list[Column]:
+    return [F.desc("readers"), F.asc("book_id")]
+
+
+def _places(users: DataFrame, picks: Column) -> DataFrame:
+    placed = users.select("user_id", F.posexplode(picks).alias("index", "book_id"))
+    return placed.select("user_id", (F.col("index") + 1).alias("place"), "book_id")
+
+
+def _hits(picks: DataFrame, liked: DataFrame) -> int:
+    return picks.join(liked, RATING_KEY, "left_semi").count()

@@ -6,6 +6,8 @@ dominate it:
 * Books with too few readers are dropped first.
 * A pair is counted by the less-read of its books. That book is sent its readers' lists of
   more-read books, so pairs are never shuffled, and the most popular book is sent nothing.
+* Most pairs belong to little-read books and occur once. Such a book counts them within one row and
+  drops the rare ones there, so they never fill a hash table.
 * A pair that needs ``m`` common readers still has one when each book sets ``m - 1`` readers aside.
   Each book sets aside its busiest accounts, whose ratings are then only looked up for pairs that
   other readers have proposed. An account that rated everything thus proposes no pair at all.
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.columns import or_zero, sums
+from starshelf.functions.lists import keyed, totals_by_key
 from starshelf.operators.ranking import top_per_group
 from starshelf.operators.skew import KeySummary
 from starshelf.schemas import RATING_COLUMNS, RATING_KEY
@@ -24,6 +27,8 @@ from starshelf.sources.scratch import materialize
 BOOKS_PER_LIST = 1_000
 # Books with more readers than this are too popular to count their pairs in one task.
 READERS_PER_TASK = 20_000
+# Books with at most this many readers count their pairs in one row.
+READERS_PER_ROW = 1_000
 
 PAIR = ["book_id", "other_book_id"]
 
@@ -36,10 +41,11 @@ def co_rated_pairs(facts: DataFrame, books: KeySummary, min_common: int) -> Data
     """
     eligible = books.rows.where(F.col("readers") >= min_common).select("book_id", "readers")
     ratings = books.join(facts.select(*RATING_COLUMNS), eligible)
-    activity = ratings.groupBy("user_id").agg(F.count("*").alias("activity"))
+    activity = facts.groupBy("user_id").agg(F.count("*").alias("activity"))
     busy = KeySummary(activity.where(F.col("activity") > BOOKS_PER_LIST), ["user_id"], "activity")
     if busy.is_empty:
-        pairs = _count_pairs(ratings.withColumns({"chunks": F.lit(1), "set_aside": F.lit(0)}))
+        whole_lists = ratings.withColumns({"chunks": F.lit(1), "set_aside": F.lit(0)})
+        pairs = _count_pairs(whole_lists, min_common)
     else:
         pairs = _count_around_busy_users(ratings, busy, min_common)
     return pairs.where(F.col("common_readers") >= min_common).select(
@@ -79,9 +85,7 @@ def _count_around_busy_users(ratings: DataFrame, busy: KeySummary, min_common: i
             or_zero(F.array_size("aside")).alias("set_aside"),
         )
     )
-    # A pair cannot gain more readers than either of its books has set aside.
-    within_reach = F.col("common_readers") + F.col("set_aside") >= min_common
-    proposed = materialize(_count_pairs(proposing).where(within_reach))
+    proposed = materialize(_count_pairs(proposing, min_common))
     other_aside = aside.rows.select("book_id", "aside").toDF("other_book_id", "other_aside")
     other_ratings = busy_ratings.select(
         "user_id", F.col("book_id").alias("other_book_id"), F.col("rating").alias("other_rating")
@@ -106,21 +110,28 @@ def _count_around_busy_users(ratings: DataFrame, busy: KeySummary, min_common: i
     )
 
 
-def _count_pairs(ratings: DataFrame) -> DataFrame:
+def _count_pairs(ratings: DataFrame, min_common: int) -> DataFrame:
+    # A pair cannot gain more readers than either of its books has set aside.
+    needed = min_common - F.col("set_aside")
     # A popular book's partners are all popular too. Those few pairs are pre-aggregated in place.
     is_popular = F.col("readers") > READERS_PER_TASK
-    ordinary = _partner_lists(ratings).where(~is_popular).repartition("book_id")
-    return _tally(ordinary).unionByName(_tally(_partner_lists(ratings.where(is_popular))))
+    is_rare = F.col("readers") <= min(READERS_PER_ROW, READERS_PER_TASK)
+    rare = _partner_lists(ratings).where(is_rare).repartition("book_id")
+    ordinary = _partner_lists(ratings.where(~is_rare)).where(~is_popular).repartition("book_id")
+    tallied = _tally(ordinary).unionByName(_tally(_partner_lists(ratings.where(is_popular))))
+    within_reach = tallied.where(F.col("common_readers") >= needed)
+    return within_reach.unionByName(_tally_in_rows(rare, needed))
 
 
 def _partner_lists(ratings: DataFrame) -> DataFrame:
     """For each rating, the same user's more-read books, in lists of bounded length."""
     entry = F.struct("readers", "book_id", "rating", "set_aside")
-    chunk = F.pmod(F.xxhash64("book_id"), F.col("chunks")).alias("chunk")
+    chunk = F.pmod(F.xxhash64("book_id"), F.col("chunks"))
 
     def lists_of(rows: DataFrame) -> DataFrame:
         entries = F.sort_array(F.collect_list(entry)).alias("entries")
-        return rows.groupBy("user_id", "chunks", chunk).agg(entries)
+        dealt = rows.withColumn("chunk", chunk).repartition("user_id", "chunk")
+        return dealt.groupBy("user_id", "chunks", "chunk").agg(entries)
 
     later = F.slice("entries", F.col("index") + 2, F.size("entries"))
     within = (
@@ -160,6 +171,18 @@ def _tally(partner_lists: DataFrame) -> DataFrame:
     )
 
 
+def _tally_in_rows(partner_lists: DataFrame, needed: Column) -> DataFrame:
+    products = F.zip_with(
+        "partner_ids", "partner_ratings", lambda book, stars: keyed(book, F.col("rating") * stars)
+    )
+    return (
+        partner_lists.groupBy("book_id", "set_aside")
+        .agg(F.flatten(F.collect_list(products)).alias("products"))
+        .select("book_id", "set_aside", F.inline(totals_by_key(F.col("products"), needed)))
+        .toDF("book_id", "set_aside", "other_book_id", "common_readers", "rating_products")
+    )
+
+
 def _both_directions() -> Column:
     swapped = F.struct(F.col(PAIR[1]).alias(PAIR[0]), F.col(PAIR[0]).alias(PAIR[1]))
     return F.array(F.struct(*PAIR), swapped)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from math import ceil
 
 import numpy as np
 import pytest
@@ -18,7 +19,15 @@ from starshelf.models.similarity_sql import SIMILAR_BOOKS_SQL
 from starshelf.operators import skew
 from starshelf.sources.tables import DataFolder
 from tests.awkward_data import at
-from tests.support import assert_matches_sql, frame, linked_sets, rows_of, sample_data, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    linked_sets,
+    plan_of,
+    rows_of,
+    sample_data,
+    sql_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -165,6 +174,50 @@ def test_recommendations_beat_a_bestseller_list(sample):
     assert rows_of(unseen.output) == rows_of(evaluation.output)
 
 
+def picks_by_brute_force(rows, k, min_confidence):
+    read, readers = defaultdict(set), defaultdict(set)
+    for user, book, _ in rows:
+        read[user].add(book)
+        readers[book].add(user)
+    fans = Counter(book for _, book, stars in rows if stars >= 4)
+    popular = sorted(readers, key=lambda book: (-len(readers[book]), book))
+    for user in sorted(user for user in read if len(read[user]) >= 5):
+        unread = [book for book in popular if book not in read[user]]
+        weights = Counter({book: k - place for place, book in enumerate(unread[:k], 1)})
+        for book, other in [(book, other) for book in read[user] for other in unread]:
+            common = len(readers[book] & readers[other])
+            confidence = common / (len(readers[book]) + 1)
+            if common >= 5 and confidence >= min_confidence:
+                liked = (fans[other] + 0.5) / (len(readers[other]) + 1)
+                weights[other] += ceil(confidence * liked * 10**9) + k
+        best = sorted(weights, key=lambda book: (-weights[book], book))[:k]
+        yield from [(user, place, book) for place, book in enumerate(best, 1)]
+
+
+@pytest.mark.parametrize("all_shelved", [True, False])
+def test_picks_and_hits_are_exact_with_and_without_shelves(spark, monkeypatch, all_shelved):
+    if not all_shelved:
+        monkeypatch.setattr(recommendations, "BOOKS_PER_SHELF", 9)
+        monkeypatch.setattr(recommendations, "TIES_PER_BOOK", 12)
+    rng = random.Random(0)
+    rows = [
+        (user, book, rng.randint(1, 5))
+        for user in range(60)
+        for book in rng.sample(range(30), rng.randint(3, 11))
+    ]
+    liked = {(user, book) for user in range(60) for book in range(0, 30, 2)}
+    expected = list(picks_by_brute_force(rows, 10, 0.3))
+    choice = {"power": 1, "min_confidence": 0.3, "prior_readers": 1, "min_common": 5}
+
+    recommender = recommendations.Recommender(frame(spark, rows, schemas.FACT_RATING))
+    picks = recommender.recommend(**choice)
+    hits = recommender.hit_counter(frame(spark, liked, "user_id long, book_id long"), 0.1)
+
+    assert rows_of(picks) == expected
+    assert hits(**choice) == len({(user, book) for user, _, book in expected} & liked)
+    assert ("Window" not in plan_of(picks)) == all_shelved
+
+
 def test_settings_are_tuned_in_turn_and_ties_keep_the_first_choice():
     tried = []
 

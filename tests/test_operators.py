@@ -96,6 +96,11 @@ def test_co_rated_pairs_are_exact(spark, monkeypatch, busy_users, books_per_list
     assert rows_of(pairs) == sorted(expected)
 
 
+def test_co_rated_pairs_are_exact_when_only_some_are_counted_in_rows(spark, monkeypatch):
+    monkeypatch.setattr(co_ratings, "READERS_PER_ROW", 10)
+    test_co_rated_pairs_are_exact(spark, monkeypatch, busy_users=1, books_per_list=12)
+
+
 def test_an_account_that_rated_everything_does_not_multiply_the_work(spark):
     books = 100_000
     user = F.when(F.col("id") < books, -1).otherwise(F.col("id")).alias("user_id")
