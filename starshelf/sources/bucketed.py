@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starshelf.session import settings
+from starshelf.sizing import in_tasks, tasks_for
 from starshelf.sources.folders import matching, sql_location, touch
 from starshelf.sources.versions import SnapshotTable, Versions
 
@@ -17,15 +17,16 @@ _MARKER = "_BUCKETS_"
 
 
 def bucket_count(*scanned: DataFrame) -> int:
-    """About one bucket per input split of the largest table."""
-    wanted = max(MIN_BUCKETS, *(rows.rdd.getNumPartitions() for rows in scanned))
+    """Enough buckets for a task to hold one of all tables together, and one per input split."""
+    by_rows = tasks_for(sum(rows.count() for rows in scanned))
+    wanted = max(MIN_BUCKETS, by_rows, *(rows.rdd.getNumPartitions() for rows in scanned))
     most = scanned[0].sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets")
     return min(wanted, int(most))
 
 
 def shuffling_into(spark: SparkSession, buckets: int) -> AbstractContextManager[None]:
     """Within this block, an aggregation on a table's key is partitioned like its buckets."""
-    return settings(spark, {"spark.sql.shuffle.partitions": buckets})
+    return in_tasks(spark, buckets)
 
 
 def write_buckets(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starshelf import sizing
 from starshelf.sources.folders import OwnFolder, matching, touch
 
 _MARKER = "_PUBLISHED"
@@ -74,7 +75,9 @@ class Versions:
 
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to a folder, matching columns by name. Absent columns become null."""
-        rows.to(self.schema).write.mode("append").partitionBy(*partition_by).parquet(folder)
+        # Readers cannot split a row group, and one can take many millions of narrow rows.
+        writer = rows.to(self.schema).write.option("maxRecordsPerFile", sizing.ROWS_PER_TASK)
+        writer.mode("append").partitionBy(*partition_by).parquet(folder)
 
     def add(self, number: int, rows: DataFrame) -> bool:
         """Publish ``rows`` under ``number``. Returns false if that version exists already."""
