@@ -47,3 +47,12 @@ def test_a_bulk_export_is_merged_in_buckets_sized_by_rows(warehouse, tmp_path):
     (tmp_path / "export.csv").write_text("\n".join(["user_id,book_id,rating", *lines]))
     rating_loads.load_rating_export(warehouse, str(tmp_path / "export.csv"))
     assert_merged_in_small_buckets(warehouse)
+
+
+def test_a_resumed_load_adds_buckets_when_the_rows_outgrow_them(spark, tmp_path):
+    early = [(*FACTS[0], -1)]
+    for rows in early, early + [(*row, 0) for row in FACTS] + DELIVERED:
+        warehouse = Warehouse(spark, str(tmp_path))
+        deliveries = frame(spark, rows, schemas.RATING_DELIVERIES)
+        rating_loads.resume_rating_deliveries(warehouse, deliveries)
+    assert_merged_in_small_buckets(warehouse)
