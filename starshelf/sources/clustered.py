@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.schemas import FACT_RATING, RATING_KEY
-from starshelf.sources.bucketed import BucketedTable, bucket_count, write_buckets
+from starshelf.sources.bucketed import BucketedTable, bucket_count, shuffling_into, write_buckets
 
 
 class ClusteredFacts:
-    """Ratings in hash buckets of ``key``, about one per input split, in files sorted by ``key``.
+    """Ratings in hash buckets of ``key``, more as they grow, in files sorted by ``key``.
 
     A lookup opens one bucket, and grouping or joining on the key needs no shuffle. Files are cut
     by ranges of both ids, so a very frequent id is written by several tasks.
@@ -34,7 +34,8 @@ class ClusteredFacts:
         laid_out = facts.to(FACT_RATING).repartitionByRange(bucket, *order)
         previous = self.version()
         with self._table.versions.publishing(version) as folder:
-            write_buckets(laid_out, folder, [self._key], buckets, sort=True)
+            with shuffling_into(facts.sparkSession, buckets):
+                write_buckets(laid_out, folder, [self._key], buckets, sort=True)
         self._table.versions.retire_before(previous)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starshelf import schemas, sizing
 from starshelf.plans import rating_loads
+from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -56,3 +57,11 @@ def test_a_resumed_load_adds_buckets_when_the_rows_outgrow_them(spark, tmp_path)
         deliveries = frame(spark, rows, schemas.RATING_DELIVERIES)
         rating_loads.resume_rating_deliveries(warehouse, deliveries)
     assert_merged_in_small_buckets(warehouse)
+
+
+def test_an_index_sorts_a_frequent_id_in_small_tasks(spark, tmp_path):
+    rows = [(user, 1, 3) for user in range(1000)]
+    index = ClusteredFacts(spark, str(tmp_path), "book_id")
+    index.write(frame(spark, rows, schemas.FACT_RATING))
+    assert rows_of(index.lookup([1])) == rows
+    assert largest_file(index.read()) <= 2 * ROWS_PER_TASK
