@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starshelf import schemas, sizing
 from starshelf.plans import rating_loads
+from starshelf.plans.runs import refresh
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
@@ -65,3 +66,9 @@ def test_an_index_sorts_a_frequent_id_in_small_tasks(spark, tmp_path):
     index.write(frame(spark, rows, schemas.FACT_RATING))
     assert rows_of(index.lookup([1])) == rows
     assert largest_file(index.read()) <= 2 * ROWS_PER_TASK
+
+
+def test_a_refresh_merges_in_buckets_sized_by_rows(spark, warehouse):
+    no_books = frame(spark, [], schemas.BOOK_DELIVERIES)
+    refresh(warehouse, no_books, frame(spark, DELIVERED, schemas.RATING_DELIVERIES))
+    assert_merged_in_small_buckets(warehouse)
