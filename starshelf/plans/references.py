@@ -13,6 +13,7 @@ from starshelf.plans.book_loads import judge_books, load_book_deliveries
 from starshelf.plans.deliveries import Deliveries, LoadReport, is_merged, rows_of
 from starshelf.plans.rating_loads import stage_ratings
 from starshelf.schemas import RATING_COLUMNS, RATING_KEY
+from starshelf.sizing import sized_for
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.warehouse import Warehouse
@@ -51,13 +52,16 @@ def load_with_references(
 
     stage_ratings(warehouse, rating_deliveries)
     stored = facts.unionByName(held.join(facts, RATING_KEY, "left_anti"))
-    ratings = materialize(upsert_ratings(stored, valid_offers(warehouse.ratings_staging.read())))
+    staged = warehouse.ratings_staging.read()
     last = changes.groupBy("book_id").agg(
         (F.count("*") % 2 == 0).alias("held"), F.max("load_no").alias("moved_by")
     )
-    sizes = ratings.groupBy("book_id").count().join(last, "book_id", "left").fillna(True, "held")
-    rated = KeySummary(sizes, ["book_id"], "count")
-    _publish(warehouse, rated.attach(ratings), upsert_books(books, delivered))
+    buckets = warehouse.facts.buckets_for(staged.unionByName(held, allowMissingColumns=True))
+    with sized_for(warehouse.spark, facts.count() + held.count() + staged.count()):
+        ratings = materialize(upsert_ratings(stored, valid_offers(staged)))
+        sizes = ratings.groupBy("book_id").count().join(last, "book_id", "left")
+        rated = KeySummary(sizes.fillna(True, "held"), ["book_id"], "count")
+        _publish(warehouse, rated.attach(ratings), upsert_books(books, delivered), buckets)
 
     def moved(is_known: bool):
         return F.sum(F.when(F.col("is_known") == is_known, F.col("count")))
@@ -99,17 +103,18 @@ def enforce_book_references(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = load_with_references(warehouse, data.rating_deliveries, data.book_deliveries).rated
     facts = warehouse.facts.read().withColumn("held", F.lit(False))
     both = facts.unionByName(warehouse.holding.read().withColumn("held", F.lit(True)))
-    both = rated.join(both, rated.rows.select("book_id", "moved_by"))
+    # Hashing the side with a row per book spares a sort of all ratings.
+    moved_by = rated.replicate(rated.rows.select("book_id", "moved_by")).hint("shuffle_hash")
+    both = rated.split(both).join(moved_by, rated.join_keys)
     return both.select(*RATING_COLUMNS, "held", "moved_by")
 
 
-def _publish(warehouse: Warehouse, ratings: DataFrame, books: DataFrame) -> None:
+def _publish(warehouse: Warehouse, ratings: DataFrame, books: DataFrame, buckets: int) -> None:
     # Released ratings stay in holding until the facts have them, so that a stop loses none.
     held = ratings.where("held").select(*RATING_COLUMNS)
     leaving = warehouse.holding.read().join(held, RATING_KEY, "left_anti")
     warehouse.holding.replace(held.unionByName(leaving))
 
-    buckets = warehouse.facts.buckets_for(warehouse.ratings_staging.read())
     facts = ratings.where(~F.col("held")).repartition(buckets, *RATING_KEY)
     with warehouse.facts.proposing(facts, buckets) as candidate:
         enforce_fact_constraints(candidate)

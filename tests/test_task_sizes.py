@@ -5,9 +5,10 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from starshelf import schemas, sizing
-from starshelf.plans import rating_loads
+from starshelf.plans import rating_loads, references
 from starshelf.plans.runs import refresh
 from starshelf.sources.clustered import ClusteredFacts
+from starshelf.sources.scratch import materialize
 from starshelf.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -72,3 +73,29 @@ def test_a_refresh_merges_in_buckets_sized_by_rows(spark, warehouse):
     no_books = frame(spark, [], schemas.BOOK_DELIVERIES)
     refresh(warehouse, no_books, frame(spark, DELIVERED, schemas.RATING_DELIVERIES))
     assert_merged_in_small_buckets(warehouse)
+
+
+def stored_by(module, monkeypatch):
+    """Collects what ``module`` materializes, beside the shuffle partitions in force."""
+    stored = []
+
+    def recording(rows):
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stored.append((materialize(rows), partitions))
+        return stored[-1][0]
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return stored
+
+
+def test_a_load_with_references_merges_in_small_tasks(spark, warehouse, monkeypatch):
+    stored = stored_by(references, monkeypatch)
+    books = [{"id": book, "book_id": book, "load_no": 1} for book in range(15)]
+    references.load_with_references(
+        warehouse,
+        frame(spark, DELIVERED, schemas.RATING_DELIVERIES),
+        frame(spark, books, schemas.BOOK_DELIVERIES),
+    )
+    (merged,) = [rows for rows, _ in stored if "rating" in rows.columns]
+    assert largest_file(merged) <= 2 * ROWS_PER_TASK
+    assert_merged_in_small_buckets(warehouse)
