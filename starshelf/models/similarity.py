@@ -9,6 +9,7 @@ from starshelf.operators.co_ratings import PAIR, co_rated_pairs, with_book_figur
 from starshelf.operators.ranking import top_per_group
 from starshelf.operators.skew import KeySummary, tiled_join
 from starshelf.schemas import RATING_KEY
+from starshelf.sizing import sized_for
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
@@ -16,6 +17,8 @@ from starshelf.sources.tables import DataFolder
 SKETCH_PRECISION = 12
 # How far below the threshold a sampled estimate may fall and still be reported.
 SAMPLING_MARGIN = 0.03
+# How many shared users must propose a pair before its sketches are fetched.
+PROPOSERS = 2
 
 
 def most_similar(facts: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
@@ -46,13 +49,16 @@ def overlapping_audiences(
         F.count("*").alias("readers"),
         F.theta_sketch_agg("user_id", SKETCH_PRECISION).alias("audience"),
     )
-    sketches = KeySummary(audiences.where(F.col("readers") >= min_readers), ["book_id"], "readers")
+    with sized_for(facts.sparkSession, facts.count()):
+        eligible = audiences.where(F.col("readers") >= min_readers)
+        sketches = KeySummary(eligible, ["book_id"], "readers")
+        candidates = materialize(_overlap_candidates(facts, threshold, min_readers))
     sizes = ["readers", "other_readers"]
     common = F.theta_sketch_estimate(F.theta_intersection("audience", "other_audience"))
     overlap = F.col("common") / (F.col("readers") + F.col("other_readers") - F.col("common"))
     margin = F.when(F.greatest(*sizes) > 2**SKETCH_PRECISION, SAMPLING_MARGIN).otherwise(0.0)
     return (
-        with_book_figures(_overlap_candidates(facts, threshold, min_readers), sketches)
+        with_book_figures(candidates, sketches)
         .withColumn("common", F.least(common, *sizes))
         .where(overlap >= float(threshold) - margin)
         .select(
@@ -70,13 +76,18 @@ def _overlap_candidates(facts: DataFrame, threshold: Fraction, min_readers: int)
     come at or after the first one they share, so a user proposes a pair only if enough of both
     audiences ``remain`` from there on. The busiest accounts come last and propose nothing. Users
     are ordered by activity levels, which needs a histogram per book instead of a sort.
+
+    Most books that share one early user share no other. The prefixes are therefore lengthened to
+    hold the first ``PROPOSERS`` shared users, and a pair that fewer propose is dropped unless so
+    few suffice for the threshold.
     """
 
     def can_reach(remaining: Column, readers: Column, other_readers: Column | int) -> Column:
         share = threshold / (1 + threshold)
         return remaining * share.denominator >= (readers + other_readers) * share.numerator
 
-    remaining, readers = F.col("remaining"), F.col("readers")
+    earlier = PROPOSERS - 1
+    remaining, readers = F.col("remaining") + earlier, F.col("readers")
     users = KeySummary(facts.groupBy("user_id").count(), ["user_id"], "count")
     level = F.floor(4 * F.log2("count")).alias("level")
     leveled = materialize(users.attach(facts).select(*RATING_KEY, level))
@@ -93,12 +104,16 @@ def _overlap_candidates(facts: DataFrame, threshold: Fraction, min_readers: int)
     prefixes = materialize(prefixes.select("user_id", "book_id", "readers", "remaining"))
     smaller = prefixes.where(can_reach(remaining, readers, readers))
     larger = prefixes.toDF("user_id", "other_book_id", "other_readers", "other_remaining")
+    in_both, sizes = F.least("remaining", "other_remaining"), (readers, F.col("other_readers"))
+    is_seconded = (F.count("*") >= PROPOSERS) | can_reach(F.count("*"), *map(F.max, sizes))
     return (
         tiled_join(smaller, larger, ["user_id"])
         .where(F.array("readers", "book_id") < F.array("other_readers", "other_book_id"))
-        .where(can_reach(F.least("remaining", "other_remaining"), readers, F.col("other_readers")))
+        .where(can_reach(in_both + earlier, *sizes))
+        .groupBy(*PAIR)
+        .agg((F.bool_or(can_reach(in_both, *sizes)) & is_seconded).alias("is_candidate"))
+        .where("is_candidate")
         .select(*PAIR)
-        .distinct()
     )
 
 

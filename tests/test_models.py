@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from math import ceil
 
 import numpy as np
@@ -89,6 +90,15 @@ def test_overlap_of_large_audiences_is_close(spark):
     assert found == [pytest.approx(row, abs=0.03) for row in expected]
 
 
+def test_one_shared_reader_fetches_sketches_only_where_one_is_enough(spark):
+    rows = [(user, book, 3) for book in range(6) for user in (-1, *range(9 * book, 9 * book + 9))]
+    # Further books make all other readers busier than the shared one, who thus comes first.
+    rows += [(user, 100 + 20 * user + n, 3) for user in range(54) for n in range(20)]
+    facts = frame(spark, rows, schemas.FACT_RATING)
+    assert similarity._overlap_candidates(facts, Fraction(3, 10), 10).isEmpty()
+    assert similarity.overlapping_audiences(facts, Fraction(1, 20)).count() == 15
+
+
 def test_rating_predictions_beat_the_mean_and_ignore_held_out_ratings(sample):
     evaluation = biases.evaluate_rating_model(sample.facts)
     *_, actual, predicted = np.array(rows_of(evaluation.output)).T
