@@ -10,6 +10,8 @@ from starshelf.plans.runs import refresh
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.scratch import materialize
 from starshelf.sources.warehouse import Warehouse
+from starshelf.streaming.job import arriving_files
+from starshelf.streaming.upserts import RatingsUpsert
 from tests.support import frame, rows_of
 
 ROWS_PER_TASK = 25
@@ -99,3 +101,10 @@ def test_a_load_with_references_merges_in_small_tasks(spark, warehouse, monkeypa
     (merged,) = [rows for rows, _ in stored if "rating" in rows.columns]
     assert largest_file(merged) <= 2 * ROWS_PER_TASK
     assert_merged_in_small_buckets(warehouse)
+
+
+def test_a_stream_merges_in_buckets_sized_by_rows(spark, warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+    frame(spark, DELIVERED, schemas.RATING_DELIVERIES).write.parquet(landing)
+    RatingsUpsert(warehouse).catch_up(arriving_files(spark, landing, schemas.RATING_DELIVERIES))
+    assert_merged_in_small_buckets(warehouse)
