@@ -9,6 +9,7 @@ from starshelf.functions.columns import or_zero
 from starshelf.operators.skew import KeySummary
 from starshelf.operators.totals import book_totals
 from starshelf.schemas import RATING_KEY
+from starshelf.sizing import sized_for
 from starshelf.sources.scratch import materialize, materialize_measuring
 
 # A rated id is crowded if copying its ratings to each of its groups would exceed both limits.
@@ -57,6 +58,10 @@ def group_readers(facts: DataFrame, members: DataFrame, group: Sequence[str]) ->
         F.count_if(F.isnull("rating")).alias("more_readers"),
         F.sum(F.greatest("best", "rating") - or_zero("rating")).alias("more_stars"),
     )
+    copied = F.sum(F.col("distinct_ratings") - or_zero("anchor.ratings_count"))
+    (copies,) = groups.agg(or_zero(copied)).first()
+    with sized_for(facts.sparkSession, max(copies, facts.count())):
+        beyond_anchor = materialize(beyond_anchor)
     return groups.join(beyond_anchor, "group_no", "left").select(
         "group.*",
         "books_count",
@@ -78,6 +83,7 @@ def _group_totals(links: DataFrame) -> DataFrame:
             or_zero(F.sum(copies * F.col("ratings_count"))).alias("ratings_count"),
             or_zero(F.sum(copies * F.col("rating_sum"))).alias("rating_sum"),
             rated_ids.alias("rated_ids"),
+            F.sum("ratings_count").alias("distinct_ratings"),
             F.when((rated_ids == 1) | largest["crowded"], largest).alias("anchor"),
         )
         .withColumn("group_no", F.monotonically_increasing_id())

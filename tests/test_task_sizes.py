@@ -5,8 +5,10 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from starshelf import schemas, sizing
+from starshelf.operators import readers
 from starshelf.plans import rating_loads, references
 from starshelf.plans.runs import refresh
+from starshelf.reports import rollups
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.scratch import materialize
 from starshelf.sources.warehouse import Warehouse
@@ -108,3 +110,11 @@ def test_a_stream_merges_in_buckets_sized_by_rows(spark, warehouse, tmp_path):
     frame(spark, DELIVERED, schemas.RATING_DELIVERIES).write.parquet(landing)
     RatingsUpsert(warehouse).catch_up(arriving_files(spark, landing, schemas.RATING_DELIVERIES))
     assert_merged_in_small_buckets(warehouse)
+
+
+def test_subtotals_get_tasks_for_every_copy_of_a_rating(spark, facts, monkeypatch):
+    stored = stored_by(readers, monkeypatch)
+    books = frame(spark, [(book, book) for book in range(15)], schemas.BOOKS)
+    found = rollups.by_language_and_decade(facts, books)
+    assert rows_of(found, "ratings_count", "readers") == [(600, 40)] * 4
+    assert stored[-1][1] == 4 * len(FACTS) / ROWS_PER_TASK
