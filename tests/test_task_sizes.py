@@ -118,3 +118,11 @@ def test_subtotals_get_tasks_for_every_copy_of_a_rating(spark, facts, monkeypatc
     found = rollups.by_language_and_decade(facts, books)
     assert rows_of(found, "ratings_count", "readers") == [(600, 40)] * 4
     assert stored[-1][1] == 4 * len(FACTS) / ROWS_PER_TASK
+
+
+def test_co_authors_get_tasks_for_every_copy_of_a_rating(spark, facts, monkeypatch):
+    stored = stored_by(readers, monkeypatch)
+    books = [{"book_id": n, "source_book_id": n % 15, "authors": "A, B"} for n in range(30)]
+    found = rollups.by_author(facts, frame(spark, books, schemas.BOOKS))
+    assert rows_of(found, "ratings_count", "readers") == [(1200, 40)] * 2
+    assert stored[-1][1] == 2 * len(FACTS) / ROWS_PER_TASK
