@@ -19,6 +19,7 @@ from starshelf.operators.upsert import (
     valid_offers,
 )
 from starshelf.schemas import RATING_KEY
+from starshelf.sizing import sized_for
 from starshelf.sources.running import RunningTable
 from starshelf.sources.scratch import materialize, scratch_path
 from starshelf.sources.tables import DataFolder
@@ -48,15 +49,16 @@ class BookStats:
     def apply(self, deliveries: DataFrame) -> None:
         """Take in one or more deliveries. Rows that were applied before change nothing."""
         self._catch_up()
-        offers = materialize(latest_offers(valid_offers(deliveries)))
-        current = latest_offers(self._ratings.rows_for(offers)).select(
-            *RATING_KEY, F.col("rating").alias("previous_rating"), precedence().alias("to_beat")
-        )
-        winners = offers.join(current, RATING_KEY, "left").where(
-            F.isnull("to_beat") | (precedence() > F.col("to_beat"))
-        )
-        self._ratings.add(self._totals.last_step() + 1, winners)
-        self._catch_up()
+        with sized_for(deliveries.sparkSession, deliveries.count()):
+            offers = materialize(latest_offers(valid_offers(deliveries)))
+            current = latest_offers(self._ratings.rows_for(offers)).select(
+                *RATING_KEY, F.col("rating").alias("previous_rating"), precedence().alias("to_beat")
+            )
+            winners = offers.join(current, RATING_KEY, "left").where(
+                F.isnull("to_beat") | (precedence() > F.col("to_beat"))
+            )
+            self._ratings.add(self._totals.last_step() + 1, winners)
+            self._catch_up()
 
     def read(self) -> DataFrame:
         """The current summary, one row per rated ``book_id``."""

@@ -66,7 +66,11 @@ class RunningTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The rows of the base and of all later changes whose key occurs in ``wanted``."""
-        base, pending = (part.join(wanted, self._keys, "left_semi") for part in self._parts())
+        (base, pending), unbucketed = self._parts(), self._bases.read(self._folders()[0])
+        # A join takes one task per bucket, which is too few for many more keys than the base has.
+        if bucket_count(wanted) > 2 * bucket_count(unbucketed):
+            base = unbucketed
+        base, pending = (part.join(wanted, self._keys, "left_semi") for part in (base, pending))
         return base.unionByName(pending)
 
     def read(self) -> DataFrame:

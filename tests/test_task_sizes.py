@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from starshelf import schemas, sizing
 from starshelf.operators import readers
-from starshelf.plans import rating_loads, references
+from starshelf.plans import incremental, rating_loads, references
 from starshelf.plans.runs import refresh
 from starshelf.reports import rollups
+from starshelf.session import settings
 from starshelf.sources.clustered import ClusteredFacts
 from starshelf.sources.scratch import materialize
 from starshelf.sources.warehouse import Warehouse
@@ -126,3 +127,20 @@ def test_co_authors_get_tasks_for_every_copy_of_a_rating(spark, facts, monkeypat
     found = rollups.by_author(facts, frame(spark, books, schemas.BOOKS))
     assert rows_of(found, "ratings_count", "readers") == [(1200, 40)] * 2
     assert stored[-1][1] == 2 * len(FACTS) / ROWS_PER_TASK
+
+
+def test_book_stats_reduce_a_delivery_in_small_tasks(spark, facts, tmp_path, monkeypatch):
+    stored = stored_by(incremental, monkeypatch)
+    stats = incremental.BookStats(spark, str(tmp_path), facts)
+    stats.apply(frame(spark, DELIVERED, schemas.RATING_DELIVERIES))
+    assert rows_of(stats.read(), "ratings_count", "rating_sum") == [(60, 260)] * 15
+    assert largest_file(stored[0][0]) <= 2 * ROWS_PER_TASK
+
+
+def test_a_large_delivery_is_not_held_to_the_buckets_of_few_facts(spark, facts, tmp_path):
+    stats = incremental.BookStats(spark, str(tmp_path), facts.where("user_id = 20"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stats.apply(frame(spark, DELIVERED, schemas.RATING_DELIVERIES))
+    assert rows_of(stats.read(), "ratings_count", "rating_sum") == [(40, 200)] * 15
+    (changes,) = tmp_path.glob("ratings/changes/*")
+    assert largest_file(spark.read.parquet(str(changes))) <= 2 * ROWS_PER_TASK
