@@ -40,6 +40,9 @@ QUICK_ON_SMALL_DATA = {
 
 def start_session(checkpoint_dir: Path) -> SparkSession:
     """A local session. Its time zone is far from UTC, so that reliance on it would show."""
+    # Configuring a running session again would move its working storage under its tables.
+    if running := SparkSession.getActiveSession():
+        return running
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
