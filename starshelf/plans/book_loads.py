@@ -22,6 +22,7 @@ from starshelf.plans.deliveries import (
     rows_of,
     with_table_sizes,
 )
+from starshelf.sizing import TEXT_ROW_WEIGHT, sized_for
 from starshelf.sources.csv_records import BOOK_FEED, CsvInput
 from starshelf.sources.tables import DataFolder
 from starshelf.sources.warehouse import Warehouse
@@ -50,8 +51,10 @@ def load_book_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> LoadRe
         stage_books(warehouse, rows_of(deliveries.rows, verdicts.where(F.isnotnull("staged_rows"))))
         if counters["merged"]:
             accepted = rows_of(warehouse.books_staging.read(), verdicts.where(is_merged()))
-            books = warehouse.dated_books
-            books.replace(upsert_books(books.read(), accepted, deliveries.from_files))
+            books = warehouse.dated_books.read()
+            joined_rows = books.count() + counters["staged_rows"]
+            with sized_for(warehouse.spark, TEXT_ROW_WEIGHT * joined_rows):
+                warehouse.dated_books.replace(upsert_books(books, accepted, deliveries.from_files))
     return LoadReport(TABLE, verdicts, counters, warehouse.books.read().count()).logged()
 
 

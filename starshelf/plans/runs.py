@@ -11,6 +11,7 @@ from starshelf.plans.deliveries import LoadReport
 from starshelf.plans.rating_loads import load_rating_files, resume_rating_deliveries
 from starshelf.quality.stored import check_books, check_facts
 from starshelf.reports.rankings import best_rated
+from starshelf.sizing import TEXT_ROW_WEIGHT, sized_for
 from starshelf.sources.csv_records import CsvInput
 from starshelf.sources.scratch import application_folder
 from starshelf.sources.tables import DataFolder
@@ -51,9 +52,11 @@ def _check_and_rank(
     warehouse: Warehouse, book_load: LoadReport, rating_load: LoadReport
 ) -> RunResult:
     books, facts = warehouse.books.read(), warehouse.facts.read()
-    book_checks = warehouse.save_result("book_checks", check_books(books))
-    fact_checks = warehouse.save_result("fact_checks", check_facts(facts, books))
-    ranking = warehouse.save_result("ranking", best_rated(facts, books))
+    stored_rows = rating_load.total_rows + TEXT_ROW_WEIGHT * book_load.total_rows
+    with sized_for(warehouse.spark, stored_rows):
+        book_checks = warehouse.save_result("book_checks", check_books(books))
+        fact_checks = warehouse.save_result("fact_checks", check_facts(facts, books))
+        ranking = warehouse.save_result("ranking", best_rated(facts, books))
     logger.info("Checks and ranking are stored under %s/results", warehouse.location)
     return RunResult(book_load, rating_load, book_checks, fact_checks, ranking)
 

@@ -11,6 +11,7 @@ from starshelf.functions.text import is_missing
 from starshelf.functions.validity import is_on_scale
 from starshelf.operators.constraints import repeated_keys
 from starshelf.schemas import RATING_KEY
+from starshelf.sizing import sized_for
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import DataFolder
 
@@ -34,6 +35,11 @@ def check_facts(facts: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     ``busiest_book`` compare with ``books.book_id``, and so show how often the two id spaces
     overlap by accident. Most checks share one count per book and star value.
     """
+    with sized_for(facts.sparkSession, facts.count() + books.count()):
+        return materialize(_fact_findings(facts, books, k))
+
+
+def _fact_findings(facts: DataFrame, books: DataFrame, k: int) -> DataFrame:
     cells = materialize(
         facts.groupBy("book_id", "rating").agg(
             F.count("*").alias("figure"), F.count_if(F.isnull("user_id")).alias("null_users")

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from starshelf.session import settings
 
 ROWS_PER_TASK = 1_000_000
+# A row with titles or names counts as this many narrow ones.
+TEXT_ROW_WEIGHT = 4
 
 
 def tasks_for(rows: int) -> int:

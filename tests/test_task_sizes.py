@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from starshelf import schemas, sizing
 from starshelf.operators import readers
-from starshelf.plans import incremental, rating_loads, references
+from starshelf.plans import book_loads, incremental, rating_loads, references
 from starshelf.plans.runs import refresh
+from starshelf.quality import stored as checks
 from starshelf.reports import rollups
 from starshelf.session import settings
 from starshelf.sources.clustered import ClusteredFacts
@@ -80,6 +81,45 @@ def test_a_refresh_merges_in_buckets_sized_by_rows(spark, warehouse):
     assert_merged_in_small_buckets(warehouse)
 
 
+def partitions_during(owner, method, spark, monkeypatch):
+    """Collects the shuffle partitions in force at each call of a method."""
+    partitions, original = [], getattr(owner, method)
+
+    def recording(*arguments):
+        partitions.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, method, recording)
+    return partitions
+
+
+def test_facts_are_checked_in_tasks_sized_by_rows(spark, facts, monkeypatch):
+    partitions = partitions_during(checks, "materialize", spark, monkeypatch)
+    found = checks.check_facts(facts, frame(spark, [], schemas.BOOKS))
+    assert ("fact_rows", 0, len(FACTS)) in rows_of(found)
+    assert partitions == [len(FACTS) / ROWS_PER_TASK] * 2
+
+
+def test_a_refresh_checks_and_ranks_in_tasks_sized_by_rows(spark, warehouse, monkeypatch):
+    partitions = partitions_during(warehouse, "save_result", spark, monkeypatch)
+    books = [{"id": book, "book_id": book, "load_no": 1} for book in range(25)]
+    no_ratings = frame(spark, [], schemas.RATING_DELIVERIES)
+    run = refresh(warehouse, frame(spark, books, schemas.BOOK_DELIVERIES), no_ratings)
+    assert rows_of(run.ranking, "book_id", "ratings_count") == [(book, 40) for book in range(15)]
+    assert partitions == [(len(FACTS) + 4 * len(books)) / ROWS_PER_TASK] * 3
+
+
+def test_the_catalogue_is_merged_in_tasks_sized_by_rows(spark, tmp_path, monkeypatch):
+    known = frame(spark, [(book, book) for book in range(100)], schemas.BOOKS)
+    warehouse = Warehouse(spark, str(tmp_path), books=known)
+    partitions = partitions_during(warehouse.dated_books, "replace", spark, monkeypatch)
+    books = [{"id": -book, "book_id": book, "load_no": 1} for book in range(75, 125)]
+    book_loads.resume_book_deliveries(warehouse, frame(spark, books, schemas.BOOK_DELIVERIES))
+    expected = [(book, book if book < 75 else -book) for book in range(125)]
+    assert rows_of(warehouse.books.read(), "book_id", "source_book_id") == expected
+    assert partitions == [4 * (100 + len(books)) / ROWS_PER_TASK]
+
+
 def stored_by(module, monkeypatch):
     """Collects what ``module`` materializes, beside the shuffle partitions in force."""
     stored = []
