@@ -9,7 +9,7 @@ from starshelf.functions.columns import or_zero
 from starshelf.operators.skew import KeySummary
 from starshelf.operators.totals import book_totals
 from starshelf.schemas import RATING_KEY
-from starshelf.sizing import sized_for
+from starshelf.sizing import TEXT_ROW_WEIGHT, sized_for
 from starshelf.sources.scratch import materialize, materialize_measuring
 
 # A rated id is crowded if copying its ratings to each of its groups would exceed both limits.
@@ -34,18 +34,20 @@ def group_readers(facts: DataFrame, members: DataFrame, group: Sequence[str]) ->
         F.col("ratings_count") > MAX_COPIED_RATINGS / F.col("fan_out")
     )
     totals = book_totals(facts).join(fan_out, "book_id").withColumn("crowded", is_crowded)
-    rated = KeySummary(totals, ["book_id"], "ratings_count")
-    groups, crowded_anchors = materialize_measuring(
-        _group_totals(links.join(rated.rows, "book_id", "left")), F.count_if("anchor.crowded")
-    )
+    input_rows = facts.count() + TEXT_ROW_WEIGHT * members.count()
+    with sized_for(facts.sparkSession, input_rows):
+        rated = KeySummary(totals, ["book_id"], "ratings_count")
+        groups, crowded_anchors = materialize_measuring(
+            _group_totals(links.join(rated.rows, "book_id", "left")), F.count_if("anchor.crowded")
+        )
+        further = materialize(
+            links.join(groups.where(F.col("rated_ids") > 1), "group")
+            .where(~F.col("book_id").eqNullSafe(F.col("anchor.book_id")))
+            .select("group_no", "book_id", F.col("anchor.book_id").alias("anchor_id"))
+        )
 
-    further = (
-        links.join(groups.where(F.col("rated_ids") > 1), "group")
-        .where(~F.col("book_id").eqNullSafe(F.col("anchor.book_id")))
-        .select("group_no", "book_id", F.col("anchor.book_id").alias("anchor_id"))
-    )
     best = (
-        rated.join(facts, materialize(further))
+        rated.join(facts, further)
         .groupBy("group_no", F.col("anchor_id").alias("book_id"), "user_id")
         .agg(F.max("rating").alias("best"))
     )
@@ -58,11 +60,7 @@ def group_readers(facts: DataFrame, members: DataFrame, group: Sequence[str]) ->
         F.count_if(F.isnull("rating")).alias("more_readers"),
         F.sum(F.greatest("best", "rating") - or_zero("rating")).alias("more_stars"),
     )
-    copied = F.sum(F.col("distinct_ratings") - or_zero("anchor.ratings_count"))
-    (copies,) = groups.agg(or_zero(copied)).first()
-    with sized_for(facts.sparkSession, max(copies, facts.count())):
-        beyond_anchor = materialize(beyond_anchor)
-    return groups.join(beyond_anchor, "group_no", "left").select(
+    figures = groups.join(beyond_anchor, "group_no", "left").select(
         "group.*",
         "books_count",
         "ratings_count",
@@ -70,6 +68,10 @@ def group_readers(facts: DataFrame, members: DataFrame, group: Sequence[str]) ->
         (or_zero("anchor.ratings_count") + or_zero("more_readers")).alias("readers"),
         (or_zero("anchor.rating_sum") + or_zero("more_stars")).alias("best_rating_sum"),
     )
+    copied = F.sum(F.col("distinct_ratings") - or_zero("anchor.ratings_count"))
+    (copies,) = groups.agg(or_zero(copied)).first()
+    with sized_for(facts.sparkSession, max(copies, input_rows)):
+        return materialize(figures)
 
 
 def _group_totals(links: DataFrame) -> DataFrame:

@@ -169,6 +169,15 @@ def test_co_authors_get_tasks_for_every_copy_of_a_rating(spark, facts, monkeypat
     assert stored[-1][1] == 2 * len(FACTS) / ROWS_PER_TASK
 
 
+def test_authors_are_grouped_in_tasks_sized_by_the_catalogue(spark, facts, monkeypatch):
+    partitions = partitions_during(readers, "materialize_measuring", spark, monkeypatch)
+    books = [{"book_id": n, "source_book_id": n, "authors": f"A{n}, B{n}"} for n in range(100)]
+    found = rollups.by_author(facts.where("user_id < 5"), frame(spark, books, schemas.BOOKS))
+    assert rows_of(found, "books_count", "readers") == [(1, 0)] * 170 + [(1, 5)] * 30
+    assert partitions == [(5 * 15 + 4 * 2 * len(books)) / ROWS_PER_TASK]
+    assert largest_file(found) <= ROWS_PER_TASK
+
+
 def test_book_stats_reduce_a_delivery_in_small_tasks(spark, facts, tmp_path, monkeypatch):
     stored = stored_by(incremental, monkeypatch)
     stats = incremental.BookStats(spark, str(tmp_path), facts)
